@@ -48,7 +48,8 @@ def broken_links(groups: DataFrame, devices: DataFrame, captures: DataFrame) ->
             F.zeroifnull("capture_count"),
         )
     )
-    return lost_captures.union(lost_devices).toDF("problem", "row_id", "missing_id", "lost_captures")
+    broken = lost_captures.union(lost_devices)
+    return broken.toDF("problem", "row_id", "missing_id", "lost_captures")
 
 
 def wrong_positions(captures: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:

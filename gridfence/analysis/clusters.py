@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridfence.functions.barrier import computed_once
 from gridfence.functions.grid import (
     PAIR,
     cell_code,
@@ -18,6 +19,8 @@ from gridfence.operators.groups import pairs_by_group
 from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
 
+_BLOCK_CELLS = 6
+
 
 def sites(captures: DataFrame, reach_m: int = 50) -> DataFrame:
     """Each distinct pair with its site: all pairs joined to it by steps of at most `reach_m`.
@@ -40,7 +43,7 @@ def sites(captures: DataFrame, reach_m: int = 50) -> DataFrame:
             F.sum("count").alias("capture_count"),
         )
     )
-    labelled = _with_component(cells, _linked_cells(cells, size, reach_m))
+    labelled = _with_component(cells, _linked_cells(cells, _BLOCK_CELLS * size, reach_m))
     totals = materialize(
         labelled.groupBy("component").agg(
             F.min("first_pair").alias("site"),
@@ -92,48 +95,60 @@ def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _linked_cells(cells: DataFrame, size: int, reach_m: int) -> DataFrame:
-    """One edge for each two cells that have pairs within reach of each other."""
-    shape = F.struct("pairs", "low", "high")
-    steps = F.explode(F.lit(_steps_to_later_cells(size, reach_m)))
-    here = cells.select(F.col("node").alias("a"), shape.alias("here"), steps.alias("step"))
-    there = cells.select(F.col("node").alias("b"), shape.alias("there"))
-    # Only pairs within reach of the other cell's extent matter, and the first hit ends the search.
-    facing_here = _pairs_near(F.col("here"), F.col("there"), reach_m)
-    facing_there = _pairs_near(F.col("there"), F.col("here"), reach_m)
-    linked = F.exists(
-        F.array(facing_there),
-        lambda others: F.exists(
-            facing_here,
-            lambda pair: F.exists(others, lambda other: squared_distance(pair, other) <= reach_m**2),
-        ),
-    )
-    neighbours = here.withColumn("b", F.col("a") + F.col("step")).join(there, "b")
-    return neighbours.where(linked).select("a", "b")
+def _linked_cells(cells: DataFrame, block_m: int, reach_m: int) -> DataFrame:
+    """One edge for each two cells that have pairs within reach of each other.
 
+    Cells meet in blocks of a fixed number of cells. Each also visits the blocks that its reach
+    extends into, except westwards, where the other cell does the visiting.
+    """
+    shape = F.struct("pairs", "low", "high")
+    here, there = F.col("here"), F.col("there")
 
-def _pairs_near(cell: Column, other: Column, reach_m: int) -> Column:
-    def nearest_point(pair: Column) -> Column:
-        low, high = other["low"], other["high"]
-        parts = [F.least(F.greatest(pair[part], low[part]), high[part]).alias(part) for part in PAIR]
-        return F.struct(*parts)
+    def blocks(part: str, margin_below: int) -> Column:
+        ends = (here["low"][part] - margin_below, here["high"][part] + reach_m)
+        return F.explode(F.sequence(*[F.floor(end / block_m) for end in ends]))
 
-    return F.filter(
-        cell["pairs"], lambda pair: squared_distance(pair, nearest_point(pair)) <= reach_m**2
+    visitors = (
+        cells.select(F.col("node").alias("a"), shape.alias("here"))
+        .withColumn("easting", blocks("easting", 0))
+        .withColumn("northing", blocks("northing", reach_m))
+    )
+    own_block = [F.floor(F.col("low")[part] / block_m).alias(part) for part in PAIR]
+    hosts = cells.select(F.col("node").alias("b"), shape.alias("there"), *own_block)
+    return (
+        visitors.join(hosts, PAIR)
+        .where((F.col("a") < F.col("b")) & _extents_within(here, there, reach_m))
+        .select(
+            "a",
+            "b",
+            computed_once(ours=_facing(here, there, reach_m), theirs=_facing(there, here, reach_m)),
+        )
+        .where(
+            F.exists(
+                "ours",
+                lambda pair: F.exists(
+                    "theirs", lambda other: squared_distance(pair, other) <= reach_m**2
+                ),
+            )
+        )
     )
 
 
-def _steps_to_later_cells(size: int, reach_m: int) -> list[int]:
-    """The differences in code to the cells that can hold a pair in reach, in one direction."""
+def _facing(cell: Column, other: Column, reach_m: int) -> Column:
+    """The pairs of a cell that are within reach of the other cell's extent."""
+
+    def is_near(pair: Column) -> Column:
+        return _extents_within(F.struct(pair.alias("low"), pair.alias("high")), other, reach_m)
 
-    def least_gap(cells_apart: int) -> int:
-        return max(0, (abs(cells_apart) - 1) * size + 1)
+    return F.filter(cell["pairs"], is_near)
 
-    farthest = math.ceil(reach_m / size)
-    offsets = range(-farthest, farthest + 1)
-    return [
-        pair_code(east, north)
-        for east in offsets
-        for north in offsets
-        if (east, north) > (0, 0) and math.hypot(least_gap(east), least_gap(north)) <= reach_m
-    ]
+
+def _extents_within(one: Column, other: Column, reach_m: int) -> Column:
+    """Whether two rectangles, each with a `low` and a `high` corner, are at most so far apart."""
+    east, north = (
+        F.greatest(
+            one["low"][part] - other["high"][part], other["low"][part] - one["high"][part], F.lit(0)
+        )
+        for part in PAIR
+    )
+    return east * east + north * north <= reach_m**2

@@ -52,7 +52,9 @@ def nearest_known_pairs(captures: DataFrame, radius_m: int = 10) -> DataFrame:
     """
     size = 2 * radius_m + 1
     pairs = materialize(
-        captures.where(on_grid()).groupBy(*PAIR).agg(F.bool_or(has_finite_position()).alias("known"))
+        captures.where(on_grid())
+        .groupBy(*PAIR)
+        .agg(F.bool_or(has_finite_position()).alias("known"))
     )
     known = pairs.where("known").select(
         cell_code(size).alias("near_cell"), F.struct(*PAIR).alias("near")

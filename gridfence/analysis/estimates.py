@@ -56,7 +56,7 @@ def repeat_quantiles(groups: DataFrame, devices: DataFrame, captures: DataFrame)
     per_group = groups.join(per_owner, "group_id", "left")
 
     def counts(measure: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(measure).alias("measure"), F.zeroifnull("capture_count").alias("n"))
+        return rows.select(F.lit(measure), F.zeroifnull("capture_count")).toDF("measure", "n")
 
     return (
         counts("pair", per_pair)
@@ -68,7 +68,8 @@ def repeat_quantiles(groups: DataFrame, devices: DataFrame, captures: DataFrame)
             F.percentile_approx("n", [percent / 100 for percent in percents]).alias("quantiles"),
         )
         .select("*", F.posexplode("quantiles").alias("place", "capture_count"))
-        .select("measure", F.get(F.lit(percents), "place").alias("pct"), "population", "capture_count")
+        .withColumn("pct", F.get(F.lit(percents), "place"))
+        .select("measure", "pct", "population", "capture_count")
     )
 
 

@@ -22,10 +22,11 @@ def fence_usage(
         .groupBy("fence_id")
         .agg(*[F.sum(name).alias(name) for name in counts])
     )
+    valid = F.col("status") == VALID
     return (
         fences.select("fence_id", fence_status().alias("status"))
         .join(usage, "fence_id", "left")
-        .withColumns({name: F.when(F.col("status") == VALID, F.zeroifnull(name)) for name in counts})
+        .withColumns({name: F.when(valid, F.zeroifnull(name)) for name in counts})
     )
 
 

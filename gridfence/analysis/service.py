@@ -68,7 +68,9 @@ def agreement_by_square(replies: DataFrame, box: BoundingBox, far_m: float = 25)
         .where(F.abs(2 * F.col("row_no") - F.col("pair_count") - 1) <= 1)
         .groupBy(*squares.columns)
         .agg(F.avg("gap").alias("median_gap_m"))
-        .select(*SQUARE, "pair_count", "median_gap_m", "max_gap_m", "far_pairs", "box_disagreements")
+        .select(
+            *SQUARE, "pair_count", "median_gap_m", "max_gap_m", "far_pairs", "box_disagreements"
+        )
     )
 
 

@@ -87,14 +87,19 @@ def _enrich(warehouse: Warehouse, options: Namespace) -> int:
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> int:
-    """Export the groups seen in one box as CSV."""
+    """Export the groups seen in one box as CSV, and print the folder that holds it."""
     export = CsvExport(Location(warehouse.spark, options.output))
-    return export_report(warehouse, export, options.box, options.strict).exit_status
+    summary = export_report(warehouse, export, options.box, options.strict)
+    if summary.written:
+        print(export.current().path)
+    return summary.exit_status
 
 
 def _fence_reports(warehouse: Warehouse, options: Namespace) -> None:
-    """Export one CSV report per valid geofence."""
-    export_fence_reports(warehouse, CsvExport(Location(warehouse.spark, options.output)))
+    """Export one CSV report per valid geofence, and print the folder that holds them."""
+    export = CsvExport(Location(warehouse.spark, options.output))
+    export_fence_reports(warehouse, export)
+    print(export.current().path)
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
@@ -173,8 +178,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Command, *shared: ArgumentParser) -> Callable:
-        parents = [_common_options(), *shared]
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, parents=[_common_options(), *shared]
+        )
         added.set_defaults(run=run)
         return added.add_argument
 

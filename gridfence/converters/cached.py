@@ -9,7 +9,9 @@ from gridfence.functions.positions import POSITION
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import Table
 
-CACHE_SCHEMA = "easting bigint, northing bigint, latitude double, longitude double, added_in_run int"
+CACHE_SCHEMA = (
+    "easting bigint, northing bigint, latitude double, longitude double, added_in_run int"
+)
 
 
 def cached_converter(converter: Converter, cache: Table, run_no: int) -> Converter:

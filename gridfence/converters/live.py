@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from requests import Session
 
 from gridfence.converters.function import extend_batch
 from gridfence.functions.grid import PAIR
 from gridfence.functions.replies import with_outcome
 
+try:
+    from requests import Session
+except ImportError:
+    Session = None
+
 _RAW_REPLY = "requested_at timestamp_ltz, http_status int, elapsed_ms int, body string"
 
 
@@ -46,10 +51,12 @@ class LiveService:
     timeout_s: float = 10.0
     pause_s: float = 0.1
     lanes: int = 5
-    open_session: Callable[[], Session] = Session
+    open_session: Callable[[], AbstractContextManager] | None = Session
     clock: Clock = Clock()
 
     def __post_init__(self) -> None:
+        if self.open_session is None:
+            raise ValueError("asking a live service needs the requests package")
         if not self.url.startswith(("http://", "https://")):
             raise ValueError(f"the service needs an HTTP address, not {self.url!r}")
         if self.lanes < 1 or self.timeout_s <= 0 or self.pause_s < 0:
@@ -93,13 +100,13 @@ class LiveService:
             own = upcoming + (lane - upcoming) % self.lanes
             self.clock.sleep((own + 0.5) * self.pause_s - now)
 
-    def _get(self, session: Session, easting: int, northing: int) -> dict:
+    def _get(self, session: "Session", easting: int, northing: int) -> dict:
         started = self.clock.now()
         query = dict(zip(PAIR, (easting, northing)))
         try:
             response = session.get(self.url, params=query, timeout=self.timeout_s)
             status, body = response.status_code, response.text
-        except OSError:
+        except Exception:
             status = body = None
         return {
             "requested_at": datetime.fromtimestamp(started, UTC),

@@ -31,24 +31,21 @@ class RecordedService:
     def skip_to_deciding_reply(self, backlog: DataFrame) -> DataFrame:
         """Advance each pair's `requests_made` past the failures that further retries would meet.
 
-        The next request then gets the pair's first accepted reply, or else its last one. Pairs
-        without replies left are dropped. This ends a replay in one step, however long the
-        recording of any one pair is.
+        The next request then gets the pair's first accepted reply, or else its last one, unless
+        none is left. This ends a replay in one step, however long one pair's recording is.
         """
+        first_accepted = F.min(F.when(is_accepted(), F.col("request_no")))
         deciding = self._replies.groupBy(*PAIR).agg(
-            F.coalesce(
-                F.min(F.when(is_accepted(), F.col("request_no"))), F.max("request_no")
-            ).alias("deciding_no")
+            F.coalesce(first_accepted, F.max("request_no")).alias("deciding_no")
         )
         return (
-            backlog.join(deciding, PAIR)
-            .where(F.col("deciding_no") > F.col("requests_made"))
-            .withColumn("requests_made", F.col("deciding_no") - 1)
+            backlog.join(deciding, PAIR, "left")
+            .withColumn("requests_made", F.greatest("requests_made", F.col("deciding_no") - 1))
             .select(*backlog.columns)
         )
 
 
 def first_accepted_replies(replies: DataFrame) -> DataFrame:
     """Each pair that the service ever answered, with the position that it gave first."""
-    accepted = with_outcome(replies).where(is_accepted())
-    return accepted.groupBy(*PAIR).agg(*[F.min_by(part, "reply_id").alias(part) for part in POSITION])
+    first = [F.min_by(part, "reply_id").alias(part) for part in POSITION]
+    return with_outcome(replies).where(is_accepted()).groupBy(*PAIR).agg(*first)

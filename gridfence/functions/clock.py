@@ -17,9 +17,14 @@ def utc_hour(instant: str) -> Column:
     return F.timestamp_micros(_period_start(instant, HOUR_US))
 
 
+def utc_day_no(instant: str) -> Column:
+    """The whole UTC days from 1970-01-01 to a timestamp."""
+    return F.call_function("div", _period_start(instant, DAY_US), F.lit(DAY_US)).cast("int")
+
+
 def utc_date(instant: str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date((_period_start(instant, DAY_US) / DAY_US).cast("int"))
+    return F.date_from_unix_date(utc_day_no(instant))
 
 
 def micros_between(earlier: str | Column, later: str | Column) -> Column:

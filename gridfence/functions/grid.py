@@ -15,16 +15,13 @@ _CODE_BASE = 10_000_000
 
 def has_pair() -> Column:
     """Whether neither part of the pair is null."""
-    return F.col("easting").isNotNull() & F.col("northing").isNotNull()
+    return F.expr("easting IS NOT NULL AND northing IS NOT NULL")
 
 
 def on_grid() -> Column:
     """Whether the pair lies on the grid, edges included. Never null."""
-    return (
-        has_pair()
-        & F.col("easting").between(0, MAX_EASTING)
-        & F.col("northing").between(0, MAX_NORTHING)
-    )
+    limits = f"easting BETWEEN 0 AND {MAX_EASTING} AND northing BETWEEN 0 AND {MAX_NORTHING}"
+    return has_pair() & F.expr(limits)
 
 
 def corner(coordinate: str, size: int | Column) -> Column:

@@ -52,14 +52,15 @@ _CONFORMAL_TO_GEODETIC = (
 
 def with_wgs84(rows: DataFrame) -> DataFrame:
     """Set `latitude` and `longitude` from each row's pair; both are null off the grid."""
-    kept = [F.col(f"`{name}`") for name in rows.columns if name not in POSITION]
+    kept = [f"`{name}`" for name in rows.columns if name not in POSITION]
+    convertible = on_grid()
     staged = rows.select(
         *kept,
-        F.when(on_grid(), F.col("easting") - ORIGIN_EASTING).alias("_east"),
-        F.when(on_grid(), F.col("northing") - ORIGIN_NORTHING).alias("_north"),
+        F.when(convertible, F.col("easting") - ORIGIN_EASTING).alias("_east"),
+        F.when(convertible, F.col("northing") - ORIGIN_NORTHING).alias("_north"),
     )
     for stage in [*_grid_to_airy(), *_airy_to_shifted_cartesian(), *_cartesian_to_wgs84()]:
-        staged = staged.select(*kept, *[F.expr(f"{sql} AS {name}") for name, sql in stage.items()])
+        staged = staged.selectExpr(*kept, *[f"{sql} AS {name}" for name, sql in stage.items()])
     return staged.select(
         *kept, computed_once(latitude=F.degrees("_phi"), longitude=F.degrees("_lambda"))
     )

@@ -20,7 +20,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "bad",
 }
-_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_JSON_SPACE = " \t\r\n"
 _DECIMAL = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
 
@@ -50,7 +50,7 @@ def with_outcome(replies: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        replies.withColumn("_envelope", _parse_with_end_mark(F.col("body")))
+        replies.withColumn("_envelope", _parse_between_marks(F.col("body")))
         .withColumn("_reply", _sole_object(F.col("_envelope"), F.col("body")))
         .withColumns({part: _number(reply[part]) for part in ("latitude", "longitude")})
         .withColumn("outcome", outcome)
@@ -65,26 +65,27 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     )
 
 
-def _end_mark(body: Column) -> Column:
+def _mark(body: Column) -> Column:
     """A value that a body can't plausibly contain: its own hash."""
     return F.xxhash64(body).cast("string")
 
 
-def _parse_with_end_mark(body: Column) -> Column:
-    """Parse the body as the first item of a list whose second item is an end mark.
+def _parse_between_marks(body: Column) -> Column:
+    """Parse the body as the middle item of a list whose other two items are marks.
 
-    `from_json` ignores whatever follows the first value. Inside a list, trailing text is a
-    syntax error or displaces the mark. Error pages are spared the parser.
+    `from_json` ignores whatever follows the first value. Inside a list, further text is a syntax
+    error or displaces a mark. Error pages are spared the parser.
     """
-    text = F.concat(F.lit('{"items":['), body, F.lit(',{"status":"'), _end_mark(body), F.lit('"}]}'))
-    worth_parsing = ~is_error_status() & body.rlike(_OPENS_OBJECT)
+    mark = F.concat(F.lit('{"status":"'), _mark(body), F.lit('"}'))
+    text = F.concat(F.lit('{"items":['), F.concat_ws(",", mark, body, mark), F.lit("]}"))
+    worth_parsing = ~is_error_status() & F.ltrim(body, F.lit(_JSON_SPACE)).startswith("{")
     return F.when(worth_parsing, F.from_json(text, _ENVELOPE, _STRICT_JSON))
 
 
 def _sole_object(envelope: Column, body: Column) -> Column:
-    items = envelope["items"]
-    whole = envelope["bad"].isNull() & (F.get(items, 1)["status"] == _end_mark(body))
-    return F.when(whole, F.get(items, 0))
+    before, item, after = (F.get(envelope["items"], place) for place in range(3))
+    marked = (before["status"] == after["status"]) & (after["status"] == _mark(body))
+    return F.when(envelope["bad"].isNull() & marked, item)
 
 
 def _number(text: Column) -> Column:

@@ -1,5 +1,22 @@
 """Batch jobs. Each reads a warehouse, saves to it all or nothing, and is safe to run again."""
 
+import functools
+from collections.abc import Callable
+
+from gridfence.sources.scratch import scratch_scope
+from gridfence.sources.warehouse import Warehouse
+
 SUCCESS = 0
 FAILURE = 1
 BAD_USAGE = 2
+
+
+def with_own_scratch(job: Callable) -> Callable:
+    """Make a job, which takes a warehouse first, remove its intermediate results when it ends."""
+
+    @functools.wraps(job)
+    def run(warehouse: Warehouse, *args, **kwargs):
+        with scratch_scope(warehouse.spark):
+            return job(warehouse, *args, **kwargs)
+
+    return run

@@ -7,13 +7,13 @@ and a minus for the device of the version that it replaces, and running sums giv
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.clock import utc_date
 from gridfence.functions.projection import with_wgs84
-from gridfence.operators.groups import capture_state, net_changes_by_device
+from gridfence.operators.groups import capture_state, devices_per_group, net_changes_by_device
 from gridfence.operators.updates import UPLOADED
 from gridfence.sources.tables import DailyTable
 from gridfence.sources.warehouse import Warehouse
@@ -38,17 +38,19 @@ def backfill_reports(
     devices = warehouse.read("devices")
     changes = _daily_changes(uploads.where(F.col("day") <= dates[-1]), box)
     spells = _totals_between_changes(changes, devices).where(F.col("inside_captures") > 0)
-    days_in_spell = F.filter(
-        F.lit(dates), lambda day: (day >= F.col("day")) & F.coalesce(day < F.col("until"), F.lit(True))
-    )
     reports = (
         spells.join(warehouse.read("device_groups"), "group_id", "left_semi")
-        .join(devices.groupBy("group_id").agg(F.count("*").alias("device_count")), "group_id")
-        .select(F.explode(days_in_spell).alias("report_date"), "group_id", "device_count", "capture_count")
+        .join(devices_per_group(devices), "group_id")
+        .withColumn("report_date", F.explode(F.filter(F.lit(dates), _is_in_spell)))
+        .select("report_date", "group_id", "device_count", "capture_count")
     )
     daily_reports(warehouse).replace_dates(reports, dates)
 
 
+def _is_in_spell(day: Column) -> Column:
+    return (day >= F.col("day")) & (F.col("until").isNull() | (day < F.col("until")))
+
+
 def _daily_changes(uploads: DataFrame, box: BoundingBox) -> DataFrame:
     """Each day on which a capture got a newer version, with its state before and after."""
     newest_of_day = uploads.groupBy("capture_id", "day").agg(

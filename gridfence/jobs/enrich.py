@@ -19,7 +19,7 @@ from gridfence.converters.base import Converter, convert_pairs, local_converter,
 from gridfence.converters.cached import CACHE_SCHEMA, cached_converter
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
-from gridfence.jobs import FAILURE, SUCCESS
+from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
 from gridfence.operators.pending import (
     absent_position_columns,
     pending_pairs,
@@ -86,7 +86,7 @@ class Enrichment:
         self._progress = warehouse.table(
             f"{table}_conversions/from-v{warehouse.table(table).version}", _PROGRESS_SCHEMA
         )
-        self._pending = materialize(pending_pairs(with_position_columns(self._stored)))
+        self._pending = _find_pending(with_position_columns(self._stored))
         self._runs: list[RunSummary] = []
         self._resumed = bool(self._progress.version)
         self._next_run_no = 1 + max(map(_last_run_no, (run_log(warehouse), self._progress)))
@@ -147,7 +147,8 @@ class Enrichment:
     def _unconverted(self) -> tuple[DataFrame, int]:
         if not self._progress.version:
             return self._pending, self.pending_count
-        left = materialize(self._pending.join(self.outcomes().where(succeeded()), PAIR, "left_anti"))
+        saved = self.outcomes().where(succeeded())
+        left = materialize(self._pending.join(saved, PAIR, "left_anti"))
         return left, left.count()
 
     def _summarise(self, run_no: int) -> RunSummary:
@@ -184,6 +185,7 @@ def coordinate_cache(warehouse: Warehouse) -> Table:
     return warehouse.table("coordinate_cache", CACHE_SCHEMA)
 
 
+@with_own_scratch
 def enrich(
     warehouse: Warehouse,
     converter: Converter = local_converter,
@@ -198,6 +200,7 @@ def enrich(
     return summary
 
 
+@with_own_scratch
 def enrich_until_stable(
     warehouse: Warehouse, converter_after: Callable[[int], Converter], save_every: int = SAVE_EVERY
 ) -> list[RunSummary]:
@@ -215,6 +218,12 @@ def enrich_until_stable(
     return runs
 
 
+def _find_pending(captures: DataFrame) -> DataFrame:
+    """The pending pairs. Parquet's null counts settle a finished table without a shuffle."""
+    pending = pending_pairs(captures)
+    return pending.limit(0) if missing_captures(captures).isEmpty() else materialize(pending)
+
+
 def _last_run_no(table: Table) -> int:
     return (table.read().agg(F.max("run_no")).collect()[0][0] or 0) if table.version else 0
 

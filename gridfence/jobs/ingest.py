@@ -5,17 +5,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridfence.jobs import with_own_scratch
 from gridfence.operators.lines import LOADED, mark_repeated_ids, parse_lines
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.updates import (
     CHANGED,
     INSERTED,
     UNCHANGED,
+    apply_upload_effects,
     fix_problem,
     newest_uploads,
     overwrite_positions,
     upload_effects,
-    upsert_captures,
     winning_fixes,
 )
 from gridfence.sources.scratch import materialize
@@ -38,6 +39,7 @@ def quarantined_lines(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantined_lines", schema)
 
 
+@with_own_scratch
 def load_capture_lines(warehouse: Warehouse) -> dict[str, int]:
     """Load the lines that no earlier load has dealt with, and count them by outcome."""
     loaded, quarantine = loaded_captures(warehouse), quarantined_lines(warehouse)
@@ -52,6 +54,7 @@ def load_capture_lines(warehouse: Warehouse) -> dict[str, int]:
     return counts
 
 
+@with_own_scratch
 def merge_uploads(warehouse: Warehouse) -> dict[str, int]:
     """Upsert the upload feed into the captures, and count the uploaded captures by effect.
 
@@ -62,8 +65,7 @@ def merge_uploads(warehouse: Warehouse) -> dict[str, int]:
     effects = materialize(upload_effects(captures, newest))
     counts = {INSERTED: 0, CHANGED: 0, UNCHANGED: 0} | _count_by(effects, "change")
     if counts[INSERTED] or counts[CHANGED]:
-        different = effects.where(F.col("change") != UNCHANGED).drop("change")
-        warehouse.table("captures").replace(upsert_captures(captures, different))
+        warehouse.table("captures").replace(apply_upload_effects(captures, effects))
     log.info("uploaded captures: %s", counts)
     return counts
 
@@ -79,6 +81,7 @@ def append_new_captures(warehouse: Warehouse) -> None:
         table.replace(stored.unionByName(arrivals, allowMissingColumns=True))
 
 
+@with_own_scratch
 def apply_fixes(warehouse: Warehouse) -> int:
     """Write each pair's winning fix to its captures, and return how many captures that was.
 

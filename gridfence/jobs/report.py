@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridfence.analysis.geofences import groups_by_fence
 from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.positions import POSITION, lacks_position
-from gridfence.jobs import FAILURE, SUCCESS
+from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
 from gridfence.operators.fences import VALID, fence_status, valid_fences
 from gridfence.operators.groups import REPORT_ORDER, listed_groups, tally_by_group
 from gridfence.operators.pending import missing_captures
@@ -43,6 +43,7 @@ class ReportSummary:
         return SUCCESS if self.written else FAILURE
 
 
+@with_own_scratch
 def export_report(
     warehouse: Warehouse, export: CsvExport, box: BoundingBox = LONDON, strict: bool = False
 ) -> ReportSummary:

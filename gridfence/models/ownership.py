@@ -31,10 +31,13 @@ def suggest_groups(groups: DataFrame, devices: DataFrame, captures: DataFrame) -
     ]
     places = captures.where(on_grid()).select("device_id", F.inline(F.array(*cells))).distinct()
     visits = materialize(with_group(materialize(places), labels))
-    votes = _votes(visits).groupBy("device_id", "group_id", "vote").agg(F.sum("weight").alias("weight"))
     strongest = F.min_by("vote", F.struct(-F.col("weight"), "vote"))
     suggestions = materialize(
-        votes.groupBy("device_id", "group_id").agg(strongest.alias("predicted_group_id"))
+        _votes(visits)
+        .groupBy("device_id", "group_id", "vote")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("device_id", "group_id")
+        .agg(strongest.alias("predicted_group_id"))
     )
     log.info("accuracy on labelled devices: %s", accuracy(suggestions))
     return suggestions
@@ -63,15 +66,14 @@ def _votes(visits: DataFrame) -> DataFrame:
             ]
         )
     )
-    contenders = []
-    for place in (1, 2):
-        group = F.col(f"group_id_{place}")
-        others = F.col(f"count_{place}") - group.eqNullSafe(F.col("group_id")).cast("int")
-        contenders.append(F.when(others > 0, F.struct((-others).alias("lack"), group.alias("vote"))))
-    winner = F.least(*contenders)
+    first, second = F.col("group_id_1"), F.col("group_id_2")
+    for_first, for_second = (
+        F.zeroifnull(count) - (group == F.col("group_id")).eqNullSafe(True).cast("int")
+        for group, count in ((first, "count_1"), (second, "count_2"))
+    )
+    overtaken = (for_second > for_first) | ((for_second == for_first) & (second < first))
+    weight = F.greatest(for_first, for_second)
+    vote = F.when(weight == 0, None).when(overtaken, second).otherwise(first)
     return lookup_join(visits, leaders, _CELL, "left").select(
-        "device_id",
-        "group_id",
-        winner["vote"].alias("vote"),
-        F.zeroifnull(-winner["lack"]).alias("weight"),
+        "device_id", "group_id", vote.alias("vote"), weight.alias("weight")
     )

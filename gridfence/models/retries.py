@@ -45,9 +45,9 @@ def squared_errors(rates: DataFrame) -> tuple[float | None, float | None]:
     """The mean squared error of the model, and of the plain rate per outcome and status."""
     same_failure = Window.partitionBy("outcome", "status")
     plain = F.try_divide(F.sum("successes").over(same_failure), F.sum("cases").over(same_failure))
-    misses = F.col("cases") - F.col("successes")
+    hits, misses = F.col("successes"), F.col("cases") - F.col("successes")
     errors = [
-        F.try_divide(F.sum(F.col("successes") * (1 - guess) ** 2 + misses * guess**2), F.sum("cases"))
+        F.try_divide(F.sum(hits * (1 - guess) ** 2 + misses * guess**2), F.sum("cases"))
         for guess in (F.col("probability"), F.col("plain"))
     ]
     return tuple(rates.withColumn("plain", plain).agg(*errors).collect()[0])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, SQUARE, code_parts, on_grid, pair_code, square
-from gridfence.sources.inputs import literal_rows
 from gridfence.sources.scratch import materialize
 
 Centre = tuple[float, float]
@@ -24,10 +23,14 @@ def work_areas(captures: DataFrame, count: int = 20, min_gain: float = 0.005) ->
     """
     points = materialize(captures.where(on_grid()).select(*PAIR).distinct())
     centres = _find_centres(points, count, min_gain)
-    extents = (
+    listed = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
+    centre = F.element_at(listed, F.col("area_no"))
+    return (
         _with_nearest(points, centres)
         .groupBy("area_no")
         .agg(
+            centre[0].alias("centre_easting"),
+            centre[1].alias("centre_northing"),
             F.count("*").alias("pair_count"),
             F.min("easting").alias("min_easting"),
             F.max("easting").alias("max_easting"),
@@ -35,12 +38,6 @@ def work_areas(captures: DataFrame, count: int = 20, min_gain: float = 0.005) ->
             F.max("northing").alias("max_northing"),
         )
     )
-    records = [
-        {"area_no": number, "centre_easting": east, "centre_northing": north}
-        for number, (east, north) in enumerate(centres, start=1)
-    ]
-    schema = "area_no int, centre_easting double, centre_northing double"
-    return literal_rows(captures.sparkSession, records, schema).join(extents, "area_no")
 
 
 def _find_centres(points: DataFrame, count: int, min_gain: float) -> list[Centre]:
@@ -55,7 +52,9 @@ def _find_centres(points: DataFrame, count: int, min_gain: float) -> list[Centre
             .agg(size, mean, eastmost, F.sum("squared_distance").alias("cost"))
             .collect()
         )
-        gain = sum(area.size * math.dist(area.mean, centres[area.area_no - 1]) ** 2 for area in areas)
+        gain = sum(
+            area.size * math.dist(area.mean, centres[area.area_no - 1]) ** 2 for area in areas
+        )
         settled = gain <= min_gain * sum(area.cost for area in areas)
         further = _further_centres(areas, count - len(areas))
         if settled and len(areas) == len(centres) and not further:

@@ -37,6 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(_stars(edges, tasks, capacity, seed=len(passes)))
         labels = stars.groupBy("node").agg(F.min("centre").alias("component"))
         passes.append(labels)
+        if tasks == 1:
+            break
         edges = materialize(
             stars.join(labels, "node")
             .where(F.col("centre") != F.col("component"))

@@ -31,6 +31,11 @@ def owned_devices(groups: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup_join(devices, groups.select("group_id"), ["group_id"], "left_semi")
 
 
+def devices_per_group(devices: DataFrame) -> DataFrame:
+    """Each `group_id` that devices name, with its `device_count`."""
+    return devices.groupBy("group_id").agg(F.count("*").alias("device_count")).dropna()
+
+
 def tally_by_device(captures: DataFrame, **conditions: Column) -> DataFrame:
     """Each `device_id` with its `capture_count`, and a count of captures per named condition."""
     return captures.groupBy("device_id").agg(

@@ -41,7 +41,7 @@ def top_per_group(
 ) -> DataFrame:
     """Keep each group's first `count` rows by `order`, numbered from 1 in the column `name`.
 
-    Spark applies the limit in every map task before it shuffles, so large groups are safe.
+    Spark applies a limit of up to 1000 in each task before it shuffles, so large groups are safe.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)

@@ -75,8 +75,8 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def upsert_captures(captures: DataFrame, rows: DataFrame) -> DataFrame:
-    """The captures with `rows` added, each in place of any capture with the same id."""
-    replaced_ids = broadcast_if_small(rows.select("capture_id"))
-    kept = captures.join(replaced_ids, "capture_id", "left_anti")
-    return kept.unionByName(rows).select(*captures.columns)
+def apply_upload_effects(captures: DataFrame, effects: DataFrame) -> DataFrame:
+    """The captures after their `upload_effects`. Only the changed ones take part in a join."""
+    changed_ids = effects.where(F.col("change") == CHANGED).select("capture_id")
+    kept = captures.join(broadcast_if_small(changed_ids), "capture_id", "left_anti")
+    return effects.where(F.col("change") != UNCHANGED).drop("change").unionByName(kept)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfence.converters.base import convert_pairs, local_converter, succeeded
+from gridfence.converters.base import local_converter, succeeded
 from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import POSITION
 from gridfence.functions.projection import with_wgs84
@@ -50,7 +50,7 @@ def enrich_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_scheduled_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log of three scheduled runs, with the feed's new captures arriving after the first."""
+    """The run log of three scheduled runs; the feed's new captures arrive after the first."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
     enrich(warehouse)
     append_new_captures(warehouse)
@@ -106,7 +106,8 @@ def enrich_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENRICH_DRY_RUN_SQL = f"""
-WITH {PENDING}, updated AS (FROM captures SEMI JOIN pending USING (easting, northing) WHERE {ON_GRID})
+WITH {PENDING},
+updated AS (FROM captures SEMI JOIN pending USING (easting, northing) WHERE {ON_GRID})
 SELECT *, missing_captures - pending_pairs AS calls_saved FROM (
     SELECT (SELECT count(*) FROM captures) AS capture_count,
            (SELECT count(*) FROM captures WHERE {MISSING}) AS missing_captures,
@@ -126,34 +127,6 @@ def pending_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 PENDING_COORDINATES_SQL = f"WITH {PENDING} FROM pending"
 
 
-def unenriched_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captures that lack a latitude or a longitude."""
-    return pending.missing_captures(read_input(spark, data_dir, "captures"))
-
-
-UNENRICHED_CAPTURES_SQL = f"FROM captures WHERE {MISSING}"
-
-
-def missing_capture_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of captures without a position, which the report's completeness gate checks."""
-    return pending.count_missing(read_input(spark, data_dir, "captures"))
-
-
-MISSING_CAPTURE_COUNT_SQL = f"SELECT count(*) AS missing_captures FROM captures WHERE {MISSING}"
-
-
-def unconvertible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending pairs that a run with the local converter sets aside, each with its reason."""
-    pairs = pending.pending_pairs(read_input(spark, data_dir, "captures"))
-    return convert_pairs(pairs, local_converter).where(~succeeded()).drop(*POSITION)
-
-
-UNCONVERTIBLE_PAIRS_SQL = f"""
-WITH {PENDING}
-SELECT *, if({HAS_PAIR}, 'off_grid', 'null_coordinate') AS error FROM pending WHERE NOT {ON_GRID}
-"""
-
-
 def grid_to_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct pair of the captures in WGS84 degrees, which are null off the grid."""
     pairs = read_input(spark, data_dir, "captures").where(has_pair()).select(*PAIR)

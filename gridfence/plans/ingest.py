@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridfence.jobs import ingest
 from gridfence.operators.lines import FIELDS, LOADED
-from gridfence.plans.shared_sql import FINITE, NEWEST_UPLOADS, captures_with
+from gridfence.plans.shared_sql import FINITE, NEWEST_UPLOADS, TYPED_LINES, captures_with
 from gridfence.sources.warehouse import Warehouse
 
 
@@ -18,27 +18,12 @@ def load_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("line_id", "outcome", *FIELDS).unionByName(loaded)
 
 
-LOAD_CAPTURE_FILES_SQL = r"""
-WITH fields AS (
-    SELECT line_id, list_transform(string_split(line, ','), lambda f: nullif(trim(f, ' '), '')) AS f
-    FROM capture_lines WHERE line NOT IN ('', 'capture_id,device_id,easting,northing')
-), checked AS MATERIALIZED (
-    SELECT line_id,
-           CASE WHEN len(f) <> 4 THEN 'field_count' WHEN f[1] IS NULL THEN 'no_id'
-                WHEN NOT (regexp_full_match(f[1], '[+-]?\d{1,18}')
-                          AND regexp_full_match(f[2], '[+-]?\d{1,18}')
-                          AND regexp_full_match(f[3], '[+-]?\d{1,18}(\.\d+)?')
-                          AND regexp_full_match(f[4], '[+-]?\d{1,18}(\.\d+)?'))
-                THEN 'bad_number' END AS fault,
-           CASE WHEN fault IS NULL
-                THEN list_transform(f, lambda x: try_cast(string_split(x, '.')[1] AS bigint)) END AS v
-    FROM fields
-)
-SELECT line_id,
-       coalesce(fault, if(line_id = min(line_id) OVER (PARTITION BY v[1]), 'loaded', 'repeated_id'))
-           AS outcome,
-       v[1] AS capture_id, v[2] AS device_id, v[3] AS easting, v[4] AS northing
-FROM checked
+LOAD_CAPTURE_FILES_SQL = f"""
+WITH {TYPED_LINES}
+SELECT * REPLACE (
+    if(outcome = 'loaded' AND line_id > min(line_id) OVER (PARTITION BY capture_id),
+       'repeated_id', outcome) AS outcome)
+FROM typed_lines
 """
 
 

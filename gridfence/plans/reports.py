@@ -20,7 +20,7 @@ from gridfence.plans.shared_sql import (
     totals,
 )
 from gridfence.sources.csv_export import CsvExport
-from gridfence.sources.inputs import read_hierarchy, read_input
+from gridfence.sources.inputs import read_hierarchy
 from gridfence.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,9 @@ FROM report
 """
 
 
-def report_london_groups(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
+def report_london_groups(
+    spark: SparkSession, data_dir: str, box: BoundingBox = LONDON
+) -> DataFrame:
     """The records of the CSV that the report job writes, numbered in file order."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
     export = CsvExport(warehouse.store / "report")
@@ -54,22 +56,6 @@ def enrich_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_THEN_REPORT_SQL = f"WITH {ENRICHED}, {london_report('enriched')} {_IN_FILE_ORDER}"
 
 
-def box_report(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
-    """The report as a sorted table with group ids, without exporting it."""
-    return groups.box_report(*read_hierarchy(spark, data_dir), box).orderBy(*groups.REPORT_ORDER)
-
-
-BOX_REPORT_SQL = f"WITH {london_report('captures')} FROM report ORDER BY group_name, group_id"
-
-
-def positions_in_box(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
-    """All captures in the box, whatever their device. The bounds reach the Parquet scan."""
-    return read_input(spark, data_dir, "captures").where(box.holds())
-
-
-POSITIONS_IN_BOX_SQL = f"FROM captures WHERE {IN_LONDON}"
-
-
 def captures_in_box(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
     """The captures in the box with their device and group: the evidence for each report line."""
     return groups.captures_inside(*read_hierarchy(spark, data_dir), box)
@@ -81,16 +67,6 @@ FROM {owned("captures")} WHERE {IN_LONDON}
 """
 
 
-def groups_in_box(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
-    """The groups that the report lists, without their totals."""
-    return groups.groups_in_box(*read_hierarchy(spark, data_dir), box)
-
-
-GROUPS_IN_BOX_SQL = f"""
-SELECT DISTINCT group_id, name AS group_name FROM {owned("captures")} WHERE {IN_LONDON}
-"""
-
-
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's devices, idle devices and captures, with zeros where it has none."""
     device_groups, devices, captures = read_hierarchy(spark, data_dir)

@@ -25,6 +25,27 @@ PENDING = f"""pending AS (
     FROM captures GROUP BY ALL HAVING missing_captures > 0
 )"""
 
+TYPED_LINES = r"""fields AS (
+    SELECT line_id, list_transform(string_split(line, ','), lambda f: nullif(trim(f, ' '), '')) AS f
+    FROM capture_lines WHERE line NOT IN ('', 'capture_id,device_id,easting,northing')
+), checked AS MATERIALIZED (
+    SELECT line_id,
+           CASE WHEN len(f) <> 4 THEN 'field_count' WHEN f[1] IS NULL THEN 'no_id'
+                WHEN NOT (regexp_full_match(f[1], '[+-]?\d{1,18}')
+                          AND regexp_full_match(f[2], '[+-]?\d{1,18}')
+                          AND regexp_full_match(f[3], '[+-]?\d{1,18}(\.\d+)?')
+                          AND regexp_full_match(f[4], '[+-]?\d{1,18}(\.\d+)?'))
+                THEN 'bad_number' ELSE 'loaded' END AS outcome,
+           CASE WHEN outcome = 'loaded'
+                THEN list_transform(f, lambda x: try_cast(string_split(x, '.')[1] AS bigint))
+           END AS v
+    FROM fields
+), typed_lines AS (
+    SELECT line_id, outcome, v[1] AS capture_id, v[2] AS device_id, v[3] AS easting,
+           v[4] AS northing
+    FROM checked
+)"""
+
 _DECIMAL = r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'"
 
 JUDGED_REPLIES = f"""reply_objects AS MATERIALIZED (

@@ -20,7 +20,7 @@ class Setting:
 
 
 # The most measured bytes that a join side may hold and still be broadcast.
-BROADCAST_BYTES = Setting("spark.gridfence.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.gridfence.broadcastBytes", 64 * 1024 * 1024)
 
 # Keys with fewer rows than this are never split across tasks.
 HOT_KEY_ROWS = Setting("spark.gridfence.hotKeyRows", 100_000)

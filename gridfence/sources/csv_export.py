@@ -13,6 +13,8 @@ from gridfence.sources.versions import Versions
 
 LINE_END = "\r\n"
 
+_BYTES = "ISO-8859-1"
+
 
 class CsvExport:
     """An export that each run replaces with a new version.
@@ -54,11 +56,12 @@ class CsvExport:
     def read(self, schema: str) -> DataFrame:
         """The records of the current export, with `row_no` counting from 1 in file order."""
         fields = StructType.fromDDL(schema)
+        # The parser gets plain bytes, or it would drop a byte order mark that begins a part.
         records = (
             self._spark.read.schema(", ".join(f"{name} string" for name in fields.names))
-            .csv(self.current().path, multiLine=True, escape='"', lineSep=LINE_END)
+            .csv(self.current().path, multiLine=True, escape='"', lineSep=LINE_END, encoding=_BYTES)
             .select(
-                "*",
+                *[F.encode(name, _BYTES).cast("string").alias(name) for name in fields.names],
                 F.col("_metadata.file_name").alias("part"),
                 F.monotonically_increasing_id().alias("place"),
             )

@@ -31,41 +31,50 @@ SCHEMAS = {
         "fence_id bigint, name string, north double, south double, west double, east double"
     ),
 }
+HIERARCHY = ("device_groups", "devices", "captures")
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job needs."""
+class SchemaError(ValueError):
+    """A table lacks a column that a job needs, or has it in another type."""
 
 
 def require_columns(table: str, present: list[str], needed: list[str]) -> None:
-    """Raise `MissingColumnsError` unless all the needed columns are present."""
+    """Raise `SchemaError` unless all the needed columns are present."""
     absent = [name for name in needed if name not in present]
     if absent:
-        raise MissingColumnsError(f"{table} has no column {', '.join(absent)}")
+        raise SchemaError(f"{table} has no column {', '.join(absent)}")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of `<data_dir>/<name>.parquet`, which is a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read the file or folder `<data_dir>/<name>.parquet`, by default with its declared schema."""
+    return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_hierarchy(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The groups, their devices and the devices' captures, in that order."""
-    return [read_input(spark, data_dir, name) for name in ("device_groups", "devices", "captures")]
+    return [read_input(spark, data_dir, name) for name in HIERARCHY]
 
 
-def read_input_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns that its files really have, in their declared types.
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The columns that an input table's files really have, in their declared types.
 
-    Jobs that rewrite a table read it this way. They keep undeclared columns, and they can tell
-    an absent position column from an empty one. Any other absent column is an error.
+    Jobs read their inputs with this schema. They keep undeclared columns when they rewrite a
+    table, and they can tell an absent position column from an empty one.
     """
-    path = f"{data_dir}/{name}.parquet"
     declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
-    stored = spark.read.option("mergeSchema", True).parquet(path).schema
-    schema = StructType([declared.get(field.name.lower(), field) for field in stored])
-    require_columns(name, schema.names, [column for column in declared if column not in POSITION])
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet").schema
+    return StructType([declared.get(field.name.lower(), field) for field in stored])
+
+
+def check_input(name: str, schema: StructType) -> None:
+    """Require every declared column in its declared type. Only positions may be absent."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    require_columns(name, schema.names, [each for each in declared.names if each not in POSITION])
+    for field in declared:
+        if field.name in schema.names and schema[field.name].dataType != field.dataType:
+            raise SchemaError(f"{name}.{field.name} must be a {field.dataType.simpleString()}")
 
 
 def literal_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:

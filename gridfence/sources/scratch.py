@@ -42,6 +42,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames that were materialised inside the block can't be read after it.
     """
     own_folder = scratch_location(spark)
+    own_folder.make_folder()
     token = _scope.set(own_folder)
     try:
         yield

@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, append to or upsert into, each write all or nothing."""
 
+import itertools
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -40,13 +41,25 @@ class Table:
         """The rows as they are now, or as they were before a streaming batch was written."""
         return self._combine(self._live_versions(before_batch))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def last_appended(self) -> DataFrame:
+        """The rows of the newest append."""
+        appended = (version for version in self.versions.newest_first() if version.added)
+        return self._scan(list(itertools.islice(appended, 1)))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return their stored copy."""
-        return self._write(rows, added=False, batch_id=batch_id)
+        return self._commit(rows)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows` to the table, and return their stored copy."""
-        return self._write(rows, added=True, batch_id=batch_id)
+        if batch_id is not None and self.holds_batch(batch_id):
+            # Stateful operators commit their state only when a batch is read to its end.
+            rows.write.format("noop").mode("append").save()
+            return self._scan([self._last_batch()])
+        live = self._live_versions()
+        if live and len(live) >= max(COMPACT_AFTER, live[0].number // 4):
+            self._commit(self._combine(live))
+        return self._commit(rows, added=True, batch_id=batch_id)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch has been written, and so is being replayed."""
@@ -62,17 +75,9 @@ class Table:
         batches = (each for each in self.versions.newest_first() if each.batch_id is not None)
         return next(batches, None)
 
-    def _write(self, rows: DataFrame, added: bool, batch_id: int | None) -> DataFrame:
-        if batch_id is not None and self.holds_batch(batch_id):
-            # Stateful operators commit their state only when a batch is read to its end.
-            rows.write.format("noop").mode("append").save()
-            return self._scan([self._last_batch()])
-        live = self._live_versions() if added else []
-        if live and len(live) >= max(COMPACT_AFTER, live[0].number // 4):
-            self._commit(self._combine(live), added=False, batch_id=None)
-        return self._commit(rows, added, batch_id)
-
-    def _commit(self, rows: DataFrame, added: bool, batch_id: int | None) -> DataFrame:
+    def _commit(
+        self, rows: DataFrame, added: bool = False, batch_id: int | None = None
+    ) -> DataFrame:
         with self.versions.commit(added, batch_id) as version:
             stored = self._as_stored(rows, version)
             stored.write.parquet(version.folder.path)
@@ -128,8 +133,8 @@ class KeyedTable(Table):
         counts = [name for name in increments.columns if name not in self._key]
         packed = increments.select(*self._key, F.struct(*counts).alias("_increment"))
         sums = {name: F.zeroifnull(name) + F.col("_increment")[name] for name in counts}
-        stored = self.read(before_batch=batch_id)
-        return self.upsert(stored.join(packed, list(self._key), "right").withColumns(sums), batch_id)
+        stored = self.read(before_batch=batch_id).join(packed, list(self._key), "right")
+        return self.upsert(stored.withColumns(sums), batch_id)
 
     def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from gridfence.sources.inputs import read_input_as_stored
+from gridfence.sources.inputs import check_input, read_input, stored_schema
 from gridfence.sources.location import Location
 from gridfence.sources.scratch import scratch_location
 from gridfence.sources.tables import Table
@@ -25,6 +26,9 @@ class Warehouse:
         self.store = Location(spark, store_dir)
         self._input_dir = input_dir
         self._inputs = inputs
+        self._schemas: dict[str, StructType] = {}
+        for name, table in inputs.items():
+            check_input(name, table.schema)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, input_dir: str, **inputs: DataFrame) -> Warehouse:
@@ -40,6 +44,10 @@ class Warehouse:
         saved = self.table(name)
         if saved.version:
             return saved.read()
-        if name not in self._inputs:
-            self._inputs[name] = read_input_as_stored(self.spark, self._input_dir, name)
-        return self._inputs[name]
+        if name in self._inputs:
+            return self._inputs[name]
+        if name not in self._schemas:
+            schema = stored_schema(self.spark, self._input_dir, name)
+            check_input(name, schema)
+            self._schemas[name] = schema
+        return read_input(self.spark, self._input_dir, name, self._schemas[name])

@@ -9,18 +9,22 @@ from gridfence.functions.projection import with_wgs84
 from gridfence.operators.sequence import in_sequence
 from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
-from gridfence.sources.tables import WITHDRAWN
+from gridfence.sources.tables import WITHDRAWN, KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
+from gridfence.streaming.history import HourlyHistory
 from gridfence.streaming.job import StreamJob
 from gridfence.streaming.positions import traceable
 
+_DEVICE_HOUR = ["device_id", "hour_start"]
+_SIGHTING = "struct<captured_at: timestamp_ltz, upload_id: bigint, inside: boolean>"
+
 
 class BoxCrossings(StreamJob):
     """Keep one event per upload that lies on the other side of the edge than the one before it.
 
-    A late upload can fall anywhere in a device's past, so all sightings are kept, in a table and
-    not in one state value per device. A batch can only change events in the hours that it
-    touches, and at the first sighting after each. Only those are worked out again.
+    A late upload can fall anywhere in a device's past, so all sightings are kept, and also the
+    first and last of each hour. A batch can only change events in the hours that it touches, and
+    at the first sighting after each. Only those are worked out again.
     """
 
     name = "crossings"
@@ -28,16 +32,29 @@ class BoxCrossings(StreamJob):
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
         super().__init__(warehouse)
         self._box = box
-        sighting = "upload_id bigint, device_id bigint, captured_at timestamp_ltz"
-        self._sightings = self.table("sightings", f"{sighting}, hour timestamp_ltz, inside boolean")
-        self.events = self.keyed_table("events", f"{sighting}, direction string", ["upload_id"])
+        self._sightings = HourlyHistory(
+            self.home / "sightings", f"device_id bigint, sighting {_SIGHTING}"
+        )
+        self._hours = Table(
+            self.home / "hours",
+            f"device_id bigint, hour_start timestamp_ltz, first {_SIGHTING}, last {_SIGHTING}",
+        )
+        self._events = KeyedTable(
+            self.home / "events",
+            "upload_id bigint, device_id bigint, captured_at timestamp_ltz, direction string",
+            key=["upload_id"],
+        )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        located = with_wgs84(traceable(feed))
-        return located.withColumns({"hour": utc_hour("captured_at"), "inside": self._box.holds()})
+        sighting = F.struct("captured_at", "upload_id", self._box.holds().alias("inside"))
+        return with_wgs84(traceable(feed)).select(
+            "device_id", utc_hour("captured_at").alias("hour_start"), sighting.alias("sighting")
+        )
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = materialize(self._stretches(self._sightings.append(batch, batch_id)))
+        arrived = self._sightings.append(batch, batch_id)
+        touched = self._hours.append(_ends_of_hours(arrived, "sighting", "sighting"), batch_id)
+        stretches = materialize(self._stretches(touched))
         ordered = in_sequence(stretches, ["device_id"], ["first"], neighbours=["last", "touched"])
         was_inside = F.col("previous.last.inside").eqNullSafe(True)
         verdicts = ordered.where(F.col("touched") | F.col("previous.touched")).select(
@@ -46,29 +63,36 @@ class BoxCrossings(StreamJob):
             F.when(F.col("first.inside"), "enter").otherwise("leave").alias("direction"),
             (F.col("first.inside") == was_inside).alias(WITHDRAWN),
         )
-        recorded = self.events.read(before_batch=batch_id)
-        recorded = recorded.select("upload_id", F.lit(True).alias("recorded"))
-        news = verdicts.join(recorded, "upload_id", "left").where(
-            F.col(WITHDRAWN) == F.col("recorded").isNotNull()
+        recorded = self._events.read(before_batch=batch_id).select(
+            "upload_id", F.lit(True).alias("recorded")
         )
-        self.events.upsert(news, batch_id)
+        overturned = F.col(WITHDRAWN) == F.col("recorded").isNotNull()
+        corrections = verdicts.join(recorded, "upload_id", "left").where(overturned)
+        self._events.upsert(corrections, batch_id)
 
     def result(self) -> DataFrame:
-        return self.events.read()
+        return self._events.read()
 
-    def _stretches(self, arrived: DataFrame) -> DataFrame:
+    def _stretches(self, touched: DataFrame) -> DataFrame:
         """The past of the batch's devices, as stretches with a `first` and a `last` sighting.
 
         In a touched hour each distinct sighting is a stretch. Any other hour is a single one.
         """
-        touched = materialize(arrived.select("device_id", "hour").distinct())
-        past = lookup_join(
-            self._sightings.read(), touched.select("device_id").distinct(), ["device_id"], "left_semi"
+        hours = touched.select(*_DEVICE_HOUR)
+        sightings = (
+            lookup_join(self._sightings.same_days_as(hours), hours, _DEVICE_HOUR, "left_semi")
+            .select("device_id", F.col("sighting").alias("first"))
+            .distinct()
+            .withColumns({"last": F.col("first"), "touched": F.lit(True)})
         )
-        sighting = F.struct("captured_at", "upload_id", "inside")
-        return (
-            lookup_join(past, touched.withColumn("touched", F.lit(True)), touched.columns, "left")
-            .groupBy("device_id", "hour", "touched", F.when(F.col("touched"), F.col("upload_id")))
-            .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
-            .select("device_id", "touched", "first", "last")
+        of_devices = self._hours.read().join(hours.select("device_id").distinct(), "device_id")
+        other_hours = (
+            _ends_of_hours(of_devices, "first", "last")
+            .join(hours, _DEVICE_HOUR, "left_anti")
+            .select("device_id", "first", "last", F.lit(False).alias("touched"))
         )
+        return sightings.unionByName(other_hours)
+
+
+def _ends_of_hours(rows: DataFrame, first: str, last: str) -> DataFrame:
+    return rows.groupBy(*_DEVICE_HOUR).agg(F.min(first).alias("first"), F.max(last).alias("last"))

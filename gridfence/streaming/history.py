@@ -1,0 +1,56 @@
+"""What streaming jobs remember of their feed.
+
+Exact answers without a watermark need the whole past. It is kept in Parquet tables and not in a
+state store: a batch is combined within each task before it meets them, they are read by column
+and skipped by their statistics, and a job that starts on a schedule has nothing to reload.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridfence.functions.clock import utc_day_no
+from gridfence.sources.location import Location
+from gridfence.sources.tables import Table
+
+
+class DeliveryLog:
+    """Tells an upload's first delivery from its repeats, however far apart they come."""
+
+    def __init__(self, root: Location, schema: str) -> None:
+        self._table = Table(root, f"{schema}, deliveries bigint, is_new boolean")
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each upload of the batch once, with its `deliveries` in it and whether it `is_new`.
+
+        Upload ids mostly rise, so the batch's range of ids rules out most of the log unread.
+        """
+        low, high = batch.agg(F.min("upload_id"), F.max("upload_id")).collect()[0]
+        earlier = (
+            self._table.read(before_batch=batch_id)
+            .where(F.col("is_new") & F.col("upload_id").between(low, high))
+            .select("upload_id", F.lit(False).alias("is_new"))
+        )
+        uploads = batch.groupBy("upload_id").agg(
+            *[F.any_value(name).alias(name) for name in batch.columns if name != "upload_id"],
+            F.count("*").alias("deliveries"),
+        )
+        flagged = uploads.join(earlier, "upload_id", "left").fillna(True, ["is_new"])
+        return self._table.append(flagged, batch_id)
+
+
+class HourlyHistory:
+    """A growing table of rows with an `hour_start`, which is read back for a few days at a time."""
+
+    def __init__(self, root: Location, schema: str) -> None:
+        self._table = Table(root, f"{schema}, hour_start timestamp_ltz, day int")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows sorted by day, so that readers can skip pages, and return them."""
+        dated = rows.withColumn("day", utc_day_no("hour_start"))
+        return self._table.append(dated.sortWithinPartitions("day"), batch_id)
+
+    def same_days_as(self, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """The stored rows of the UTC days in which `rows` have an hour."""
+        days = rows.agg(F.collect_set(utc_day_no("hour_start"))).collect()[0][0]
+        listed = ", ".join(map(str, days)) or "NULL"
+        return self._table.read(before_batch).where(f"day IN ({listed})")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading a feed, checkpoints and writing each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridfence.session import overridden
 from gridfence.sources.inputs import SCHEMAS
 from gridfence.sources.scratch import scratch_scope
-from gridfence.sources.tables import KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
 
-# Without a watermark the state outgrows the heap, so it lives in RocksDB, and each batch uploads
-# only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A job over the Parquet files that arrive in an inbox folder.
@@ -33,10 +23,11 @@ class StreamJob(ABC):
     name: str
     feed = "capture_uploads"
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self._home = warehouse.store / "streams" / self.name
+        self.home = warehouse.store / "streams" / self.name
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the plan, which may keep state."""
@@ -61,27 +52,17 @@ class StreamJob(ABC):
         writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self._home / "checkpoint").path)
+            .option("checkpointLocation", (self.home / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._save_and_tidy)
         )
-        with overridden(spark, _STATE_SETTINGS):
+        with overridden(spark, self.settings):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that no earlier run has processed, and stop."""
         self.start(inbox, files_per_batch).awaitTermination()
 
-    def table(self, name: str, schema: str) -> Table:
-        """A table of this job."""
-        return Table(self._home / name, schema)
-
-    def keyed_table(
-        self, name: str, schema: str, key: Sequence[str], newest_by: Sequence[str] = ()
-    ) -> KeyedTable:
-        """A table of this job that takes upserts."""
-        return KeyedTable(self._home / name, schema, key, newest_by)
-
     def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.warehouse.spark):
             self.save_batch(batch, batch_id)

@@ -10,9 +10,12 @@ from gridfence.functions.replies import is_accepted
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.skew import broadcast_if_small
 from gridfence.sources.scratch import materialize
+from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
 
+_PAIR_SCHEMA = "easting bigint, northing bigint"
+
 
 class NewPairs(StreamJob):
     """Queue each pair that has no stored position, once, in the batch where it first arrives."""
@@ -21,7 +24,7 @@ class NewPairs(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.queue = self.table("queue", "easting bigint, northing bigint, upload_id bigint")
+        self._queue = Table(self.home / "queue", f"{_PAIR_SCHEMA}, upload_id bigint")
         positioned = with_position_columns(warehouse.read("captures")).where(~lacks_position())
         self._known = materialize(positioned.select(*PAIR).distinct())
 
@@ -29,21 +32,20 @@ class NewPairs(StreamJob):
         return feed.where(has_pair()).select(*PAIR, "upload_id")
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Grouping combines a station's repeats in each task, which a stateful distinct doesn't.
-        arrived = materialize(batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id")))
-        seen = self._known.union(self.queue.read(before_batch=batch_id).select(*PAIR))
-        seen_again = seen.join(broadcast_if_small(arrived.select(*PAIR)), PAIR, "left_semi")
-        self.queue.append(arrived.join(seen_again, PAIR, "left_anti"), batch_id)
+        arrived = batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id"))
+        seen = self._known.union(self._queue.read(before_batch=batch_id).select(*PAIR))
+        self._queue.append(_unseen(arrived, seen), batch_id)
 
     def result(self) -> DataFrame:
-        return self.queue.read()
+        return self._queue.read()
 
 
 class BackloggedLookups(StreamJob):
     """Look up arriving pairs through the service, and retry the failed ones with every batch.
 
     A stream never delivers a consumed upload again, so failures have to wait in a table. Each
-    pair has one row there, and the backlog is the rows that aren't `resolved`.
+    batch stores what became of all its pairs in one write: the resolved ones stay there for
+    good, and the others are the backlog for the next batch.
     """
 
     name = "lookups"
@@ -54,35 +56,43 @@ class BackloggedLookups(StreamJob):
         super().__init__(warehouse)
         self._client = client
         self._policy = policy
-        self.pairs = self.keyed_table(
-            "pairs",
-            "easting bigint, northing bigint, resolved boolean, reply_id bigint, "
-            "latitude double, longitude double, outcome string, requests_made bigint",
-            key=PAIR,
+        self._lookups = Table(
+            self.home / "lookups",
+            f"{_PAIR_SCHEMA}, resolved boolean, reply_id bigint, latitude double, "
+            "longitude double, outcome string, requests_made bigint",
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.where(has_pair()).select(*PAIR)
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.pairs.holds_batch(batch_id):
-            return
-        new = batch.distinct().join(self.pairs.read(), PAIR, "left_anti")
-        self.retry(self.backlog().unionByName(new.withColumn("requests_made", F.lit(0))), batch_id)
+        if not self._lookups.holds_batch(batch_id):
+            new = _unseen(batch.distinct(), self._lookups.read())
+            self.retry(self.backlog().union(new.withColumn("requests_made", F.lit(0))), batch_id)
 
     def backlog(self) -> DataFrame:
         """The unresolved pairs, each with its `requests_made`."""
-        return self.pairs.read().where(~F.col("resolved")).select(*PAIR, "requests_made")
+        return self._unresolved().select(*PAIR, "requests_made")
 
     def retry(self, backlog: DataFrame, batch_id: int | None = None) -> None:
-        """Give these pairs their next attempts. Outside a batch, the stream must be stopped."""
+        """Give the whole backlog its next attempts. Outside a batch, stop the stream first."""
         replies = look_up(backlog, self._client, self._policy, F.col("requests_made"))
         updates = {
             "resolved": is_accepted(),
             "reply_id": F.when(is_accepted(), F.col("reply_id")),
             "requests_made": F.col("requests_made") + F.col("attempts"),
         }
-        self.pairs.upsert(replies.withColumns(updates), batch_id)
+        self._lookups.append(replies.withColumns(updates), batch_id)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self._lookups.read().where("resolved").union(self._unresolved())
+
+    def _unresolved(self) -> DataFrame:
+        return self._lookups.last_appended().where(~F.col("resolved"))
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The arrivals whose pair isn't in `seen`, which a small batch scans but doesn't shuffle."""
+    arrived = materialize(arrived)
+    seen_again = seen.join(broadcast_if_small(arrived.select(*PAIR)), PAIR, "left_semi")
+    return arrived.join(seen_again, PAIR, "left_anti")

@@ -8,53 +8,74 @@ from gridfence.functions.grid import PAIR, on_grid
 from gridfence.functions.projection import with_wgs84
 from gridfence.functions.replies import OUTCOMES, is_accepted, with_outcome
 from gridfence.operators.fences import join_fences
-from gridfence.sources.scratch import materialize
+from gridfence.operators.skew import broadcast_if_small
+from gridfence.sources.tables import KeyedTable
 from gridfence.sources.warehouse import Warehouse
+from gridfence.streaming.history import DeliveryLog, HourlyHistory
 from gridfence.streaming.job import StreamJob
 
+_FENCE_HOUR = ["fence_id", "hour_start"]
+_UPLOAD_FAULTS = ["late_uploads", "bad_clocks", "unconvertible"]
+_QUALITY_COUNTS = ["deliveries", "upload_count", *_UPLOAD_FAULTS, "unknown_devices"]
+
 
 class FenceActivity(StreamJob):
     """Count the uploads and the distinct devices per geofence and hour of capture.
 
     An upload counts the first time that it is delivered, and a device the first time that it is
-    seen in a fence and hour. Each has its own state row, so a busy fence gathers no set of them.
+    seen in a fence and hour. Visits are rows of a table, so a busy fence gathers no set of them.
     """
 
     name = "fence_activity"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.hours = self.keyed_table(
-            "hours",
+        self._deliveries = DeliveryLog(
+            self.home / "deliveries",
+            "upload_id bigint, device_id bigint, hour_start timestamp_ltz, "
+            "easting bigint, northing bigint",
+        )
+        self._visits = HourlyHistory(
+            self.home / "visits", "fence_id bigint, device_id bigint, upload_count bigint"
+        )
+        self._hours = KeyedTable(
+            self.home / "hours",
             "fence_id bigint, hour_start timestamp_ltz, upload_count bigint, device_count bigint",
-            key=["fence_id", "hour_start"],
+            key=_FENCE_HOUR,
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        usable = feed.where(on_grid() & F.col("captured_at").isNotNull()).select(
+        return feed.where(on_grid() & F.col("captured_at").isNotNull()).select(
             "upload_id", "device_id", utc_hour("captured_at").alias("hour_start"), *PAIR
         )
-        new_uploads = self._in_fences(usable.dropDuplicates(["upload_id"])).drop("device_id")
-        new_devices = self._in_fences(usable.dropna(subset=["device_id"])).dropDuplicates()
-        return (
-            new_devices.unionByName(new_uploads, allowMissingColumns=True)
-            .groupBy("fence_id", "hour_start")
+
+    def save_batch(self, batch: DataFrame, batch_id: int) -> None:
+        visit = [*_FENCE_HOUR, "device_id"]
+        uploads = self._deliveries.record(batch, batch_id).where("is_new")
+        places = with_wgs84(uploads.groupBy("device_id", "hour_start", *PAIR).count())
+        fenced = join_fences(places, self.warehouse.read("geofences"))
+        visits = self._visits.append(
+            fenced.groupBy(*visit).agg(F.sum("count").alias("upload_count")), batch_id
+        )
+        returning = (
+            self._visits.same_days_as(visits, before_batch=batch_id)
+            .join(broadcast_if_small(visits.select(*visit)), visit, "left_semi")
+            .select(*visit, F.lit(True).alias("returning"))
+            .distinct()
+        )
+        first_visit = F.col("device_id").isNotNull() & F.col("returning").isNull()
+        increments = (
+            visits.join(returning, visit, "left")
+            .groupBy(*_FENCE_HOUR)
             .agg(
-                F.count_if(F.col("device_id").isNull()).alias("upload_count"),
-                F.count("device_id").alias("device_count"),
+                F.sum("upload_count").alias("upload_count"),
+                F.count_if(first_visit).alias("device_count"),
             )
         )
-
-    def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch, batch_id)
+        self._hours.add_counts(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
-
-    def _in_fences(self, uploads: DataFrame) -> DataFrame:
-        fenced = join_fences(with_wgs84(uploads), self.warehouse.read("geofences"))
-        return fenced.select("fence_id", "hour_start", "device_id")
+        return self._hours.read()
 
 
 class UploadQuality(StreamJob):
@@ -62,53 +83,56 @@ class UploadQuality(StreamJob):
 
     name = "upload_quality"
 
-    _COUNTS = (
-        "deliveries",
-        "upload_count",
-        "late_uploads",
-        "bad_clocks",
-        "unconvertible",
-        "unknown_devices",
-    )
-
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.hours = self.keyed_table("hours", f"hour_start timestamp_ltz, {counts}", ["hour_start"])
+        faults = ", ".join(f"{name} boolean" for name in _UPLOAD_FAULTS)
+        counts = ", ".join(f"{name} bigint" for name in _QUALITY_COUNTS)
+        self._deliveries = DeliveryLog(
+            self.home / "deliveries",
+            f"upload_id bigint, device_id bigint, hour_start timestamp_ltz, {faults}",
+        )
+        self._hours = KeyedTable(
+            self.home / "hours", f"hour_start timestamp_ltz, {counts}", key=["hour_start"]
+        )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        hour = utc_hour("received_at").alias("hour_start")
         delay = micros_between("captured_at", "received_at")
-        uploads = feed.dropDuplicates(["upload_id"]).select(
-            hour,
+        return feed.select(
+            "upload_id",
             "device_id",
-            F.lit(True).alias("upload_count"),
+            utc_hour("received_at").alias("hour_start"),
             (delay > HOUR_US).alias("late_uploads"),
             (delay.isNull() | (delay < 0)).alias("bad_clocks"),
             (~on_grid()).alias("unconvertible"),
         )
-        deliveries = feed.select(hour, F.lit(True).alias("deliveries"))
-        return uploads.unionByName(deliveries, allowMissingColumns=True)
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        flags = [name for name in self._COUNTS if name in batch.columns]
         known = self.warehouse.read("devices").select("device_id", F.lit(True).alias("known"))
-        increments = materialize(
-            batch.groupBy("hour_start", "device_id")
-            .agg(*[F.count_if(name).alias(name) for name in flags])
+        unknown = F.when(F.col("known"), 0).otherwise(F.col("upload_count"))
+        increments = (
+            self._deliveries.record(batch, batch_id)
+            .groupBy("hour_start", "device_id")
+            .agg(
+                F.sum("deliveries").alias("deliveries"),
+                F.count_if("is_new").alias("upload_count"),
+                *[F.count_if(F.col("is_new") & F.col(name)).alias(name) for name in _UPLOAD_FAULTS],
+            )
             .join(known, "device_id", "left")
-            .withColumn("unknown_devices", F.when(F.col("known"), 0).otherwise(F.col("upload_count")))
+            .withColumn("unknown_devices", unknown)
             .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+            .agg(*[F.sum(name).alias(name) for name in _QUALITY_COUNTS])
         )
-        self.hours.add_counts(increments, batch_id)
+        self._hours.add_counts(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self._hours.read()
 
 
 class ServiceHealth(StreamJob):
-    """Track the service's outcomes and latency in hour-long windows, one every quarter hour."""
+    """Track the service's outcomes and latency in hour-long windows, one every quarter hour.
+
+    The state grows by 96 small rows a day, however many replies there are.
+    """
 
     name = "service_health"
     feed = "lookup_replies"
@@ -117,8 +141,8 @@ class ServiceHealth(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         counts = ", ".join(f"{outcome}_count bigint" for outcome in OUTCOMES)
-        self.windows = self.keyed_table(
-            "windows",
+        self._windows = KeyedTable(
+            self.home / "windows",
             f"window_start timestamp_ltz, request_count bigint, {counts}, "
             "failure_rate double, mean_elapsed_ms double",
             key=["window_start"],
@@ -138,7 +162,7 @@ class ServiceHealth(StreamJob):
         )
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        self._windows.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self._windows.read()

@@ -8,6 +8,7 @@ from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.grid import PAIR, on_grid
 from gridfence.functions.projection import with_wgs84
 from gridfence.operators.updates import newest_uploads
+from gridfence.sources.tables import KeyedTable
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
 
@@ -28,37 +29,46 @@ class EnrichedUploads(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.captures = self.keyed_table(
-            "captures",
+        self._captures = KeyedTable(
+            self.home / "captures",
             "capture_id bigint, upload_id bigint, device_id bigint, easting bigint, "
             "northing bigint, latitude double, longitude double",
             key=["capture_id"],
             newest_by=["upload_id"],
         )
-        self.failed_pairs = self.keyed_table(
-            "failed_pairs", "easting bigint, northing bigint, error string", key=PAIR
+        self.failed_pairs = KeyedTable(
+            self.home / "failed_pairs", "easting bigint, northing bigint, error string", key=PAIR
         )
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.captures.upsert(with_wgs84(newest_uploads(batch)), batch_id)
+        self._captures.upsert(with_wgs84(newest_uploads(batch)), batch_id)
         failed = batch.where(~on_grid()).select(*PAIR).distinct()
         self.failed_pairs.upsert(failed.withColumn("error", off_grid_reason()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.captures.read()
+        return self._captures.read()
 
 
 class LatestPositions(StreamJob):
-    """Keep each device's last position by its own clock. The state is one row per device."""
+    """Keep each device's last position by its own clock.
+
+    The state is one row per device, held in RocksDB so that a large fleet needn't fit the heap.
+    """
 
     name = "latest_positions"
     output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
         super().__init__(warehouse)
         self._box = box
-        self.positions = self.keyed_table(
-            "positions",
+        self._positions = KeyedTable(
+            self.home / "positions",
             "device_id bigint, upload_id bigint, captured_at timestamp_ltz, latitude double, "
             "longitude double, inside boolean",
             key=["device_id"],
@@ -66,11 +76,12 @@ class LatestPositions(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         latest = F.max(F.struct("captured_at", "upload_id", *PAIR)).alias("latest")
-        per_device = traceable(feed).groupBy("device_id").agg(latest).select("device_id", "latest.*")
-        return with_wgs84(per_device).withColumn("inside", self._box.holds())
+        per_device = traceable(feed).groupBy("device_id").agg(latest)
+        located = with_wgs84(per_device.select("device_id", "latest.*"))
+        return located.withColumn("inside", self._box.holds())
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.positions.upsert(batch, batch_id)
+        self._positions.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.positions.read()
+        return self._positions.read()

@@ -1,11 +1,11 @@
 """Backfill a streaming job from a stored feed, in the order in which the rows came in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfence.session import overridden
 from gridfence.sources.location import Location
-from gridfence.sources.scratch import scratch_location
+from gridfence.sources.scratch import scratch_location, scratch_scope
 from gridfence.streaming.job import StreamJob
 
 ARRIVAL_TIME = {"capture_uploads": "received_at", "lookup_replies": "requested_at"}
@@ -18,14 +18,15 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
     restarts from its checkpoint for the next, as it does on a schedule.
     """
     spark = job.warehouse.spark
-    folder = scratch_location(spark)
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    _split_by_arrival(job.warehouse.read(job.feed), ARRIVAL_TIME[job.feed], deliveries, waiting)
-    inbox.make_folder()
-    with overridden(spark, _single_machine_settings(job)):
-        for number, delivery in enumerate(sorted(waiting.names(), key=lambda name: (len(name), name))):
-            (waiting / delivery).move_to(inbox / f"delivery-{number}")
-            job.catch_up(inbox.path)
+    feed = job.warehouse.read(job.feed)
+    with scratch_scope(spark), overridden(spark, _single_machine_settings(spark)):
+        waiting, inbox = scratch_location(spark), scratch_location(spark)
+        _split_by_arrival(feed, ARRIVAL_TIME[job.feed], deliveries, waiting)
+        inbox.make_folder()
+        for number in range(deliveries):
+            if (delivery := waiting / f"delivery={number}").exists():
+                delivery.move_to(inbox / f"delivery-{number}")
+                job.catch_up(inbox.path)
     return job.result()
 
 
@@ -37,9 +38,9 @@ def _split_by_arrival(feed: DataFrame, arrival: str, parts: int, folder: Locatio
     feed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
 
 
-def _single_machine_settings(job: StreamJob) -> dict[str, int]:
+def _single_machine_settings(spark: SparkSession) -> dict[str, int]:
     """Every shuffle partition opens a state store, so one machine gets no more than its cores."""
-    spark, partitions = job.warehouse.spark, "spark.sql.shuffle.partitions"
+    partitions = "spark.sql.shuffle.partitions"
     if not spark.sparkContext.master.startswith("local"):
         return {}
     return {partitions: min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)}

@@ -16,6 +16,7 @@ from gridfence.operators.groups import (
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.skew import broadcast_if_small
 from gridfence.operators.updates import newest_uploads
+from gridfence.sources.tables import KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
 
@@ -35,17 +36,18 @@ class LiveReport(StreamJob):
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
         super().__init__(warehouse)
         self._box = box
-        self._devices = self.table("devices", "device_id bigint, group_id bigint")
-        self._states = self.table(
-            "capture_states", "capture_id bigint, upload_id bigint, device_id bigint, inside boolean"
+        self._devices = Table(self.home / "devices", "device_id bigint, group_id bigint")
+        self._states = Table(
+            self.home / "capture_states",
+            "capture_id bigint, upload_id bigint, device_id bigint, inside boolean",
         )
-        self.totals = self.keyed_table(
-            "totals",
+        self._totals = KeyedTable(
+            self.home / "totals",
             "group_id bigint, group_name string, device_count bigint, capture_count bigint, "
             "inside_captures bigint",
             key=["group_id"],
         )
-        if not self.totals.version:
+        if not self._totals.version:
             self._start_from_stored_captures()
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,18 +71,19 @@ class LiveReport(StreamJob):
             .groupBy("group_id")
             .agg(*[F.sum(name).alias(name) for name in ("capture_count", "inside_captures")])
         )
-        self.totals.add_counts(increments, batch_id)
+        self._totals.add_counts(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().where(F.col("inside_captures") > 0).select(*REPORT_COLUMNS)
+        return self._totals.read().where(F.col("inside_captures") > 0).select(*REPORT_COLUMNS)
 
     def _start_from_stored_captures(self) -> None:
         groups = self.warehouse.read("device_groups")
         devices = self._devices.replace(owned_devices(groups, self.warehouse.read("devices")))
         captures = with_position_columns(self.warehouse.read("captures"))
-        states = self._states.replace(self._states_of(captures.withColumn("upload_id", F.lit(None))))
+        never_uploaded = captures.withColumn("upload_id", F.lit(None))
+        states = self._states.replace(self._states_of(never_uploaded))
         tally = tally_by_group(devices, states, inside_captures=F.col("inside"))
-        self.totals.replace(for_every_group(groups, tally))
+        self._totals.replace(for_every_group(groups, tally))
 
     def _states_of(self, captures: DataFrame) -> DataFrame:
         states = captures.select("capture_id", capture_state(self._box).alias("state"))

@@ -7,8 +7,9 @@ from gridfence.functions.clock import HOUR_US, micros_between, utc_hour
 from gridfence.operators.groups import owned_devices
 from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
-from gridfence.sources.tables import WITHDRAWN
+from gridfence.sources.tables import WITHDRAWN, KeyedTable
 from gridfence.sources.warehouse import Warehouse
+from gridfence.streaming.history import DeliveryLog, HourlyHistory
 from gridfence.streaming.job import StreamJob
 
 _SESSION = ["group_id", "started_at"]
@@ -27,25 +28,38 @@ class GroupSessions(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        span = "group_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz, upload_count bigint"
-        self._activity = self.table("activity", f"{span}, device_id bigint, hour timestamp_ltz")
-        self.sessions = self.keyed_table("sessions", f"{span}, device_count bigint", _SESSION)
+        span = "group_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz"
+        self._deliveries = DeliveryLog(
+            self.home / "deliveries",
+            "upload_id bigint, device_id bigint, captured_at timestamp_ltz",
+        )
+        self._activity = HourlyHistory(
+            self.home / "activity", f"{span}, device_id bigint, upload_count bigint"
+        )
+        self._sessions = KeyedTable(
+            self.home / "sessions", f"{span}, upload_count bigint, device_count bigint", _SESSION
+        )
         self._owners = owned_devices(warehouse.read("device_groups"), warehouse.read("devices"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        timed = feed.select("upload_id", "device_id", "captured_at").dropna()
-        return timed.dropDuplicates(["upload_id"])
+        return feed.select("upload_id", "device_id", "captured_at").dropna()
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        device_hours = batch.groupBy("device_id", utc_hour("captured_at").alias("hour")).agg(
-            F.min("captured_at").alias("started_at"),
-            F.max("captured_at").alias("ended_at"),
-            F.count("*").alias("upload_count"),
+        device_hours = (
+            self._deliveries.record(batch, batch_id)
+            .where("is_new")
+            .groupBy("device_id", utc_hour("captured_at").alias("hour_start"))
+            .agg(
+                F.min("captured_at").alias("started_at"),
+                F.max("captured_at").alias("ended_at"),
+                F.count("*").alias("upload_count"),
+            )
         )
         arrived = self._activity.append(device_hours.join(self._owners, "device_id"), batch_id)
-        spans = materialize(self._touched_spans(arrived, self.sessions.read(before_batch=batch_id)))
+        stored = self._sessions.read(before_batch=batch_id)
+        spans = materialize(self._touched_spans(arrived, stored))
         absorbed = spans.where(~F.col("new") & (F.col("started_at") != F.col("session_start")))
-        self.sessions.upsert(
+        self._sessions.upsert(
             self._count(spans)
             .withColumn(WITHDRAWN, F.lit(False))
             .unionByName(absorbed.select(*_SESSION, F.lit(True).alias(WITHDRAWN)), True),
@@ -53,14 +67,14 @@ class GroupSessions(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self._sessions.read()
 
     def _touched_spans(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """The new hours and the stored sessions that join them, each with its `session_start`.
 
         A group's window holds at most two rows per clock hour, however many uploads it has.
         """
-        new_hours = arrived.groupBy("group_id", "hour").agg(
+        new_hours = arrived.groupBy("group_id", "hour_start").agg(
             F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
         )
         old_sessions = stored.join(new_hours.select("group_id").distinct(), "group_id", "left_semi")
@@ -83,12 +97,12 @@ class GroupSessions(StreamJob):
         """The sessions that the spans make up, counted from all the activity in their hours."""
         first, last = (F.unix_micros(utc_hour(end)) for end in ("started_at", "ended_at"))
         hours = (
-            spans.withColumn("hour", F.explode(F.sequence(first, last, F.lit(HOUR_US))))
-            .select("group_id", F.timestamp_micros("hour").alias("hour"), "session_start")
+            spans.withColumn("micros", F.explode(F.sequence(first, last, F.lit(HOUR_US))))
+            .select("group_id", F.timestamp_micros("micros").alias("hour_start"), "session_start")
             .distinct()
         )
         return (
-            lookup_join(self._activity.read(), hours, ["group_id", "hour"])
+            lookup_join(self._activity.same_days_as(hours), hours, ["group_id", "hour_start"])
             .groupBy("group_id", F.col("session_start").alias("started_at"))
             .agg(
                 F.max("ended_at").alias("ended_at"),

@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's over the same Parquet tables."""
 
 import math
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,13 @@ DEGREE_TOLERANCE = 2e-9
 METRE_TOLERANCE = 1e-3
 
 
+def queries_with_sql(module: ModuleType) -> Iterator[tuple[Callable, str]]:
+    """Each query of a module that has a SQL statement named after it, with that statement."""
+    for name, sql in vars(module).items():
+        if name.endswith("_SQL"):
+            yield getattr(module, name.removesuffix("_SQL").lower()), sql
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table in the folder."""
     connection = duckdb.connect()
