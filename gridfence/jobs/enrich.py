@@ -22,6 +22,7 @@ from gridfence.functions.positions import POSITION
 from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
 from gridfence.operators.pending import (
     absent_position_columns,
+    missing_captures,
     pending_pairs,
     with_position_columns,
 )
