@@ -9,7 +9,7 @@ from gridfence.functions.barrier import computed_once
 from gridfence.functions.grid import (
     PAIR,
     cell_code,
-    code_parts,
+    decoded_pair,
     on_grid,
     pair_code,
     squared_distance,
@@ -51,11 +51,10 @@ def sites(captures: DataFrame, reach_m: int = 50) -> DataFrame:
             F.sum("capture_count").alias("site_captures"),
         )
     )
-    site_easting, site_northing = code_parts(F.col("site"))
+    site = decoded_pair(F.col("site"))
     return lookup_join(labelled.select("component", "pairs"), totals, ["component"]).select(
         F.inline("pairs"),
-        site_easting.alias("site_easting"),
-        site_northing.alias("site_northing"),
+        *[site[part].alias(f"site_{part}") for part in PAIR],
         "site_pairs",
         "site_captures",
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfence.functions.grid import PAIR, on_grid, squared_distance
+from gridfence.functions.grid import PAIR, decoded_pair, on_grid, pair_code, squared_distance
 from gridfence.operators.sequence import in_sequence
 from gridfence.sources.scratch import materialize
 
 
 def strays(captures: DataFrame, jump_m: int = 1000, rest_m: int = 50) -> DataFrame:
     """The captures over `jump_m` from both neighbours, where those are within `rest_m`."""
-    resting = squared_distance(F.col("previous"), F.col("next")) <= rest_m**2
+    resting = squared_distance(_pair_of("previous"), _pair_of("next")) <= rest_m**2
     return (
         _tracks(captures)
         .where(resting & _is_beyond("previous", jump_m) & _is_beyond("next", jump_m))
@@ -18,7 +18,7 @@ def strays(captures: DataFrame, jump_m: int = 1000, rest_m: int = 50) -> DataFra
             "capture_id",
             "device_id",
             *PAIR,
-            F.sqrt(squared_distance(F.struct(*PAIR), F.col("previous"))).alias("jump_m"),
+            F.sqrt(squared_distance(F.struct(*PAIR), _pair_of("previous"))).alias("jump_m"),
         )
     )
 
@@ -55,11 +55,16 @@ def stays(captures: DataFrame, step_m: int = 5) -> DataFrame:
 
 
 def _tracks(captures: DataFrame) -> DataFrame:
-    """Each device's on-grid captures in order, with the pairs before and after."""
+    """Each device's on-grid captures in order, with the codes of the pairs before and after."""
     usable = captures.where(F.col("device_id").isNotNull() & on_grid())
-    usable = usable.select("device_id", "capture_id", *PAIR)
-    return in_sequence(usable, ["device_id"], ["capture_id"], neighbours=PAIR)
+    packed = usable.select("device_id", "capture_id", pair_code(*map(F.col, PAIR)).alias("code"))
+    ordered = in_sequence(packed, ["device_id"], ["capture_id"], adjacent=F.col("code"))
+    return ordered.withColumns({part: _pair_of("code")[part] for part in PAIR})
+
+
+def _pair_of(code: str) -> Column:
+    return decoded_pair(F.col(code))
 
 
 def _is_beyond(neighbour: str, metres: int) -> Column:
-    return squared_distance(F.struct(*PAIR), F.col(neighbour)) > metres**2
+    return squared_distance(F.struct(*PAIR), _pair_of(neighbour)) > metres**2

@@ -39,9 +39,10 @@ def pair_code(easting: Column, northing: Column) -> Column:
     return easting * _CODE_BASE + northing
 
 
-def code_parts(code: Column) -> tuple[Column, Column]:
-    """The easting and northing that `pair_code` packed."""
-    return F.floor(code / _CODE_BASE), code % _CODE_BASE
+def decoded_pair(code: Column) -> Column:
+    """The struct of the easting and northing that `pair_code` packed."""
+    easting, northing = F.call_function("div", code, F.lit(_CODE_BASE)), code % _CODE_BASE
+    return F.struct(easting.alias("easting"), northing.alias("northing"))
 
 
 def cell_code(size: int) -> Column:

@@ -14,11 +14,11 @@ REFUSED = "refused"
 OUTCOMES = (OK, NO_REPLY, HTTP_ERROR, MALFORMED, REFUSED)
 
 # Coordinates are read as text, because the service sometimes quotes its numbers.
-_ENVELOPE = "items array<struct<status: string, latitude: string, longitude: string>>, bad string"
+_MEMBERS = "status string, latitude string, longitude string, end_mark string, unparsed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "bad",
+    "columnNameOfCorruptRecord": "unparsed",
 }
 _JSON_SPACE = " \t\r\n"
 _DECIMAL = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
@@ -40,18 +40,19 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     A reply is 'ok' if its status is no error and its body is exactly one JSON object whose
     status is "ok" and whose coordinates are finite numbers. Only then is the position set.
     """
-    reply = F.col("_reply")
+    body, reply = F.col("body"), F.col("_reply")
+    one_object = reply["unparsed"].isNull() & reply["end_mark"].eqNullSafe(_mark(body))
     outcome = (
         F.when(F.col("http_status").isNull(), NO_REPLY)
         .when(is_error_status(), HTTP_ERROR)
-        .when(reply.isNull(), MALFORMED)
+        .when(~one_object, MALFORMED)
         .when(~reply["status"].eqNullSafe("ok"), REFUSED)
         .when(~has_finite_position(), MALFORMED)
         .otherwise(OK)
     )
     return (
-        replies.withColumn("_envelope", _parse_between_marks(F.col("body")))
-        .withColumn("_reply", _sole_object(F.col("_envelope"), F.col("body")))
+        replies.withColumn("_text", F.when(~is_error_status(), _before_last_brace(body)))
+        .withColumn("_reply", _parse_up_to_mark(F.col("_text"), _mark(body)))
         .withColumns({part: _number(reply[part]) for part in ("latitude", "longitude")})
         .withColumn("outcome", outcome)
         .select(
@@ -70,22 +71,23 @@ def _mark(body: Column) -> Column:
     return F.xxhash64(body).cast("string")
 
 
-def _parse_between_marks(body: Column) -> Column:
-    """Parse the body as the middle item of a list whose other two items are marks.
+def _before_last_brace(body: Column) -> Column:
+    """A body in braces without the closing one. Anything else, such as an error page, is null."""
+    space = F.lit(_JSON_SPACE)
+    text = F.trim(body, space)
+    opened = F.rtrim(F.left(text, F.length(text) - 1), space)
+    return F.when(text.startswith("{") & text.endswith("}"), opened)
 
-    `from_json` ignores whatever follows the first value. Inside a list, further text is a syntax
-    error or displaces a mark. Error pages are spared the parser.
-    """
-    mark = F.concat(F.lit('{"status":"'), _mark(body), F.lit('"}'))
-    text = F.concat(F.lit('{"items":['), F.concat_ws(",", mark, body, mark), F.lit("]}"))
-    worth_parsing = ~is_error_status() & F.ltrim(body, F.lit(_JSON_SPACE)).startswith("{")
-    return F.when(worth_parsing, F.from_json(text, _ENVELOPE, _STRICT_JSON))
 
+def _parse_up_to_mark(opened: Column, mark: Column) -> Column:
+    """Close an object with one more member, `end_mark`, and parse it.
 
-def _sole_object(envelope: Column, body: Column) -> Column:
-    before, item, after = (F.get(envelope["items"], place) for place in range(3))
-    marked = (before["status"] == after["status"]) & (after["status"] == _mark(body))
-    return F.when(envelope["bad"].isNull() & marked, item)
+    `from_json` ignores whatever follows the first object. The mark is a member of that object
+    only if nothing does.
+    """
+    comma = F.when(opened == "{", "").otherwise(",")
+    text = F.concat(opened, comma, F.lit('"end_mark":"'), mark, F.lit('"}'))
+    return F.from_json(text, _MEMBERS, _STRICT_JSON)
 
 
 def _number(text: Column) -> Column:

@@ -22,12 +22,14 @@ from gridfence.functions.positions import POSITION
 from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
 from gridfence.operators.pending import (
     absent_position_columns,
+    corrects_stored_position,
     missing_captures,
     pending_pairs,
+    stored_position,
     with_position_columns,
 )
 from gridfence.operators.skew import bucket_of
-from gridfence.operators.updates import overwrite_positions
+from gridfence.operators.updates import fill_positions
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.scratch import materialize, scratch_location
 from gridfence.sources.tables import Table
@@ -42,7 +44,8 @@ SAVE_EVERY_LIVE = 3_000
 
 _PROGRESS_SCHEMA = (
     "run_no int, easting bigint, northing bigint, missing_captures bigint, capture_count bigint, "
-    "latitude double, longitude double, error string, attempts int, cached boolean"
+    "latitude double, longitude double, error string, attempts int, cached boolean, "
+    "corrects boolean"
 )
 _RUNS_SCHEMA = (
     "run_no int, coords_processed bigint, captures_updated bigint, coords_failed bigint, "
@@ -124,21 +127,25 @@ class Enrichment:
         if self._use_cache:
             converter = cached_converter(converter, coordinate_cache(self._warehouse), run_no)
         batches = _in_batches(*self._unconverted(), save_every)[:stop_after]
+        notes = {"run_no": F.lit(run_no), "corrects": corrects_stored_position()}
         for number, batch in enumerate(batches, start=1):
-            outcomes = convert_pairs(batch, converter).withColumn("run_no", F.lit(run_no))
-            self._progress.append(outcomes)
+            self._progress.append(convert_pairs(batch, converter).withColumns(notes))
             log.info("run %d saved batch %d of %d", run_no, number, len(batches))
         return len(batches)
 
     def publish(self) -> None:
         """Save the enriched table if it changed, the last run's failed pairs, and the counts."""
-        positions = self.outcomes().where(succeeded()).select(*PAIR, *POSITION)
+        converted = self.outcomes().where(succeeded())
         if (
             any(run.coords_processed for run in self._runs)
             or absent_position_columns(self._stored)
-            or (self._resumed and not positions.isEmpty())
+            or (self._resumed and not converted.isEmpty())
         ):
-            enriched = overwrite_positions(with_position_columns(self._stored), positions)
+            enriched = fill_positions(
+                with_position_columns(self._stored),
+                positions=converted.select(*PAIR, *POSITION),
+                corrections=converted.where("corrects").select(*PAIR, *POSITION),
+            )
             self._warehouse.table(self._name).replace(enriched)
         last_run = self.outcomes().where(F.col("run_no") == self._next_run_no - 1)
         failed_pairs(self._warehouse, self._name).replace(last_run.where(~succeeded()))
@@ -221,7 +228,7 @@ def enrich_until_stable(
 
 def _find_pending(captures: DataFrame) -> DataFrame:
     """The pending pairs. Parquet's null counts settle a finished table without a shuffle."""
-    pending = pending_pairs(captures)
+    pending = pending_pairs(captures, stored_position())
     return pending.limit(0) if missing_captures(captures).isEmpty() else materialize(pending)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridfence.jobs import with_own_scratch
 from gridfence.operators.lines import LOADED, mark_repeated_ids, parse_lines
 from gridfence.operators.pending import with_position_columns
+from gridfence.operators.skew import unseen
 from gridfence.operators.updates import (
     CHANGED,
     INSERTED,
@@ -70,11 +71,12 @@ def merge_uploads(warehouse: Warehouse) -> dict[str, int]:
     return counts
 
 
+@with_own_scratch
 def append_new_captures(warehouse: Warehouse) -> None:
     """Add the feed's captures that aren't stored yet, without a position, and change no others."""
     stored, table = warehouse.read("captures"), warehouse.table("captures")
     newest = newest_uploads(warehouse.read("capture_uploads")).drop("upload_id")
-    arrivals = newest.join(stored, "capture_id", "left_anti")
+    arrivals = unseen(newest, stored, ["capture_id"])
     if table.version:
         table.append(arrivals.to(stored.schema))
     else:

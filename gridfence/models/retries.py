@@ -56,9 +56,8 @@ def squared_errors(rates: DataFrame) -> tuple[float | None, float | None]:
 def _failures(replies: DataFrame) -> DataFrame:
     """The failed replies with their label, and features from nothing later than the reply."""
     judged = with_outcome(replies).select("reply_id", *PAIR, "outcome", "http_status")
-    ordered = in_sequence(
-        judged, PAIR, ["reply_id"], ["outcome", "http_status"], hot=HotKeys.find(replies, PAIR)
-    )
+    kind = F.struct("outcome", "http_status")
+    ordered = in_sequence(judged, PAIR, ["reply_id"], kind, hot=HotKeys.find(replies, PAIR))
     # Anything but a three-digit status counts as one value, which bounds the table of rates.
     status = F.when(F.col("http_status").between(100, 999), F.col("http_status")).otherwise(0)
     return ordered.where(~is_accepted()).select(
@@ -66,7 +65,7 @@ def _failures(replies: DataFrame) -> DataFrame:
         "outcome",
         status.alias("status"),
         on_grid().alias("on_grid"),
-        F.col("previous").eqNullSafe(F.struct("outcome", "http_status")).alias("same_as_before"),
+        F.col("previous").eqNullSafe(kind).alias("same_as_before"),
         F.least("row_no", F.lit(_LAST_BAND)).alias("request_band"),
         bucket_of(PAIR, _FOLDS).alias("fold"),
         (F.col("next.outcome") == OK).alias("next_ok"),

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridfence.functions.grid import PAIR, SQUARE, code_parts, on_grid, pair_code, square
+from gridfence.functions.grid import PAIR, SQUARE, decoded_pair, on_grid, pair_code, square
 from gridfence.sources.scratch import materialize
 
 Centre = tuple[float, float]
@@ -42,7 +42,7 @@ def work_areas(captures: DataFrame, count: int = 20, min_gain: float = 0.005) ->
 
 def _find_centres(points: DataFrame, count: int, min_gain: float) -> list[Centre]:
     size, mean = F.count("*").alias("size"), F.array(*map(F.avg, PAIR)).alias("mean")
-    eastmost = F.array(*code_parts(F.max(pair_code(*map(F.col, PAIR))))).alias("eastmost")
+    eastmost = decoded_pair(F.max(pair_code(*map(F.col, PAIR)))).alias("eastmost")
     fullest = points.groupBy(*square()).agg(size, mean).orderBy(F.desc("size"), *SQUARE)
     centres = sorted(tuple(row.mean) for row in fullest.take(count))
     while centres:

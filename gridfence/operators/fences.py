@@ -40,43 +40,48 @@ def valid_fences(fences: DataFrame) -> DataFrame:
 
 def join_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
     """One row per row and valid fence that holds its position, with `fence_id` and the bounds."""
-    latitude, longitude = map(F.col, POSITION)
-    cells = [
-        _cell(F.lit(level), _step(latitude, size), _step(longitude, size))
-        for level, size in enumerate(_CELL_DEGREES)
-    ]
-    probes = rows.where(~lacks_position()).withColumn("_cell", F.explode(F.array(*cells)))
+    probes = rows.where(~lacks_position()).withColumn("_cell", F.explode(F.array(*_own_cells())))
     return (
         lookup_join(probes, _fence_cells(fences), ["_cell"])
-        .where(latitude.between(F.col("south"), F.col("north")))
-        .where(longitude.between(F.col("west"), F.col("east")))
+        .where("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
         .drop("_cell")
     )
 
 
 def _fence_cells(fences: DataFrame) -> DataFrame:
     """One row per valid fence and cell that it touches on its own grid."""
-    north, south, west, east = map(F.col, BOUNDS)
-    span = F.greatest(_clamped(north) - _clamped(south), _clamped(east) - _clamped(west))
-    level = sum((span > size * _MAX_SPAN_CELLS).cast("int") for size in _CELL_DEGREES[:-1])
-    size = F.get(F.lit(list(_CELL_DEGREES)), "level")
+    north, south, west, east = map(_clamped, BOUNDS)
+    span = f"greatest({north} - {south}, {east} - {west})"
+    level = " + ".join(f"int({span} > {size * _MAX_SPAN_CELLS}D)" for size in _CELL_DEGREES[:-1])
+
+    def steps(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence({_step(low, 'size')}, {_step(high, 'size')}))")
+
     return (
         valid_fences(fences)
-        .select("fence_id", *BOUNDS, level.alias("level"))
-        .withColumn("row", F.explode(F.sequence(_step(south, size), _step(north, size))))
-        .withColumn("column", F.explode(F.sequence(_step(west, size), _step(east, size))))
-        .withColumn("_cell", _cell(F.col("level"), F.col("row"), F.col("column")))
-        .select("_cell", "fence_id", *BOUNDS)
+        .withColumn("level", F.expr(level))
+        .withColumn("size", F.get(F.lit(list(_CELL_DEGREES)), "level"))
+        .withColumn("up", steps("south", "north"))
+        .withColumn("across", steps("west", "east"))
+        .select(_cell("level", "up", "across").alias("_cell"), "fence_id", *BOUNDS)
     )
 
 
-def _clamped(degrees: Column) -> Column:
-    return F.greatest(F.least(degrees, F.lit(_LIMIT_DEGREES)), F.lit(-_LIMIT_DEGREES))
+def _own_cells() -> list[Column]:
+    """The cell of a row's position on each grid."""
+    return [
+        _cell(str(level), *[_step(part, f"{size}D") for part in POSITION])
+        for level, size in enumerate(_CELL_DEGREES)
+    ]
+
+
+def _clamped(degrees: str) -> str:
+    return f"greatest(least({degrees}, {_LIMIT_DEGREES}D), -{_LIMIT_DEGREES}D)"
 
 
-def _step(degrees: Column, size: float | Column) -> Column:
-    return F.floor((_clamped(degrees) + _LIMIT_DEGREES) / size)
+def _step(degrees: str, size: str) -> str:
+    return f"floor(({_clamped(degrees)} + {_LIMIT_DEGREES}D) / {size})"
 
 
-def _cell(level: Column, row: Column, column: Column) -> Column:
-    return (level * _CELLS_PER_AXIS + row) * _CELLS_PER_AXIS + column
+def _cell(level: str, up: str, across: str) -> Column:
+    return F.expr(f"({level} * {_CELLS_PER_AXIS} + {up}) * {_CELLS_PER_AXIS} + {across}")

@@ -1,6 +1,6 @@
 """Find the work that is left for enrichment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, on_grid
@@ -34,12 +34,26 @@ def distinct_pending_pairs(captures: DataFrame) -> DataFrame:
     return missing_captures(captures).select(*PAIR).distinct()
 
 
-def pending_pairs(captures: DataFrame) -> DataFrame:
+def pending_pairs(captures: DataFrame, *further: Column) -> DataFrame:
     """Each pair that has a capture without a position, with its missing and total captures.
 
     Pairs with a null part are listed too, so that a run can account for them as failures.
+    `further` are more aggregates over all the captures of a pair.
     """
-    return _counts_by_pair(captures).where(F.col("missing_captures") > 0)
+    return _counts_by_pair(captures, *further).where(F.col("missing_captures") > 0)
+
+
+def stored_position() -> Column:
+    """An aggregate: the one position that a pair's filled captures hold; null where they differ."""
+    filled = {part: F.when(~lacks_position(), F.col(part)) for part in POSITION}
+    agreed = [F.when(F.min(v) == F.max(v), F.min(v)).alias(part) for part, v in filled.items()]
+    return F.struct(*agreed).alias("stored_position")
+
+
+def corrects_stored_position() -> Column:
+    """Whether a converted pair has a filled capture that holds another position."""
+    has_filled = F.col("capture_count") > F.col("missing_captures")
+    return has_filled & (F.col("stored_position") != F.struct(*POSITION))
 
 
 def size_next_run(captures: DataFrame) -> DataFrame:
@@ -61,8 +75,9 @@ def size_next_run(captures: DataFrame) -> DataFrame:
     )
 
 
-def _counts_by_pair(captures: DataFrame) -> DataFrame:
+def _counts_by_pair(captures: DataFrame, *further: Column) -> DataFrame:
     return captures.groupBy(*PAIR).agg(
         F.count_if(lacks_position()).alias("missing_captures"),
         F.count("*").alias("capture_count"),
+        *further,
     )

@@ -15,25 +15,25 @@ def in_sequence(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    neighbours: Sequence[str] = (),
+    adjacent: Column | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1, as `row_no`, by `order`, which must have no ties.
 
-    If `neighbours` names columns, the structs `previous` and `next` hold them for the adjacent
-    rows, and are null at the ends of a group.
+    With `adjacent`, an expression that is never null, the columns `previous` and `next` hold its
+    value in the rows before and after, and are null at the ends of a group.
 
     A plain window sorts a whole group in one task. Here hot groups are cut into ordered slices
     that are windowed separately, and a table with a row for each cut mends the results. Pass
     `hot` if the groups can be measured more cheaply than by reading `rows`.
     """
     hot = HotKeys.find(rows, group) if hot is None else hot
-    shown = F.struct(*(neighbours or order))
+    shown = F.lit(True) if adjacent is None else adjacent
     if hot:
         numbered = _windowed_in_slices(rows, group, order, shown, hot)
     else:
         numbered = _windowed(rows, group, order, shown)
-    return numbered if neighbours else numbered.drop("previous", "next")
+    return numbered.drop("previous", "next") if adjacent is None else numbered
 
 
 def top_per_group(

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gridfence.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from gridfence.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_tasks
+from gridfence.sources.scratch import materialize
 
 _BUCKETS_PER_TASK = 16
 _WORD_BYTES = 8
@@ -42,7 +43,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Measure a table, in one pass over its key columns."""
         spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(spark)
         buckets = _BUCKETS_PER_TASK * tasks
         sizes = bucket_sizes(rows, keys, buckets)
         piece_rows = max(HOT_KEY_ROWS.get(spark), sum(sizes.values()) // (4 * tasks))
@@ -66,11 +67,14 @@ class HotKeys:
         return F.when(self.is_hot(), entries[bucket_of(self.keys, self.buckets)]).otherwise(1)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The memory that a table's rows take. File sizes don't tell, because of compression."""
+    return rows.agg(F.sum(_bytes(F.struct(*rows.columns), rows.schema))).collect()[0][0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
-    row_bytes = _bytes(F.struct(*rows.columns), rows.schema)
-    measured = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
-    return measured <= BROADCAST_BYTES.get(rows.sparkSession)
+    return measured_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -83,23 +87,36 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, of which any share may have one key, with a lookup that has few rows per key.
 
-    A lookup that measures small is broadcast. Otherwise both sides are shuffled: the rows of a
-    hot key are spread over several salts by a hash of their content, which a retried task
-    repeats exactly, and the key's lookup rows are copied to each salt. `how` is 'inner', 'left',
-    'left_semi' or 'left_anti'. Measuring reads a side once more, so materialise costly ones.
+    A lookup that measures small is broadcast. Otherwise both sides are shuffled, and sorted only
+    if a task's share of the lookup is too large to hash. The rows of a hot key are then spread
+    over several salts by a hash of their content, which a retried task repeats exactly, and the
+    key's lookup rows are copied to each salt. `how` is 'inner', 'left', 'left_semi' or
+    'left_anti'. Measuring reads a side once more, so materialise costly ones.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup):
+    spark, keys = rows.sparkSession, list(keys)
+    size, limit = measured_bytes(lookup), BROADCAST_BYTES.get(spark)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
+    method = "shuffle_hash" if size <= limit * shuffle_tasks(spark) else "merge"
     # A stream can't be measured; the size of its batches is what bounds a task.
     hot = None if rows.isStreaming else HotKeys.find(rows, keys)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint(method), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), hot.piece_count()))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))
     copied = lookup.withColumns(same_types).withColumn("_salt", every_salt)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
+
+
+def unseen(arrived: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrivals whose key isn't in `seen`, which few arrivals scan but don't shuffle.
+
+    Each side has a key at most once.
+    """
+    arrived, keys = materialize(arrived), list(keys)
+    seen_again = seen.join(broadcast_if_small(arrived.select(*keys)), keys, "left_semi")
+    return arrived.join(seen_again, keys, "left_anti")
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

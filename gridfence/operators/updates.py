@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, has_pair
-from gridfence.functions.positions import POSITION, has_finite_position
+from gridfence.functions.positions import POSITION, has_finite_position, lacks_position
 from gridfence.operators.sequence import top_per_group
-from gridfence.operators.skew import broadcast_if_small, lookup_join
+from gridfence.operators.skew import broadcast_if_small, fits_broadcast, lookup_join
 
 UPLOADED = ["device_id", *PAIR]
 
@@ -30,6 +30,19 @@ def overwrite_positions(captures: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def fill_positions(captures: DataFrame, positions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`overwrite_positions`, given the `corrections`: those positions that alter a filled capture.
+
+    On a schedule most captures are filled, and few of them change. When the positions are too
+    many to broadcast, only the missing captures are therefore shuffled to meet them all. The
+    bulk of the table meets just the corrections.
+    """
+    if fits_broadcast(positions):
+        return overwrite_positions(captures, positions)
+    missing, filled = captures.where(lacks_position()), captures.where(~lacks_position())
+    return overwrite_positions(filled, corrections).union(overwrite_positions(missing, positions))
+
+
 def fix_problem() -> Column:
     """Why a hand-made fix can't be applied, or null if it can."""
     return F.when(~has_pair(), "null_coordinate").when(~has_finite_position(), "not_finite")

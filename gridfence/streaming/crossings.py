@@ -11,8 +11,8 @@ from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import WITHDRAWN, KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.history import HourlyHistory
 from gridfence.streaming.job import StreamJob
+from gridfence.streaming.memory import HourlyHistory
 from gridfence.streaming.positions import traceable
 
 _DEVICE_HOUR = ["device_id", "hour_start"]
@@ -52,10 +52,10 @@ class BoxCrossings(StreamJob):
         )
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._sightings.append(batch, batch_id)
+        arrived = self._sightings.append(batch.distinct(), batch_id)
         touched = self._hours.append(_ends_of_hours(arrived, "sighting", "sighting"), batch_id)
         stretches = materialize(self._stretches(touched))
-        ordered = in_sequence(stretches, ["device_id"], ["first"], neighbours=["last", "touched"])
+        ordered = in_sequence(stretches, ["device_id"], ["first"], F.struct("last", "touched"))
         was_inside = F.col("previous.last.inside").eqNullSafe(True)
         verdicts = ordered.where(F.col("touched") | F.col("previous.touched")).select(
             "device_id",

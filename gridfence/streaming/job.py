@@ -1,7 +1,6 @@
 """What all streaming jobs share: reading a feed, checkpoints and writing each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,15 @@ from gridfence.sources.inputs import SCHEMAS
 from gridfence.sources.scratch import scratch_scope
 from gridfence.sources.warehouse import Warehouse
 
+# State lives in RocksDB, so it needn't fit the heap, and only a batch's changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job over the Parquet files that arrive in an inbox folder.
@@ -22,15 +30,13 @@ class StreamJob(ABC):
 
     name: str
     feed = "capture_uploads"
-    output_mode = "append"
-    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.home = warehouse.store / "streams" / self.name
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the plan, which may keep state."""
+        """The streaming part of the plan. An aggregate passes on the rows that a batch changes."""
         return feed
 
     @abstractmethod
@@ -51,12 +57,12 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.transform(reader.parquet(inbox))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", (self.home / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._save_and_tidy)
         )
-        with overridden(spark, self.settings):
+        with overridden(spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:

@@ -8,11 +8,12 @@ from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import lacks_position
 from gridfence.functions.replies import is_accepted
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.skew import broadcast_if_small
+from gridfence.operators.skew import unseen
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
+from gridfence.streaming.memory import first_arrivals
 
 _PAIR_SCHEMA = "easting bigint, northing bigint"
 
@@ -34,7 +35,7 @@ class NewPairs(StreamJob):
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id"))
         seen = self._known.union(self._queue.read(before_batch=batch_id).select(*PAIR))
-        self._queue.append(_unseen(arrived, seen), batch_id)
+        self._queue.append(unseen(arrived, seen, PAIR), batch_id)
 
     def result(self) -> DataFrame:
         return self._queue.read()
@@ -63,12 +64,13 @@ class BackloggedLookups(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.where(has_pair()).select(*PAIR)
+        return first_arrivals(feed.where(has_pair()).select(*PAIR), PAIR)
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch sends no request, but it must still be read for its state to be saved.
+        new = materialize(batch.withColumn("requests_made", F.lit(0)))
         if not self._lookups.holds_batch(batch_id):
-            new = _unseen(batch.distinct(), self._lookups.read())
-            self.retry(self.backlog().union(new.withColumn("requests_made", F.lit(0))), batch_id)
+            self.retry(self.backlog().union(new), batch_id)
 
     def backlog(self) -> DataFrame:
         """The unresolved pairs, each with its `requests_made`."""
@@ -89,10 +91,3 @@ class BackloggedLookups(StreamJob):
 
     def _unresolved(self) -> DataFrame:
         return self._lookups.last_appended().where(~F.col("resolved"))
-
-
-def _unseen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The arrivals whose pair isn't in `seen`, which a small batch scans but doesn't shuffle."""
-    arrived = materialize(arrived)
-    seen_again = seen.join(broadcast_if_small(arrived.select(*PAIR)), PAIR, "left_semi")
-    return arrived.join(seen_again, PAIR, "left_anti")

@@ -8,11 +8,10 @@ from gridfence.functions.grid import PAIR, on_grid
 from gridfence.functions.projection import with_wgs84
 from gridfence.functions.replies import OUTCOMES, is_accepted, with_outcome
 from gridfence.operators.fences import join_fences
-from gridfence.operators.skew import broadcast_if_small
 from gridfence.sources.tables import KeyedTable
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.history import DeliveryLog, HourlyHistory
 from gridfence.streaming.job import StreamJob
+from gridfence.streaming.memory import first_arrivals
 
 _FENCE_HOUR = ["fence_id", "hour_start"]
 _UPLOAD_FAULTS = ["late_uploads", "bad_clocks", "unconvertible"]
@@ -23,21 +22,14 @@ class FenceActivity(StreamJob):
     """Count the uploads and the distinct devices per geofence and hour of capture.
 
     An upload counts the first time that it is delivered, and a device the first time that it is
-    seen in a fence and hour. Visits are rows of a table, so a busy fence gathers no set of them.
+    seen in a fence and hour. Each such visit is a key of its own in the state, so a busy fence
+    gathers no set of devices.
     """
 
     name = "fence_activity"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._deliveries = DeliveryLog(
-            self.home / "deliveries",
-            "upload_id bigint, device_id bigint, hour_start timestamp_ltz, "
-            "easting bigint, northing bigint",
-        )
-        self._visits = HourlyHistory(
-            self.home / "visits", "fence_id bigint, device_id bigint, upload_count bigint"
-        )
         self._hours = KeyedTable(
             self.home / "hours",
             "fence_id bigint, hour_start timestamp_ltz, upload_count bigint, device_count bigint",
@@ -45,38 +37,26 @@ class FenceActivity(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.where(on_grid() & F.col("captured_at").isNotNull()).select(
-            "upload_id", "device_id", utc_hour("captured_at").alias("hour_start"), *PAIR
-        )
+        usable = feed.where(on_grid() & F.col("captured_at").isNotNull())
+        where_and_when = [*PAIR, utc_hour("captured_at").alias("hour_start")]
+        uploads = first_arrivals(usable.select("upload_id", *where_and_when), ["upload_id"])
+        sightings = self._in_fences(usable.select("device_id", *where_and_when).dropna())
+        visits = first_arrivals(sightings, [*_FENCE_HOUR, "device_id"])
+        return self._in_fences(uploads).unionByName(visits, allowMissingColumns=True)
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        visit = [*_FENCE_HOUR, "device_id"]
-        uploads = self._deliveries.record(batch, batch_id).where("is_new")
-        places = with_wgs84(uploads.groupBy("device_id", "hour_start", *PAIR).count())
-        fenced = join_fences(places, self.warehouse.read("geofences"))
-        visits = self._visits.append(
-            fenced.groupBy(*visit).agg(F.sum("count").alias("upload_count")), batch_id
-        )
-        returning = (
-            self._visits.same_days_as(visits, before_batch=batch_id)
-            .join(broadcast_if_small(visits.select(*visit)), visit, "left_semi")
-            .select(*visit, F.lit(True).alias("returning"))
-            .distinct()
-        )
-        first_visit = F.col("device_id").isNotNull() & F.col("returning").isNull()
-        increments = (
-            visits.join(returning, visit, "left")
-            .groupBy(*_FENCE_HOUR)
-            .agg(
-                F.sum("upload_count").alias("upload_count"),
-                F.count_if(first_visit).alias("device_count"),
-            )
+        increments = batch.groupBy(*_FENCE_HOUR).agg(
+            F.count("upload_id").alias("upload_count"), F.count("device_id").alias("device_count")
         )
         self._hours.add_counts(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
 
+    def _in_fences(self, rows: DataFrame) -> DataFrame:
+        fenced = join_fences(with_wgs84(rows), self.warehouse.read("geofences"))
+        return fenced.select("fence_id", *rows.columns).drop(*PAIR)
+
 
 class UploadQuality(StreamJob):
     """Count, per hour of receipt, the repeats, the delays and the uploads that will go nowhere."""
@@ -85,19 +65,15 @@ class UploadQuality(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        faults = ", ".join(f"{name} boolean" for name in _UPLOAD_FAULTS)
         counts = ", ".join(f"{name} bigint" for name in _QUALITY_COUNTS)
-        self._deliveries = DeliveryLog(
-            self.home / "deliveries",
-            f"upload_id bigint, device_id bigint, hour_start timestamp_ltz, {faults}",
-        )
         self._hours = KeyedTable(
             self.home / "hours", f"hour_start timestamp_ltz, {counts}", key=["hour_start"]
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
+        """Each upload once with its faults, and a row with only the hour for each delivery."""
         delay = micros_between("captured_at", "received_at")
-        return feed.select(
+        deliveries = feed.select(
             "upload_id",
             "device_id",
             utc_hour("received_at").alias("hour_start"),
@@ -105,17 +81,18 @@ class UploadQuality(StreamJob):
             (delay.isNull() | (delay < 0)).alias("bad_clocks"),
             (~on_grid()).alias("unconvertible"),
         )
+        uploads = first_arrivals(deliveries, ["upload_id"])
+        return uploads.unionByName(deliveries.select("hour_start"), allowMissingColumns=True)
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = self.warehouse.read("devices").select("device_id", F.lit(True).alias("known"))
         unknown = F.when(F.col("known"), 0).otherwise(F.col("upload_count"))
         increments = (
-            self._deliveries.record(batch, batch_id)
-            .groupBy("hour_start", "device_id")
+            batch.groupBy("hour_start", "device_id")
             .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count_if("is_new").alias("upload_count"),
-                *[F.count_if(F.col("is_new") & F.col(name)).alias(name) for name in _UPLOAD_FAULTS],
+                F.count_if(F.col("upload_id").isNull()).alias("deliveries"),
+                F.count("upload_id").alias("upload_count"),
+                *[F.count_if(name).alias(name) for name in _UPLOAD_FAULTS],
             )
             .join(known, "device_id", "left")
             .withColumn("unknown_devices", unknown)
@@ -136,7 +113,6 @@ class ServiceHealth(StreamJob):
 
     name = "service_health"
     feed = "lookup_replies"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

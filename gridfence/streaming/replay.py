@@ -1,15 +1,16 @@
 """Backfill a streaming job from a stored feed, in the order in which the rows came in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfence.session import overridden
-from gridfence.sources.location import Location
+from gridfence.session import SHUFFLE_PARTITIONS, overridden, shuffle_tasks
 from gridfence.sources.scratch import scratch_location, scratch_scope
 from gridfence.streaming.job import StreamJob
 
 ARRIVAL_TIME = {"capture_uploads": "received_at", "lookup_replies": "requested_at"}
 
+_ROWS_PER_STATE_STORE = 1_000_000
+
 
 def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Run the warehouse's whole feed through a new job, and return the job's result.
@@ -19,9 +20,11 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
     """
     spark = job.warehouse.spark
     feed = job.warehouse.read(job.feed)
-    with scratch_scope(spark), overridden(spark, _single_machine_settings(spark)):
+    feed_rows, delivery_no = _split_by_arrival(feed, ARRIVAL_TIME[job.feed], deliveries)
+    partitions = {SHUFFLE_PARTITIONS: _state_stores(spark, feed_rows)}
+    with scratch_scope(spark), overridden(spark, partitions):
         waiting, inbox = scratch_location(spark), scratch_location(spark)
-        _split_by_arrival(feed, ARRIVAL_TIME[job.feed], deliveries, waiting)
+        feed.withColumn("delivery", delivery_no).write.partitionBy("delivery").parquet(waiting.path)
         inbox.make_folder()
         for number in range(deliveries):
             if (delivery := waiting / f"delivery={number}").exists():
@@ -30,17 +33,15 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
     return job.result()
 
 
-def _split_by_arrival(feed: DataFrame, arrival: str, parts: int, folder: Location) -> None:
+def _split_by_arrival(feed: DataFrame, arrival: str, parts: int) -> tuple[int, Column]:
+    """The number of rows in the feed, and the part from 0 that a row's time of arrival is in."""
     micros = F.unix_micros(arrival)
     shares = [part / parts for part in range(1, parts + 1)]
-    ends = feed.agg(F.percentile_approx(micros, shares, 100 * parts)).collect()[0][0] or []
-    delivery = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
-    feed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    size, ends = feed.agg(F.count("*"), F.percentile_approx(micros, shares, 100 * parts)).first()
+    return size, sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
 
-def _single_machine_settings(spark: SparkSession) -> dict[str, int]:
-    """Every shuffle partition opens a state store, so one machine gets no more than its cores."""
-    partitions = "spark.sql.shuffle.partitions"
-    if not spark.sparkContext.master.startswith("local"):
-        return {}
-    return {partitions: min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)}
+def _state_stores(spark: SparkSession, feed_rows: int) -> int:
+    """Every shuffle partition opens a state store, so a small feed gets only one per core."""
+    needed = max(spark.sparkContext.defaultParallelism, feed_rows // _ROWS_PER_STATE_STORE)
+    return min(shuffle_tasks(spark), needed)

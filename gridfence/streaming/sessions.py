@@ -9,8 +9,8 @@ from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import WITHDRAWN, KeyedTable
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.history import DeliveryLog, HourlyHistory
 from gridfence.streaming.job import StreamJob
+from gridfence.streaming.memory import HourlyHistory, first_arrivals
 
 _SESSION = ["group_id", "started_at"]
 
@@ -29,10 +29,6 @@ class GroupSessions(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         span = "group_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz"
-        self._deliveries = DeliveryLog(
-            self.home / "deliveries",
-            "upload_id bigint, device_id bigint, captured_at timestamp_ltz",
-        )
         self._activity = HourlyHistory(
             self.home / "activity", f"{span}, device_id bigint, upload_count bigint"
         )
@@ -42,18 +38,14 @@ class GroupSessions(StreamJob):
         self._owners = owned_devices(warehouse.read("device_groups"), warehouse.read("devices"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.select("upload_id", "device_id", "captured_at").dropna()
+        timed = feed.select("upload_id", "device_id", "captured_at").dropna()
+        return first_arrivals(timed, ["upload_id"])
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        device_hours = (
-            self._deliveries.record(batch, batch_id)
-            .where("is_new")
-            .groupBy("device_id", utc_hour("captured_at").alias("hour_start"))
-            .agg(
-                F.min("captured_at").alias("started_at"),
-                F.max("captured_at").alias("ended_at"),
-                F.count("*").alias("upload_count"),
-            )
+        device_hours = batch.groupBy("device_id", utc_hour("captured_at").alias("hour_start")).agg(
+            F.min("captured_at").alias("started_at"),
+            F.max("captured_at").alias("ended_at"),
+            F.count("*").alias("upload_count"),
         )
         arrived = self._activity.append(device_hours.join(self._owners, "device_id"), batch_id)
         stored = self._sessions.read(before_batch=batch_id)

@@ -77,6 +77,30 @@ def test_a_pending_pair_overwrites_its_filled_captures_only(warehouse_with, tmp_
     ]
 
 
+def test_filled_captures_meet_only_the_positions_that_alter_them(
+    warehouse_with, tmp_path, as_if_large
+):
+    filled_by_easting = {
+        1000: [],
+        2000: [(2.0, 0.0), (2.0, 0.0)],
+        3000: [(3.0, 0.0), (3.0, 0.5)],
+        4000: [(4.0, 0.0), (math.nan, 0.0)],
+        5000: [(9.0, 9.0)],
+    }
+    stored = [
+        (easting, 0, *position)
+        for easting, filled in filled_by_easting.items()
+        for position in [(7.0, None), *filled]
+    ]
+    warehouse = warehouse_with(captures=[(number, 1, *row) for number, row in enumerate(stored)])
+    enrichment = Enrichment(warehouse)
+    enrichment.run(Recorder(tmp_path).converter)
+    enrichment.publish()
+    assert rows(enrichment.outcomes().where("corrects"), "easting") == [(3000,), (4000,), (5000,)]
+    enriched = rows(warehouse.read("captures"), "easting", "latitude", "longitude")
+    assert enriched == [(easting, easting / 1000, 0.0) for easting, *_ in stored]
+
+
 def test_a_failed_pair_is_recorded_and_tried_again(warehouse_with, tmp_path):
     warehouse = warehouse_with(**FLEET)
     first = enrich(warehouse, Recorder(tmp_path, broken=[LEEDS]).converter)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridfence.operators.components import connected_components
 from gridfence.operators.sequence import in_sequence
-from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join
+from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join, unseen
 from gridfence.session import BROADCAST_BYTES, overridden
 from tests.brute_force import components
 from tests.tables import rows
@@ -39,6 +39,23 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert largest_share(lookup_join(skewed, lookup, ["key"], "left")) < 1 / 4
 
 
+@pytest.mark.parametrize(
+    ("limit", "method"),
+    [(6400, "BroadcastHashJoin"), (800, "ShuffledHashJoin"), (799, "SortMergeJoin")],
+)
+def test_the_measured_size_chooses_the_join(spark, as_if_large, skewed, capsys, limit, method):
+    lookup = spark.range(400).toDF("key")
+    with overridden(spark, {BROADCAST_BYTES.key: limit}):
+        joined = lookup_join(skewed, lookup, ["key"], "left")
+    joined.explain()
+    assert method in capsys.readouterr().out
+    assert rows(joined) == rows(skewed.join(lookup, "key", "left"))
+
+
+def test_unseen_arrivals(spark):
+    assert rows(unseen(spark.range(8, 12), spark.range(10), ["id"])) == [(10,), (11,)]
+
+
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     with overridden(spark, {BROADCAST_BYTES.key: 1000}):
         assert fits_broadcast(spark.range(10).withColumn("name", F.lit("short")))
@@ -55,9 +72,8 @@ def test_a_sliced_sequence_equals_a_plain_window(as_if_large, skewed):
     expected = skewed.select(
         "id", F.row_number().over(window), F.lag("id").over(window), F.lead("id").over(window)
     )
-    numbered = in_sequence(skewed, ["key"], ["value", "id"], neighbours=["id"])
-    flat = numbered.selectExpr("id", "row_no", "previous.id AS before", "next.id AS after")
-    assert rows(flat) == rows(expected)
+    numbered = in_sequence(skewed, ["key"], ["value", "id"], adjacent=F.col("id"))
+    assert rows(numbered, "id", "row_no", "previous", "next") == rows(expected)
     assert largest_share(numbered.where("row_no > 0")) < 1 / 3
 
 

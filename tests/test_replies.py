@@ -32,7 +32,14 @@ BODIES = [
     GOOD[:-1] + ',"latitude":null}',
     GOOD[:-1] + ',"status":"busy"}',
     '{"latitude":"x",' + GOOD[1:],
+    GOOD[:-1] + ',"end_mark":[],"unparsed":1}',
+    GOOD[:-1] + ',"end_mark":"0"} {}',
+    GOOD[:-1] + ',"more":{"a":1}',
+    GOOD[:-1] + ',"more":"}',
     "{}",
+    "{ \n}",
+    "{,}",
+    "{",
     "null",
     "",
     None,
