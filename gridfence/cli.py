@@ -5,60 +5,28 @@ start as asked.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 
-from gridfence.converters.catalog import CONVERTER_NAMES, converter_named
+from gridfence import commands
+from gridfence.converters.catalog import CONVERTER_NAMES
 from gridfence.converters.live import LiveService
 from gridfence.converters.service import RetryPolicy
 from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.jobs import BAD_USAGE, FAILURE, SUCCESS
-from gridfence.jobs.backfill import backfill_reports
-from gridfence.jobs.enrich import SAVE_EVERY, SAVE_EVERY_LIVE, enrich
-from gridfence.jobs.ingest import apply_fixes, load_capture_lines, merge_uploads
-from gridfence.jobs.migrate import migrate
-from gridfence.jobs.report import export_fence_reports, export_report
-from gridfence.models.surface import fit_surface, service_examples
+from gridfence.jobs.analyse import ANALYSES
 from gridfence.session import get_session
-from gridfence.sources.csv_export import CsvExport
-from gridfence.sources.location import Location
+from gridfence.sources.inputs import HIERARCHY
 from gridfence.sources.scratch import scratch_scope
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.crossings import BoxCrossings
-from gridfence.streaming.job import StreamJob
-from gridfence.streaming.lookups import BackloggedLookups, NewPairs
-from gridfence.streaming.monitors import FenceActivity, ServiceHealth, UploadQuality
-from gridfence.streaming.positions import EnrichedUploads, LatestPositions
-from gridfence.streaming.report import LiveReport
-from gridfence.streaming.sessions import GroupSessions
 
 log = logging.getLogger(__name__)
 
-STREAMS: dict[str, type[StreamJob]] = {
-    job.name: job
-    for job in (
-        EnrichedUploads,
-        LatestPositions,
-        NewPairs,
-        BackloggedLookups,
-        LiveReport,
-        BoxCrossings,
-        GroupSessions,
-        FenceActivity,
-        UploadQuality,
-        ServiceHealth,
-    )
-}
-
 Command = Callable[[Warehouse, Namespace], int | None]
 
 
-class UsageError(Exception):
-    """The options ask for something that can't be set up."""
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
@@ -69,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         warehouse = Warehouse(spark, options.input, options.store or f"{options.input}/store")
         with scratch_scope(spark):
             return options.run(warehouse, options) or SUCCESS
-    except UsageError as error:
+    except commands.UsageError as error:
         log.error("%s", error)
         return BAD_USAGE
     except Exception:
@@ -77,90 +45,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return FAILURE
 
 
-def _enrich(warehouse: Warehouse, options: Namespace) -> int:
-    """Give captures a position, converting each distinct pair once."""
-    with _as_usage_error():
-        converter = converter_named(options.converter, warehouse, *_service(options))
-    default = SAVE_EVERY_LIVE if options.converter == "service" else SAVE_EVERY
-    summary = enrich(warehouse, converter, options.save_every or default, use_cache=options.cache)
-    return summary.exit_status
-
-
-def _report(warehouse: Warehouse, options: Namespace) -> int:
-    """Export the groups seen in one box as CSV, and print the folder that holds it."""
-    export = CsvExport(Location(warehouse.spark, options.output))
-    summary = export_report(warehouse, export, options.box, options.strict)
-    if summary.written:
-        print(export.current().path)
-    return summary.exit_status
-
-
-def _fence_reports(warehouse: Warehouse, options: Namespace) -> None:
-    """Export one CSV report per valid geofence, and print the folder that holds them."""
-    export = CsvExport(Location(warehouse.spark, options.output))
-    export_fence_reports(warehouse, export)
-    print(export.current().path)
-
-
-def _backfill(warehouse: Warehouse, options: Namespace) -> None:
-    """Rebuild the report over the upload feed for past days."""
-    backfill_reports(warehouse, options.date, options.box)
-
-
-def _migrate(warehouse: Warehouse, options: Namespace) -> None:
-    """Add the position columns that the capture table lacks."""
-    log.info("the schema %s", "was extended" if migrate(warehouse) else "is current")
-
-
-def _load(warehouse: Warehouse, options: Namespace) -> None:
-    """Load text lines into a typed table, and quarantine the bad ones."""
-    load_capture_lines(warehouse)
-
-
-def _merge(warehouse: Warehouse, options: Namespace) -> None:
-    """Upsert the upload feed into the captures."""
-    merge_uploads(warehouse)
-
-
-def _fix(warehouse: Warehouse, options: Namespace) -> None:
-    """Write hand-made positions to the captures of their pairs."""
-    apply_fixes(warehouse)
-
-
-def _learn(warehouse: Warehouse, options: Namespace) -> None:
-    """Fit and save the 'learned' converter from the recorded replies."""
-    surface, _ = fit_surface(service_examples(warehouse.read("lookup_replies")))
-    surface.save(warehouse)
-
-
-def _stream(warehouse: Warehouse, options: Namespace) -> None:
-    """Run a streaming job over the Parquet files that arrive in a folder."""
-    with _as_usage_error():
-        client, policy = _service(options)
-    if options.job != BackloggedLookups.name:
-        job = STREAMS[options.job](warehouse)
-    elif client:
-        job = BackloggedLookups(warehouse, client, policy)
-    else:
-        raise UsageError(f"the {options.job} stream needs --service-url")
-    job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
-
-
-def _service(options: Namespace) -> tuple[LiveService | None, RetryPolicy]:
-    policy = RetryPolicy(options.attempts, options.backoff)
-    if options.service_url is None:
-        return None, policy
-    return LiveService(options.service_url, options.timeout, options.pause, options.lanes), policy
-
-
-@contextmanager
-def _as_usage_error() -> Iterator[None]:
-    try:
-        yield
-    except ValueError as error:
-        raise UsageError(error) from error
-
-
 def bounding_box(text: str) -> BoundingBox:
     """Read 'north,south,west,east'."""
     return BoundingBox(*map(float, text.split(",")))
@@ -173,46 +57,79 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
+def column_source(text: str) -> tuple[str, str]:
+    """Read 'column=its name in the source'."""
+    column, source = text.split("=", 1)
+    return column, source
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gridfence", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Command, *shared: ArgumentParser) -> Callable:
-        added = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=[_common_options(), *shared]
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Command, *shared: ArgumentParser, epilog: str = "") -> Callable:
+        added = subparsers.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            parents=[_common_options(), *shared],
+            formatter_class=RawDescriptionHelpFormatter,
         )
         added.set_defaults(run=run)
         return added.add_argument
 
-    option = command("enrich", _enrich, _service_options())
+    option = command("enrich", commands.run_enrich, _service_options())
     option("--converter", default="local", help=f"one of {', '.join(CONVERTER_NAMES)}")
     option("--save-every", type=positive_integer, metavar="PAIRS", help="size of a saved batch")
     option("--cache", action="store_true", help="reuse and keep conversions between runs")
+    option("--until-stable", action="store_true", help="run again while that makes progress")
 
-    option = command("report", _report, _box_option())
+    option = command("report", commands.run_report, _box_option())
     option("--output", required=True, help="folder that holds the export's versions")
     option("--strict", action="store_true", help="refuse while any capture has no position")
 
-    option = command("fence-reports", _fence_reports)
+    option = command("fence-reports", commands.run_fence_reports)
     option("--output", required=True, help="folder that holds the export's versions")
 
-    option = command("backfill", _backfill, _box_option())
+    option = command("backfill", commands.run_backfill, _box_option())
     option("--date", type=date.fromisoformat, action="append", help="only this day; repeatable")
 
-    option = command("stream", _stream, _service_options())
-    option("job", choices=STREAMS)
+    option = command("analyse", commands.run_analysis, _box_option(), epilog=_listing(ANALYSES))
+    option("analysis", choices=ANALYSES, metavar="ANALYSIS", help="one of those below")
+
+    shared, jobs = (_box_option(), _service_options()), commands.STREAMS
+    option = command("stream", commands.run_stream, *shared, epilog=_listing(jobs))
+    option("job", choices=jobs, metavar="JOB", help="one of those below")
     option("--inbox", required=True, help="folder in which the feed's files arrive")
     option("--files-per-batch", type=positive_integer, help="most files in one batch")
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
 
-    command("migrate", _migrate)
-    command("load", _load)
-    command("merge", _merge)
-    command("fix", _fix)
-    command("learn", _learn)
+    option = command("import", commands.run_import)
+    option("table", choices=HIERARCHY)
+    option("--database", type=Path, required=True, help="file that all executors can read")
+    option("--source", help="the table's name in the database, if that differs")
+    option("--column", type=column_source, action="append", default=[], metavar="NAME=SOURCE")
+
+    option = command("load", commands.run_load)
+    option("--append", action="store_true", help="also add the new ones to the captures")
+
+    option = command("merge", commands.run_merge)
+    option("--new-only", action="store_true", help="append new captures, and correct none")
+
+    command("migrate", commands.run_migrate)
+    command("fix", commands.run_fix)
+    command("learn", commands.run_learn)
+    command("sketch", commands.run_sketch)
+    command("superseded", commands.list_superseded)
     return parser
 
 
+def _listing(choices: Mapping[str, object]) -> str:
+    """Each name with the first line of its docstring."""
+    return "\n".join(f"{name}\n  {item.__doc__.splitlines()[0]}" for name, item in choices.items())
+
+
 def _common_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     option = parser.add_argument

@@ -14,11 +14,13 @@ def converter_named(
     warehouse: Warehouse,
     client: ServiceClient | None = None,
     policy: RetryPolicy = RetryPolicy(),
+    earlier_runs: int = 0,
 ) -> Converter:
     """Build a converter, or raise `ValueError` if that isn't possible.
 
     'local' reprojects inside Spark, 'service' asks `client`, 'replay' answers from the
-    warehouse's recorded replies, and 'learned' uses the model that was last saved there.
+    warehouse's recorded replies, and 'learned' uses the model that was last saved there. A replay
+    goes on after the replies that `earlier_runs` have used up.
     """
     match name:
         case "local":
@@ -28,7 +30,8 @@ def converter_named(
         case "service":
             return service_converter(client, policy)
         case "replay":
-            return service_converter(RecordedService(warehouse.read("lookup_replies")), policy)
+            recorded = RecordedService(warehouse.read("lookup_replies"))
+            return service_converter(recorded, policy, earlier_runs * policy.max_attempts)
         case "learned":
             return Surface.load(warehouse)
     raise ValueError(f"there is no converter {name!r}; choose from {', '.join(CONVERTER_NAMES)}")

@@ -210,13 +210,16 @@ def enrich(
 
 @with_own_scratch
 def enrich_until_stable(
-    warehouse: Warehouse, converter_after: Callable[[int], Converter], save_every: int = SAVE_EVERY
+    warehouse: Warehouse,
+    converter_after: Callable[[int], Converter],
+    save_every: int = SAVE_EVERY,
+    use_cache: bool = False,
 ) -> list[RunSummary]:
     """Repeat runs until one converts nothing or fails nothing, and then save the table once.
 
     `converter_after(n)` gives the converter for the run that follows n earlier ones.
     """
-    enrichment = Enrichment(warehouse)
+    enrichment = Enrichment(warehouse, use_cache=use_cache)
     runs = []
     for earlier_runs in itertools.count():
         runs.append(enrichment.run(converter_after(earlier_runs), save_every))

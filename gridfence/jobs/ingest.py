@@ -1,12 +1,14 @@
-"""Jobs that bring new data into the warehouse: text exports, uploads and hand-made fixes."""
+"""Jobs that bring data into the warehouse: databases, text exports, uploads and hand-made fixes."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridfence.jobs import with_own_scratch
-from gridfence.operators.lines import LOADED, mark_repeated_ids, parse_lines
+from gridfence.operators.lines import FIELDS, LOADED, mark_repeated_ids, parse_lines
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.skew import unseen
 from gridfence.operators.updates import (
@@ -20,7 +22,9 @@ from gridfence.operators.updates import (
     upload_effects,
     winning_fixes,
 )
+from gridfence.sources.inputs import SCHEMAS, check_input
 from gridfence.sources.scratch import materialize
+from gridfence.sources.sqlite import SqliteTable
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 
@@ -40,6 +44,23 @@ def quarantined_lines(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantined_lines", schema)
 
 
+def import_table(
+    warehouse: Warehouse, name: str, source: SqliteTable, renamed: Mapping[str, str] | None = None
+) -> int:
+    """Make a SQLite table the warehouse's input table `name`, and return its number of rows.
+
+    `renamed` gives the source's name for each column that it calls something else.
+    """
+    declared, present = StructType.fromDDL(SCHEMAS[name]), source.columns()
+    source_of = {column: column for column in declared.names} | dict(renamed or {})
+    schema = StructType([field for field in declared if source_of[field.name] in present])
+    check_input(name, schema)
+    rows = source.read(warehouse.spark, schema, source_of)
+    imported = warehouse.table(name).replace(rows).count()
+    log.info("imported %d rows as %s", imported, name)
+    return imported
+
+
 @with_own_scratch
 def load_capture_lines(warehouse: Warehouse) -> dict[str, int]:
     """Load the lines that no earlier load has dealt with, and count them by outcome."""
@@ -72,11 +93,14 @@ def merge_uploads(warehouse: Warehouse) -> dict[str, int]:
 
 
 @with_own_scratch
-def append_new_captures(warehouse: Warehouse) -> None:
-    """Add the feed's captures that aren't stored yet, without a position, and change no others."""
+def append_new_captures(warehouse: Warehouse, offered: DataFrame | None = None) -> None:
+    """Add the captures that aren't stored yet, without a position, and change no others.
+
+    `offered` has one row per capture, as `loaded_captures` does. By default it is the upload feed.
+    """
     stored, table = warehouse.read("captures"), warehouse.table("captures")
-    newest = newest_uploads(warehouse.read("capture_uploads")).drop("upload_id")
-    arrivals = unseen(newest, stored, ["capture_id"])
+    offered = newest_uploads(warehouse.read("capture_uploads")) if offered is None else offered
+    arrivals = unseen(offered.select(*FIELDS), stored, ["capture_id"])
     if table.version:
         table.append(arrivals.to(stored.schema))
     else:

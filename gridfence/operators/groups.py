@@ -67,6 +67,11 @@ def for_every_group(groups: DataFrame, tally: DataFrame) -> DataFrame:
     return group_names(groups).join(tally, "group_id", "left").fillna(0, counts)
 
 
+def group_totals(groups: DataFrame, devices: DataFrame, captures: DataFrame) -> DataFrame:
+    """Every group's devices, idle devices and captures, with zeros where it has none."""
+    return for_every_group(groups, tally_by_group(devices, captures))
+
+
 def listed_groups(groups: DataFrame, tally: DataFrame) -> DataFrame:
     """The report's rows, from a tally that counts `inside_captures`."""
     seen = tally.where(F.col("inside_captures") > 0)

@@ -1,9 +1,17 @@
-"""Checks of the stored tables."""
+"""Checks of the stored tables, and proposals to put them right."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridfence.analysis import audits
-from gridfence.plans.shared_sql import FINITE, HAS_PAIR, MISSING, projected
+from gridfence.analysis import audits, repairs
+from gridfence.plans.shared_sql import (
+    FINITE,
+    HAS_PAIR,
+    MISSING,
+    ON_GRID,
+    WINNING_FIXES,
+    metres_between,
+    projected,
+)
 from gridfence.sources.inputs import read_hierarchy, read_input
 
 
@@ -76,3 +84,57 @@ SELECT group_id, name_key, count(*) OVER (PARTITION BY name_key) AS similar_grou
        min(group_id) OVER (PARTITION BY name_key) AS first_group_id
 FROM keyed QUALIFY similar_groups > 1
 """
+
+
+def repair_unconvertible_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captures that fail every enrichment, with the pair that their neighbours suggest."""
+    return repairs.pair_repairs(read_input(spark, data_dir, "captures"))
+
+
+REPAIR_UNCONVERTIBLE_CAPTURES_SQL = f"""
+WITH tracks AS (
+    SELECT *, [northing::double, easting::double] AS swapped,
+           [abs(easting::double), abs(northing::double)] AS negated,
+           lag(if({ON_GRID}, [easting::double, northing::double], NULL)) OVER w AS before,
+           lead(if({ON_GRID}, [easting::double, northing::double], NULL)) OVER w AS after
+    FROM captures WHERE device_id IS NOT NULL
+    WINDOW w AS (PARTITION BY device_id ORDER BY capture_id)
+), measured AS (
+    SELECT *, list_transform(
+        [[swapped, before], [swapped, after], [negated, before], [negated, after], [before, after]],
+        lambda p: (p[1][1] - p[2][1]) ^ 2 + (p[1][2] - p[2][2]) ^ 2 <= 50 * 50) AS near
+    FROM tracks WHERE NOT {ON_GRID}
+), chosen AS (
+    SELECT *, CASE WHEN near[1] OR near[2] THEN 1 WHEN near[3] OR near[4] THEN 2
+                   WHEN near[5] THEN 3 ELSE 4 END AS choice,
+           [swapped, negated, before][choice] AS pair
+    FROM measured
+)
+SELECT capture_id, device_id, easting, northing,
+       ['swapped', 'negated', 'at_rest', 'none'][choice] AS repair,
+       pair[1]::bigint AS repaired_easting, pair[2]::bigint AS repaired_northing
+FROM chosen
+"""
+
+
+def position_fix_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand-made fix with the captures it would overwrite, and how far off it looks."""
+    fixes = read_input(spark, data_dir, "position_fixes")
+    return repairs.fix_preview(read_input(spark, data_dir, "captures"), fixes)
+
+
+POSITION_FIX_DRY_RUN_SQL = f"""
+WITH {WINNING_FIXES}, {projected("position_fixes")}, reach AS (
+    SELECT fix_id, count(capture_id) AS n
+    FROM winners LEFT JOIN captures USING (easting, northing) GROUP BY ALL
+), usable AS MATERIALIZED (FROM position_fixes WHERE {FINITE}), offsets AS (
+    SELECT fix_id, {metres_between("usable", "projected")} AS offset_m
+    FROM usable JOIN projected USING (easting, northing)
+)
+SELECT fix_id,
+       CASE WHEN NOT {HAS_PAIR} THEN 'null_coordinate' WHEN NOT {FINITE} THEN 'not_finite'
+            WHEN n IS NULL THEN 'superseded' WHEN n = 0 THEN 'no_captures' ELSE 'applies'
+       END AS verdict,
+       coalesce(n, 0) AS captures_updated, offset_m
+FROM position_fixes LEFT JOIN reach USING (fix_id) LEFT JOIN offsets USING (fix_id)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridfence.jobs import ingest
 from gridfence.operators.lines import FIELDS, LOADED
-from gridfence.plans.shared_sql import FINITE, NEWEST_UPLOADS, TYPED_LINES, captures_with
+from gridfence.plans.shared_sql import NEWEST_UPLOADS, TYPED_LINES, WINNING_FIXES, captures_with
 from gridfence.sources.warehouse import Warehouse
 
 
@@ -52,10 +52,6 @@ def apply_position_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPLY_POSITION_FIXES_SQL = f"""
-WITH winners AS (
-    FROM position_fixes WHERE {FINITE}
-    QUALIFY row_number() OVER (
-        PARTITION BY easting, northing ORDER BY issued_at DESC NULLS LAST, fix_id DESC) = 1
-), fixed AS ({captures_with("winners")})
+WITH {WINNING_FIXES}, fixed AS ({captures_with("winners")})
 SELECT fixed.*, fix_id FROM fixed LEFT JOIN winners USING (easting, northing)
 """

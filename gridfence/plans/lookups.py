@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfence.analysis.priorities import deciding_pairs, lookup_budget
 from gridfence.analysis.service import agreement_by_square, failure_impact
 from gridfence.converters.base import convert_pairs, succeeded
 from gridfence.converters.catalog import converter_named
@@ -21,6 +22,8 @@ from gridfence.plans.shared_sql import (
     MISSING,
     PENDING,
     captures_with,
+    metres_between,
+    owned,
     projected,
 )
 from gridfence.sources.inputs import read_hierarchy, read_input
@@ -166,10 +169,7 @@ def converter_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 CONVERTER_AGREEMENT_SQL = f"""
 WITH {JUDGED_REPLIES}, {projected("first_ok")}, gaps AS (
     SELECT easting, northing, s.inside <> l.inside AS disagrees,
-           2 * 6371000 * asin(sqrt(least(1, greatest(0,
-               sin(radians(s.latitude - l.latitude) / 2) ^ 2
-               + cos(radians(s.latitude)) * cos(radians(l.latitude))
-               * sin(radians(s.longitude - l.longitude) / 2) ^ 2)))) AS gap
+           {metres_between("s", "l")} AS gap
     FROM (SELECT *, {IN_LONDON} AS inside FROM first_ok) s
     JOIN (SELECT *, {IN_LONDON} AS inside FROM projected) l USING (easting, northing)
 )
@@ -178,3 +178,33 @@ SELECT easting // 100000 * 100000 AS square_easting, northing // 100000 * 100000
        count(*) FILTER (gap > 25) AS far_pairs, count(*) FILTER (disagrees) AS box_disagreements
 FROM gaps GROUP BY ALL
 """
+
+
+def lookup_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many captures the service would fill in how many hours, busiest pairs first."""
+    return lookup_budget(read_input(spark, data_dir, "captures"))
+
+
+LOOKUP_BUDGET_CURVE_SQL = f"""
+WITH {PENDING}
+SELECT 1::bigint << power AS min_captures, count(*) AS pair_count,
+       sum(missing_captures)::bigint AS captures_filled, count(*) / 36000 AS hours_needed
+FROM (SELECT *, unnest(range(62)) AS power FROM pending WHERE {HAS_PAIR})
+WHERE missing_captures >= min_captures GROUP BY min_captures
+"""
+
+
+def pairs_deciding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few pending pairs to look up first, because they may add a group to the London report."""
+    return deciding_pairs(*read_hierarchy(spark, data_dir), LONDON)
+
+
+PAIRS_DECIDING_REPORT_SQL = f"""
+WITH waiting AS (FROM captures WHERE {MISSING}), {projected("waiting")}, near AS (
+    FROM projected
+    WHERE latitude BETWEEN 51.2858e0 AND 51.6929e0 AND longitude BETWEEN -0.5114e0 AND 0.3350e0
+)
+SELECT easting, northing, count(DISTINCT group_id) AS groups_waiting, count(*) AS captures_waiting
+FROM {owned("waiting")} SEMI JOIN near USING (easting, northing)
+WHERE group_id NOT IN (SELECT group_id FROM {owned("captures")} WHERE {IN_LONDON}) GROUP BY ALL
+"""

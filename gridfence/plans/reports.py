@@ -69,8 +69,7 @@ FROM {owned("captures")} WHERE {IN_LONDON}
 
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group's devices, idle devices and captures, with zeros where it has none."""
-    device_groups, devices, captures = read_hierarchy(spark, data_dir)
-    return groups.for_every_group(device_groups, groups.tally_by_group(devices, captures))
+    return groups.group_totals(*read_hierarchy(spark, data_dir))
 
 
 GROUP_TOTALS_SQL = f"""

@@ -19,6 +19,12 @@ NEWEST_UPLOADS = """newest_uploads AS (
     QUALIFY row_number() OVER (PARTITION BY capture_id ORDER BY upload_id DESC) = 1
 )"""
 
+WINNING_FIXES = f"""winners AS (
+    FROM position_fixes WHERE {FINITE}
+    QUALIFY row_number() OVER (
+        PARTITION BY easting, northing ORDER BY issued_at DESC NULLS LAST, fix_id DESC) = 1
+)"""
+
 PENDING = f"""pending AS (
     SELECT easting, northing, count(*) FILTER ({MISSING}) AS missing_captures,
            count(*) AS capture_count
@@ -124,6 +130,14 @@ def projected(source: str) -> str:
 )"""
 
 
+def metres_between(one: str, other: str) -> str:
+    """The great-circle distance between the positions in two tables' rows."""
+    return f"""2 * 6371000 * asin(sqrt(least(1, greatest(0,
+        sin(radians({one}.latitude - {other}.latitude) / 2) ^ 2
+        + cos(radians({one}.latitude)) * cos(radians({other}.latitude))
+        * sin(radians({one}.longitude - {other}.longitude) / 2) ^ 2))))"""
+
+
 def captures_with(positions: str) -> str:
     """A select of the captures, with the position of their pair in `positions` if it has one."""
     return f"""SELECT capture_id, device_id, easting, northing,

@@ -22,6 +22,11 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is stored here."""
+        file_system, path = self.resolve()
+        return file_system.isDirectory(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it doesn't exist."""
         file_system, path = self.resolve()

@@ -3,7 +3,8 @@
 Overwriting a Parquet or CSV folder deletes the old data before the new data exists. Here every
 write goes to a new folder, and an empty marker file, made last, commits it. Readers ignore
 folders without the marker. This needs no atomic rename, so it also holds on object stores.
-Nothing is ever deleted, and each output takes one writer at a time.
+Each output takes one writer at a time. Nothing is ever deleted, since a reader may still be at
+work on an old version; `superseded_folders` tells a retention policy what it may remove.
 """
 
 import re
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 from gridfence.sources.location import Location
 
 MARKER = "_COMMITTED"
+# The folder beside a streaming job's outputs that Spark itself keeps tidy.
+CHECKPOINT = "checkpoint"
 
 _FOLDER_NAME = re.compile(r"v(?P<number>\d+)(?P<added>-added)?(-batch-(?P<batch_id>\d+))?")
 
@@ -42,6 +45,11 @@ class Versions:
         """The newest committed version, if there is one."""
         return next(self.newest_first(), None)
 
+    def superseded(self) -> list[Version]:
+        """The writes, committed or not, that came before the last complete replacement."""
+        base = next((version.number for version in self.newest_first() if not version.added), 0)
+        return [version for version in self._started() if version.number < base]
+
     @contextmanager
     def commit(self, added: bool = False, batch_id: int | None = None) -> Iterator[Version]:
         """Yield the next version for the block to fill, and commit it if the block succeeds."""
@@ -64,3 +72,11 @@ class Versions:
             if match
         ]
         return sorted(versions, key=lambda version: version.number, reverse=True)
+
+
+def superseded_folders(root: Location) -> Iterator[Location]:
+    """The version folders of all outputs under `root` that no later job will read."""
+    yield from (version.folder for version in Versions(root).superseded())
+    for name in root.names():
+        if not _FOLDER_NAME.fullmatch(name) and name != CHECKPOINT and (root / name).is_folder():
+            yield from superseded_folders(root / name)

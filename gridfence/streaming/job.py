@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridfence.session import overridden
 from gridfence.sources.inputs import SCHEMAS
 from gridfence.sources.scratch import scratch_scope
+from gridfence.sources.versions import CHECKPOINT
 from gridfence.sources.warehouse import Warehouse
 
 # State lives in RocksDB, so it needn't fit the heap, and only a batch's changes are checkpointed.
@@ -58,7 +59,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", (self.home / "checkpoint").path)
+            .option("checkpointLocation", (self.home / CHECKPOINT).path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._save_and_tidy)
         )

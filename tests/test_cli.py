@@ -1,12 +1,14 @@
 """The command line: its wiring and its exit statuses."""
 
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from gridfence.cli import main
-from tests.tables import CAMDEN, FLEET, arrow_table, at, write_tables
+from tests.tables import CAMDEN, FLEET, LEEDS, arrow_table, at, write_tables
 
 UPLOAD = (1, 99, 20, *CAMDEN, at(0), at(1))
 
@@ -37,6 +39,53 @@ def test_failed_pairs_fail_the_run(run):
     assert run("enrich --converter replay --attempts 1") == 1
 
 
+def test_runs_repeat_while_they_make_progress(spark, tmp_path):
+    # Made-up replies: one pair is answered at once, and the other at its second request.
+    good = '{"status": "ok", "latitude": 1, "longitude": 2}'
+    answers = [(CAMDEN, 200), (LEEDS, 503), (LEEDS, 200)]
+    input_dir = write_tables(
+        tmp_path,
+        captures=[(1, 1, *CAMDEN), (2, 1, *LEEDS)],
+        lookup_replies=[(n, *pair, at(0), code, 1, good) for n, (pair, code) in enumerate(answers)],
+    )
+    line = "enrich --converter replay --attempts 1 --until-stable --input"
+    assert main([*line.split(), input_dir]) == 0
+
+
+def test_an_analysis_sees_what_earlier_jobs_saved(run, capsys):
+    def pending_pairs():
+        assert run("analyse next-run") == 0
+        return pq.read_table(capsys.readouterr().out.strip())["pending_pairs"].to_pylist()
+
+    assert pending_pairs() == [4]
+    assert run("enrich") == 0
+    assert pending_pairs() == [0]
+    assert run("superseded") == 0
+    assert capsys.readouterr().out.endswith("store/analyses/next-run/v000001\n")
+
+
+def test_a_database_is_imported_enriched_and_reported(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "fleet.db")) as database:
+        database.executescript(
+            f"""
+            CREATE TABLE team AS SELECT 1 AS id, 'Thames' AS name;
+            CREATE TABLE devices AS SELECT 10 AS device_id, 1 AS group_id;
+            CREATE TABLE captures (id, unit, easting, northing);
+            INSERT INTO captures VALUES (1, 10, {CAMDEN[0]}, {CAMDEN[1]});
+            """
+        )
+    lines = [
+        "import device_groups --database {tmp}/fleet.db --source team --column group_id=id",
+        "import devices --database {tmp}/fleet.db",
+        "import captures --database {tmp}/fleet.db --column capture_id=id --column device_id=unit",
+        "enrich",
+        "report --strict --output {tmp}/london",
+    ]
+    for line in lines:
+        assert main([*line.format(tmp=tmp_path).split(), "--input", str(tmp_path)]) == 0
+    assert newest_export(tmp_path / "london") == ["Thames,1,1"]
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -67,6 +116,9 @@ def test_an_error_ends_with_status_1(spark, tmp_path):
     [
         ("migrate", "."),
         ("load", "store/loaded_captures"),
+        ("load --append", "store/captures"),
+        ("merge --new-only", "store/captures"),
+        ("sketch", "store/active_devices"),
         ("fix --store {tmp}/elsewhere", "elsewhere/captures"),
         ("learn", "store/learned_converter"),
         ("backfill --date 2025-03-03", "store/daily_reports"),

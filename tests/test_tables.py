@@ -11,6 +11,7 @@ from gridfence.sources import tables
 from gridfence.sources.inputs import SchemaError
 from gridfence.sources.scratch import materialize, scratch_location, scratch_scope
 from gridfence.sources.tables import DailyTable, KeyedTable, Table
+from gridfence.sources.versions import superseded_folders
 from gridfence.sources.warehouse import Warehouse
 from tests.tables import rows
 
@@ -43,6 +44,14 @@ def test_a_write_that_stops_before_its_commit_is_never_seen(spark, folder):
     assert rows(table.read()) == [(0,), (1,)]
 
 
+def test_only_versions_before_the_last_replacement_are_superseded(spark, folder):
+    table = Table(folder / "nested" / "table", "id bigint")
+    for write in (table.replace, table.append, table.replace, table.append):
+        write(spark.range(1))
+    names = [Path(each.path).name for each in superseded_folders(folder)]
+    assert names == ["v000002-added", "v000001"]
+
+
 def test_a_replayed_batch_is_written_once(spark, folder):
     table = Table(folder, "id bigint")
     table.append(spark.range(1), batch_id=0)
