@@ -9,6 +9,7 @@ from gridfence.functions.grid import (
     decoded_pair,
     on_grid,
     pair_code,
+    pair_struct,
     squared_distance,
 )
 from gridfence.functions.positions import POSITION, great_circle_m
@@ -38,8 +39,8 @@ def pair_repairs(captures: DataFrame, rest_m: int = 50) -> DataFrame:
         F.when(F.col(part).between(-MAX_NORTHING, MAX_NORTHING), F.col(part)) for part in PAIR
     )
     undone = {
-        "swapped": _pair(northing, easting),
-        "negated": _pair(F.abs(easting), F.abs(northing)),
+        "swapped": pair_struct(northing, easting),
+        "negated": pair_struct(F.abs(easting), F.abs(northing)),
     }
 
     def near(one: str, other: str) -> Column:
@@ -89,7 +90,3 @@ def fix_preview(captures: DataFrame, fixes: DataFrame) -> DataFrame:
         F.zeroifnull("reach").alias("captures_updated"),
         great_circle_m(F.col("given"), F.struct(*POSITION)).alias("offset_m"),
     )
-
-
-def _pair(easting: Column, northing: Column) -> Column:
-    return F.struct(easting.alias("easting"), northing.alias("northing"))

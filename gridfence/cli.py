@@ -111,12 +111,11 @@ def _parser() -> ArgumentParser:
     option("--source", help="the table's name in the database, if that differs")
     option("--column", type=column_source, action="append", default=[], metavar="NAME=SOURCE")
 
-    option = command("load", commands.run_load)
-    option("--append", action="store_true", help="also add the new ones to the captures")
-
-    option = command("merge", commands.run_merge)
-    option("--new-only", action="store_true", help="append new captures, and correct none")
+    option = command("append", commands.run_append)
+    option("source", choices=("input", "lines", "uploads"), help="where new captures turn up")
 
+    command("load", commands.run_load)
+    command("merge", commands.run_merge)
     command("migrate", commands.run_migrate)
     command("fix", commands.run_fix)
     command("learn", commands.run_learn)

@@ -107,16 +107,22 @@ def run_import(warehouse: Warehouse, options: Namespace) -> None:
 def run_load(warehouse: Warehouse, options: Namespace) -> None:
     """Load text lines into a typed table, and quarantine the bad ones."""
     ingest.load_capture_lines(warehouse)
-    if options.append:
-        ingest.append_new_captures(warehouse, ingest.loaded_captures(warehouse).read())
+
+
+def run_append(warehouse: Warehouse, options: Namespace) -> None:
+    """Add the captures that aren't stored yet, and leave the stored ones as they are."""
+    match options.source:
+        case "input":
+            ingest.append_new_captures(warehouse, warehouse.original("captures"))
+        case "lines":
+            ingest.append_new_captures(warehouse, ingest.loaded_captures(warehouse).read())
+        case "uploads":
+            ingest.append_new_captures(warehouse)
 
 
 def run_merge(warehouse: Warehouse, options: Namespace) -> None:
     """Upsert the upload feed into the captures."""
-    if options.new_only:
-        ingest.append_new_captures(warehouse)
-    else:
-        ingest.merge_uploads(warehouse)
+    ingest.merge_uploads(warehouse)
 
 
 def run_fix(warehouse: Warehouse, options: Namespace) -> None:

@@ -34,6 +34,11 @@ def square() -> list[Column]:
     return [corner(part, SQUARE_M).alias(name) for part, name in zip(PAIR, SQUARE)]
 
 
+def pair_struct(easting: Column, northing: Column) -> Column:
+    """A struct with a pair."""
+    return F.named_struct(F.lit("easting"), easting, F.lit("northing"), northing)
+
+
 def pair_code(easting: Column, northing: Column) -> Column:
     """One number for an on-grid pair or cell, which sorts by easting and then northing."""
     return easting * _CODE_BASE + northing
@@ -41,8 +46,7 @@ def pair_code(easting: Column, northing: Column) -> Column:
 
 def decoded_pair(code: Column) -> Column:
     """The struct of the easting and northing that `pair_code` packed."""
-    easting, northing = F.call_function("div", code, F.lit(_CODE_BASE)), code % _CODE_BASE
-    return F.struct(easting.alias("easting"), northing.alias("northing"))
+    return pair_struct(F.call_function("div", code, F.lit(_CODE_BASE)), code % _CODE_BASE)
 
 
 def cell_code(size: int) -> Column:

@@ -41,6 +41,7 @@ log = logging.getLogger(__name__)
 # a Spark job, so it should take minutes.
 SAVE_EVERY = 1_000_000_000
 SAVE_EVERY_LIVE = 3_000
+_FEW_BATCHES = 8
 
 _PROGRESS_SCHEMA = (
     "run_no int, easting bigint, northing bigint, missing_captures bigint, capture_count bigint, "
@@ -240,11 +241,12 @@ def _last_run_no(table: Table) -> int:
 
 
 def _in_batches(pairs: DataFrame, count: int, size: int) -> list[DataFrame]:
-    """Deal the pairs by hash into a folder per batch, so that no batch scans the others."""
-    if count <= size:
-        return [pairs] if count else []
+    """Divide the pairs by hash. Many batches get a folder each, so that none scans the others."""
+    batches = math.ceil(count / size)
+    if batches <= _FEW_BATCHES:
+        return [pairs.where(bucket_of(PAIR, batches) == number) for number in range(batches)]
     folder = scratch_location(pairs.sparkSession)
-    dealt = pairs.withColumn("batch", bucket_of(PAIR, math.ceil(count / size)))
+    dealt = pairs.withColumn("batch", bucket_of(PAIR, batches))
     dealt.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder.path)
     reader = pairs.sparkSession.read.schema(pairs.schema)
     return [reader.parquet((folder / name).path) for name in folder.names()]

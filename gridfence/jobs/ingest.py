@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 from gridfence.jobs import with_own_scratch
 from gridfence.operators.lines import FIELDS, LOADED, mark_repeated_ids, parse_lines
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.skew import unseen
 from gridfence.operators.updates import (
     CHANGED,
     INSERTED,
     UNCHANGED,
+    already_stored,
     apply_upload_effects,
     fix_problem,
     newest_uploads,
@@ -99,8 +99,10 @@ def append_new_captures(warehouse: Warehouse, offered: DataFrame | None = None)
     `offered` has one row per capture, as `loaded_captures` does. By default it is the upload feed.
     """
     stored, table = warehouse.read("captures"), warehouse.table("captures")
-    offered = newest_uploads(warehouse.read("capture_uploads")) if offered is None else offered
-    arrivals = unseen(offered.select(*FIELDS), stored, ["capture_id"])
+    if offered is None:
+        offered = materialize(newest_uploads(warehouse.read("capture_uploads")))
+    known = already_stored(stored, offered)
+    arrivals = offered.select(*FIELDS).join(known, "capture_id", "left_anti")
     if table.version:
         table.append(arrivals.to(stored.schema))
     else:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridfence.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_tasks
-from gridfence.sources.scratch import materialize
 
 _BUCKETS_PER_TASK = 16
 _WORD_BYTES = 8
@@ -89,9 +88,10 @@ def lookup_join(
 
     A lookup that measures small is broadcast. Otherwise both sides are shuffled, and sorted only
     if a task's share of the lookup is too large to hash. The rows of a hot key are then spread
-    over several salts by a hash of their content, which a retried task repeats exactly, and the
-    key's lookup rows are copied to each salt. `how` is 'inner', 'left', 'left_semi' or
-    'left_anti'. Measuring reads a side once more, so materialise costly ones.
+    over several salts, and the key's lookup rows are copied to each. A salt is a hash of the row
+    and its partition, which parts exact copies too, and which a retried task repeats. `how` is
+    'inner', 'left', 'left_semi' or 'left_anti'. Measuring reads a side once more, so materialise
+    costly ones.
     """
     spark, keys = rows.sparkSession, list(keys)
     size, limit = measured_bytes(lookup), BROADCAST_BYTES.get(spark)
@@ -102,21 +102,20 @@ def lookup_join(
     hot = None if rows.isStreaming else HotKeys.find(rows, keys)
     if not hot:
         return rows.join(lookup.hint(method), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), hot.piece_count()))
+    pieces = hot.piece_count()
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), pieces))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    every_salt = F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = lookup.withColumns(same_types).withColumn("_salt", every_salt)
     return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
-def unseen(arrived: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose key isn't in `seen`, which few arrivals scan but don't shuffle.
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. Few keys scan `rows` but don't shuffle it.
 
-    Each side has a key at most once.
+    Neither side may have a hot key.
     """
-    arrived, keys = materialize(arrived), list(keys)
-    seen_again = seen.join(broadcast_if_small(arrived.select(*keys)), keys, "left_semi")
-    return arrived.join(seen_again, keys, "left_anti")
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

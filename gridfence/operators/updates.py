@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import POSITION, has_finite_position, lacks_position
 from gridfence.operators.sequence import top_per_group
-from gridfence.operators.skew import broadcast_if_small, fits_broadcast, lookup_join
+from gridfence.operators.skew import broadcast_if_small, fits_broadcast, lookup_join, matching
 
 UPLOADED = ["device_id", *PAIR]
 
@@ -63,14 +63,22 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def already_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows with the `capture_id` of an arrival.
+
+    Ids mostly rise, so few arrivals are low enough to be stored. Even for a large feed those can
+    usually be broadcast, and then the stored table isn't shuffled.
+    """
+    highest = stored.agg(F.max("capture_id")).collect()[0][0]
+    return matching(stored, arrivals.where(F.col("capture_id") <= highest).select("capture_id"))
+
+
 def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     """The row that each of the `newest` uploads makes of its capture, and the `change` it means.
 
-    A capture keeps its position only while its pair stays the same. The stored table is narrowed
-    to the uploaded captures first, so a small feed doesn't shuffle it.
+    A capture keeps its position only while its pair stays the same.
     """
-    uploaded_ids = broadcast_if_small(newest.select("capture_id"))
-    stored = captures.join(uploaded_ids, "capture_id", "left_semi").withColumn("_seen", F.lit(True))
+    stored = already_stored(captures, newest).withColumn("_seen", F.lit(True))
     arriving = newest.select("capture_id", F.struct(*UPLOADED).alias("_new"))
     same = {name: F.col(name).eqNullSafe(F.col("_new")[name]) for name in UPLOADED}
     same_pair = same["easting"] & same["northing"]

@@ -42,8 +42,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """An input table as it stands now: its last saved version, or else the original."""
         saved = self.table(name)
-        if saved.version:
-            return saved.read()
+        return saved.read() if saved.version else self.original(name)
+
+    def original(self, name: str) -> DataFrame:
+        """An input table as its source has it, whatever jobs have saved since."""
         if name in self._inputs:
             return self._inputs[name]
         if name not in self._schemas:

@@ -8,7 +8,7 @@ from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import lacks_position
 from gridfence.functions.replies import is_accepted
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.skew import unseen
+from gridfence.operators.skew import matching
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
@@ -33,9 +33,10 @@ class NewPairs(StreamJob):
         return feed.where(has_pair()).select(*PAIR, "upload_id")
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id"))
+        arrived = materialize(batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id")))
         seen = self._known.union(self._queue.read(before_batch=batch_id).select(*PAIR))
-        self._queue.append(unseen(arrived, seen, PAIR), batch_id)
+        seen_again = matching(seen, arrived.select(*PAIR))
+        self._queue.append(arrived.join(seen_again, PAIR, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._queue.read()

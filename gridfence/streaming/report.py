@@ -14,8 +14,7 @@ from gridfence.operators.groups import (
     tally_by_group,
 )
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.skew import broadcast_if_small
-from gridfence.operators.updates import newest_uploads
+from gridfence.operators.updates import already_stored, newest_uploads
 from gridfence.sources.tables import KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
@@ -53,8 +52,7 @@ class LiveReport(StreamJob):
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._states.append(self._states_of(with_wgs84(newest_uploads(batch))), batch_id)
         before = (
-            self._states.read(before_batch=batch_id)
-            .join(broadcast_if_small(arrived.select("capture_id")), "capture_id", "left_semi")
+            already_stored(self._states.read(before_batch=batch_id), arrived)
             .groupBy("capture_id")
             .agg(F.max(F.struct(*_STATE)).alias("before"))
         )

@@ -35,6 +35,14 @@ def test_a_scheduled_day(run, tmp_path):
     assert newest_export(tmp_path / "wales") == ["Roaming,2,3"]
 
 
+def test_captures_added_to_the_input_reach_the_next_report(run, tmp_path):
+    assert run("enrich") == 0
+    write_tables(tmp_path, **FLEET | {"captures": [*FLEET["captures"], (9, 20, *CAMDEN)]})
+    for line in ("append input", "enrich", "report --output {tmp}/london --strict"):
+        assert run(line) == 0
+    assert newest_export(tmp_path / "london") == ["Northern,1,3", "Roaming,2,3", "Thames,3,3"]
+
+
 def test_failed_pairs_fail_the_run(run):
     assert run("enrich --converter replay --attempts 1") == 1
 
@@ -116,8 +124,8 @@ def test_an_error_ends_with_status_1(spark, tmp_path):
     [
         ("migrate", "."),
         ("load", "store/loaded_captures"),
-        ("load --append", "store/captures"),
-        ("merge --new-only", "store/captures"),
+        ("append lines", "store/captures"),
+        ("append uploads", "store/captures"),
         ("sketch", "store/active_devices"),
         ("fix --store {tmp}/elsewhere", "elsewhere/captures"),
         ("learn", "store/learned_converter"),

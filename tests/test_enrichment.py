@@ -125,7 +125,10 @@ def test_unusable_results_and_null_parts_fail_only_their_pair(warehouse_with):
     assert latitudes == [(None,), *[(7.0,)] * 5, (51.5,)]
 
 
-def test_a_crashed_run_resumes_without_converting_saved_pairs_again(warehouse_with, tmp_path):
+@pytest.mark.parametrize("save_every", [8, 2], ids=["few batches", "many batches"])
+def test_a_crashed_run_resumes_without_converting_saved_pairs_again(
+    warehouse_with, tmp_path, save_every
+):
     captures = [(number, 1, number % 30, 0, None, None) for number in range(90)]
     warehouse, recorder, batches = warehouse_with(captures=captures), Recorder(tmp_path), []
 
@@ -136,7 +139,7 @@ def test_a_crashed_run_resumes_without_converting_saved_pairs_again(warehouse_wi
         return recorder.converter(pairs)
 
     with pytest.raises(ConnectionError):
-        enrich(warehouse, crashing, save_every=8)
+        enrich(warehouse, crashing, save_every)
     saved = len(recorder.calls())
     assert 0 < saved < 30
     assert rows(warehouse.read("captures")) == captures

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridfence.operators.components import connected_components
 from gridfence.operators.sequence import in_sequence
-from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join, unseen
+from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join
 from gridfence.session import BROADCAST_BYTES, overridden
 from tests.brute_force import components
 from tests.tables import rows
@@ -52,8 +52,9 @@ def test_the_measured_size_chooses_the_join(spark, as_if_large, skewed, capsys,
     assert rows(joined) == rows(skewed.join(lookup, "key", "left"))
 
 
-def test_unseen_arrivals(spark):
-    assert rows(unseen(spark.range(8, 12), spark.range(10), ["id"])) == [(10,), (11,)]
+def test_a_salted_join_spreads_exact_copies(spark, as_if_large):
+    copies = spark.range(0, 3000, 1, 40).selectExpr("if(id % 3 = 0, 7, id % 400) AS key")
+    assert largest_share(lookup_join(copies, spark.range(400).toDF("key"), ["key"])) < 1 / 3
 
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
