@@ -1,13 +1,16 @@
 """Questions about many bounding boxes at once, each answered in one pass over the captures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridfence.functions.boxes import BoundingBox
 from gridfence.functions.positions import POSITION
-from gridfence.operators.fences import VALID, fence_status, join_fences
+from gridfence.operators.bands import constant_list, with_holding_boxes
+from gridfence.operators.fences import BOUNDS, VALID, fence_status, join_fences, valid_fences
 from gridfence.operators.groups import REPORT_COLUMNS, group_names, tally_by_group
 from gridfence.operators.sequence import top_per_group
 from gridfence.operators.skew import lookup_join
+from gridfence.session import INLINE_FENCES
 from gridfence.sources.scratch import materialize
 
 
@@ -57,23 +60,45 @@ def busiest_groups(
 
 
 def tag_with_smallest_fence(captures: DataFrame, fences: DataFrame) -> DataFrame:
-    """Each capture with the smallest fence that holds it, and the number of those that do."""
-    area = (F.col("north") - F.col("south")) * (F.col("east") - F.col("west"))
-    labels = materialize(
-        join_fences(captures.select(*POSITION).distinct(), fences)
-        .groupBy(*POSITION)
-        .agg(
-            F.min_by("fence_id", F.struct(area, "fence_id")).alias("fence_id"),
-            F.count("*").alias("fence_count"),
-        )
-    )
-    tagged = lookup_join(captures.select("capture_id", *POSITION), labels, POSITION, "left")
+    """Each capture with the smallest fence that holds it, and the number of those that do.
+
+    Few fences become part of the plan, so that no capture is shuffled. Many are joined.
+    """
+    positions = captures.select("capture_id", *POSITION)
+    most = INLINE_FENCES.get(captures.sparkSession)
+    listed = valid_fences(fences).orderBy(_size_order()).select("fence_id", *BOUNDS).take(most + 1)
+    few = len(listed) <= most
+    tagged = _tag_in_place(positions, listed) if few else _tag_by_join(positions, fences)
     names = fences.select("fence_id", F.col("name").alias("fence_name"))
     return lookup_join(tagged, names, ["fence_id"], "left").select(
         "capture_id", "fence_id", "fence_name", F.zeroifnull("fence_count").alias("fence_count")
     )
 
 
+def _size_order() -> Column:
+    return F.expr("struct((north - south) * (east - west), fence_id)")
+
+
+def _tag_in_place(positions: DataFrame, smallest_first: list[Row]) -> DataFrame:
+    boxes = [BoundingBox(*bounds) for _, *bounds in smallest_first]
+    ids = constant_list([fence.fence_id for fence in smallest_first], "bigint")
+    return with_holding_boxes(positions, boxes).select(
+        "capture_id",
+        F.get(ids, "first_box").alias("fence_id"),
+        F.col("box_count").alias("fence_count"),
+    )
+
+
+def _tag_by_join(positions: DataFrame, fences: DataFrame) -> DataFrame:
+    smallest = F.min_by("fence_id", _size_order()).alias("fence_id")
+    labels = (
+        join_fences(positions.select(*POSITION).distinct(), fences)
+        .groupBy(*POSITION)
+        .agg(smallest, F.count("*").alias("fence_count"))
+    )
+    return lookup_join(positions, materialize(labels), POSITION, "left")
+
+
 def _presence(devices: DataFrame, captures: DataFrame, fences: DataFrame) -> DataFrame:
     """The captures and known devices per fence and `group_id`, which is null for orphans.
 

@@ -21,7 +21,7 @@ def failure_impact(
     groups: DataFrame, devices: DataFrame, captures: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
     """A run's failed pairs by reason, with the captures and groups that they leave incomplete."""
-    failed = outcomes.where(~succeeded()).select(*PAIR, F.col("error").alias("reason"))
+    failed = materialize(outcomes.where(~succeeded()).select(*PAIR, F.col("error").alias("reason")))
     waiting = materialize(missing_captures(captures).groupBy(*PAIR, "device_id").count())
     # A pair with a null part matches nothing in the join, and always fails for that reason.
     reason = F.when(has_pair(), F.col("reason")).otherwise(NULL_COORDINATE)

@@ -63,8 +63,9 @@ class LiveService:
             raise ValueError("lanes and timeout must be positive, and the pause not negative")
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """Send the requests and judge their replies. Live replies have no id."""
-        return with_outcome(self.send(requests)).withColumn("reply_id", F.lit(None).cast("bigint"))
+        """Send the requests and judge their replies, which have their timing but no id."""
+        judged = with_outcome(self.send(requests)).drop("body")
+        return judged.withColumn("reply_id", F.lit(None).cast("bigint"))
 
     def wait(self, seconds: float) -> None:
         """Sleep through a backoff."""

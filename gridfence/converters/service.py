@@ -18,7 +18,7 @@ class ServiceClient(Protocol):
     """A way to reach a conversion service."""
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """Make one request per row, and return the rows with the `REPLY_COLUMNS` added.
+        """Make one request per row, and return the rows with at least the `REPLY_COLUMNS` added.
 
         A row has a pair and a `request_no`, which counts that pair's requests from 1.
         """
@@ -62,7 +62,7 @@ def look_up(
     open_pairs = pairs
     for attempt in range(1, policy.max_attempts + 1):
         requests = open_pairs.withColumn("request_no", F.lit(earlier_requests) + attempt)
-        wave = materialize(client.ask(requests).select(*pairs.columns, *REPLY_COLUMNS)).withColumns(
+        wave = materialize(client.ask(requests).drop("request_no")).withColumns(
             {"attempts": F.lit(attempt), "wait_seconds": F.lit(policy.waited_by(attempt))}
         )
         open_pairs = wave.where(~is_accepted()).select(*pairs.columns)

@@ -95,9 +95,10 @@ def _grid_to_airy() -> list[dict[str, str]]:
             "_eta": f"_east / {_double(radius)}",
         },
         {"_along": f"_xi + {along}", "_across": f"_eta + {across}"},
+        {"_sin": "sin(_along)", "_cos": "cos(_along)", "_sinh": "sinh(_across)"},
         {
-            "_chi": "asin(sin(_along) / cosh(_across))",
-            "_lambda": f"radians({ORIGIN_LONGITUDE}) + atan2(sinh(_across), cos(_along))",
+            "_chi": "atan(_sin / sqrt(_sinh * _sinh + _cos * _cos))",
+            "_lambda": f"radians({ORIGIN_LONGITUDE}) + atan2(_sinh, _cos)",
         },
         {
             "_phi": f"_chi + {_series(_CONFORMAL_TO_GEODETIC, 'sin({k} * _chi)')}",

@@ -98,15 +98,12 @@ def append_new_captures(warehouse: Warehouse, offered: DataFrame | None = None)
 
     `offered` has one row per capture, as `loaded_captures` does. By default it is the upload feed.
     """
-    stored, table = warehouse.read("captures"), warehouse.table("captures")
+    stored = warehouse.read("captures")
     if offered is None:
         offered = materialize(newest_uploads(warehouse.read("capture_uploads")))
     known = already_stored(stored, offered)
     arrivals = offered.select(*FIELDS).join(known, "capture_id", "left_anti")
-    if table.version:
-        table.append(arrivals.to(stored.schema))
-    else:
-        table.replace(stored.unionByName(arrivals, allowMissingColumns=True))
+    warehouse.table("captures").append(arrivals.to(stored.schema.toNullable()))
 
 
 @with_own_scratch

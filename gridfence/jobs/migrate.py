@@ -1,22 +1,26 @@
 """Bring a capture table of any age to the current schema."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gridfence.operators.pending import absent_position_columns, with_position_columns
 from gridfence.sources.warehouse import Warehouse
 
 
 def migrate(warehouse: Warehouse, table: str = "captures") -> bool:
-    """Save the table with its absent position columns added, and say whether there were any."""
+    """Add the position columns that a table lacks, and say whether there were any.
+
+    No row is rewritten. An addition without rows records the new schema for later readers.
+    """
     stored = warehouse.read(table)
     if not absent_position_columns(stored):
         return False
-    warehouse.table(table).replace(with_position_columns(stored))
+    warehouse.table(table).append(with_position_columns(stored).where(F.lit(False)))
     return True
 
 
 def migrate_catalog_table(spark: SparkSession, table: str) -> bool:
-    """Do the same for a table in Spark's catalog, where only the metadata has to change."""
+    """Do the same for a table in Spark's catalog."""
     absent = absent_position_columns(spark.table(table))
     if absent:
         columns = ", ".join(f"{name} DOUBLE" for name in absent)

@@ -27,6 +27,9 @@ BROADCAST_BYTES = Setting("spark.gridfence.broadcastBytes", 64 * 1024 * 1024)
 # Keys with fewer rows than this are never split across tasks.
 HOT_KEY_ROWS = Setting("spark.gridfence.hotKeyRows", 100_000)
 
+# The most geofences that are written into a plan as constants. More are joined as a table.
+INLINE_FENCES = Setting("spark.gridfence.inlineFences", 1_000)
+
 # The graph edges that one task holds in memory while it looks for connected components.
 EDGES_PER_TASK = Setting("spark.gridfence.edgesPerTask", 500_000)
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Ids and coordinates have too many values for a dictionary. This halves the default file size.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new Parquet folder here, and return their stored copy."""
+        rows.write.options(**_PARQUET_OPTIONS).parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if they don't exist."""
         file_system, path = self.resolve()

@@ -30,9 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used instead of `checkpoint()` so that later readers get column pruning, filter
     pushdown and true size statistics.
     """
-    path = scratch_location(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scratch_location(rows.sparkSession).store(rows)
 
 
 @contextmanager

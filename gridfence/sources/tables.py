@@ -22,7 +22,8 @@ COMPACT_AFTER = 16
 class Table:
     """A table whose rows are its last replacement plus everything appended since.
 
-    With a `schema`, a table that was never written reads as empty. A streaming job passes its
+    With a `schema`, a table that was never written reads as empty. Without one it has the columns
+    of its newest write, which are null in older rows that lack them. A streaming job passes its
     `batch_id` to each write, which makes a replayed batch harmless.
     """
 
@@ -37,6 +38,11 @@ class Table:
         latest = self.versions.latest()
         return latest.number if latest else 0
 
+    @property
+    def was_replaced(self) -> bool:
+        """Whether any write was a replacement and not an addition."""
+        return any(not version.added for version in self.versions.newest_first())
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a streaming batch was written."""
         return self._combine(self._live_versions(before_batch))
@@ -79,9 +85,7 @@ class Table:
         self, rows: DataFrame, added: bool = False, batch_id: int | None = None
     ) -> DataFrame:
         with self.versions.commit(added, batch_id) as version:
-            stored = self._as_stored(rows, version)
-            stored.write.parquet(version.folder.path)
-        return self._spark.read.schema(stored.schema).parquet(version.folder.path)
+            return version.folder.store(self._as_stored(rows, version))
 
     def _live_versions(self, before_batch: int | None = None) -> list[Version]:
         versions = self.versions.newest_first()
@@ -97,8 +101,9 @@ class Table:
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if versions:
-            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*[version.folder.path for version in versions])
+            newest_first = [version.folder.path for version in versions]
+            schema = self._schema or self._spark.read.parquet(newest_first[0]).schema
+            return self._spark.read.schema(schema).parquet(*newest_first)
         if self._schema is None:
             raise FileNotFoundError(f"no table is stored at {self.versions.root.path}")
         return literal_rows(self._spark, [], self._schema)

@@ -40,9 +40,13 @@ class Warehouse:
         return Table(self.store / name, schema)
 
     def read(self, name: str) -> DataFrame:
-        """An input table as it stands now: its last saved version, or else the original."""
+        """An input table as it stands now, with all that jobs have replaced or added."""
         saved = self.table(name)
-        return saved.read() if saved.version else self.original(name)
+        if not saved.version:
+            return self.original(name)
+        if saved.was_replaced:
+            return saved.read()
+        return self.original(name).unionByName(saved.read(), allowMissingColumns=True)
 
     def original(self, name: str) -> DataFrame:
         """An input table as its source has it, whatever jobs have saved since."""

@@ -200,6 +200,16 @@ def test_migration_adds_only_the_absent_columns(warehouse_with, position):
     assert rows(migrated) == [(1, 2, 3, 4, *position, None, None)[:6]]
 
 
+def test_migration_rewrites_no_row(warehouse_with):
+    warehouse = warehouse_with(captures=[(1, 2, 3, 4)])
+    table = warehouse.table("captures")
+    old_files = table.replace(warehouse.read("captures")).inputFiles()
+    assert migrate(warehouse)
+    assert table.last_appended().isEmpty()
+    assert set(old_files) < set(table.read().inputFiles())
+    assert rows(table.read()) == [(1, 2, 3, 4, None, None)]
+
+
 def test_a_catalog_table_migrates_in_place(spark):
     spark.range(1).toDF("capture_id").write.saveAsTable("early_captures")
     assert [migrate_catalog_table(spark, "early_captures") for _ in range(2)] == [True, False]

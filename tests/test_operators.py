@@ -1,11 +1,14 @@
 """The operators that keep large keys from overloading a task, against brute force."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridfence.functions.boxes import BoundingBox
+from gridfence.operators.bands import with_holding_boxes
 from gridfence.operators.components import connected_components
 from gridfence.operators.sequence import in_sequence
 from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join
@@ -91,3 +94,30 @@ def test_components_of_chains_hubs_and_tangles(spark, as_if_large):
     for node, component in rows(labelled):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == components({end for edge in edges for end in edge}, edges)
+
+
+@pytest.mark.parametrize("count", [0, 1, 63, 64, 200])
+def test_the_boxes_that_hold_a_position_on_or_beside_their_edges(spark, count):
+    dice = random.Random(count)
+    edges = [-math.inf, -1e300, 0.0, 5e-324, math.inf, *[step / 10 for step in range(1, 9)]]
+    spans = [(sorted(dice.sample(edges, 2)), sorted(dice.sample(edges, 2))) for _ in range(count)]
+    spans.sort(key=lambda span: span[0][1] - span[0][0])
+    boxes = [BoundingBox(north, south, west, east) for (south, north), (west, east) in spans]
+    beside = [math.nextafter(edge, side) for edge in edges for side in (-math.inf, math.inf)]
+    values = [None, math.nan, -0.0, *edges, *beside]
+    positions = list(enumerate((up, across) for up in values for across in values))
+
+    def holding(up, across):
+        found = [
+            index
+            for index, box in enumerate([] if None in (up, across) else boxes)
+            if box.south <= up <= box.north and box.west <= across <= box.east
+        ]
+        return len(found), min(found, default=None)
+
+    table = spark.createDataFrame(
+        [(number, *position) for number, position in positions],
+        "id bigint, latitude double, longitude double",
+    )
+    found = rows(with_holding_boxes(table, boxes), "id", "box_count", "first_box")
+    assert found == [(number, *holding(*position)) for number, position in positions]

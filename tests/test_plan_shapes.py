@@ -50,3 +50,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     for query in (geofences.top_groups_per_geofence, places.sample_pairs_for_spot_check):
         lines = plan_of(query(spark, small_dir)).splitlines()
         assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+
+
+def test_tagging_with_few_fences_shuffles_nothing(spark, small_dir, plan_of):
+    plan = plan_of(geofences.tag_captures_with_geofence(spark, small_dir))
+    assert "hashpartitioning" not in plan and "from_json" not in plan

@@ -14,6 +14,7 @@ from tests.tables import at, rows
 URL = "https://converter.invalid/lookup"
 GOOD = '{"status": "ok", "latitude": 51.25, "longitude": "-0.5"}'
 REFUSAL = '{"status": "error"}'
+LIVE_ONLY = ["requested_at", "http_status", "elapsed_ms"]
 
 # What the service does for each request, by easting. None is a timeout.
 SCRIPTS = {
@@ -82,7 +83,7 @@ def test_a_replay_gives_what_the_live_service_gave(pairs, warehouse_with, tmp_pa
     ]
     replay = RecordedService(warehouse_with(lookup_replies=recorded).read("lookup_replies"))
     live, replayed = (
-        rows(look_up(pairs, client, RetryPolicy(attempts)).drop("reply_id"))
+        rows(look_up(pairs, client, RetryPolicy(attempts)).drop("reply_id", *LIVE_ONLY))
         for client in (scripted_service(tmp_path, []), replay)
     )
     assert live == replayed
