@@ -104,6 +104,7 @@ def _parser() -> ArgumentParser:
     option("--inbox", required=True, help="folder in which the feed's files arrive")
     option("--files-per-batch", type=positive_integer, help="most files in one batch")
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+    option("--output", help="folder for a plain Parquet copy of the result when the job stops")
 
     option = command("import", commands.run_import)
     option("table", choices=HIERARCHY)

@@ -21,6 +21,7 @@ from gridfence.models.surface import fit_surface, service_examples
 from gridfence.sources.csv_export import CsvExport
 from gridfence.sources.location import Location
 from gridfence.sources.sqlite import SqliteTable
+from gridfence.sources.tables import Table
 from gridfence.sources.versions import superseded_folders
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.crossings import BoxCrossings
@@ -146,6 +147,8 @@ def run_stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job = _stream_job(warehouse, options)
     job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
+    if options.output:
+        Table(Location(warehouse.spark, options.output)).replace(job.result())
 
 
 def list_superseded(warehouse: Warehouse, options: Namespace) -> None:

@@ -2,12 +2,13 @@
 
 The model is a table of success rates by ever finer kinds of failure. Each rate is drawn towards
 the coarser one above it, the more so the fewer cases it rests on. Pairs are dealt into folds,
-and each fold is scored with rates from the other folds, so no pair's labels reach its own score.
+and each fold is scored with rates from the other folds, so no pair trains its own model. Where a
+pair has a long past, how its earlier retries went is further evidence, and outweighs the table.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, on_grid
@@ -21,36 +22,25 @@ log = logging.getLogger(__name__)
 # The features that each level adds to those above it.
 _LEVELS = (["outcome"], ["status"], ["on_grid", "same_as_before"], ["request_band"])
 _FEATURES = [feature for level in _LEVELS for feature in level]
+_COUNTS = ["successes", "cases"]
 _FOLDS = 10
 _PRIOR_CASES = 20
 _LAST_BAND = 4
+# A pair's replies fall into eras that double in length. Those from the 16th reply on are evidence.
+_FIRST_ERA = 4
 
 
 def retry_chances(replies: DataFrame) -> DataFrame:
     """Each failed reply with `next_ok`, null if it was the pair's last, and its `probability`."""
     failures = materialize(_failures(replies))
-    cases = materialize(
-        failures.groupBy("fold", *_FEATURES).agg(
-            F.count("next_ok").alias("cases"), F.count_if("next_ok").alias("successes")
-        )
-    )
-    rates = materialize(_rates_from_other_folds(cases))
-    log.info("mean squared error: model %s, baseline %s", *squared_errors(rates))
-    return lookup_join(failures, rates, ["fold", *_FEATURES]).select(
-        "reply_id", "outcome", "next_ok", "probability"
-    )
-
-
-def squared_errors(rates: DataFrame) -> tuple[float | None, float | None]:
-    """The mean squared error of the model, and of the plain rate per outcome and status."""
-    same_failure = Window.partitionBy("outcome", "status")
-    plain = F.try_divide(F.sum("successes").over(same_failure), F.sum("cases").over(same_failure))
-    hits, misses = F.col("successes"), F.col("cases") - F.col("successes")
-    errors = [
-        F.try_divide(F.sum(hits * (1 - guess) ** 2 + misses * guess**2), F.sum("cases"))
-        for guess in (F.col("probability"), F.col("plain"))
-    ]
-    return tuple(rates.withColumn("plain", plain).agg(*errors).collect()[0])
+    kind, era = ["fold", *_FEATURES], [*PAIR, "era"]
+    rates = materialize(_rates_from_other_folds(_tally(failures, kind)))
+    own_past = materialize(_earlier_eras(_tally(failures.where(F.col("era") >= _FIRST_ERA), era)))
+    probability = _drawn_towards(F.col("rate"), F.zeroifnull("successes"), F.zeroifnull("cases"))
+    informed = lookup_join(lookup_join(failures, rates, kind), own_past, era, "left")
+    scored = informed.withColumn("probability", probability)
+    log.info("mean squared error: model %s, baseline %s", *_squared_errors(scored))
+    return scored.select("reply_id", "outcome", "next_ok", "probability")
 
 
 def _failures(replies: DataFrame) -> DataFrame:
@@ -62,6 +52,8 @@ def _failures(replies: DataFrame) -> DataFrame:
     status = F.when(F.col("http_status").between(100, 999), F.col("http_status")).otherwise(0)
     return ordered.where(~is_accepted()).select(
         "reply_id",
+        *PAIR,
+        F.floor(F.log2("row_no")).alias("era"),
         "outcome",
         status.alias("status"),
         on_grid().alias("on_grid"),
@@ -72,15 +64,40 @@ def _failures(replies: DataFrame) -> DataFrame:
     )
 
 
-def _rates_from_other_folds(cases: DataFrame) -> DataFrame:
-    """Add each kind's `probability`. The windows hold counts per kind, not replies."""
-    probability, features = F.lit(0.5), []
+def _tally(failures: DataFrame, keys: list[str]) -> DataFrame:
+    return failures.groupBy(*keys).agg(
+        F.count("next_ok").alias("cases"), F.count_if("next_ok").alias("successes")
+    )
+
+
+def _drawn_towards(prior: Column, successes: Column, cases: Column) -> Column:
+    return (successes + _PRIOR_CASES * prior) / (cases + _PRIOR_CASES)
+
+
+def _rates_from_other_folds(tally: DataFrame) -> DataFrame:
+    """Each fold's `rate` for each kind. The windows hold counts per kind, not replies."""
+    rate, features = F.lit(0.5), []
     for level in _LEVELS:
         features = [*features, *level]
         every_fold, own_fold = Window.partitionBy(*features), Window.partitionBy(*features, "fold")
-        successes, total = (
-            F.sum(name).over(every_fold) - F.sum(name).over(own_fold)
-            for name in ("successes", "cases")
-        )
-        probability = (successes + _PRIOR_CASES * probability) / (total + _PRIOR_CASES)
-    return cases.withColumn("probability", probability)
+        others = [F.sum(name).over(every_fold) - F.sum(name).over(own_fold) for name in _COUNTS]
+        rate = _drawn_towards(rate, *others)
+    return tally.select("fold", *_FEATURES, rate.alias("rate"))
+
+
+def _earlier_eras(tally: DataFrame) -> DataFrame:
+    """For each era of a pair, the counts of all before it. A pair has at most 63 eras."""
+    before = Window.partitionBy(*PAIR).orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
+    return tally.withColumns({name: F.sum(name).over(before) for name in _COUNTS})
+
+
+def _squared_errors(scored: DataFrame) -> tuple[float | None, float | None]:
+    """The mean squared error of the model, and of the plain rate per outcome and status."""
+    label = F.col("next_ok").cast("double")
+    per_failure = scored.groupBy("outcome", "status").agg(
+        F.count(label).alias("cases"),
+        F.sum((F.col("probability") - label) ** 2).alias("model"),
+        (F.var_pop(label) * F.count(label)).alias("plain"),
+    )
+    errors = [F.try_divide(F.sum(name), F.sum("cases")) for name in ("model", "plain")]
+    return tuple(per_failure.agg(*errors).collect()[0])

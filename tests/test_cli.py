@@ -132,6 +132,7 @@ def test_an_error_ends_with_status_1(spark, tmp_path):
         ("backfill --date 2025-03-03", "store/daily_reports"),
         ("fence-reports --output {tmp}/fences", "fences"),
         ("stream enriched_uploads --inbox {tmp}/inbox", "store/streams/enriched_uploads/captures"),
+        ("stream latest_positions --inbox {tmp}/inbox --output {tmp}/last", "last/v000001"),
     ],
 )
 def test_the_other_commands(run, tmp_path, line, output):

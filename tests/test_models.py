@@ -166,6 +166,17 @@ def test_retry_chances_keep_up_with_the_rate_per_status(spark, medium_dir):
     assert error[0] <= duck(medium_dir).sql(baseline).fetchall()[0][0] + 0.005
 
 
+def test_a_long_run_of_failures_overrules_the_usual_rate(spark, tmp_path):
+    # Made-up replies: overloads always pass, except for one pair that never gets an answer.
+    good = '{"status": "ok", "latitude": 1, "longitude": 2}'
+    asked = [((easting, 0), status) for easting in range(300) for status in [503] * 4 + [200]]
+    asked += [(CAMDEN, 503)] * 750
+    replies = [(n, *pair, at(0), status, 1, good) for n, (pair, status) in enumerate(asked)]
+    chances = learning.learn_retry_success(spark, write_tables(tmp_path, lookup_replies=replies))
+    chance_of = dict(rows(chances, "reply_id", "probability"))
+    assert chance_of[1503] > 0.9 and chance_of[2249] < 0.05
+
+
 def test_retry_chances_ignore_a_pairs_own_future(spark, odd_dir, as_if_large):
     replies = read_input(spark, odd_dir, "lookup_replies")
     chances = retry_chances(replies)
