@@ -11,7 +11,7 @@ from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.positions import POSITION, lacks_position
 from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
 from gridfence.operators.fences import VALID, fence_status, valid_fences
-from gridfence.operators.groups import REPORT_ORDER, listed_groups, tally_by_group
+from gridfence.operators.groups import REPORT_ORDER, group_names, tally_by_group
 from gridfence.operators.pending import missing_captures
 from gridfence.sources.csv_export import CsvExport
 from gridfence.sources.inputs import require_columns
@@ -56,17 +56,17 @@ def export_report(
     if strict and (missing := missing_captures(captures).count()):
         log.error("report refused: %d captures have no position", missing)
         return ReportSummary(missing, None)
-    tally = materialize(
-        tally_by_group(devices, captures, inside_captures=box.holds(), missing=lacks_position())
-    )
-    missing = tally.agg(F.sum("missing")).collect()[0][0] or 0
+    tally = tally_by_group(devices, captures, inside_captures=box.holds(), missing=lacks_position())
+    # The tallies of unknown groups stay, because their missing captures count too.
+    known = group_names(groups).withColumn("known", F.lit(True))
+    named = materialize(tally.join(known, "group_id", "left"))
+    listed = F.col("known") & (F.col("inside_captures") > 0)
+    missing, report_rows = named.agg(F.zeroifnull(F.sum("missing")), F.count_if(listed)).first()
     if missing:
         log.warning("%d captures have no position, so the report may lack groups", missing)
-    report = listed_groups(groups, tally)
-    export.replace(report, TITLES, REPORT_ORDER)
-    summary = ReportSummary(missing, report.count())
-    log.info("exported %d groups to %s", summary.report_rows, export.current().path)
-    return summary
+    export.replace(named.where(listed), TITLES, REPORT_ORDER)
+    log.info("exported %d groups to %s", report_rows, export.current().path)
+    return ReportSummary(missing, report_rows)
 
 
 def export_fence_reports(warehouse: Warehouse, export: CsvExport) -> DataFrame:

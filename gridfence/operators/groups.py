@@ -72,17 +72,12 @@ def group_totals(groups: DataFrame, devices: DataFrame, captures: DataFrame) ->
     return for_every_group(groups, tally_by_group(devices, captures))
 
 
-def listed_groups(groups: DataFrame, tally: DataFrame) -> DataFrame:
-    """The report's rows, from a tally that counts `inside_captures`."""
-    seen = tally.where(F.col("inside_captures") > 0)
-    return group_names(groups).join(seen, "group_id").select(*REPORT_COLUMNS)
-
-
 def box_report(
     groups: DataFrame, devices: DataFrame, captures: DataFrame, box: BoundingBox
 ) -> DataFrame:
     """The groups with a capture in the box, with totals that the box doesn't limit."""
-    return listed_groups(groups, tally_by_group(devices, captures, inside_captures=box.holds()))
+    seen = tally_by_group(devices, captures, inside=box.holds()).where(F.col("inside") > 0)
+    return group_names(groups).join(seen, "group_id").select(*REPORT_COLUMNS)
 
 
 def group_ids_in_box(devices: DataFrame, captures: DataFrame, box: BoundingBox) -> DataFrame:

@@ -14,6 +14,8 @@ INSERTED = "inserted"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
 
+_NEW = {part: f"_new_{part}" for part in POSITION}
+
 
 def overwrite_positions(captures: DataFrame, positions: DataFrame) -> DataFrame:
     """Write each pair's position to every capture with that pair, filled or not.
@@ -21,13 +23,9 @@ def overwrite_positions(captures: DataFrame, positions: DataFrame) -> DataFrame:
     `positions` has one row per pair and no null position. Any further columns of it are appended
     to the result, and are null for the captures that keep their values.
     """
+    joined = lookup_join(captures, positions.withColumnsRenamed(_NEW), PAIR, "left")
     further = [name for name in positions.columns if name not in [*PAIR, *POSITION]]
-    renamed = positions.withColumnsRenamed({part: f"_new_{part}" for part in POSITION})
-    return (
-        lookup_join(captures, renamed, PAIR, "left")
-        .withColumns({part: F.coalesce(f"_new_{part}", part) for part in POSITION})
-        .select(*captures.columns, *further)
-    )
+    return _taking_new_position(joined).select(*captures.columns, *further)
 
 
 def fill_positions(captures: DataFrame, positions: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -38,7 +36,8 @@ def fill_positions(captures: DataFrame, positions: DataFrame, corrections: DataF
     bulk of the table meets just the corrections.
     """
     if fits_broadcast(positions):
-        return overwrite_positions(captures, positions)
+        joined = captures.join(F.broadcast(positions.withColumnsRenamed(_NEW)), PAIR, "left")
+        return _taking_new_position(joined).select(*captures.columns)
     missing, filled = captures.where(lacks_position()), captures.where(~lacks_position())
     return overwrite_positions(filled, corrections).union(overwrite_positions(missing, positions))
 
@@ -101,3 +100,7 @@ def apply_upload_effects(captures: DataFrame, effects: DataFrame) -> DataFrame:
     changed_ids = effects.where(F.col("change") == CHANGED).select("capture_id")
     kept = captures.join(broadcast_if_small(changed_ids), "capture_id", "left_anti")
     return effects.where(F.col("change") != UNCHANGED).drop("change").unionByName(kept)
+
+
+def _taking_new_position(joined: DataFrame) -> DataFrame:
+    return joined.withColumns({part: F.coalesce(new, part) for part, new in _NEW.items()})

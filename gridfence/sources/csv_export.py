@@ -1,5 +1,6 @@
 """Ordered CSV exports: UTF-8, CRLF, minimal quoting and a header even without rows."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -37,7 +38,7 @@ class CsvExport:
 
     def replace(self, rows: DataFrame, titles: Mapping[str, str], order: Sequence[str]) -> None:
         """Export the columns that `titles` maps to their header titles, sorted by `order`."""
-        lines = _sorted_lines(rows, titles, order, sections=self._spark.range(1).drop("id"))
+        lines = _sorted_lines(rows, titles, order, sections=self._spark.sql("SELECT 1").select())
         with self.versions.commit() as version:
             lines.write.text(version.folder.path, compression="none", lineSep=LINE_END)
             _name_parts(version.folder)
@@ -66,14 +67,9 @@ class CsvExport:
                 F.monotonically_increasing_id().alias("place"),
             )
         )
-        # One row per part file. The header is record 0.
-        starts, start = [], 0
-        for part, size in sorted(records.groupBy("part").agg(F.count("place")).collect()):
-            starts.append({"part": part, "start": start})
-            start += size
         in_part = F.row_number().over(Window.partitionBy("part").orderBy("place"))
         return (
-            records.join(literal_rows(self._spark, starts, "part string, start bigint"), "part")
+            records.join(_part_starts(records, self.current().names()), "part")
             .withColumn("row_no", F.col("start") + in_part - 1)
             .where(F.col("row_no") > 0)
             .fillna("", [field.name for field in fields if field.dataType == StringType()])
@@ -81,6 +77,15 @@ class CsvExport:
         )
 
 
+def _part_starts(records: DataFrame, parts: list[str]) -> DataFrame:
+    """The number of each part's first record, where the header is record 0."""
+    counted = records.groupBy("part").agg(F.count("place"))
+    sizes = dict(counted.collect()) if len(parts) > 1 else {}
+    starts = itertools.accumulate((sizes.get(part, 0) for part in parts), initial=0)
+    listed = [{"part": part, "start": start} for part, start in zip(parts, starts)]
+    return literal_rows(records.sparkSession, listed, "part string, start bigint")
+
+
 def _sorted_lines(
     rows: DataFrame, titles: Mapping[str, str], order: Sequence[str], sections: DataFrame
 ) -> DataFrame:
