@@ -8,6 +8,7 @@ from gridfence.functions.grid import (
     SQUARE,
     cell_code,
     corner,
+    decoded_pair,
     on_grid,
     pair_code,
     square,
@@ -65,13 +66,17 @@ def nearest_known_pairs(captures: DataFrame, radius_m: int = 10) -> DataFrame:
         probes = probes.withColumn(f"cell_{part}", F.explode(F.sequence(*reach)))
     in_cell = pair_code(F.col("cell_easting"), F.col("cell_northing")) == F.col("near_cell")
     squared = squared_distance(F.struct(*PAIR), F.col("near"))
+    near_easting, near_northing = (F.col("near")[part] for part in PAIR)
+    # By distance, then easting, then northing. One number can be aggregated without a sort.
+    rank = (squared * size + near_easting) * size + near_northing
     return (
         probes.join(known, in_cell & (squared <= radius_m**2), "left")
         .groupBy(*PAIR)
-        .agg(F.min_by("near", F.when(squared.isNotNull(), F.struct(squared, "near"))).alias("near"))
+        .agg(decoded_pair(F.min_by(pair_code(near_easting, near_northing), rank)).alias("near"))
         .select(
             *PAIR,
-            *[F.col("near")[part].alias(f"near_{part}") for part in PAIR],
+            near_easting.alias("near_easting"),
+            near_northing.alias("near_northing"),
             F.sqrt(squared).alias("distance_m"),
         )
     )

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from gridfence import commands
 from gridfence.converters.catalog import CONVERTER_NAMES
 from gridfence.converters.live import LiveService
@@ -18,7 +20,7 @@ from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.jobs import BAD_USAGE, FAILURE, SUCCESS
 from gridfence.jobs.analyse import ANALYSES
 from gridfence.session import get_session
-from gridfence.sources.inputs import HIERARCHY
+from gridfence.sources.inputs import HIERARCHY, SchemaError
 from gridfence.sources.scratch import scratch_scope
 from gridfence.sources.warehouse import Warehouse
 
@@ -40,6 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except commands.UsageError as error:
         log.error("%s", error)
         return BAD_USAGE
+    except (SchemaError, AnalysisException) as error:
+        log.error("the %s job failed: %s", options.command, error)
+        return FAILURE
     except Exception:
         log.exception("the %s job failed", options.command)
         return FAILURE

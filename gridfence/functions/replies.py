@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.barrier import computed_once
-from gridfence.functions.positions import has_finite_position
+from gridfence.functions.positions import POSITION, has_finite_position
 
 OK = "ok"
 NO_REPLY = "no_reply"
@@ -23,6 +23,13 @@ _STRICT_JSON = {
 _JSON_SPACE = " \t\r\n"
 _DECIMAL = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
+# Most replies are written exactly like this, and need no JSON parser. The group spans both values.
+_PLAIN = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+_USUAL_REPLY = (
+    rf'\A\{{"status":"ok",(?:"easting":{_PLAIN},"northing":{_PLAIN},)?+'
+    rf'"latitude":({_PLAIN},"longitude":{_PLAIN})\}}\z'
+)
+
 
 def is_accepted() -> Column:
     """Whether a judged reply gave a position."""
@@ -40,29 +47,36 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     A reply is 'ok' if its status is no error and its body is exactly one JSON object whose
     status is "ok" and whose coordinates are finite numbers. Only then is the position set.
     """
-    body, reply = F.col("body"), F.col("_reply")
-    one_object = reply["unparsed"].isNull() & reply["end_mark"].eqNullSafe(_mark(body))
     outcome = (
         F.when(F.col("http_status").isNull(), NO_REPLY)
         .when(is_error_status(), HTTP_ERROR)
-        .when(~one_object, MALFORMED)
-        .when(~reply["status"].eqNullSafe("ok"), REFUSED)
-        .when(~has_finite_position(), MALFORMED)
+        .when(F.col("_status") != "ok", REFUSED)
+        .when(F.col("_status").isNull() | ~has_finite_position(), MALFORMED)
         .otherwise(OK)
     )
+    position = {part: F.when(is_accepted(), F.col(part)) for part in POSITION}
+    judged = _with_members(replies).withColumn("outcome", outcome)
+    return judged.select(*replies.columns, computed_once(outcome=F.col("outcome"), **position))
+
+
+def _with_members(replies: DataFrame) -> DataFrame:
+    """Add the body's position and its `_status`, which is null unless it is one JSON object."""
+    body, values, parsed = F.col("_body"), F.col("_values"), F.col("_parsed")
+    opens_object = F.ltrim("body", F.lit(_JSON_SPACE)).startswith("{")
+    usual = values != ""
+    one_object = parsed["unparsed"].isNull() & (parsed["end_mark"] == _mark(body))
+    status = F.when(usual, "ok").when(one_object, F.coalesce(parsed["status"], F.lit("")))
+    plain = F.substring_index(values, ",", 1), F.substring_index(values, ":", -1)
+    position = {
+        part: F.when(usual, text.try_cast("double")).otherwise(_number(parsed[part]))
+        for part, text in zip(POSITION, plain)
+    }
     return (
-        replies.withColumn("_text", F.when(~is_error_status(), _before_last_brace(body)))
-        .withColumn("_reply", _parse_up_to_mark(F.col("_text"), _mark(body)))
-        .withColumns({part: _number(reply[part]) for part in ("latitude", "longitude")})
-        .withColumn("outcome", outcome)
-        .select(
-            *replies.columns,
-            computed_once(
-                outcome=F.col("outcome"),
-                latitude=F.when(is_accepted(), F.col("latitude")),
-                longitude=F.when(is_accepted(), F.col("longitude")),
-            ),
-        )
+        replies.withColumn("_body", F.when(~is_error_status() & opens_object, F.col("body")))
+        .withColumn("_values", F.regexp_extract(body, _USUAL_REPLY, 1))
+        .withColumn("_opened", F.when(~usual, _before_last_brace(body)))
+        .withColumn("_parsed", _parse_up_to_mark(F.col("_opened"), _mark(body)))
+        .withColumns({"_status": status, **position})
     )
 
 
@@ -72,11 +86,10 @@ def _mark(body: Column) -> Column:
 
 
 def _before_last_brace(body: Column) -> Column:
-    """A body in braces without the closing one. Anything else, such as an error page, is null."""
+    """A body without its closing brace and outer white space; null if it doesn't end in one."""
     space = F.lit(_JSON_SPACE)
-    text = F.trim(body, space)
-    opened = F.rtrim(F.left(text, F.length(text) - 1), space)
-    return F.when(text.startswith("{") & text.endswith("}"), opened)
+    text = F.rtrim(body, space)
+    return F.when(text.endswith("}"), F.trim(F.left(text, F.length(text) - 1), space))
 
 
 def _parse_up_to_mark(opened: Column, mark: Column) -> Column:

@@ -20,9 +20,9 @@ from gridfence.converters.cached import CACHE_SCHEMA, cached_converter
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
+from gridfence.jobs.migrate import migrate
 from gridfence.operators.pending import (
-    absent_position_columns,
-    corrects_stored_position,
+    corrections,
     missing_captures,
     pending_pairs,
     stored_position,
@@ -45,8 +45,7 @@ _FEW_BATCHES = 8
 
 _PROGRESS_SCHEMA = (
     "run_no int, easting bigint, northing bigint, missing_captures bigint, capture_count bigint, "
-    "latitude double, longitude double, error string, attempts int, cached boolean, "
-    "corrects boolean"
+    "latitude double, longitude double, error string, attempts int, cached boolean"
 )
 _RUNS_SCHEMA = (
     "run_no int, coords_processed bigint, captures_updated bigint, coords_failed bigint, "
@@ -71,14 +70,21 @@ class RunSummary:
         """A run with a failed pair has failed, although its successes are saved."""
         return FAILURE if self.coords_failed else SUCCESS
 
+    def __str__(self) -> str:
+        return (
+            f"run {self.run_no} converted {self.coords_processed} pairs ({self.cache_hits} from "
+            f"the cache) and updated {self.captures_updated} captures; {self.coords_failed} pairs "
+            f"failed, which leaves {self.missing_after} captures without a position"
+        )
+
 
 class Enrichment:
-    """The enrichment of one version of a table, in one or more runs.
+    """The enrichment of a table, in one or more runs.
 
     Runs save their conversions batch by batch to a progress table, and skip what is already in
-    it. A new `Enrichment` therefore takes up where a stopped one left off. The large table
-    itself is rewritten only once, by `publish`. With `use_cache`, conversions also outlive that,
-    in the coordinate cache.
+    it. A new `Enrichment` therefore takes up where a stopped one left off, even if other jobs have
+    changed the table in between. `publish` rewrites the table, once, and closes the progress
+    table. With `use_cache`, conversions outlive that too, in the coordinate cache.
     """
 
     def __init__(
@@ -88,9 +94,8 @@ class Enrichment:
         self._use_cache = use_cache
         self._name = table
         self._stored = warehouse.read(table)
-        self._progress = warehouse.table(
-            f"{table}_conversions/from-v{warehouse.table(table).version}", _PROGRESS_SCHEMA
-        )
+        times_published = failed_pairs(warehouse, table).version
+        self._progress = warehouse.table(f"{table}_conversions/{times_published}", _PROGRESS_SCHEMA)
         self._pending = _find_pending(with_position_columns(self._stored))
         self._runs: list[RunSummary] = []
         self._resumed = bool(self._progress.version)
@@ -127,27 +132,28 @@ class Enrichment:
         self._next_run_no += 1
         if self._use_cache:
             converter = cached_converter(converter, coordinate_cache(self._warehouse), run_no)
-        batches = _in_batches(*self._unconverted(), save_every)[:stop_after]
-        notes = {"run_no": F.lit(run_no), "corrects": corrects_stored_position()}
+        pairs, count = self._unconverted()
+        batches = _in_batches(pairs.drop("stored_position"), count, save_every)[:stop_after]
         for number, batch in enumerate(batches, start=1):
-            self._progress.append(convert_pairs(batch, converter).withColumns(notes))
+            outcomes = convert_pairs(batch, converter).withColumn("run_no", F.lit(run_no))
+            self._progress.append(outcomes)
             log.info("run %d saved batch %d of %d", run_no, number, len(batches))
         return len(batches)
 
     def publish(self) -> None:
         """Save the enriched table if it changed, the last run's failed pairs, and the counts."""
-        converted = self.outcomes().where(succeeded())
-        if (
-            any(run.coords_processed for run in self._runs)
-            or absent_position_columns(self._stored)
-            or (self._resumed and not converted.isEmpty())
-        ):
-            enriched = fill_positions(
-                with_position_columns(self._stored),
-                positions=converted.select(*PAIR, *POSITION),
-                corrections=converted.where("corrects").select(*PAIR, *POSITION),
-            )
+        positions = self.outcomes().where(succeeded()).select(*PAIR, *POSITION)
+        changed = any(run.coords_processed for run in self._runs)
+        if self._resumed:
+            # A pair that got its position by other means after the stop keeps that.
+            positions = materialize(positions.join(self._pending, PAIR, "left_semi"))
+            changed = not positions.isEmpty()
+        if changed:
+            captures = with_position_columns(self._stored)
+            enriched = fill_positions(captures, positions, corrections(positions, self._pending))
             self._warehouse.table(self._name).replace(enriched)
+        else:
+            migrate(self._warehouse, self._name)
         last_run = self.outcomes().where(F.col("run_no") == self._next_run_no - 1)
         failed_pairs(self._warehouse, self._name).replace(last_run.where(~succeeded()))
         records = [asdict(run) | {"exit_status": run.exit_status} for run in self._runs]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridfence.converters.base import off_grid_reason
 from gridfence.converters.recorded import first_accepted_replies
+from gridfence.functions.barrier import computed_once
 from gridfence.functions.grid import MAX_EASTING, MAX_NORTHING, PAIR, on_grid
 from gridfence.functions.positions import POSITION, degrees_apart
 from gridfence.operators.skew import bucket_of
@@ -107,25 +108,31 @@ def _table(warehouse: Warehouse) -> Table:
 
 
 def _scaled(pairs: DataFrame) -> DataFrame:
-    """Add the pair as `_x` and `_y`, which run from -1 to 1 across the grid."""
+    """Add the powers `_x0`, `_y0`, `_x1`, ... of the pair, which runs from -1 to 1 on the grid."""
     x, y = F.col("easting") / (MAX_EASTING / 2) - 1, F.col("northing") / (MAX_NORTHING / 2) - 1
-    return pairs.withColumns({"_x": x, "_y": y})
+    powers = [
+        f"{' * '.join([axis] * power) or '1D'} AS {axis}{power}"
+        for axis in ("_x", "_y")
+        for power in range(2 * max(_DEGREES) + 1)
+    ]
+    return pairs.withColumns({"_x": x, "_y": y}).selectExpr("*", *powers)
 
 
 def _term(east_power: int, north_power: int) -> str:
-    return " * ".join(["_x"] * east_power + ["_y"] * north_power) or "1D"
+    return f"_x{east_power} * _y{north_power}"
 
 
 def _powers(degree: int) -> list[tuple[int, int]]:
     return [(east, north) for east in range(degree + 1) for north in range(degree + 1 - east)]
 
 
-def _error(surface: Surface) -> Column:
-    return degrees_apart(surface.position(), F.struct(*POSITION))
+def _with_error(examples: DataFrame, surface: Surface) -> DataFrame:
+    error = degrees_apart(surface.position(), F.struct(*POSITION))
+    return examples.select("*", computed_once(error=error))
 
 
 def _ninth_decile_error(examples: DataFrame, surface: Surface) -> float | None:
-    errors = examples.select(_error(surface).alias("error"))
+    errors = _with_error(examples, surface)
     return errors.agg(F.percentile_approx("error", 0.9, 1000)).collect()[0][0]
 
 
@@ -134,7 +141,8 @@ def _refit(examples: DataFrame, surface: Surface, degree: int) -> Surface:
     typical = _ninth_decile_error(examples, surface)
     if typical is None:
         return surface
-    near = examples.where(_error(surface) <= max(_OUTLIER_FACTOR * typical, _NEVER_OUTLIER_DEGREES))
+    limit = max(_OUTLIER_FACTOR * typical, _NEVER_OUTLIER_DEGREES)
+    near = _with_error(examples, surface).where(F.col("error") <= limit)
     powers, products = _powers(degree), _powers(2 * degree)
     sums = near.selectExpr(
         *[f"sum({_term(*power)})" for power in products],

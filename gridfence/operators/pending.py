@@ -50,10 +50,11 @@ def stored_position() -> Column:
     return F.struct(*agreed).alias("stored_position")
 
 
-def corrects_stored_position() -> Column:
-    """Whether a converted pair has a filled capture that holds another position."""
-    has_filled = F.col("capture_count") > F.col("missing_captures")
-    return has_filled & (F.col("stored_position") != F.struct(*POSITION))
+def corrections(positions: DataFrame, pending: DataFrame) -> DataFrame:
+    """The new positions that would alter a filled capture, by the pairs' `stored_position`."""
+    partly_filled = pending.where(F.col("capture_count") > F.col("missing_captures"))
+    differs = F.col("stored_position") != F.struct(*POSITION)
+    return positions.join(partly_filled, PAIR).where(differs).select(*positions.columns)
 
 
 def size_next_run(captures: DataFrame) -> DataFrame:

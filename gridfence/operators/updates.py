@@ -7,6 +7,7 @@ from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import POSITION, has_finite_position, lacks_position
 from gridfence.operators.sequence import top_per_group
 from gridfence.operators.skew import broadcast_if_small, fits_broadcast, lookup_join, matching
+from gridfence.sources.scratch import materialize
 
 UPLOADED = ["device_id", *PAIR]
 
@@ -38,8 +39,8 @@ def fill_positions(captures: DataFrame, positions: DataFrame, corrections: DataF
     if fits_broadcast(positions):
         joined = captures.join(F.broadcast(positions.withColumnsRenamed(_NEW)), PAIR, "left")
         return _taking_new_position(joined).select(*captures.columns)
-    missing, filled = captures.where(lacks_position()), captures.where(~lacks_position())
-    return overwrite_positions(filled, corrections).union(overwrite_positions(missing, positions))
+    filled = overwrite_positions(captures.where(~lacks_position()), materialize(corrections))
+    return filled.union(overwrite_positions(captures.where(lacks_position()), positions))
 
 
 def fix_problem() -> Column:

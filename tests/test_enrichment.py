@@ -15,9 +15,15 @@ from gridfence.jobs.enrich import (
     failed_pairs,
     run_log,
 )
-from gridfence.jobs.ingest import append_new_captures
+from gridfence.jobs.ingest import append_new_captures, apply_fixes, merge_uploads
 from gridfence.jobs.migrate import migrate, migrate_catalog_table
-from gridfence.operators.pending import missing_captures, size_next_run
+from gridfence.operators.pending import (
+    corrections,
+    missing_captures,
+    pending_pairs,
+    size_next_run,
+    stored_position,
+)
 from gridfence.plans.enrichment import enrich_resume_after_stop
 from gridfence.plans.shared_sql import PENDING, projected
 from tests.comparison import assert_matches_sql
@@ -93,10 +99,10 @@ def test_filled_captures_meet_only_the_positions_that_alter_them(
         for position in [(7.0, None), *filled]
     ]
     warehouse = warehouse_with(captures=[(number, 1, *row) for number, row in enumerate(stored)])
-    enrichment = Enrichment(warehouse)
-    enrichment.run(Recorder(tmp_path).converter)
-    enrichment.publish()
-    assert rows(enrichment.outcomes().where("corrects"), "easting") == [(3000,), (4000,), (5000,)]
+    pending = pending_pairs(warehouse.read("captures"), stored_position())
+    enrich(warehouse, Recorder(tmp_path).converter)
+    positions = warehouse.read("captures").drop("capture_id", "device_id").distinct()
+    assert rows(corrections(positions, pending), "easting") == [(3000,), (4000,), (5000,)]
     enriched = rows(warehouse.read("captures"), "easting", "latitude", "longitude")
     assert enriched == [(easting, easting / 1000, 0.0) for easting, *_ in stored]
 
@@ -156,6 +162,22 @@ def test_a_run_that_stopped_just_before_saving_the_table_is_completed(warehouse_
     assert missing_captures(warehouse.read("captures")).isEmpty()
 
 
+def test_saved_progress_outlasts_other_jobs_but_undoes_no_fix(warehouse_with, tmp_path):
+    warehouse = warehouse_with(
+        **FLEET,
+        capture_uploads=[(1, 99, 10, *CAMDEN, at(0), at(1))],
+        position_fixes=[(1, *LEEDS, 5.0, 5.0, at(0))],
+    )
+    recorder = Recorder(tmp_path)
+    Enrichment(warehouse).run(recorder.converter)
+    merge_uploads(warehouse)
+    apply_fixes(warehouse)
+    enrich(warehouse, recorder.converter)
+    assert recorder.calls() == PAIRS
+    latitudes = warehouse.read("captures").select("easting", "latitude").distinct()
+    assert rows(latitudes) == [(east, 5 if east == LEEDS[0] else east / 1000) for east, _ in PAIRS]
+
+
 def test_stopping_halfway_gives_the_positions_of_an_unbroken_run(spark, small_dir):
     result = enrich_resume_after_stop(spark, small_dir)
     unbroken = f"""

@@ -11,9 +11,14 @@ from gridfence.functions.replies import with_outcome
 from tests.tables import rows
 
 GOOD = '{"meta":{"status":"x","n":[1,"}"]},"status":"ok","latitude":51.5,"longitude":" -1e-1"}'
+USUAL = '{"status":"ok","easting":529000,"northing":184000,"latitude":51.5,"longitude":-0.14}'
 
 BODIES = [
     GOOD,
+    USUAL,
+    f"{USUAL}\n",
+    f"{USUAL}{USUAL}",
+    USUAL.replace("51.5", "9" * 400),
     f" \t\r\n{GOOD}\n",
     f"{GOOD}{GOOD}",
     f"{GOOD},{GOOD}",
@@ -79,7 +84,7 @@ def assert_judged_like_python(spark, replies):
 
 def test_tricky_bodies(spark):
     values = NUMBERS + [f'"{text}"' for text in QUOTED]
-    bodies = BODIES + [GOOD.replace("51.5", value) for value in values]
+    bodies = BODIES + [body.replace("51.5", value) for body in (GOOD, USUAL) for value in values]
     assert_judged_like_python(spark, [(200, body) for body in bodies])
 
 
@@ -98,4 +103,4 @@ def test_randomly_damaged_bodies(spark, dice):
             body = body[:place] + inserted + body[place + dice.randint(0, 2) :]
         return body
 
-    assert_judged_like_python(spark, [(200, damaged(GOOD)) for _ in range(1500)])
+    assert_judged_like_python(spark, [(200, damaged(body)) for body in [GOOD, USUAL] * 1500])
