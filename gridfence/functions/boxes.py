@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -22,6 +22,13 @@ class BoundingBox:
         if not (self.south < self.north and self.west < self.east):
             raise ValueError(f"{self} is inverted or has no area")
 
+    @property
+    def label(self) -> str:
+        """A folder name that keeps this box's results apart from those of other boxes."""
+        if self == LONDON:
+            return "london"
+        return "_".join(f"{side[0]}{float(edge)}" for side, edge in asdict(self).items())
+
     def holds(self, latitude: str = "latitude", longitude: str = "longitude") -> Column:
         """Whether a position is inside: false for NaN, and never true for null."""
         within_latitudes = F.col(latitude).between(self.south, self.north)

@@ -19,10 +19,10 @@ from gridfence.sources.tables import DailyTable
 from gridfence.sources.warehouse import Warehouse
 
 
-def daily_reports(warehouse: Warehouse) -> DailyTable:
-    """The stored report of each day."""
+def daily_reports(warehouse: Warehouse, box: BoundingBox = LONDON) -> DailyTable:
+    """A box's stored report of each day."""
     schema = "report_date date, group_id bigint, device_count bigint, capture_count bigint"
-    return DailyTable(warehouse.store / "daily_reports", schema, "report_date")
+    return DailyTable(warehouse.store / "daily_reports" / box.label, schema, "report_date")
 
 
 def backfill_reports(
@@ -44,7 +44,7 @@ def backfill_reports(
         .withColumn("report_date", F.explode(F.filter(F.lit(dates), _is_in_spell)))
         .select("report_date", "group_id", "device_count", "capture_count")
     )
-    daily_reports(warehouse).replace_dates(reports, dates)
+    daily_reports(warehouse, box).replace_dates(reports, dates)
 
 
 def _is_in_spell(day: Column) -> Column:

@@ -11,7 +11,7 @@ from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import WITHDRAWN, KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.job import StreamJob
+from gridfence.streaming.job import BoxStreamJob
 from gridfence.streaming.memory import HourlyHistory
 from gridfence.streaming.positions import traceable
 
@@ -19,7 +19,7 @@ _DEVICE_HOUR = ["device_id", "hour_start"]
 _SIGHTING = "struct<captured_at: timestamp_ltz, upload_id: bigint, inside: boolean>"
 
 
-class BoxCrossings(StreamJob):
+class BoxCrossings(BoxStreamJob):
     """Keep one event per upload that lies on the other side of the edge than the one before it.
 
     A late upload can fall anywhere in a device's past, so all sightings are kept, and also the
@@ -30,8 +30,7 @@ class BoxCrossings(StreamJob):
     name = "crossings"
 
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
-        super().__init__(warehouse)
-        self._box = box
+        super().__init__(warehouse, box)
         self._sightings = HourlyHistory(
             self.home / "sightings", f"device_id bigint, sighting {_SIGHTING}"
         )
@@ -46,7 +45,7 @@ class BoxCrossings(StreamJob):
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        sighting = F.struct("captured_at", "upload_id", self._box.holds().alias("inside"))
+        sighting = F.struct("captured_at", "upload_id", self.box.holds().alias("inside"))
         return with_wgs84(traceable(feed)).select(
             "device_id", utc_hour("captured_at").alias("hour_start"), sighting.alias("sighting")
         )

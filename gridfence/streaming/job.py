@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridfence.functions.boxes import BoundingBox
 from gridfence.session import overridden
 from gridfence.sources.inputs import SCHEMAS
 from gridfence.sources.scratch import scratch_scope
@@ -36,6 +37,9 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.home = warehouse.store / "streams" / self.name
 
+    def prepare(self) -> None:
+        """Whatever has to be stored before the first batch."""
+
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the plan. An aggregate passes on the rows that a batch changes."""
         return feed
@@ -52,6 +56,7 @@ class StreamJob(ABC):
         self, inbox: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Start from the checkpoint: a batch `every` interval, or else until the inbox is read."""
+        self.prepare()
         spark = self.warehouse.spark
         reader = spark.readStream.schema(SCHEMAS[self.feed]).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -73,3 +78,12 @@ class StreamJob(ABC):
     def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.warehouse.spark):
             self.save_batch(batch, batch_id)
+
+
+class BoxStreamJob(StreamJob):
+    """A job about one box. Each box has its own checkpoint and tables."""
+
+    def __init__(self, warehouse: Warehouse, box: BoundingBox) -> None:
+        super().__init__(warehouse)
+        self.box = box
+        self.home /= box.label

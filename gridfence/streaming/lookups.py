@@ -26,8 +26,12 @@ class NewPairs(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._queue = Table(self.home / "queue", f"{_PAIR_SCHEMA}, upload_id bigint")
-        positioned = with_position_columns(warehouse.read("captures")).where(~lacks_position())
-        self._known = materialize(positioned.select(*PAIR).distinct())
+        self._known: DataFrame | None = None
+
+    def prepare(self) -> None:
+        if self._known is None:
+            captures = with_position_columns(self.warehouse.read("captures"))
+            self._known = materialize(captures.where(~lacks_position()).select(*PAIR).distinct())
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.where(has_pair()).select(*PAIR, "upload_id")

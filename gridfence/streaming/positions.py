@@ -10,7 +10,7 @@ from gridfence.functions.projection import with_wgs84
 from gridfence.operators.updates import newest_uploads
 from gridfence.sources.tables import KeyedTable
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.job import StreamJob
+from gridfence.streaming.job import BoxStreamJob, StreamJob
 
 
 def traceable(uploads: DataFrame) -> DataFrame:
@@ -49,14 +49,13 @@ class EnrichedUploads(StreamJob):
         return self._captures.read()
 
 
-class LatestPositions(StreamJob):
+class LatestPositions(BoxStreamJob):
     """Keep each device's last position by its own clock. The state is one row per device."""
 
     name = "latest_positions"
 
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
-        super().__init__(warehouse)
-        self._box = box
+        super().__init__(warehouse, box)
         self._positions = KeyedTable(
             self.home / "positions",
             "device_id bigint, upload_id bigint, captured_at timestamp_ltz, latitude double, "
@@ -68,7 +67,7 @@ class LatestPositions(StreamJob):
         latest = F.max(F.struct("captured_at", "upload_id", *PAIR)).alias("latest")
         per_device = traceable(feed).groupBy("device_id").agg(latest)
         located = with_wgs84(per_device.select("device_id", "latest.*"))
-        return located.withColumn("inside", self._box.holds())
+        return located.withColumn("inside", self.box.holds())
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._positions.upsert(batch, batch_id)

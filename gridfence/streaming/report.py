@@ -17,12 +17,12 @@ from gridfence.operators.pending import with_position_columns
 from gridfence.operators.updates import already_stored, newest_uploads
 from gridfence.sources.tables import KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
-from gridfence.streaming.job import StreamJob
+from gridfence.streaming.job import BoxStreamJob
 
 _STATE = ["upload_id", "device_id", "inside"]
 
 
-class LiveReport(StreamJob):
+class LiveReport(BoxStreamJob):
     """Maintain every group's totals by differences, instead of counting all captures again.
 
     When it first runs, the job notes the warehouse's devices and what each capture means to the
@@ -33,8 +33,7 @@ class LiveReport(StreamJob):
     name = "live_report"
 
     def __init__(self, warehouse: Warehouse, box: BoundingBox = LONDON) -> None:
-        super().__init__(warehouse)
-        self._box = box
+        super().__init__(warehouse, box)
         self._devices = Table(self.home / "devices", "device_id bigint, group_id bigint")
         self._states = Table(
             self.home / "capture_states",
@@ -46,6 +45,8 @@ class LiveReport(StreamJob):
             "inside_captures bigint",
             key=["group_id"],
         )
+
+    def prepare(self) -> None:
         if not self._totals.version:
             self._start_from_stored_captures()
 
@@ -84,5 +85,5 @@ class LiveReport(StreamJob):
         self._totals.replace(for_every_group(groups, tally))
 
     def _states_of(self, captures: DataFrame) -> DataFrame:
-        states = captures.select("capture_id", capture_state(self._box).alias("state"))
+        states = captures.select("capture_id", capture_state(self.box).alias("state"))
         return states.select("capture_id", "state.*")

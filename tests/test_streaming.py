@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridfence.converters.recorded import RecordedService
+from gridfence.functions.boxes import BoundingBox
 from gridfence.plans import streams
 from gridfence.plans.shared_sql import HAS_PAIR, MISSING
 from gridfence.sources.versions import MARKER
@@ -119,6 +120,13 @@ def test_a_correction_takes_a_group_out_of_the_live_report(warehouse_with, deliv
     assert rows(deliver(job, (2, 4, 30, CAMDEN, 0))) == [(3, "Roaming", 2, 4)]
 
 
+def test_each_box_has_its_own_live_report(warehouse_with, deliver):
+    warehouse = warehouse_with(**FLEET)
+    london, north = LiveReport(warehouse), LiveReport(warehouse, BoundingBox(54, 53, -2, -1))
+    assert rows(deliver(london, (1, 1, 10, CAMDEN, 0), (2, 4, 20, LEEDS, 0)), "group_id") == [(1,)]
+    assert rows(deliver(north), "group_id") == [(2,)]
+
+
 def test_late_rows_withdraw_and_restore_crossings(warehouse_with, deliver):
     job = BoxCrossings(warehouse_with())
 
