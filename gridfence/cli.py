@@ -120,12 +120,14 @@ def _parser() -> ArgumentParser:
     option = command("append", commands.run_append)
     option("source", choices=("input", "lines", "uploads"), help="where new captures turn up")
 
+    option = command("sketch", commands.run_sketch)
+    option("--since", type=date.fromisoformat, help="skip uploads received before this UTC date")
+
     command("load", commands.run_load)
     command("merge", commands.run_merge)
     command("migrate", commands.run_migrate)
     command("fix", commands.run_fix)
     command("learn", commands.run_learn)
-    command("sketch", commands.run_sketch)
     command("superseded", commands.list_superseded)
     return parser
 

@@ -4,6 +4,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime, time
 
 from gridfence.analysis.estimates import active_devices
 from gridfence.converters.base import Converter
@@ -139,7 +140,10 @@ def run_learn(warehouse: Warehouse, options: Namespace) -> None:
 
 def run_sketch(warehouse: Warehouse, options: Namespace) -> None:
     """Add the upload feed to the daily device sketches, and estimate the active devices."""
-    sketch_devices(warehouse)
+    uploads = warehouse.read("capture_uploads")
+    if options.since:
+        uploads = uploads.where(uploads.received_at >= datetime.combine(options.since, time(), UTC))
+    sketch_devices(warehouse, uploads)
     warehouse.table("active_devices").replace(active_devices(device_sketches(warehouse).read()))
 
 

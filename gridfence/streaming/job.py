@@ -12,14 +12,15 @@ from gridfence.sources.scratch import scratch_scope
 from gridfence.sources.versions import CHECKPOINT
 from gridfence.sources.warehouse import Warehouse
 
-# State lives in RocksDB, so it needn't fit the heap, and only a batch's changes are checkpointed.
+# State lives in RocksDB, so that it needn't fit the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A changelog makes commits quick but restarts slow, so it suits only a job that keeps running.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class StreamJob(ABC):
@@ -68,7 +69,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._save_and_tidy)
         )
-        with overridden(spark, _STATE_SETTINGS):
+        with overridden(spark, _STATE_SETTINGS | {_CHANGELOG: every is not None}):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:

@@ -12,6 +12,9 @@ from gridfence.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.tables import AS_IF_LARGE, write_tables
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +28,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.ui.retainedExecutions", "20")
         .getOrCreate()

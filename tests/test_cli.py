@@ -126,7 +126,7 @@ def test_an_error_ends_with_status_1(spark, tmp_path):
         ("load", "store/loaded_captures"),
         ("append lines", "store/captures"),
         ("append uploads", "store/captures"),
-        ("sketch", "store/active_devices"),
+        ("sketch --since 2025-03-03", "store/active_devices"),
         ("fix --store {tmp}/elsewhere", "elsewhere/captures"),
         ("learn", "store/learned_converter"),
         ("backfill --date 2025-03-03", "store/daily_reports"),

@@ -114,6 +114,16 @@ def test_an_old_version_never_replaces_a_newer_one(warehouse_with, deliver):
     assert rows(job.failed_pairs.read()) == [(-5, 0, "off_grid")]
 
 
+def test_a_running_job_can_be_continued_on_a_schedule(warehouse_with, deliver, tmp_path):
+    job, upload = UploadQuality(warehouse_with(**FLEET)), (1, 1, 10, CAMDEN, 0)
+    first = arrow_table("capture_uploads", [(1, 1, 10, *CAMDEN, at(0), at(5000))])
+    pq.write_table(first, tmp_path / "first.parquet")
+    running = job.start(str(tmp_path), every="100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    assert rows(deliver(job, upload), "deliveries", "upload_count") == [(2, 1)]
+
+
 def test_a_correction_takes_a_group_out_of_the_live_report(warehouse_with, deliver):
     job = LiveReport(warehouse_with(**FLEET))
     assert rows(deliver(job, (1, 4, 20, CAMDEN, 0))) == [(2, "Northern", 1, 2)]
