@@ -16,10 +16,10 @@ Centre = tuple[float, float]
 
 
 def work_areas(captures: DataFrame, count: int = 20, min_gain: float = 0.005) -> DataFrame:
-    """Up to `count` centres, numbered from west to east, with the extent of their pairs.
+    """The centres of the main work areas, numbered from west to east, with their pairs' extent.
 
-    The search ends when moving each centre to its pairs' mean would save at most the share
-    `min_gain` of the summed squared distance.
+    There are up to `count`. The search ends when moving each centre to its pairs' mean would save
+    at most the share `min_gain` of the summed squared distance.
     """
     points = materialize(captures.where(on_grid()).select(*PAIR).distinct())
     centres = _find_centres(points, count, min_gain)
