@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace, append to or upsert into, each write all or nothing."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -38,11 +38,6 @@ class Table:
         latest = self.versions.latest()
         return latest.number if latest else 0
 
-    @property
-    def was_replaced(self) -> bool:
-        """Whether any write was a replacement and not an addition."""
-        return any(not version.added for version in self.versions.newest_first())
-
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a streaming batch was written."""
         return self._combine(self._live_versions(before_batch))
@@ -115,6 +110,21 @@ class Table:
         return self._scan(versions)
 
 
+class InputTable(Table):
+    """A table that starts from rows stored elsewhere, and includes them until it is replaced."""
+
+    def __init__(self, root: Location, original: Callable[[], DataFrame]) -> None:
+        super().__init__(root)
+        self._original = original
+
+    def _combine(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return self._original()
+        if all(version.added for version in versions):
+            return self._original().unionByName(self._scan(versions), allowMissingColumns=True)
+        return self._scan(versions)
+
+
 class KeyedTable(Table):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 

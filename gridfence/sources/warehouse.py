@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridfence.sources.inputs import check_input, read_input, stored_schema
+from gridfence.sources.inputs import SCHEMAS, check_input, read_input, stored_schema
 from gridfence.sources.location import Location
 from gridfence.sources.scratch import scratch_location
-from gridfence.sources.tables import Table
+from gridfence.sources.tables import InputTable, Table
 
 
 class Warehouse:
@@ -37,16 +37,13 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """The stored table of that name."""
+        if name in SCHEMAS:
+            return InputTable(self.store / name, lambda: self.original(name))
         return Table(self.store / name, schema)
 
     def read(self, name: str) -> DataFrame:
         """An input table as it stands now, with all that jobs have replaced or added."""
-        saved = self.table(name)
-        if not saved.version:
-            return self.original(name)
-        if saved.was_replaced:
-            return saved.read()
-        return self.original(name).unionByName(saved.read(), allowMissingColumns=True)
+        return self.table(name).read()
 
     def original(self, name: str) -> DataFrame:
         """An input table as its source has it, whatever jobs have saved since."""

@@ -80,6 +80,14 @@ def test_upserts_keep_their_meaning_through_compaction(spark, folder, monkeypatc
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_compaction_keeps_the_input_that_rows_were_added_to(spark, warehouse_with, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    warehouse = warehouse_with(devices=[(0, 7)])
+    for device in (1, 2, 3):
+        warehouse.table("devices").append(spark.sql(f"SELECT {device}L device_id, 7L group_id"))
+    assert rows(warehouse.read("devices"), "device_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_counts_add_up_once_per_batch(spark, folder):
     table = KeyedTable(folder, "id bigint, hits bigint", ["id"])
     for batch_id, keys in [(0, 1), (1, 2), (1, 2)]:
