@@ -49,6 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return functools.reduce(_relabel, reversed(passes))
 
 
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges from `a` to `b` to sets whose members each point to their lowest member."""
+    while (apart := parent[a] != parent[b]).any():
+        a, b = parent[a[apart]], parent[b[apart]]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+    return parent
+
+
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Hand the final labels of a later pass down to the nodes of the pass before it."""
     finals = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
@@ -75,9 +85,8 @@ def _stars(edges: DataFrame, tasks: int, capacity: int, seed: int) -> DataFrame:
         if held:
             yield _merge(pa.Table.from_batches(held))
 
-    return ranked.repartitionByRange(tasks, later, earlier).mapInArrow(
-        merge_in_chunks, "node bigint, centre bigint"
-    )
+    dealt = ranked.repartitionByRange(tasks, later, earlier) if tasks > 1 else ranked.coalesce(1)
+    return dealt.mapInArrow(merge_in_chunks, "node bigint, centre bigint")
 
 
 def _merge(edges: pa.Table) -> pa.RecordBatch:
@@ -88,11 +97,5 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     nodes = nodes[by_rank]
     a, b = np.argsort(by_rank)[index].reshape(2, -1)
-
-    parent = np.arange(len(nodes))
-    while (apart := parent[a] != parent[b]).any():
-        a, b = parent[a[apart]], parent[b[apart]]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
+    parent = unite(np.arange(len(nodes)), a, b)
     return pa.record_batch({"node": nodes, "centre": nodes[parent]})

@@ -86,25 +86,41 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, of which any share may have one key, with a lookup that has few rows per key.
 
-    A lookup that measures small is broadcast. Otherwise both sides are shuffled, and sorted only
-    if a task's share of the lookup is too large to hash. The rows of a hot key are then spread
-    over several salts, and the key's lookup rows are copied to each. A salt is a hash of the row
-    and its partition, which parts exact copies too, and which a retried task repeats. `how` is
-    'inner', 'left', 'left_semi' or 'left_anti'. Measuring reads a side once more, so materialise
-    costly ones.
+    A lookup that measures small is broadcast. Otherwise it is a `salted_join`, which sorts only
+    if a task's share of the lookup is too large to hash. `how` is 'inner', 'left', 'left_semi' or
+    'left_anti'. Measuring reads a side once more, so materialise costly ones.
     """
-    spark, keys = rows.sparkSession, list(keys)
+    spark = rows.sparkSession
     size, limit = measured_bytes(lookup), BROADCAST_BYTES.get(spark)
     if size <= limit:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
     method = "shuffle_hash" if size <= limit * shuffle_tasks(spark) else "merge"
+    return salted_join(rows, lookup, keys, how, method)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    method: str = "merge",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """`lookup_join` by shuffling both sides, for a lookup that grows with the rows.
+
+    The rows of a hot key are spread over several salts, and the key's lookup rows are copied to
+    each. A salt is a hash of the row and its partition, which parts exact copies too, and which a
+    retried task repeats. Pass `hot` if the keys' counts are known without reading `rows`.
+    """
+    keys = list(keys)
     # A stream can't be measured; the size of its batches is what bounds a task.
-    hot = None if rows.isStreaming else HotKeys.find(rows, keys)
+    if hot is None and not rows.isStreaming:
+        hot = HotKeys.find(rows, keys)
     if not hot:
         return rows.join(lookup.hint(method), keys, how)
     pieces = hot.piece_count()
     salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), pieces))
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    same_types = {key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys}
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = lookup.withColumns(same_types).withColumn("_salt", every_salt)
     return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
