@@ -21,7 +21,7 @@ from gridfence.llm.pii import redact_personal_data
 from gridfence.llm.queries import WINDOW, training_pieces
 from gridfence.llm.simhash import drop_near_copies
 from gridfence.session import get_session
-from gridfence.sources.scratch import materialize, scratch_location
+from gridfence.sources.scratch import scratch_location, scratch_scope
 
 # About three times the cosine that a text has with a prototype by chance.
 MIN_LANGUAGE_SCORE = 0.07
@@ -72,7 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put `<sf_dir>/documents.parquet` through all stages, and return the placed pieces."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_location(spark)
+        with scratch_scope(spark):
+            docs = result.store(stage(spark, docs, sf_dir))
     return docs
 
 
