@@ -5,9 +5,9 @@
 Each order has three discounts, for adjusted counts of 1, 2 and more. The backoff of a context is
 the mass that its continuations give up, and the recursion ends in a uniform choice among words.
 
-The model is stored as one `weight` per n-gram: the log of how much likelier its last word is than
-backing off would make it, plus the log of its own backoff as a context. These terms telescope, so
-a text's log probability is just the sum of the weights of all the n-grams in it.
+The model is stored as weights of n-grams: the log of how much likelier an n-gram's last word is
+than backing off would make it, and the log of its own backoff as a context. These terms telescope,
+so a text's log probability is just the sum of the weights of all the n-grams in it.
 """
 
 import functools
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.llm.documents import whole_text
-from gridfence.llm.ngram_counts import OrderCounts, count_ngrams, count_words
+from gridfence.llm.ngram_counts import OrderCounts, count_ngrams, count_words, most_frequent
 from gridfence.llm.ngram_keys import FIRST_WORD, UNKNOWN, Vocabulary, id_bits
-from gridfence.operators.skew import salted_join
+from gridfence.operators.skew import HotKeys, salted_join
 from gridfence.session import overridden
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.location import Location
@@ -47,10 +47,12 @@ class NgramModel:
         """The words, which are no more than the training's `max_words`."""
         spark = self.location.spark
         order = spark.read.parquet((self.location / "settings").path).first().order
-        return Vocabulary.of(order, spark.read.parquet((self.location / "words").path).toArrow())
+        words = spark.read.parquet((self.location / "words").path)
+        by_count = words.orderBy(F.desc("count"), "word").select("word")
+        return Vocabulary.of(order, by_count.toArrow()["word"].to_numpy())
 
     def weights(self) -> DataFrame:
-        """Each `ngram` with its `count` in the training text and its `weight`."""
+        """A row for each `weight` of each `ngram`, with the n-gram's `count` in training."""
         reader = self.location.spark.read.schema(_WEIGHTS_SCHEMA)
         return reader.parquet((self.location / "weights").path)
 
@@ -66,8 +68,8 @@ def train_model(
 
     N-grams of two or more words that occur less than `min_count` times take part in all counts,
     and then leave their probability to the backoff. That keeps the model from memorising its
-    training text; 1 gives the unpruned model. The `max_words` most frequent words get ids of their
-    own, as far as 63 / `order` bits allow. Any others share one id and split its probability.
+    training text; 1 gives the unpruned model. Up to `max_words` of the most frequent words get ids
+    of their own, as far as 63 / `order` bits allow. Any others share one and split its probability.
 
     A null or empty text is a sequence of no words, repeated rows count each time, and other
     columns are ignored. Without any text, all tokens are equally likely.
@@ -80,10 +82,9 @@ def train_model(
     with scratch_scope(spark), overridden(spark, FREE_SHUFFLES):
         words = materialize(count_words(texts))
         distinct, tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        if distinct > max_words:
-            words = words.orderBy(F.desc("count"), "word").limit(max_words)
         (location / "settings").store(literal_rows(spark, [{"order": order}], "order int"))
-        vocabulary = Vocabulary.of(order, (location / "words").store(words).toArrow())
+        (location / "words").store(most_frequent(words, max_words))
+        vocabulary = model.vocabulary()
 
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / _TOKENS_PER_SHARD))
         orders = count_ngrams(texts, vocabulary, min_count, shards)
@@ -92,8 +93,7 @@ def train_model(
         shares = {EMPTY: uniform, UNKNOWN: 1 / (1 + distinct - len(vocabulary.ids))}
         fixed = [{"ngram": key, "count": 0, "weight": math.log(p)} for key, p in shares.items()]
         terms = _log_terms(orders, uniform).union(literal_rows(spark, fixed, _WEIGHTS_SCHEMA))
-        totals = [F.max("count").alias("count"), F.sum("weight").alias("weight")]
-        (location / "weights").store(terms.groupBy("ngram").agg(*totals))
+        (location / "weights").store(terms)
     return model
 
 
@@ -136,7 +136,7 @@ def _log_terms(orders: list[OrderCounts], uniform: float) -> DataFrame:
             )
         )
         terms.append(shorter.select("ngram", "count", "weight"))
-        terms.append(contexts.select("context", F.lit(0), F.log("backoff")))
+        terms.append(contexts.select("context", "count", F.log("backoff")))
     return functools.reduce(DataFrame.union, terms)
 
 
@@ -150,8 +150,9 @@ def _link_words(words: DataFrame, uniform: float) -> tuple[DataFrame, DataFrame]
     total, kept = words.agg(F.sum("adjusted"), F.sum("discounted")).first()
     context = {"context": EMPTY, "total": total or 1, "backoff": 1 - kept / total if total else 1.0}
     constants = context | {"suffix_probability": uniform}
+    schema = "context bigint, count bigint, backoff double"
     return (
-        literal_rows(words.sparkSession, [context], "context bigint, backoff double"),
+        literal_rows(words.sparkSession, [context | {"count": 0}], schema),
         words.withColumns({name: F.lit(value) for name, value in constants.items()}),
     )
 
@@ -161,15 +162,16 @@ def _link_to_shorter(ngrams: DataFrame, shorter: DataFrame) -> tuple[DataFrame,
 
     Both parts of a frequent n-gram are at least as frequent, so the order below has them.
     """
-    totals = shorter.select(F.col("ngram").alias("context"), "total")
+    totals = shorter.select(F.col("ngram").alias("context"), "count", "total")
     contexts = materialize(
         ngrams.groupBy("context")
         .agg(F.sum("discounted").alias("kept"))
         .join(totals, "context")
-        .select("context", "total", (1 - F.col("kept") / F.col("total")).alias("backoff"))
+        .select("context", "count", "total", (1 - F.col("kept") / F.col("total")).alias("backoff"))
     )
     suffixes = shorter.select(
         F.col("ngram").alias("suffix"), F.col("probability").alias("suffix_probability")
     )
-    in_context = materialize(salted_join(ngrams, contexts, ["context"]).drop("context", "adjusted"))
-    return contexts, salted_join(in_context, suffixes, ["suffix"])
+    in_context = salted_join(ngrams, contexts.drop("count"), ["context"])
+    hot_suffixes = HotKeys.find(ngrams, ["suffix"])
+    return contexts, salted_join(in_context, suffixes, ["suffix"], hot=hot_suffixes)

@@ -32,7 +32,7 @@ from gridfence.llm.ngram_keys import (
     summed,
     unpack,
 )
-from gridfence.sources.scratch import materialize
+from gridfence.sources.scratch import materialize, scratch_location, scratch_scope
 
 _COUNT_NAMES = ["count", "adjusted", "total"]
 _COUNTS = np.dtype((np.int64, len(_COUNT_NAMES)))
@@ -65,6 +65,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, those of the greatest `count`. Rows with equal counts fare alike."""
+    taken = 0
+    histogram = rows.groupBy("count").agg(F.count("*").alias("rows"))
+    for count, size in histogram.orderBy(F.desc("count")).take(limit + 1):
+        taken += size
+        if taken > limit:
+            return rows.where(F.col("count") > count)
+    return rows
+
+
 def count_ngrams(
     texts: DataFrame, vocabulary: Vocabulary, min_count: int, shards: int
 ) -> list[OrderCounts]:
@@ -77,14 +88,17 @@ def count_ngrams(
             keys, counts = np.unique(keys[keys != START], return_counts=True)
             yield _parcels(keys, counts[:, None] * [1, 1, 0], shards)
 
-    bits = id_bits(vocabulary.order)
+    spark, bits = texts.sparkSession, id_bits(vocabulary.order)
     parcels, orders = texts.mapInArrow(count_longest, _PARCEL_SCHEMA), []
-    for order in range(vocabulary.order, 0, -1):
-        lowest_key = 1 << bits * (order - 1)
-        table = materialize(_merged(parcels, shards, lowest_key, min_count if order > 1 else 0))
-        sums = table.agg(*[F.sum(F.col("counts_of_counts")[n]) for n in range(4)]).first()
-        orders.append(OrderCounts(table.select(F.inline("frequent")), [n or 0 for n in sums]))
-        parcels = _shortened(table, shards, lowest_key, bits)
+    kept = scratch_location(spark)
+    with scratch_scope(spark):
+        for order in range(vocabulary.order, 0, -1):
+            lowest_key = 1 << bits * (order - 1)
+            table = materialize(_merged(parcels, shards, lowest_key, min_count if order > 1 else 0))
+            sums = table.agg(*[F.sum(F.col("counts_of_counts")[n]) for n in range(4)]).first()
+            frequent = (kept / f"order-{order}").store(table.select(F.inline("frequent")))
+            orders.append(OrderCounts(frequent, [n or 0 for n in sums]))
+            parcels = _shortened(table, shards, lowest_key, bits)
     return orders[::-1]
 
 

@@ -52,10 +52,8 @@ class Vocabulary:
     ids: np.ndarray
 
     @classmethod
-    def of(cls, order: int, words: pa.Table) -> "Vocabulary":
-        """Number the `word` hashes by falling `count`, since small ids compress best."""
-        ranked = words.sort_by([("count", "descending"), ("word", "ascending")])
-        by_count = ranked["word"].to_numpy()
+    def of(cls, order: int, by_count: np.ndarray) -> "Vocabulary":
+        """Number word hashes that come most frequent first, since small ids compress best."""
         by_hash = np.argsort(by_count)
         return cls(order, by_count[by_hash], (by_hash + FIRST_WORD).astype(np.int32))
 

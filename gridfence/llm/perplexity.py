@@ -4,7 +4,8 @@ A document's log probability is the sum of its n-grams' weights, which is a join
 model may be of any size, so it is divided into shards by hash. Tasks cut the documents into
 blocks and send each shard a parcel of n-grams, each with its document's place in the block. The
 shard answers with one sum per document, and the block's answers are added up. The weights of the
-words and of the most frequent n-grams, which would make hot shards, are broadcast instead.
+words and of the most frequent n-grams, which would make hot shards, are broadcast instead, and a
+block asks about copies of a text only once.
 """
 
 import functools
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridfence.llm.batches import PerWorker, owners, text_chunks
 from gridfence.llm.documents import whole_text
 from gridfence.llm.kneser_ney import EMPTY, FREE_SHUFFLES, NgramModel
+from gridfence.llm.ngram_counts import most_frequent
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
     FIRST_WORD,
@@ -40,16 +42,19 @@ from gridfence.session import overridden
 from gridfence.sources.scratch import materialize
 
 _NGRAMS_PER_SHARD = 2_000_000
+_DOCUMENTS_PER_SHARD = 5_000
 _NGRAMS_PER_PARCEL_RUN = 500_000
 # Weights are rounded to multiples of this, so that doubles add them up exactly in any order.
 _WEIGHT_STEP = 2.0**-24
 _QUANTILE_ACCURACY = 10_000
 
 # A parcel without a `block` is part of the model. One with a `roster` lists a block's documents.
-_ROSTER = pa.struct({"doc_id": pa.int64(), "lang": pa.string(), "tokens": pa.int64()})
+_ROSTER = pa.struct(
+    {"doc_id": pa.int64(), "lang": pa.string(), "tokens": pa.int64(), "place": pa.int32()}
+)
 _PARCELS = pa.schema(
     {
-        "task": pa.int32(),
+        "shard": pa.int32(),
         "block": pa.int64(),
         "keys": pa.binary(),
         "values": pa.binary(),
@@ -70,10 +75,11 @@ class _Head:
     @classmethod
     def of(cls, vocabulary: Vocabulary, weights: DataFrame, size: int) -> "_Head":
         is_word = F.col("ngram") < 1 << id_bits(vocabulary.order)
-        words, own = _arrays(weights.where(is_word).toArrow())
-        by_id = np.bincount(words, own, minlength=FIRST_WORD + len(vocabulary.ids))
+        by_id = np.zeros(FIRST_WORD + len(vocabulary.ids))
+        for batch in weights.where(is_word).drop("count").toArrow().to_batches():
+            np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy())
         by_id[START + 1 :] += by_id[EMPTY]
-        frequent = weights.where(~is_word).orderBy(F.desc("count"), "ngram").limit(size)
+        frequent = most_frequent(weights.where(~is_word), size).drop("count")
         return cls(vocabulary, by_id, *_arrays(frequent.toArrow()))
 
     def weigh(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -117,20 +123,20 @@ def score_documents(
     weights = model.weights().withColumn("weight", rounded)
     head = _Head.of(model.vocabulary(), weights, broadcast_ngrams)
     shared = PerWorker(spark, lambda: head)
-    # Where shards are fewer than cores, several lanes hold a copy of each and share its blocks.
-    shards = math.ceil(weights.count() / ngrams_per_shard)
-    lanes = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
-    sharded = materialize(_sharded_model(weights, shards))
-    first_lane = F.col("task") * lanes
-    in_lanes = sharded.withColumn("task", F.explode(F.sequence(first_lane, first_lane + lanes - 1)))
+    shards = max(
+        spark.sparkContext.defaultParallelism,
+        math.ceil(weights.count() / ngrams_per_shard),
+        math.ceil(documents.count() / waves / _DOCUMENTS_PER_SHARD),
+    )
+    sharded_model = materialize(_sharded_model(weights, shards))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "lang", whole_text())
     scored = []
     with overridden(spark, FREE_SHUFFLES):
         for wave in range(waves):
             due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            parcels = _requests(due, shared, shards, lanes).unionByName(in_lanes)
-            scored.append(materialize(_totals(_answers(parcels, shards * lanes))))
+            parcels = _requests(due, shared, shards).union(sharded_model)
+            scored.append(materialize(_totals(_answers(parcels, shards))))
     return functools.reduce(DataFrame.union, scored)
 
 
@@ -159,11 +165,11 @@ def _arrays(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sharded_model(weights: DataFrame, shards: int) -> DataFrame:
-    """The weights as parcels whose `task` is their shard."""
+    """The weights as parcels for their shards."""
 
     def parcel_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         dealt = by_shard(*_arrays(pa.Table.from_batches(held)), shards)
-        return pa.RecordBatch.from_pylist([parcel | {"task": n} for n, parcel in dealt], _PARCELS)
+        return pa.RecordBatch.from_pylist([parcel | {"shard": n} for n, parcel in dealt], _PARCELS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -178,25 +184,24 @@ def _sharded_model(weights: DataFrame, shards: int) -> DataFrame:
     return weights.drop("count").mapInArrow(deal, from_arrow_schema(_PARCELS))
 
 
-def _requests(texts: DataFrame, shared: PerWorker, shards: int, lanes: int) -> DataFrame:
+def _requests(texts: DataFrame, shared: PerWorker, shards: int) -> DataFrame:
     """For each block, a parcel of n-grams per shard, and its roster with the sums so far."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, block in enumerate(text_chunks(batches, BLOCK_BYTES)):
-            head, block_id = shared.get(), partition << 32 | number
-            turn = hash((partition, number))
-            keys, bounds = head.vocabulary.keys(block["text"])
+            head, distinct = shared.get(), block["text"].dictionary_encode()
+            keys, bounds = head.vocabulary.keys(distinct.dictionary)
             sums, ngrams, places = head.weigh(keys, bounds)
-            parcels = [
-                parcel | {"block": block_id, "task": shard * lanes + turn % lanes}
-                for shard, parcel in by_shard(ngrams, places, shards)
-            ]
-            roster = block.drop_columns("text").append_column("tokens", np.diff(bounds) - 1)
-            parcels.append(
-                pack(np.arange(len(block)), sums)
-                | {"block": block_id, "task": turn % (shards * lanes), "roster": roster.to_pylist()}
+            roster = (
+                block.drop_columns("text")
+                .append_column("tokens", np.diff(bounds)[distinct.indices] - 1)
+                .append_column("place", distinct.indices)
             )
+            own = pack(np.arange(len(sums)), sums) | {"roster": roster.to_pylist()}
+            dealt = [*by_shard(ngrams, places, shards), (hash((partition, number)) % shards, own)]
+            sender = {"block": partition << 32 | number}
+            parcels = [parcel | sender | {"shard": shard} for shard, parcel in dealt]
             yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
 
     # The sort makes a retried task cut the same blocks, in whatever order its rows arrive.
@@ -204,7 +209,7 @@ def _requests(texts: DataFrame, shared: PerWorker, shards: int, lanes: int) -> D
     return in_order.mapInArrow(ask, from_arrow_schema(_PARCELS))
 
 
-def _answers(parcels: DataFrame, tasks: int) -> DataFrame:
+def _answers(parcels: DataFrame, shards: int) -> DataFrame:
     """Join: each task loads its shard of the model, and streams the requests past it."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +226,7 @@ def _answers(parcels: DataFrame, tasks: int) -> DataFrame:
                 parcel |= pack(asking, sums[asking])
             yield pa.RecordBatch.from_pylist([parcel], _PARCELS)
 
-    model_first = parcels.repartitionById(tasks, "task").sortWithinPartitions("block")
+    model_first = parcels.repartitionById(shards, "shard").sortWithinPartitions("block")
     return model_first.mapInArrow(answer, from_arrow_schema(_PARCELS))
 
 
@@ -232,8 +237,8 @@ def _totals(answers: DataFrame) -> DataFrame:
         for parcel in block.select(["keys", "values"]).to_pylist():
             places, sums = unpack(parcel, np.float64)
             log_probability[places] += sums
-        perplexity = np.exp(-log_probability / roster["tokens"].to_numpy())
-        return roster.append_column("perplexity", [perplexity])
+        perplexity = np.exp(-log_probability[roster["place"]] / roster["tokens"].to_numpy())
+        return roster.drop_columns("place").append_column("perplexity", [perplexity])
 
     schema = "doc_id bigint, lang string, tokens bigint, perplexity double"
     return answers.groupBy("block").applyInArrow(add_up, schema)
