@@ -1,8 +1,7 @@
 """Where each group mainly works: the geometric median of its captures.
 
-Most groups have few distinct pairs, and tasks solve many of those at once. A larger group is
-never gathered in one place. Spark reduces it to weighted cell centroids, on cells that are fine
-near the candidates tried so far and coarse further out, and a task solves that summary.
+No group is gathered in one place. Spark reduces each to weighted cell centroids, on cells that are
+fine near the candidates tried so far and coarse further out, and tasks solve those summaries.
 Distance is convex, so the summary's least mean distance is a lower bound for the group's. A
 candidate is final once its true mean distance is close enough to that bound.
 """
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from gridfence.functions.grid import PAIR, squared_distance
 from gridfence.operators.groups import pairs_by_group
 from gridfence.operators.skew import lookup_join
-from gridfence.session import POINTS_PER_GROUP
 from gridfence.sources.scratch import materialize
 
 # A base's mean distance exceeds the least possible by at most this share plus these metres.
@@ -35,20 +33,14 @@ _RESULT = ["group_id", "capture_count", "base_easting", "base_northing", "mean_d
 def home_bases(groups: DataFrame, devices: DataFrame, captures: DataFrame) -> DataFrame:
     """Each group's on-grid captures, their geometric median, and their mean distance from it."""
     points = materialize(pairs_by_group(groups, devices, captures))
-    large = materialize(
-        points.groupBy("group_id")
-        .agg(F.count("*").alias("pairs"), F.array(F.struct(*_centroid())).alias("tried"))
-        .where(F.col("pairs") > POINTS_PER_GROUP.get(points.sparkSession))
-        .drop("pairs")
-    )
-    small = lookup_join(points, large.select("group_id"), ["group_id"], "left_anti")
-    bases = [_medians(small).select(*_RESULT)]
-    while not large.isEmpty():
-        checked = materialize(_check_candidates(points, large))
-        bound = F.col("lower_bound_m") * (1 + TOLERANCE_SHARE) + TOLERANCE_M
-        final = F.col("mean_distance_m") <= bound
+    unsettled = points.groupBy("group_id").agg(F.array(F.struct(*_centroid())).alias("tried"))
+    bound = F.col("lower_bound_m") * (1 + TOLERANCE_SHARE) + TOLERANCE_M
+    final = F.col("mean_distance_m") <= bound
+    bases = []
+    while not bases or not unsettled.isEmpty():
+        checked = materialize(_check_candidates(points, unsettled))
         bases.append(checked.where(final).select(*_RESULT))
-        large = checked.where(~final).select(
+        unsettled = checked.where(~final).select(
             "group_id", F.array_prepend("tried", F.col("better")).alias("tried")
         )
     return functools.reduce(DataFrame.unionByName, bases)

@@ -2,8 +2,8 @@
 
 The model is a table of success rates by ever finer kinds of failure. Each rate is drawn towards
 the coarser one above it, the more so the fewer cases it rests on. Pairs are dealt into folds,
-and each fold is scored with rates from the other folds, so no pair trains its own model. Where a
-pair has a long past, how its earlier retries went is further evidence, and outweighs the table.
+and each fold is scored with rates from the other folds, so no pair trains its own model. How
+often a pair has been asked for already is one of the features, in bands that double in length.
 """
 
 import logging
@@ -25,20 +25,14 @@ _FEATURES = [feature for level in _LEVELS for feature in level]
 _COUNTS = ["successes", "cases"]
 _FOLDS = 10
 _PRIOR_CASES = 20
-_LAST_BAND = 4
-# A pair's replies fall into eras that double in length. Those from the 16th reply on are evidence.
-_FIRST_ERA = 4
 
 
 def retry_chances(replies: DataFrame) -> DataFrame:
     """Each failed reply with `next_ok`, null if it was the pair's last, and its `probability`."""
     failures = materialize(_failures(replies))
-    kind, era = ["fold", *_FEATURES], [*PAIR, "era"]
+    kind = ["fold", *_FEATURES]
     rates = materialize(_rates_from_other_folds(_tally(failures, kind)))
-    own_past = materialize(_earlier_eras(_tally(failures.where(F.col("era") >= _FIRST_ERA), era)))
-    probability = _drawn_towards(F.col("rate"), F.zeroifnull("successes"), F.zeroifnull("cases"))
-    informed = lookup_join(lookup_join(failures, rates, kind), own_past, era, "left")
-    scored = informed.withColumn("probability", probability)
+    scored = lookup_join(failures, rates, kind).withColumnRenamed("rate", "probability")
     log.info("mean squared error: model %s, baseline %s", *_squared_errors(scored))
     return scored.select("reply_id", "outcome", "next_ok", "probability")
 
@@ -52,13 +46,11 @@ def _failures(replies: DataFrame) -> DataFrame:
     status = F.when(F.col("http_status").between(100, 999), F.col("http_status")).otherwise(0)
     return ordered.where(~is_accepted()).select(
         "reply_id",
-        *PAIR,
-        F.floor(F.log2("row_no")).alias("era"),
         "outcome",
         status.alias("status"),
         on_grid().alias("on_grid"),
         F.col("previous").eqNullSafe(kind).alias("same_as_before"),
-        F.least("row_no", F.lit(_LAST_BAND)).alias("request_band"),
+        F.least("row_no", F.length(F.bin(F.col("row_no") - 1)) + 2).alias("request_band"),
         bucket_of(PAIR, _FOLDS).alias("fold"),
         (F.col("next.outcome") == OK).alias("next_ok"),
     )
@@ -85,12 +77,6 @@ def _rates_from_other_folds(tally: DataFrame) -> DataFrame:
     return tally.select("fold", *_FEATURES, rate.alias("rate"))
 
 
-def _earlier_eras(tally: DataFrame) -> DataFrame:
-    """For each era of a pair, the counts of all before it. A pair has at most 63 eras."""
-    before = Window.partitionBy(*PAIR).orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
-    return tally.withColumns({name: F.sum(name).over(before) for name in _COUNTS})
-
-
 def _squared_errors(scored: DataFrame) -> tuple[float | None, float | None]:
     """The mean squared error of the model, and of the plain rate per outcome and status."""
     label = F.col("next_ok").cast("double")

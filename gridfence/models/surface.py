@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.converters.base import off_grid_reason
-from gridfence.converters.recorded import first_accepted_replies
 from gridfence.functions.barrier import computed_once
 from gridfence.functions.grid import MAX_EASTING, MAX_NORTHING, PAIR, on_grid
 from gridfence.functions.positions import POSITION, degrees_apart
-from gridfence.operators.skew import bucket_of
+from gridfence.functions.replies import is_accepted, with_outcome
+from gridfence.operators.skew import bucket_of, lookup_join
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.scratch import materialize
 from gridfence.sources.tables import Table
@@ -75,8 +75,13 @@ class Surface:
 
 
 def service_examples(replies: DataFrame) -> DataFrame:
-    """One example per answered on-grid pair, so that a much-requested pair has no more say."""
-    return materialize(first_accepted_replies(replies.where(on_grid())))
+    """Every accepted reply for an on-grid pair. A pair's examples share a `weight` of 1."""
+    judged = with_outcome(replies.where(on_grid()))
+    answers = materialize(judged.where(is_accepted()).select(*PAIR, *POSITION))
+    repeated = materialize(answers.groupBy(*PAIR).count().where(F.col("count") > 1))
+    weight = (1 / F.coalesce("count", F.lit(1))).alias("weight")
+    counted = lookup_join(answers, repeated, PAIR, "left")
+    return materialize(counted.select(*answers.columns, weight))
 
 
 def fit_surface(examples: DataFrame) -> tuple[Surface, float | None]:
@@ -85,7 +90,8 @@ def fit_surface(examples: DataFrame) -> tuple[Surface, float | None]:
     Once that error is measured, the held-out pairs join the final fit.
     """
     examples = _scaled(examples)
-    medians = examples.agg(*[F.percentile_approx(part, 0.5) for part in POSITION]).collect()[0]
+    per_pair = examples.groupBy(*PAIR).agg(*[F.min(part).alias(part) for part in POSITION])
+    medians = per_pair.agg(*[F.percentile_approx(part, 0.5) for part in POSITION]).collect()[0]
     if medians[0] is None:
         return Surface({}), None
     surface = Surface({(0, 0): tuple(medians)})
@@ -132,12 +138,13 @@ def _with_error(examples: DataFrame, surface: Surface) -> DataFrame:
 
 
 def _ninth_decile_error(examples: DataFrame, surface: Surface) -> float | None:
-    errors = _with_error(examples, surface)
+    """A pair's error is that of its best answer, so that no one pair sets the decile."""
+    errors = _with_error(examples, surface).groupBy(*PAIR).agg(F.min("error").alias("error"))
     return errors.agg(F.percentile_approx("error", 0.9, 1000)).collect()[0][0]
 
 
 def _refit(examples: DataFrame, surface: Surface, degree: int) -> Surface:
-    """Least squares over the examples near `surface`. Spark sums the normal equations."""
+    """Weighted least squares over the examples near `surface`. Spark sums the normal equations."""
     typical = _ninth_decile_error(examples, surface)
     if typical is None:
         return surface
@@ -145,8 +152,8 @@ def _refit(examples: DataFrame, surface: Surface, degree: int) -> Surface:
     near = _with_error(examples, surface).where(F.col("error") <= limit)
     powers, products = _powers(degree), _powers(2 * degree)
     sums = near.selectExpr(
-        *[f"sum({_term(*power)})" for power in products],
-        *[f"sum({part} * {_term(*power)})" for power in powers for part in POSITION],
+        *[f"sum(weight * {_term(*power)})" for power in products],
+        *[f"sum(weight * {part} * {_term(*power)})" for power in powers for part in POSITION],
     ).collect()[0]
     moments = dict(zip(products, sums))
     gram = np.array([[moments[a + c, b + d] for c, d in powers] for a, b in powers])

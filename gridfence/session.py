@@ -33,9 +33,6 @@ INLINE_FENCES = Setting("spark.gridfence.inlineFences", 1_000)
 # The graph edges that one task holds in memory while it looks for connected components.
 EDGES_PER_TASK = Setting("spark.gridfence.edgesPerTask", 500_000)
 
-# Groups with more distinct pairs than this get their geometric median from a summary.
-POINTS_PER_GROUP = Setting("spark.gridfence.pointsPerGroup", 50_000)
-
 
 def get_session(app_name: str = "gridfence") -> SparkSession:
     """The running session, or a new one that takes its resources from `spark-submit`."""

@@ -7,13 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from gridfence.session import (
-    BROADCAST_BYTES,
-    EDGES_PER_TASK,
-    HOT_KEY_ROWS,
-    INLINE_FENCES,
-    POINTS_PER_GROUP,
-)
+from gridfence.session import BROADCAST_BYTES, EDGES_PER_TASK, HOT_KEY_ROWS, INLINE_FENCES
 from gridfence.sources.inputs import SCHEMAS
 from gridfence.sources.location import Location
 
@@ -22,7 +16,6 @@ AS_IF_LARGE = {
     HOT_KEY_ROWS.key: 5,
     INLINE_FENCES.key: 0,
     EDGES_PER_TASK.key: 40,
-    POINTS_PER_GROUP.key: 10,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

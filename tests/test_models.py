@@ -64,6 +64,19 @@ def test_a_saved_model_converts_although_some_examples_were_wrong(warehouse_with
     assert positions == [(None, None), pytest.approx((51.84, 5.29), abs=1e-5)]
 
 
+def test_a_later_good_reply_informs_the_fit(warehouse_with):
+    # Made-up replies from a flat world, in which each pair's first answer is nonsense.
+    dice, replies = random.Random(6), []
+    for _ in range(200):
+        pair = dice.randrange(700_000), dice.randrange(1_300_000)
+        for values in [(9000, 9000), (50 + pair[1] / 100_000, pair[0] / 100_000)]:
+            body = json.dumps({"status": "ok", "latitude": values[0], "longitude": values[1]})
+            replies.append((len(replies), *pair, at(0), 200, 1, body))
+    examples = service_examples(warehouse_with(lookup_replies=replies).read("lookup_replies"))
+    assert rows(examples, "weight") == [(0.5,)] * 400
+    assert fit_surface(examples)[0].terms[0, 0] == pytest.approx((56.5, 3.5), abs=1e-4)
+
+
 def test_without_examples_there_is_no_prediction(spark, tmp_path):
     data_dir = write_tables(tmp_path, captures=[(1, 1, *CAMDEN, None, None)])
     assert rows(learning.learn_converter(spark, data_dir)) == [(*CAMDEN, 1, None, None)]
@@ -167,10 +180,10 @@ def test_retry_chances_keep_up_with_the_rate_per_status(spark, medium_dir):
 
 
 def test_a_long_run_of_failures_overrules_the_usual_rate(spark, tmp_path):
-    # Made-up replies: overloads always pass, except for one pair that never gets an answer.
+    # Made-up replies: overloads always pass, except for some pairs that never get an answer.
     good = '{"status": "ok", "latitude": 1, "longitude": 2}'
     asked = [((easting, 0), status) for easting in range(300) for status in [503] * 4 + [200]]
-    asked += [(CAMDEN, 503)] * 750
+    asked += [((easting, 1), 503) for easting in range(25) for _ in range(30)]
     replies = [(n, *pair, at(0), status, 1, good) for n, (pair, status) in enumerate(asked)]
     chances = learning.learn_retry_success(spark, write_tables(tmp_path, lookup_replies=replies))
     chance_of = dict(rows(chances, "reply_id", "probability"))

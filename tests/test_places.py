@@ -93,9 +93,9 @@ def test_a_long_chain_of_groups_is_one_cluster(spark, tmp_path):
     check_shared_marks(spark, groups_at(tmp_path, *chain, *unlinked))
 
 
-@pytest.mark.parametrize("summarised", [False, True])
-def test_home_bases_of_awkward_shapes(request, spark, tmp_path, summarised):
-    if summarised:
+@pytest.mark.parametrize("salted", [False, True])
+def test_home_bases_of_awkward_shapes(request, spark, tmp_path, salted):
+    if salted:
         request.getfixturevalue("as_if_large")
     dice = random.Random(4)
 
