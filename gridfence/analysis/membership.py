@@ -9,7 +9,7 @@ from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION, lacks_position
 from gridfence.operators.groups import for_every_group, group_names, tally_by_group
 from gridfence.operators.pending import distinct_pending_pairs
-from gridfence.operators.updates import overwrite_positions
+from gridfence.operators.updates import NewPositions
 from gridfence.sources.scratch import materialize
 
 
@@ -69,10 +69,8 @@ def changes_from_enrichment(
 ) -> DataFrame:
     """The groups that the next enrichment would add to the report or remove from it."""
     converted = convert_pairs(distinct_pending_pairs(captures), converter).where(succeeded())
-    enriched = overwrite_positions(
-        captures.withColumn("was_inside", box.holds()),
-        materialize(converted.select(*PAIR, *POSITION)),
-    )
+    positions = NewPositions(materialize(converted.select(*PAIR, *POSITION)))
+    enriched = positions.write_to(captures.withColumn("was_inside", box.holds()))
     tally = tally_by_group(
         devices, enriched, inside_before=F.col("was_inside"), inside_after=box.holds()
     )

@@ -91,11 +91,11 @@ def _parser() -> ArgumentParser:
     option("--until-stable", action="store_true", help="run again while that makes progress")
 
     option = command("report", commands.run_report, _box_option())
-    option("--output", required=True, help="folder that holds the export's versions")
+    option("--output", required=True, help="folder whose CSV parts each run replaces")
     option("--strict", action="store_true", help="refuse while any capture has no position")
 
     option = command("fence-reports", commands.run_fence_reports)
-    option("--output", required=True, help="folder that holds the export's versions")
+    option("--output", required=True, help="folder whose CSV parts each run replaces")
 
     option = command("backfill", commands.run_backfill, _box_option())
     option("--date", type=date.fromisoformat, action="append", help="only this day; repeatable")
@@ -109,6 +109,7 @@ def _parser() -> ArgumentParser:
     option("--inbox", required=True, help="folder in which the feed's files arrive")
     option("--files-per-batch", type=positive_integer, help="most files in one batch")
     option("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+    option("--drain", type=positive_integer, metavar="REQUESTS", help="then retry the backlog")
     option("--output", help="folder for a plain Parquet copy of the result when the job stops")
 
     option = command("import", commands.run_import)
@@ -118,7 +119,7 @@ def _parser() -> ArgumentParser:
     option("--column", type=column_source, action="append", default=[], metavar="NAME=SOURCE")
 
     option = command("append", commands.run_append)
-    option("source", choices=("input", "lines", "uploads"), help="where new captures turn up")
+    option("source", choices=("lines", "uploads"), help="where new captures turn up")
 
     option = command("sketch", commands.run_sketch)
     option("--since", type=date.fromisoformat, help="skip uploads received before this UTC date")
@@ -127,6 +128,7 @@ def _parser() -> ArgumentParser:
     command("merge", commands.run_merge)
     command("migrate", commands.run_migrate)
     command("fix", commands.run_fix)
+    command("history", commands.run_history)
     command("learn", commands.run_learn)
     command("superseded", commands.list_superseded)
     return parser

@@ -9,12 +9,14 @@ from datetime import UTC, datetime, time
 from gridfence.analysis.estimates import active_devices
 from gridfence.converters.base import Converter
 from gridfence.converters.catalog import converter_named
+from gridfence.converters.journal import Journal
 from gridfence.converters.live import LiveService
 from gridfence.converters.service import RetryPolicy
 from gridfence.jobs import ingest
 from gridfence.jobs.analyse import analyse
 from gridfence.jobs.backfill import backfill_reports
-from gridfence.jobs.enrich import SAVE_EVERY, SAVE_EVERY_LIVE, enrich, enrich_until_stable
+from gridfence.jobs.enrich import enrich, enrich_until_stable
+from gridfence.jobs.history import report_lost_fixes, start_history
 from gridfence.jobs.migrate import migrate
 from gridfence.jobs.report import export_fence_reports, export_report
 from gridfence.jobs.sketches import device_sketches, sketch_devices
@@ -57,16 +59,25 @@ class UsageError(Exception):
 
 def run_enrich(warehouse: Warehouse, options: Namespace) -> int:
     """Give captures a position, converting each distinct pair once."""
+    journal = Journal(warehouse)
 
-    def converter_after(earlier_runs: int) -> Converter:
+    def converter_after(runs: int) -> Converter:
         with _as_usage_error():
-            return converter_named(options.converter, warehouse, *_service(options), earlier_runs)
+            return converter_named(options.converter, warehouse, *_service(options), runs, journal)
 
-    default = SAVE_EVERY_LIVE if options.converter == "service" else SAVE_EVERY
-    settings = {"save_every": options.save_every or default, "use_cache": options.cache}
+    settings = {"save_every": options.save_every, "use_cache": options.cache}
     if options.until_stable:
-        return enrich_until_stable(warehouse, converter_after, **settings)[-1].exit_status
-    return enrich(warehouse, converter_after(0), **settings).exit_status
+        summary = enrich_until_stable(warehouse, converter_after, **settings)[-1]
+    else:
+        summary = enrich(warehouse, converter_after(0), **settings)
+    journal.load_audit()
+    return summary.exit_status
+
+
+def run_history(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep each capture's history from now on, and save the fixes that later jobs replaced."""
+    start_history(warehouse)
+    report_lost_fixes(warehouse)
 
 
 def run_report(warehouse: Warehouse, options: Namespace) -> int:
@@ -113,13 +124,8 @@ def run_load(warehouse: Warehouse, options: Namespace) -> None:
 
 def run_append(warehouse: Warehouse, options: Namespace) -> None:
     """Add the captures that aren't stored yet, and leave the stored ones as they are."""
-    match options.source:
-        case "input":
-            ingest.append_new_captures(warehouse, warehouse.original("captures"))
-        case "lines":
-            ingest.append_new_captures(warehouse, ingest.loaded_captures(warehouse).read())
-        case "uploads":
-            ingest.append_new_captures(warehouse)
+    offered = ingest.loaded_captures(warehouse).read() if options.source == "lines" else None
+    ingest.append_new_captures(warehouse, offered)
 
 
 def run_merge(warehouse: Warehouse, options: Namespace) -> None:
@@ -150,13 +156,17 @@ def run_sketch(warehouse: Warehouse, options: Namespace) -> None:
 def run_stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job = _stream_job(warehouse, options)
+    if options.drain and not isinstance(job, BackloggedLookups):
+        raise UsageError(f"the {options.job} stream has no backlog to drain")
     job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
+    if options.drain:
+        job.drain(options.drain)
     if options.output:
         Table(Location(warehouse.spark, options.output)).replace(job.result())
 
 
 def list_superseded(warehouse: Warehouse, options: Namespace) -> None:
-    """Print the store's old version folders, which a retention policy may remove."""
+    """Print the store's old folders and files, which a retention policy may remove."""
     for folder in superseded_folders(warehouse.store):
         print(folder.path)
 

@@ -1,8 +1,9 @@
 """The built-in converters, by name."""
 
 from gridfence.converters.base import Converter, local_converter
+from gridfence.converters.journal import Journal
 from gridfence.converters.recorded import RecordedService
-from gridfence.converters.service import RetryPolicy, ServiceClient, service_converter
+from gridfence.converters.service import RetryPolicy, ServiceClient, ServiceConverter
 from gridfence.models.surface import Surface
 from gridfence.sources.warehouse import Warehouse
 
@@ -15,12 +16,13 @@ def converter_named(
     client: ServiceClient | None = None,
     policy: RetryPolicy = RetryPolicy(),
     earlier_runs: int = 0,
+    journal: Journal | None = None,
 ) -> Converter:
     """Build a converter, or raise `ValueError` if that isn't possible.
 
     'local' reprojects inside Spark, 'service' asks `client`, 'replay' answers from the
     warehouse's recorded replies, and 'learned' uses the model that was last saved there. A replay
-    goes on after the replies that `earlier_runs` have used up.
+    goes on after the replies that `earlier_runs` have used up. Both log to `journal`, if given.
     """
     match name:
         case "local":
@@ -28,10 +30,10 @@ def converter_named(
         case "service" if client is None:
             raise ValueError("the service converter needs a service to ask")
         case "service":
-            return service_converter(client, policy)
+            return ServiceConverter(client, policy, journal=journal)
         case "replay":
-            recorded = RecordedService(warehouse.read("lookup_replies"))
-            return service_converter(recorded, policy, earlier_runs * policy.max_attempts)
+            recorded = RecordedService(warehouse.read("lookup_replies"), journal is not None)
+            return ServiceConverter(recorded, policy, earlier_runs * policy.max_attempts, journal)
         case "learned":
             return Surface.load(warehouse)
     raise ValueError(f"there is no converter {name!r}; choose from {', '.join(CONVERTER_NAMES)}")

@@ -15,15 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridfence.converters.function import extend_batch
+from gridfence.converters.service import ServiceClient
 from gridfence.functions.grid import PAIR
-from gridfence.functions.replies import with_outcome
+from gridfence.functions.replies import is_accepted, with_outcome
 
 try:
     from requests import Session
 except ImportError:
     Session = None
 
-_RAW_REPLY = "requested_at timestamp_ltz, http_status int, elapsed_ms int, body string"
+_RAW_REPLY = (
+    "requested_at timestamp_ltz, http_status int, elapsed_ms int, body string, client_error string"
+)
 
 
 class Clock:
@@ -39,7 +42,7 @@ class Clock:
 
 
 @dataclass(frozen=True)
-class LiveService:
+class LiveService(ServiceClient):
     """Sends `GET url?easting=...&northing=...`, at most one every `pause_s` across the cluster.
 
     Time is divided into slots of `pause_s`, which `lanes` tasks own in turn. A task starts a
@@ -53,6 +56,7 @@ class LiveService:
     lanes: int = 5
     open_session: Callable[[], AbstractContextManager] | None = Session
     clock: Clock = Clock()
+    save_every: int = 50
 
     def __post_init__(self) -> None:
         if self.open_session is None:
@@ -64,34 +68,49 @@ class LiveService:
 
     def ask(self, requests: DataFrame) -> DataFrame:
         """Send the requests and judge their replies, which have their timing but no id."""
-        judged = with_outcome(self.send(requests)).drop("body")
-        return judged.withColumn("reply_id", F.lit(None).cast("bigint"))
+        return with_outcome(self.send(requests)).withColumns(
+            {"reply_id": F.lit(None).cast("bigint"), "body": F.when(~is_accepted(), F.col("body"))}
+        )
 
     def wait(self, seconds: float) -> None:
         """Sleep through a backoff."""
         self.clock.sleep(seconds)
 
     def send(self, requests: DataFrame) -> DataFrame:
-        """Add each row's raw reply. A timeout or broken connection has a null `http_status`."""
+        """Add each row's raw reply. A request that got none has the `client_error` instead."""
         speculative = requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true"
         if speculative and self.pause_s:
             raise ValueError("spark.speculation runs a lane twice at once, above the rate limit")
         added = StructType.fromDDL(_RAW_REPLY)
-        arrow_added = to_arrow_schema(added)
+        pacing = self.timeout_s, self.pause_s, self.lanes
+        lane = _Lane(self.url, *pacing, self.open_session, self.clock, to_arrow_schema(added))
+        in_lanes = requests.repartition(self.lanes, *PAIR)
+        return in_lanes.mapInArrow(lane.run, StructType([*requests.schema, *added]))
+
+
+@dataclass(frozen=True)
+class _Lane:
+    """The part of a `LiveService` that runs in a task."""
 
-        def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lane = TaskContext.get().partitionId() % self.lanes
-            with self.open_session() as session:
+    url: str
+    timeout_s: float
+    pause_s: float
+    lanes: int
+    open_session: Callable[[], AbstractContextManager]
+    clock: Clock
+    reply_schema: pa.Schema
 
-                def request(easting: int, northing: int) -> dict:
-                    self._await_slot(lane)
-                    return self._get(session, easting, northing)
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each row's request over one session, and add the reply."""
+        lane = TaskContext.get().partitionId() % self.lanes
+        with self.open_session() as session:
 
-                for batch in batches:
-                    yield extend_batch(batch, request, arrow_added)
+            def request(easting: int, northing: int) -> dict:
+                self._await_slot(lane)
+                return self._get(session, easting, northing)
 
-        in_lanes = requests.repartition(self.lanes, *PAIR)
-        return in_lanes.mapInArrow(run_lane, StructType([*requests.schema, *added]))
+            for batch in batches:
+                yield extend_batch(batch, request, self.reply_schema)
 
     def _await_slot(self, lane: int) -> None:
         """Sleep until the middle of the lane's next slot, which is never the current one."""
@@ -106,12 +125,10 @@ class LiveService:
         query = dict(zip(PAIR, (easting, northing)))
         try:
             response = session.get(self.url, params=query, timeout=self.timeout_s)
-            status, body = response.status_code, response.text
-        except Exception:
-            status = body = None
-        return {
+            reply = {"http_status": response.status_code, "body": response.text}
+        except Exception as error:
+            reply = {"client_error": f"{type(error).__name__}: {error}"}
+        return reply | {
             "requested_at": datetime.fromtimestamp(started, UTC),
-            "http_status": status,
             "elapsed_ms": int(1000 * (self.clock.now() - started)),
-            "body": body,
         }

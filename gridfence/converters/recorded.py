@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfence.converters.service import REPLY_COLUMNS
+from gridfence.converters.service import REPLY_COLUMNS, ServiceClient
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.functions.replies import NO_REPLY, is_accepted, with_outcome
 from gridfence.operators.sequence import in_sequence
-from gridfence.operators.skew import HotKeys
+from gridfence.operators.skew import HotKeys, lookup_join
 from gridfence.sources.scratch import materialize
 
 
-class RecordedService:
-    """Answers a pair's nth request with its nth recorded reply, or times out if there is none."""
+class RecordedService(ServiceClient):
+    """Answers a pair's nth request with its nth recorded reply, or times out if there is none.
 
-    def __init__(self, replies: DataFrame) -> None:
-        judged = with_outcome(replies).select(*PAIR, *REPLY_COLUMNS)
+    `with_bodies` passes on the bodies of failures, for a journal.
+    """
+
+    def __init__(self, replies: DataFrame, with_bodies: bool = False) -> None:
+        body = [F.when(~is_accepted(), F.col("body")).alias("body")] if with_bodies else []
+        judged = with_outcome(replies).select(*PAIR, *REPLY_COLUMNS, *body)
         numbered = in_sequence(judged, PAIR, ["reply_id"], hot=HotKeys.find(replies, PAIR))
         self._replies = materialize(numbered.withColumnRenamed("row_no", "request_no"))
 
@@ -28,21 +32,23 @@ class RecordedService:
     def wait(self, seconds: float) -> None:
         """A replay skips all waiting."""
 
-    def skip_to_deciding_reply(self, backlog: DataFrame) -> DataFrame:
-        """Advance each pair's `requests_made` past the failures that further retries would meet.
-
-        The next request then gets the pair's first accepted reply, or else its last one, unless
-        none is left. This ends a replay in one step, however long one pair's recording is.
-        """
-        first_accepted = F.min(F.when(is_accepted(), F.col("request_no")))
-        deciding = self._replies.groupBy(*PAIR).agg(
-            F.coalesce(first_accepted, F.max("request_no")).alias("deciding_no")
-        )
-        return (
-            backlog.join(deciding, PAIR, "left")
-            .withColumn("requests_made", F.greatest("requests_made", F.col("deciding_no") - 1))
-            .select(*backlog.columns)
+    def ask_until_accepted(self, requests: DataFrame, most: int, pause_s: float) -> DataFrame:
+        """Play a whole run of requests in one join. It also ends where the recording does."""
+        runs = materialize(requests.withColumnRenamed("request_no", "_first_no"))
+        first_no, request_no = F.col("_first_no"), F.col("request_no")
+        last_played = F.coalesce(F.min(F.when(is_accepted(), request_no)), F.max(request_no))
+        ends = (
+            lookup_join(self._replies, runs, PAIR)
+            .where(request_no.between(first_no, first_no + most - 1))
+            .groupBy(*PAIR)
+            .agg(last_played.alias("request_no"))
         )
+        ended = runs.join(ends, PAIR, "left")
+        replies = self.ask(ended.withColumn("request_no", F.coalesce(request_no, first_no)))
+        attempts = request_no - first_no + 1
+        exhausted = ~is_accepted() & ((attempts < most) | F.col("reply_id").isNull())
+        accounted = replies.withColumns({"attempts": attempts, "exhausted": exhausted})
+        return accounted.drop("_first_no", "request_no")
 
 
 def first_accepted_replies(replies: DataFrame) -> DataFrame:

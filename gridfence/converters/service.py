@@ -1,38 +1,56 @@
 """Convert pairs by asking an unreliable service, with retries and exponential backoff."""
 
 import functools
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfence.converters.base import Converter
+from gridfence.converters.journal import Journal
 from gridfence.functions.replies import is_accepted
 from gridfence.sources.scratch import materialize
 
-REPLY_COLUMNS = ["reply_id", "outcome", "latitude", "longitude"]
+REPLY_COLUMNS = ["reply_id", "http_status", "outcome", "latitude", "longitude"]
 
 
-class ServiceClient(Protocol):
+class ServiceClient(ABC):
     """A way to reach a conversion service."""
 
+    # The pairs after which an enrichment saves its work, if requests are slow or costly.
+    save_every: int | None = None
+
+    @abstractmethod
     def ask(self, requests: DataFrame) -> DataFrame:
         """Make one request per row, and return the rows with at least the `REPLY_COLUMNS` added.
 
-        A row has a pair and a `request_no`, which counts that pair's requests from 1.
+        A row has a pair and a `request_no`, which counts that pair's requests from 1. A failure
+        may also have its `body`, or the `client_error` that kept it from getting one.
         """
 
+    @abstractmethod
     def wait(self, seconds: float) -> None:
         """Let time pass before a retry."""
 
+    def ask_until_accepted(self, requests: DataFrame, most: int, pause_s: float) -> DataFrame:
+        """Make up to `most` requests per row, from its `request_no` on, until one is accepted.
+
+        The rows get the last reply, the `attempts` made, and whether the service is `exhausted`,
+        which means that it is known to have no other answer for the pair.
+        """
+        pairs = requests.withColumnRenamed("request_no", "_first_no")
+        policy = RetryPolicy(most, pause_s, growth=1)
+        replies = look_up(pairs, self, policy, F.col("_first_no") - 1)
+        return replies.drop("_first_no").withColumn("exhausted", F.lit(False))
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a pair is requested at most, and the first wait, which then doubles."""
+    """How often a pair is requested at most, the first wait, and the factor that it grows by."""
 
     max_attempts: int = 3
     backoff_s: float = 1
+    growth: int = 2
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1:
@@ -42,7 +60,7 @@ class RetryPolicy:
 
     def waited_by(self, attempt: int) -> float:
         """The seconds of backoff that are due in all before an attempt, counting from 1."""
-        return self.backoff_s * (2 ** (attempt - 1) - 1)
+        return self.backoff_s * sum(self.growth**retry for retry in range(attempt - 1))
 
 
 def look_up(
@@ -50,6 +68,7 @@ def look_up(
     client: ServiceClient,
     policy: RetryPolicy = RetryPolicy(),
     earlier_requests: int | Column = 0,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Request each pair until a reply is accepted or its attempts run out.
 
@@ -65,22 +84,28 @@ def look_up(
         wave = materialize(client.ask(requests).drop("request_no")).withColumns(
             {"attempts": F.lit(attempt), "wait_seconds": F.lit(policy.waited_by(attempt))}
         )
-        open_pairs = wave.where(~is_accepted()).select(*pairs.columns)
-        if attempt == policy.max_attempts or open_pairs.isEmpty():
+        failures, is_last = wave.where(~is_accepted()), attempt == policy.max_attempts
+        wait_s = None if is_last else policy.waited_by(attempt + 1) - policy.waited_by(attempt)
+        if journal:
+            journal.note_failures(failures, attempt, wait_s)
+        open_pairs = failures.select(*pairs.columns)
+        if is_last or open_pairs.isEmpty():
             settled.append(wave)
             break
         settled.append(wave.where(is_accepted()))
-        client.wait(policy.waited_by(attempt + 1) - policy.waited_by(attempt))
+        client.wait(wait_s)
     return functools.reduce(DataFrame.unionByName, settled)
 
 
-def service_converter(
-    client: ServiceClient, policy: RetryPolicy = RetryPolicy(), earlier_requests: int = 0
-) -> Converter:
+@dataclass(frozen=True)
+class ServiceConverter:
     """A converter over `look_up`. A failed pair's error is the outcome of its last attempt."""
 
-    def converter(pairs: DataFrame) -> DataFrame:
-        replies = look_up(pairs, client, policy, earlier_requests)
-        return replies.withColumn("error", F.when(~is_accepted(), F.col("outcome")))
+    client: ServiceClient
+    policy: RetryPolicy = RetryPolicy()
+    earlier_requests: int = 0
+    journal: Journal | None = None
 
-    return converter
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        replies = look_up(pairs, self.client, self.policy, self.earlier_requests, self.journal)
+        return replies.withColumn("error", F.when(~is_accepted(), F.col("outcome")))

@@ -59,6 +59,28 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     return judged.select(*replies.columns, computed_once(outcome=F.col("outcome"), **position))
 
 
+def with_cause(failures: DataFrame) -> DataFrame:
+    """Add a `cause` and a `message` in plain words to judged replies that aren't 'ok'.
+
+    The cause is the outcome, but a malformed reply has a 'bad_position' if its body is one JSON
+    object, and else a 'bad_body'.
+    """
+    absent = {"body", "client_error"}.difference(failures.columns)
+    failures = failures.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    outcome = F.col("outcome")
+    flaw = F.when(F.col("_status").isNull(), "bad_body").otherwise("bad_position")
+    message = (
+        F.when(outcome == NO_REPLY, F.coalesce("client_error", F.lit("no reply came")))
+        .when(outcome == HTTP_ERROR, F.format_string("HTTP error %d", "http_status"))
+        .when(outcome == REFUSED, F.format_string("refused with the status '%s'", "_status"))
+        .when(F.col("_status").isNull(), "the body is not one JSON object")
+        .otherwise("the body has no finite latitude and longitude")
+    )
+    cause = F.when(outcome == MALFORMED, flaw).otherwise(outcome)
+    explained = _with_members(failures.drop(*POSITION))
+    return explained.select(*failures.columns, cause.alias("cause"), message.alias("message"))
+
+
 def _with_members(replies: DataFrame) -> DataFrame:
     """Add the body's position and its `_status`, which is null unless it is one JSON object."""
     body, values, parsed = F.col("_body"), F.col("_values"), F.col("_parsed")

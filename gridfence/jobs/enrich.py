@@ -5,31 +5,27 @@ all its captures, filled ones too, so that one pair has one position. A pair tha
 its captures as they were, and the next run tries it again.
 """
 
+import functools
 import itertools
 import logging
 import math
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.converters.base import Converter, convert_pairs, local_converter, succeeded
 from gridfence.converters.cached import CACHE_SCHEMA, cached_converter
+from gridfence.converters.service import ServiceConverter
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.jobs import FAILURE, SUCCESS, with_own_scratch
+from gridfence.jobs.history import CONVERTER, keeping_history
 from gridfence.jobs.migrate import migrate
-from gridfence.operators.pending import (
-    corrections,
-    missing_captures,
-    pending_pairs,
-    stored_position,
-    with_position_columns,
-)
+from gridfence.operators.pending import missing_by_pair, with_capture_count, with_position_columns
 from gridfence.operators.skew import bucket_of
-from gridfence.operators.updates import fill_positions
+from gridfence.operators.updates import NewPositions
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.scratch import materialize, scratch_location
 from gridfence.sources.tables import Table
@@ -37,25 +33,33 @@ from gridfence.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Pairs per saved batch, for a converter inside Spark and for a rate-limited service. A batch is
-# a Spark job, so it should take minutes.
+# Pairs per saved batch for a converter inside Spark, which takes a large cluster minutes. A
+# service client has an interval of its own.
 SAVE_EVERY = 1_000_000_000
-SAVE_EVERY_LIVE = 3_000
 _FEW_BATCHES = 8
 
 _PROGRESS_SCHEMA = (
-    "run_no int, easting bigint, northing bigint, missing_captures bigint, capture_count bigint, "
-    "latitude double, longitude double, error string, attempts int, cached boolean"
+    "run_no int, easting bigint, northing bigint, missing_captures bigint, latitude double, "
+    "longitude double, error string, http_status int, client_error string, attempts int, "
+    "wait_seconds double, cached boolean"
+)
+_FAILED_SCHEMA = (
+    "run_no int, easting bigint, northing bigint, missing_captures bigint, error string, "
+    "http_status int, client_error string"
 )
 _RUNS_SCHEMA = (
     "run_no int, coords_processed bigint, captures_updated bigint, coords_failed bigint, "
-    "missing_after bigint, request_count bigint, cache_hits bigint, exit_status int"
+    "missing_after bigint, request_count bigint, retry_count bigint, backoff_seconds double, "
+    "cache_hits bigint, exit_status int"
 )
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What one run did. `coords_processed` counts the converted pairs, cache hits included."""
+    """What one run did. `coords_processed` counts the converted pairs, cache hits included.
+
+    `backoff_seconds` sums the waits of all pairs, which pass side by side.
+    """
 
     run_no: int
     coords_processed: int = 0
@@ -63,18 +67,22 @@ class RunSummary:
     coords_failed: int = 0
     missing_after: int = 0
     request_count: int = 0
+    retry_count: int = 0
+    backoff_seconds: float = 0.0
     cache_hits: int = 0
+    stopped: bool = False
 
     @property
     def exit_status(self) -> int:
-        """A run with a failed pair has failed, although its successes are saved."""
-        return FAILURE if self.coords_failed else SUCCESS
+        """A run that stopped or has a failed pair has failed, although its successes are saved."""
+        return FAILURE if self.coords_failed or self.stopped else SUCCESS
 
     def __str__(self) -> str:
         return (
             f"run {self.run_no} converted {self.coords_processed} pairs ({self.cache_hits} from "
             f"the cache) and updated {self.captures_updated} captures; {self.coords_failed} pairs "
-            f"failed, which leaves {self.missing_after} captures without a position"
+            f"failed, which leaves {self.missing_after} captures without a position; "
+            f"{self.retry_count} retries waited {self.backoff_seconds:g} seconds in all"
         )
 
 
@@ -83,8 +91,8 @@ class Enrichment:
 
     Runs save their conversions batch by batch to a progress table, and skip what is already in
     it. A new `Enrichment` therefore takes up where a stopped one left off, even if other jobs have
-    changed the table in between. `publish` rewrites the table, once, and closes the progress
-    table. With `use_cache`, conversions outlive that too, in the coordinate cache.
+    changed the table in between. `publish` rewrites the files in which a position changes, and
+    closes the progress table. With `use_cache`, conversions outlive that, in the coordinate cache.
     """
 
     def __init__(
@@ -93,15 +101,18 @@ class Enrichment:
         self._warehouse = warehouse
         self._use_cache = use_cache
         self._name = table
-        self._stored = warehouse.read(table)
+        self._table = warehouse.table(table)
+        self._stored = with_position_columns(self._table.read())
         times_published = failed_pairs(warehouse, table).version
         self._progress = warehouse.table(f"{table}_conversions/{times_published}", _PROGRESS_SCHEMA)
-        self._pending = _find_pending(with_position_columns(self._stored))
+        self._pending = materialize(missing_by_pair(self._stored))
         self._runs: list[RunSummary] = []
-        self._resumed = bool(self._progress.version)
-        self._next_run_no = 1 + max(map(_last_run_no, (run_log(warehouse), self._progress)))
+        self._positions: list[DataFrame] = []
+        self._unfinished = set(_run_numbers(self._progress))
+        self._next_run_no = 1 + max([0, *self._unfinished, *_run_numbers(run_log(warehouse))])
+        self._first_run_no = self._next_run_no
 
-    @cached_property
+    @functools.cached_property
     def pending_count(self) -> int:
         """The number of pairs that are pending in the stored table."""
         return self._pending.count()
@@ -110,54 +121,56 @@ class Enrichment:
         """Every saved attempt at a pair: its run, its captures, and a position or an error."""
         return self._progress.read()
 
-    def run(self, converter: Converter, save_every: int = SAVE_EVERY) -> RunSummary:
+    def run(self, converter: Converter, save_every: int | None = None) -> RunSummary:
         """Convert all pending pairs that have no saved position yet."""
         run_no = self._next_run_no
         saved_batches = self.convert_batches(converter, save_every)
         summary = self._summarise(run_no) if saved_batches else RunSummary(run_no)
         self._runs.append(summary)
+        self._unfinished.remove(run_no)
         log.log(logging.WARNING if summary.coords_failed else logging.INFO, "%s", summary)
         return summary
 
     def convert_batches(
-        self, converter: Converter, save_every: int, stop_after: int | None = None
+        self, converter: Converter, save_every: int | None, stop_after: int | None = None
     ) -> int:
         """Convert and save batches of about `save_every` pairs, and return how many there were.
 
         With `stop_after`, the work ends after that many batches, for a later run to finish.
         """
+        service = converter if isinstance(converter, ServiceConverter) else None
+        if save_every is None:
+            save_every = (service and service.client.save_every) or SAVE_EVERY
         if save_every < 1:
             raise ValueError(f"a batch needs at least one pair, not {save_every}")
         run_no = self._next_run_no
         self._next_run_no += 1
+        self._unfinished.add(run_no)
         if self._use_cache:
             converter = cached_converter(converter, coordinate_cache(self._warehouse), run_no)
         pairs, count = self._unconverted()
-        batches = _in_batches(pairs.drop("stored_position"), count, save_every)[:stop_after]
+        batches = _in_batches(pairs, count, save_every)[:stop_after]
         for number, batch in enumerate(batches, start=1):
-            outcomes = convert_pairs(batch, converter).withColumn("run_no", F.lit(run_no))
-            self._progress.append(outcomes)
+            outcomes = convert_pairs(batch.withColumn("run_no", F.lit(run_no)), converter)
+            saved = self._progress.append(outcomes)
             log.info("run %d saved batch %d of %d", run_no, number, len(batches))
+            if service and service.journal:
+                service.journal.note_save(run_no, saved)
         return len(batches)
 
     def publish(self) -> None:
-        """Save the enriched table if it changed, the last run's failed pairs, and the counts."""
-        positions = self.outcomes().where(succeeded()).select(*PAIR, *POSITION)
-        changed = any(run.coords_processed for run in self._runs)
-        if self._resumed:
-            # A pair that got its position by other means after the stop keeps that.
-            positions = materialize(positions.join(self._pending, PAIR, "left_semi"))
-            changed = not positions.isEmpty()
-        if changed:
-            captures = with_position_columns(self._stored)
-            enriched = fill_positions(captures, positions, corrections(positions, self._pending))
-            self._warehouse.table(self._name).replace(enriched)
+        """Save the new positions, the last run's failed pairs, and the counts of all runs."""
+        stopped = [replace(self._summarise(no), stopped=True) for no in sorted(self._unfinished)]
+        if self._positions:
+            new = NewPositions(functools.reduce(DataFrame.unionByName, self._positions))
+            self._table.update(new.altered, new.write_to, CONVERTER)
         else:
             migrate(self._warehouse, self._name)
         last_run = self.outcomes().where(F.col("run_no") == self._next_run_no - 1)
         failed_pairs(self._warehouse, self._name).replace(last_run.where(~succeeded()))
-        records = [asdict(run) | {"exit_status": run.exit_status} for run in self._runs]
+        records = [asdict(run) | {"exit_status": run.exit_status} for run in stopped + self._runs]
         run_log(self._warehouse).append(literal_rows(self._warehouse.spark, records, _RUNS_SCHEMA))
+        self._progress.versions.close()
 
     def _unconverted(self) -> tuple[DataFrame, int]:
         if not self._progress.version:
@@ -167,21 +180,32 @@ class Enrichment:
         return left, left.count()
 
     def _summarise(self, run_no: int) -> RunSummary:
-        """Count from the saved outcomes, which retried tasks can't inflate."""
-        counts = (
-            self.outcomes()
-            .where(F.col("run_no") == run_no)
-            .agg(
-                F.count_if(succeeded()).alias("coords_processed"),
-                F.sum(F.when(succeeded(), F.col("capture_count"))).alias("captures_updated"),
-                F.count_if(~succeeded()).alias("coords_failed"),
-                F.sum(F.when(~succeeded(), F.col("missing_captures"))).alias("missing_after"),
-                F.sum("attempts").alias("request_count"),
-                F.count_if("cached").alias("cache_hits"),
-            )
-            .fillna(0)
+        """Count a run's saved outcomes, which retried tasks can't inflate, and keep its positions.
+
+        The filled captures are read only if the run has converted a pair.
+        """
+        outcomes = self.outcomes().where(F.col("run_no") == run_no)
+        counts = outcomes.agg(
+            F.count_if(succeeded()).alias("coords_processed"),
+            F.count_if(~succeeded()).alias("coords_failed"),
+            F.sum(F.when(~succeeded(), F.col("missing_captures"))).alias("missing_after"),
+            F.sum("attempts").alias("request_count"),
+            F.sum(F.col("attempts") - 1).alias("retry_count"),
+            F.sum("wait_seconds").alias("backoff_seconds"),
+            F.count_if("cached").alias("cache_hits"),
         )
-        return RunSummary(run_no, **counts.collect()[0].asDict())
+        summary = RunSummary(run_no, **counts.fillna(0).first().asDict())
+        if not summary.coords_processed:
+            return summary
+        converted = outcomes.where(succeeded()).select(*PAIR, *POSITION)
+        if run_no < self._first_run_no:
+            # A pair that got its position by other means after the stop keeps that.
+            converted = converted.join(self._pending, PAIR, "left_semi")
+        positions = materialize(with_capture_count(converted, self._stored))
+        updated = positions.agg(F.zeroifnull(F.sum("capture_count"))).first()[0]
+        if updated:
+            self._positions.append(positions)
+        return replace(summary, captures_updated=updated)
 
 
 def run_log(warehouse: Warehouse) -> Table:
@@ -191,8 +215,7 @@ def run_log(warehouse: Warehouse) -> Table:
 
 def failed_pairs(warehouse: Warehouse, table: str = "captures") -> Table:
     """The pairs that failed in the last run, each with its error and the captures that wait."""
-    schema = "run_no int, easting bigint, northing bigint, missing_captures bigint, error string"
-    return warehouse.table(f"{table}_failed_pairs", schema)
+    return warehouse.table(f"{table}_failed_pairs", _FAILED_SCHEMA)
 
 
 def coordinate_cache(warehouse: Warehouse) -> Table:
@@ -201,10 +224,11 @@ def coordinate_cache(warehouse: Warehouse) -> Table:
 
 
 @with_own_scratch
+@keeping_history
 def enrich(
     warehouse: Warehouse,
     converter: Converter = local_converter,
-    save_every: int = SAVE_EVERY,
+    save_every: int | None = None,
     table: str = "captures",
     use_cache: bool = False,
 ) -> RunSummary:
@@ -216,10 +240,11 @@ def enrich(
 
 
 @with_own_scratch
+@keeping_history
 def enrich_until_stable(
     warehouse: Warehouse,
     converter_after: Callable[[int], Converter],
-    save_every: int = SAVE_EVERY,
+    save_every: int | None = None,
     use_cache: bool = False,
 ) -> list[RunSummary]:
     """Repeat runs until one converts nothing or fails nothing, and then save the table once.
@@ -236,14 +261,8 @@ def enrich_until_stable(
     return runs
 
 
-def _find_pending(captures: DataFrame) -> DataFrame:
-    """The pending pairs. Parquet's null counts settle a finished table without a shuffle."""
-    pending = pending_pairs(captures, stored_position())
-    return pending.limit(0) if missing_captures(captures).isEmpty() else materialize(pending)
-
-
-def _last_run_no(table: Table) -> int:
-    return (table.read().agg(F.max("run_no")).collect()[0][0] or 0) if table.version else 0
+def _run_numbers(table: Table) -> list[int]:
+    return table.read().agg(F.collect_set("run_no")).first()[0] if table.version else []
 
 
 def _in_batches(pairs: DataFrame, count: int, size: int) -> list[DataFrame]:

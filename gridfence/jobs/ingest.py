@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfence.jobs import with_own_scratch
+from gridfence.jobs.history import FIX, STORED, UPLOAD, keeping_history
 from gridfence.operators.lines import FIELDS, LOADED, mark_repeated_ids, parse_lines
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.updates import (
     CHANGED,
     INSERTED,
     UNCHANGED,
+    NewPositions,
     already_stored,
     apply_upload_effects,
+    changed_by_uploads,
     fix_problem,
     newest_uploads,
-    overwrite_positions,
     upload_effects,
     winning_fixes,
 )
@@ -77,49 +79,56 @@ def load_capture_lines(warehouse: Warehouse) -> dict[str, int]:
 
 
 @with_own_scratch
+@keeping_history
 def merge_uploads(warehouse: Warehouse) -> dict[str, int]:
     """Upsert the upload feed into the captures, and count the uploaded captures by effect.
 
     New and moved captures end up without a position, for the next enrichment to fill in.
     """
-    captures = with_position_columns(warehouse.read("captures"))
+    table = warehouse.table("captures")
+    captures = with_position_columns(table.read())
     newest = materialize(newest_uploads(warehouse.read("capture_uploads")))
     effects = materialize(upload_effects(captures, newest))
     counts = {INSERTED: 0, CHANGED: 0, UNCHANGED: 0} | _count_by(effects, "change")
     if counts[INSERTED] or counts[CHANGED]:
-        warehouse.table("captures").replace(apply_upload_effects(captures, effects))
+        table.update(
+            lambda stored: changed_by_uploads(stored, effects),
+            lambda stored: apply_upload_effects(stored, effects),
+            UPLOAD,
+        )
     log.info("uploaded captures: %s", counts)
     return counts
 
 
 @with_own_scratch
+@keeping_history
 def append_new_captures(warehouse: Warehouse, offered: DataFrame | None = None) -> None:
     """Add the captures that aren't stored yet, without a position, and change no others.
 
     `offered` has one row per capture, as `loaded_captures` does. By default it is the upload feed.
     """
-    stored = warehouse.read("captures")
+    table, source = warehouse.table("captures"), STORED
     if offered is None:
-        offered = materialize(newest_uploads(warehouse.read("capture_uploads")))
-    known = already_stored(stored, offered)
-    arrivals = offered.select(*FIELDS).join(known, "capture_id", "left_anti")
-    warehouse.table("captures").append(arrivals.to(stored.schema.toNullable()))
+        offered, source = materialize(newest_uploads(warehouse.read("capture_uploads"))), UPLOAD
+    known = already_stored(table.read(), offered)
+    added = offered.select(*FIELDS).join(known, "capture_id", "left_anti")
+    table.update(lambda stored: stored.limit(0), lambda rows: rows.unionByName(added, True), source)
 
 
 @with_own_scratch
+@keeping_history
 def apply_fixes(warehouse: Warehouse) -> int:
-    """Write each pair's winning fix to its captures, and return how many captures that was.
+    """Write each pair's winning fix to its captures, and return how many captures hold a fix.
 
-    The saved table's `fix_id` names the fix that this run applied. Unusable fixes go to the table
-    `unusable_fixes`, each with its problem.
+    A capture's `fix_id` names its fix for as long as it holds that position. Unusable fixes go to
+    the table `unusable_fixes`, each with its problem.
     """
     fixes = warehouse.read("position_fixes")
     unusable = fixes.withColumn("problem", fix_problem()).where(F.col("problem").isNotNull())
     warehouse.table("unusable_fixes").replace(unusable)
-    captures = with_position_columns(warehouse.read("captures")).drop("fix_id")
-    fixed = overwrite_positions(captures, materialize(winning_fixes(fixes)))
-    saved = warehouse.table("captures").replace(fixed)
-    updated = saved.where(F.col("fix_id").isNotNull()).count()
+    table, winners = warehouse.table("captures"), NewPositions(materialize(winning_fixes(fixes)))
+    table.update(winners.altered, winners.write_to, FIX)
+    updated = table.read().where(F.col("fix_id").isNotNull()).count()
     log.info("fixes updated %d captures", updated)
     return updated
 

@@ -52,7 +52,7 @@ def export_report(
     A capture without a position may hide a group that belongs in the report. If there are any,
     the job warns, or, if `strict`, refuses and leaves the last export as it is.
     """
-    groups, devices, captures = _read_report_inputs(warehouse)
+    groups, devices, captures = report_inputs(warehouse)
     if strict and (missing := missing_captures(captures).count()):
         log.error("report refused: %d captures have no position", missing)
         return ReportSummary(missing, None)
@@ -79,14 +79,15 @@ def export_fence_reports(warehouse: Warehouse, export: CsvExport) -> DataFrame:
     rejected = warehouse.table("rejected_geofences").replace(invalid).count()
     if rejected:
         log.warning("%d geofences are no usable boxes and get no report", rejected)
-    reports = groups_by_fence(*_read_report_inputs(warehouse), fences)
+    reports = groups_by_fence(*report_inputs(warehouse), fences)
     reports = warehouse.table("geofence_reports").replace(reports)
     export.replace_sections(reports, TITLES, REPORT_ORDER, valid_fences(fences).select("fence_id"))
     log.info("exported the geofence reports to %s", export.current().path)
     return reports
 
 
-def _read_report_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+def report_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The groups, devices and captures. It is an error if the captures were never enriched."""
     captures = warehouse.read("captures")
     require_columns("captures", captures.columns, POSITION)
     return warehouse.read("device_groups"), warehouse.read("devices"), captures

@@ -1,10 +1,11 @@
 """Find the work that is left for enrichment."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, on_grid
 from gridfence.functions.positions import POSITION, lacks_position
+from gridfence.operators.skew import fits_broadcast
 
 
 def absent_position_columns(captures: DataFrame) -> list[str]:
@@ -34,27 +35,26 @@ def distinct_pending_pairs(captures: DataFrame) -> DataFrame:
     return missing_captures(captures).select(*PAIR).distinct()
 
 
-def pending_pairs(captures: DataFrame, *further: Column) -> DataFrame:
+def missing_by_pair(captures: DataFrame) -> DataFrame:
+    """Each pending pair with its `missing_captures`. The filled captures stay in their files."""
+    return missing_captures(captures).groupBy(*PAIR).agg(F.count("*").alias("missing_captures"))
+
+
+def pending_pairs(captures: DataFrame) -> DataFrame:
     """Each pair that has a capture without a position, with its missing and total captures.
 
     Pairs with a null part are listed too, so that a run can account for them as failures.
-    `further` are more aggregates over all the captures of a pair.
     """
-    return _counts_by_pair(captures, *further).where(F.col("missing_captures") > 0)
-
-
-def stored_position() -> Column:
-    """An aggregate: the one position that a pair's filled captures hold; null where they differ."""
-    filled = {part: F.when(~lacks_position(), F.col(part)) for part in POSITION}
-    agreed = [F.when(F.min(v) == F.max(v), F.min(v)).alias(part) for part, v in filled.items()]
-    return F.struct(*agreed).alias("stored_position")
+    return _counts_by_pair(captures).where(F.col("missing_captures") > 0)
 
 
-def corrections(positions: DataFrame, pending: DataFrame) -> DataFrame:
-    """The new positions that would alter a filled capture, by the pairs' `stored_position`."""
-    partly_filled = pending.where(F.col("capture_count") > F.col("missing_captures"))
-    differs = F.col("stored_position") != F.struct(*POSITION)
-    return positions.join(partly_filled, PAIR).where(differs).select(*positions.columns)
+def with_capture_count(pairs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add its `capture_count` to each of some distinct pairs that has captures."""
+    count = F.count("*").alias("capture_count")
+    if fits_broadcast(pairs):
+        at_pairs = captures.select(*PAIR).join(F.broadcast(pairs), PAIR)
+        return at_pairs.groupBy(*pairs.columns).agg(count)
+    return pairs.join(captures.groupBy(*PAIR).agg(count), PAIR)
 
 
 def size_next_run(captures: DataFrame) -> DataFrame:
@@ -76,9 +76,8 @@ def size_next_run(captures: DataFrame) -> DataFrame:
     )
 
 
-def _counts_by_pair(captures: DataFrame, *further: Column) -> DataFrame:
+def _counts_by_pair(captures: DataFrame) -> DataFrame:
     return captures.groupBy(*PAIR).agg(
         F.count_if(lacks_position()).alias("missing_captures"),
         F.count("*").alias("capture_count"),
-        *further,
     )

@@ -21,13 +21,15 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-def bucket_sizes(rows: DataFrame, keys: Sequence[str], buckets: int) -> dict[int, int]:
-    """The rows per hash bucket.
+def bucket_sizes(
+    rows: DataFrame, keys: Sequence[str], buckets: int, weight: str | None = None
+) -> dict[int, int]:
+    """The rows per hash bucket, where each stands for as many as its `weight` column says.
 
     A key can't have more rows than its bucket, so this finds every frequent key with a fixed
     number of counters, where counting the keys themselves would shuffle all of them.
     """
-    return dict(rows.groupBy(bucket_of(keys, buckets)).count().collect())
+    return dict(rows.groupBy(bucket_of(keys, buckets)).agg(F.sum(weight or F.lit(1))).collect())
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,12 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Measure a table, in one pass over its key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+        """Measure a table in one pass over its key columns, or its counts, given as `weight`."""
         spark = rows.sparkSession
         tasks = shuffle_tasks(spark)
         buckets = _BUCKETS_PER_TASK * tasks
-        sizes = bucket_sizes(rows, keys, buckets)
+        sizes = bucket_sizes(rows, keys, buckets, weight)
         piece_rows = max(HOT_KEY_ROWS.get(spark), sum(sizes.values()) // (4 * tasks))
         pieces = {
             bucket: math.ceil(size / piece_rows)

@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, has_pair
-from gridfence.functions.positions import POSITION, has_finite_position, lacks_position
+from gridfence.functions.positions import POSITION, has_finite_position
+from gridfence.operators.pending import with_position_columns
 from gridfence.operators.sequence import top_per_group
-from gridfence.operators.skew import broadcast_if_small, fits_broadcast, lookup_join, matching
-from gridfence.sources.scratch import materialize
+from gridfence.operators.skew import (
+    HotKeys,
+    broadcast_if_small,
+    fits_broadcast,
+    matching,
+    salted_join,
+)
 
 UPLOADED = ["device_id", *PAIR]
 
@@ -15,32 +21,58 @@ INSERTED = "inserted"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
 
-_NEW = {part: f"_new_{part}" for part in POSITION}
 
+def with_fix_column(captures: DataFrame) -> DataFrame:
+    """Append `fix_id`, which names the fix whose position a capture holds, if it is absent."""
+    if "fix_id" in captures.columns:
+        return captures
+    return captures.withColumn("fix_id", F.lit(None).cast("bigint"))
 
-def overwrite_positions(captures: DataFrame, positions: DataFrame) -> DataFrame:
-    """Write each pair's position to every capture with that pair, filled or not.
 
-    `positions` has one row per pair and no null position. Any further columns of it are appended
-    to the result, and are null for the captures that keep their values.
-    """
-    joined = lookup_join(captures, positions.withColumnsRenamed(_NEW), PAIR, "left")
-    further = [name for name in positions.columns if name not in [*PAIR, *POSITION]]
-    return _taking_new_position(joined).select(*captures.columns, *further)
-
-
-def fill_positions(captures: DataFrame, positions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """`overwrite_positions`, given the `corrections`: those positions that alter a filled capture.
+class NewPositions:
+    """Positions to write to every capture of their pair, filled or not.
 
-    On a schedule most captures are filled, and few of them change. When the positions are too
-    many to broadcast, only the missing captures are therefore shuffled to meet them all. The
-    bulk of the table meets just the corrections.
+    `positions` has one row per pair, no null position, and a `fix_id` if they are hand-made. It is
+    measured once. If it has each pair's `capture_count`, hot pairs are found from that.
     """
-    if fits_broadcast(positions):
-        joined = captures.join(F.broadcast(positions.withColumnsRenamed(_NEW)), PAIR, "left")
-        return _taking_new_position(joined).select(*captures.columns)
-    filled = overwrite_positions(captures.where(~lacks_position()), materialize(corrections))
-    return filled.union(overwrite_positions(captures.where(lacks_position()), positions))
+
+    def __init__(self, positions: DataFrame) -> None:
+        self._is_fix = "fix_id" in positions.columns
+        values = F.struct(*POSITION, *["fix_id"] * self._is_fix)
+        self._lookup = positions.select(*PAIR, values.alias("_new"))
+        self._is_small = fits_broadcast(self._lookup)
+        counted = "capture_count" in positions.columns and not self._is_small
+        self._hot = HotKeys.find(positions, PAIR, "capture_count") if counted else None
+
+    def altered(self, captures: DataFrame) -> DataFrame:
+        """The captures in which `write_to` changes a value."""
+        joined = self._joined(captures)
+        values = self._values(joined)
+        return joined.where(F.struct(*values) != F.struct(*values.values())).drop("_new")
+
+    def write_to(self, captures: DataFrame) -> DataFrame:
+        """The captures with their new positions. One that leaves a fix's position loses its id."""
+        joined = self._joined(captures)
+        return joined.withColumns(self._values(joined)).drop("_new")
+
+    def _joined(self, captures: DataFrame) -> DataFrame:
+        captures = with_position_columns(captures)
+        captures = with_fix_column(captures) if self._is_fix else captures
+        if self._is_small:
+            joined = captures.join(F.broadcast(self._lookup), PAIR, "left")
+        else:
+            joined = salted_join(captures, self._lookup, PAIR, "left", hot=self._hot)
+        return joined.select(*captures.columns, "_new")
+
+    def _values(self, joined: DataFrame) -> dict[str, Column]:
+        new = F.col("_new")
+        values = {part: F.coalesce(new[part], part) for part in POSITION}
+        if self._is_fix:
+            values["fix_id"] = F.coalesce(new["fix_id"], "fix_id")
+        elif "fix_id" in joined.columns:
+            stays = F.struct(*POSITION) == F.struct(*values.values())
+            values["fix_id"] = F.when(stays, F.col("fix_id"))
+        return values
 
 
 def fix_problem() -> Column:
@@ -76,7 +108,7 @@ def already_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     """The row that each of the `newest` uploads makes of its capture, and the `change` it means.
 
-    A capture keeps its position only while its pair stays the same.
+    A capture keeps its position, and the fix behind that, only while its pair stays the same.
     """
     stored = already_stored(captures, newest).withColumn("_seen", F.lit(True))
     arriving = newest.select("capture_id", F.struct(*UPLOADED).alias("_new"))
@@ -88,7 +120,8 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
         .otherwise(CHANGED)
     )
     values = {name: F.col("_new")[name] for name in UPLOADED}
-    values |= {part: F.when(same_pair, F.col(part)) for part in POSITION}
+    tied_to_pair = {*POSITION, "fix_id"}.intersection(captures.columns)
+    values |= {name: F.when(same_pair, F.col(name)) for name in tied_to_pair}
     return (
         arriving.join(stored, "capture_id", "left")
         .withColumns({**values, "change": change})
@@ -96,12 +129,17 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
+def changed_by_uploads(captures: DataFrame, effects: DataFrame) -> DataFrame:
+    """The captures that their `upload_effects` change."""
+    return matching(captures, _changed_ids(effects))
+
+
 def apply_upload_effects(captures: DataFrame, effects: DataFrame) -> DataFrame:
     """The captures after their `upload_effects`. Only the changed ones take part in a join."""
-    changed_ids = effects.where(F.col("change") == CHANGED).select("capture_id")
-    kept = captures.join(broadcast_if_small(changed_ids), "capture_id", "left_anti")
-    return effects.where(F.col("change") != UNCHANGED).drop("change").unionByName(kept)
+    kept = captures.join(broadcast_if_small(_changed_ids(effects)), "capture_id", "left_anti")
+    written = effects.where(F.col("change") != UNCHANGED).drop("change")
+    return written.unionByName(with_position_columns(kept))
 
 
-def _taking_new_position(joined: DataFrame) -> DataFrame:
-    return joined.withColumns({part: F.coalesce(new, part) for part, new in _NEW.items()})
+def _changed_ids(effects: DataFrame) -> DataFrame:
+    return effects.where(F.col("change") == CHANGED).select("capture_id")

@@ -56,7 +56,8 @@ def enrich_scheduled_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     append_new_captures(warehouse)
     enrich(warehouse)
     enrich(warehouse)
-    return run_log(warehouse).read().drop("request_count", "cache_hits")
+    counts = ["coords_processed", "captures_updated", "coords_failed", "missing_after"]
+    return run_log(warehouse).read().select("run_no", *counts, "exit_status")
 
 
 ENRICH_SCHEDULED_RERUNS_SQL = f"""

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfence.jobs import ingest
+from gridfence.jobs.enrich import enrich
+from gridfence.jobs.history import capture_versions, report_lost_fixes, start_history
 from gridfence.operators.lines import FIELDS, LOADED
-from gridfence.plans.shared_sql import NEWEST_UPLOADS, TYPED_LINES, WINNING_FIXES, captures_with
+from gridfence.plans.shared_sql import (
+    MISSING,
+    NEWEST_UPLOADS,
+    TYPED_LINES,
+    WINNING_FIXES,
+    captures_with,
+    projected,
+)
 from gridfence.sources.warehouse import Warehouse
 
 
@@ -55,3 +64,38 @@ APPLY_POSITION_FIXES_SQL = f"""
 WITH {WINNING_FIXES}, fixed AS ({captures_with("winners")})
 SELECT fixed.*, fix_id FROM fixed LEFT JOIN winners USING (easting, northing)
 """
+
+
+def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each capture, through the fixes, the upload merge and an enrichment."""
+    warehouse = Warehouse.in_scratch(spark, data_dir)
+    start_history(warehouse)
+    for job in (ingest.apply_fixes, ingest.merge_uploads, enrich):
+        job(warehouse)
+    report_lost_fixes(warehouse)
+    return capture_versions(warehouse)
+
+
+POSITION_HISTORY_SQL = f"""
+WITH {WINNING_FIXES}, {NEWEST_UPLOADS}, fixed AS ({captures_with("winners")}), merged AS (
+    FROM fixed ANTI JOIN newest_uploads USING (capture_id)
+    UNION ALL BY NAME
+    SELECT u.capture_id, u.easting, u.northing, c.latitude, c.longitude, upload_id
+    FROM newest_uploads u LEFT JOIN fixed c ON u.capture_id = c.capture_id
+     AND u.easting IS NOT DISTINCT FROM c.easting AND u.northing IS NOT DISTINCT FROM c.northing
+), waiting AS (FROM merged WHERE {MISSING}), {projected("waiting")}, states AS (
+    SELECT *, 1 AS step FROM captures
+    UNION ALL BY NAME
+    SELECT fixed.*, fix_id, 2 AS step FROM fixed JOIN winners USING (easting, northing)
+    UNION ALL BY NAME SELECT *, 3 AS step FROM merged
+    UNION ALL BY NAME
+    SELECT capture_id, p.*, 4 AS step FROM merged JOIN projected p USING (easting, northing)
+), changes AS (
+    FROM (SELECT *, struct_pack(easting, northing, latitude, longitude) AS held FROM states)
+    QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY capture_id ORDER BY step)
+)
+SELECT capture_id, (row_number() OVER steps)::int AS version_no,
+       ['stored', 'fix', 'upload', 'converter'][step] AS source, easting, northing, latitude,
+       longitude, fix_id, upload_id, lead(step) OVER steps IS NULL AS is_current
+FROM changes WINDOW steps AS (PARTITION BY capture_id ORDER BY step)
+"""

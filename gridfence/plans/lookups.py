@@ -7,14 +7,15 @@ from gridfence.analysis.priorities import deciding_pairs, lookup_budget
 from gridfence.analysis.service import agreement_by_square, failure_impact
 from gridfence.converters.base import convert_pairs, succeeded
 from gridfence.converters.catalog import converter_named
+from gridfence.converters.journal import Journal
 from gridfence.converters.recorded import RecordedService
-from gridfence.converters.service import RetryPolicy, look_up, service_converter
+from gridfence.converters.service import RetryPolicy, ServiceConverter, look_up
 from gridfence.functions.boxes import LONDON
 from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import POSITION
 from gridfence.functions.replies import with_outcome
 from gridfence.jobs.enrich import Enrichment, enrich, enrich_until_stable, run_log
-from gridfence.operators.pending import distinct_pending_pairs
+from gridfence.operators.pending import distinct_pending_pairs, with_capture_count
 from gridfence.plans.shared_sql import (
     HAS_PAIR,
     IN_LONDON,
@@ -69,7 +70,7 @@ LOOKUP_WITH_RETRIES_SQL = f"WITH {_LOOKED_UP} FROM looked_up WHERE {HAS_PAIR}"
 def enrich_via_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures as the enrichment job saves them after one run against the service."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
-    enrich(warehouse, service_converter(_recorded_service(spark, data_dir)))
+    enrich(warehouse, ServiceConverter(_recorded_service(spark, data_dir)))
     return warehouse.read("captures")
 
 
@@ -78,6 +79,16 @@ WITH {_LOOKED_UP} {captures_with("looked_up")}
 """
 
 
+def service_run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit table after one service run: each failed request, with its cause and its reply."""
+    warehouse = Warehouse.in_scratch(spark, data_dir)
+    journal = Journal(warehouse)
+    enrich(warehouse, converter_named("replay", warehouse, journal=journal))
+    journal.load_audit()
+    audit = journal.audit.read().drop("run_no")
+    return audit.withColumn("wait_seconds", F.col("wait_seconds").cast("int"))
+
+
 def enrich_service_then_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending pair after a service run and a local one, with the converter that served it."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
@@ -90,9 +101,11 @@ def enrich_service_then_local(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes = enrichment.outcomes().where(F.col("run_no") == summary.run_no)
         return outcomes.withColumn("converter", F.when(succeeded(), name).otherwise("none"))
 
-    updated = F.when(succeeded(), F.col("capture_count")).otherwise(0).alias("captures_updated")
     outcomes = run("service").where(succeeded()).union(run("local"))
-    return outcomes.select(*PAIR, "converter", *POSITION, updated)
+    columns = [*PAIR, "converter", *POSITION]
+    converted = outcomes.where(succeeded()).select(*columns)
+    failed = outcomes.where(~succeeded()).select(*columns, F.lit(0).alias("captures_updated"))
+    return failed.union(with_capture_count(converted, warehouse.read("captures")))
 
 
 ENRICH_SERVICE_THEN_LOCAL_SQL = f"""
@@ -114,7 +127,7 @@ def service_reruns_until_stable(spark: SparkSession, data_dir: str) -> DataFrame
     client, policy = _recorded_service(spark, data_dir), RetryPolicy()
     # A pair that is still pending has used up all its attempts in every earlier run.
     enrich_until_stable(
-        warehouse, lambda runs: service_converter(client, policy, runs * policy.max_attempts)
+        warehouse, lambda runs: ServiceConverter(client, policy, runs * policy.max_attempts)
     )
     counts = ["request_count", "coords_processed", "captures_updated", "coords_failed"]
     return run_log(warehouse).read().select("run_no", *counts, "missing_after")
@@ -144,7 +157,7 @@ WHERE run_no <= (SELECT min(run_no) FROM runs WHERE coords_processed = 0 OR coor
 def lookup_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A service run's failures by cause, with the captures and groups that wait on them."""
     groups, devices, captures = read_hierarchy(spark, data_dir)
-    converter = service_converter(_recorded_service(spark, data_dir))
+    converter = ServiceConverter(_recorded_service(spark, data_dir))
     outcomes = convert_pairs(distinct_pending_pairs(captures), converter)
     return failure_impact(groups, devices, captures, outcomes)
 

@@ -8,7 +8,7 @@ from gridfence.analysis import membership
 from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.jobs.backfill import backfill_reports, daily_reports
 from gridfence.jobs.enrich import enrich
-from gridfence.jobs.report import EXPORT_SCHEMA, export_report
+from gridfence.jobs.report import EXPORT_SCHEMA, export_report, report_inputs
 from gridfence.operators import groups
 from gridfence.plans.shared_sql import (
     ENRICHED,
@@ -58,7 +58,7 @@ ENRICH_THEN_REPORT_SQL = f"WITH {ENRICHED}, {london_report('enriched')} {_IN_FIL
 
 def captures_in_box(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
     """The captures in the box with their device and group: the evidence for each report line."""
-    return groups.captures_inside(*read_hierarchy(spark, data_dir), box)
+    return groups.captures_inside(*report_inputs(Warehouse.in_scratch(spark, data_dir)), box)
 
 
 CAPTURES_IN_BOX_SQL = f"""

@@ -11,7 +11,7 @@ from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.jobs.enrich import enrich, run_log
-from gridfence.jobs.report import TITLES
+from gridfence.jobs.report import TITLES, report_inputs
 from gridfence.operators import groups, pending
 from gridfence.operators.lines import FIELDS, parse_lines
 from gridfence.plans.shared_sql import (
@@ -190,7 +190,8 @@ FROM devices LEFT JOIN captures USING (device_id) WHERE group_id IS NOT NULL GRO
 
 def box_report(spark: SparkSession, data_dir: str, box: BoundingBox = LONDON) -> DataFrame:
     """The report as a table with group ids, sorted by name, without exporting it."""
-    return groups.box_report(*read_hierarchy(spark, data_dir), box).orderBy(*groups.REPORT_ORDER)
+    tables = report_inputs(Warehouse.in_scratch(spark, data_dir))
+    return groups.box_report(*tables, box).orderBy(*groups.REPORT_ORDER)
 
 
 BOX_REPORT_SQL = f"WITH {london_report('captures')} FROM report ORDER BY group_name, group_id"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridfence.converters.recorded import RecordedService
-from gridfence.converters.service import RetryPolicy
 from gridfence.plans.shared_sql import (
     HAS_PAIR,
     IN_FENCE,
@@ -66,12 +65,10 @@ def stream_new_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lookup_with_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded pair, once the backlog has used up the service's recorded replies."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
-    service = RecordedService(warehouse.read("lookup_replies"))
-    job = BackloggedLookups(warehouse, service)
+    job = BackloggedLookups(warehouse, RecordedService(warehouse.read("lookup_replies")))
     replay(job)
-    last_call = BackloggedLookups(warehouse, service, RetryPolicy(max_attempts=1))
-    last_call.retry(service.skip_to_deciding_reply(job.backlog()))
-    return job.result().drop("outcome", "requests_made")
+    job.drain()
+    return job.result().drop("outcome", "requests_made", "exhausted")
 
 
 STREAM_LOOKUP_WITH_BACKLOG_SQL = f"""

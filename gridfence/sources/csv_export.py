@@ -1,6 +1,7 @@
 """Ordered CSV exports: UTF-8, CRLF, minimal quoting and a header even without rows."""
 
 import itertools
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,57 +11,58 @@ from pyspark.sql.types import StringType, StructType
 from gridfence.functions.text import csv_record
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.location import Location
-from gridfence.sources.versions import Versions
+from gridfence.sources.scratch import temporary_folder
 
 LINE_END = "\r\n"
 
 _BYTES = "ISO-8859-1"
+_PART = re.compile(r"part-[0-9]+\.csv")
 
 
 class CsvExport:
-    """An export that each run replaces with a new version.
+    """An export in a fixed folder, which each run replaces.
 
     Tasks write ranges of the sorted records side by side, as `part-00000.csv`, `part-00001.csv`
     and so on. Only the first part has the header, so the parts joined in name order are the
-    file. A small export has one part.
+    file. A small export has one part. The old parts are overwritten only once the new ones are
+    complete. Nothing in the folder is ever removed, so parts that aren't needed again are empty.
     """
 
     def __init__(self, root: Location) -> None:
-        self.versions = Versions(root)
+        self._root = root
         self._spark = root.spark
 
     def current(self) -> Location:
-        """The folder of the last complete export."""
-        latest = self.versions.latest()
-        if latest is None:
-            raise FileNotFoundError(f"nothing has been exported to {self.versions.root.path}")
-        return latest.folder
+        """The folder of the export."""
+        return self._root
 
     def replace(self, rows: DataFrame, titles: Mapping[str, str], order: Sequence[str]) -> None:
         """Export the columns that `titles` maps to their header titles, sorted by `order`."""
-        lines = _sorted_lines(rows, titles, order, sections=self._spark.sql("SELECT 1").select())
-        with self.versions.commit() as version:
-            lines.write.text(version.folder.path, compression="none", lineSep=LINE_END)
-            _name_parts(version.folder)
+        self.replace_sections(rows, titles, order, self._spark.sql("SELECT 1").select())
 
     def replace_sections(
         self, rows: DataFrame, titles: Mapping[str, str], order: Sequence[str], sections: DataFrame
     ) -> None:
         """Export one CSV per value of the single column of `sections`, each in a subfolder."""
-        lines = _sorted_lines(rows, titles, order, sections)
-        with self.versions.commit() as version:
-            writer = lines.write.partitionBy(*sections.columns)
-            writer.text(version.folder.path, compression="none", lineSep=LINE_END)
-            for section in version.folder.names():
-                _name_parts(version.folder / section)
+        writer = _sorted_lines(rows, titles, order, sections).write.partitionBy(*sections.columns)
+        with temporary_folder(self._root) as staging:
+            written = staging / "lines"
+            writer.text(written.path, compression="none", lineSep=LINE_END)
+            _publish(written, self._root)
+            own = tuple(f"{column}=" for column in sections.columns)
+            for name in {*written.names(), *self._root.names()}:
+                if name.startswith(own):
+                    _publish(written / name, self._root / name)
 
     def read(self, schema: str) -> DataFrame:
         """The records of the current export, with `row_no` counting from 1 in file order."""
         fields = StructType.fromDDL(schema)
+        parts = _parts(self._root)
+        paths = [(self._root / part).path for part in parts] or self._root.path
         # The parser gets plain bytes, or it would drop a byte order mark that begins a part.
         records = (
             self._spark.read.schema(", ".join(f"{name} string" for name in fields.names))
-            .csv(self.current().path, multiLine=True, escape='"', lineSep=LINE_END, encoding=_BYTES)
+            .csv(paths, multiLine=True, escape='"', lineSep=LINE_END, encoding=_BYTES)
             .select(
                 *[F.encode(name, _BYTES).cast("string").alias(name) for name in fields.names],
                 F.col("_metadata.file_name").alias("part"),
@@ -69,7 +71,7 @@ class CsvExport:
         )
         in_part = F.row_number().over(Window.partitionBy("part").orderBy("place"))
         return (
-            records.join(_part_starts(records, self.current().names()), "part")
+            records.join(_part_starts(records, parts), "part")
             .withColumn("row_no", F.col("start") + in_part - 1)
             .where(F.col("row_no") > 0)
             .fillna("", [field.name for field in fields if field.dataType == StringType()])
@@ -106,7 +108,20 @@ def _sorted_lines(
     )
 
 
-def _name_parts(folder: Location) -> None:
-    """Give the files just written plain names, which are the same in every run."""
-    for number, name in enumerate(folder.names()):
-        (folder / name).move_to(folder / f"part-{number:05d}.csv")
+def _parts(folder: Location) -> list[str]:
+    return [name for name in folder.names() if _PART.fullmatch(name)]
+
+
+def _publish(written: Location, folder: Location) -> None:
+    """Make the text files just written the parts of a folder, under names that never vary."""
+    files = [name for name in written.names() if name.endswith(".txt")]
+    new_parts = {f"part-{number:05d}.csv": written / name for number, name in enumerate(files)}
+    old_parts = _parts(folder)
+    folder.make_folder()
+    for part in old_parts:
+        if part in new_parts:
+            new_parts.pop(part).copy_into(folder / part)
+        else:
+            (folder / part).write_bytes(b"")
+    for part, file in new_parts.items():
+        file.move_to(folder / part)

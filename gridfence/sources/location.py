@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,21 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of change of this file, or of each visible file under here."""
+        file_system, path = self.resolve()
+        for entry in file_system.listStatus(path) if file_system.exists(path) else []:
+            found = entry.getPath().toString()
+            if found.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from Location(self.spark, found).files()
+            else:
+                yield found, entry.getLen(), entry.getModificationTime()
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
         """Write rows to a new Parquet folder here, and return their stored copy."""
-        rows.write.options(**_PARQUET_OPTIONS).parquet(self.path)
+        rows.write.options(**_PARQUET_OPTIONS, **options).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def make_folder(self) -> None:
@@ -52,6 +66,25 @@ class Location:
         file_system, path = self.resolve()
         file_system.create(path, False).close()
 
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make `content` the content of this file."""
+        file_system, path = self.resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(content)
+
+    def copy_into(self, target: Location) -> None:
+        """Make this file's content the content of another, without holding it in memory."""
+        (file_system, path), (target_system, target_path) = self.resolve(), target.resolve()
+        with closing(file_system.open(path)) as source:
+            with closing(target_system.create(target_path, True)) as sink:
+                source.transferTo(sink)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder, without ever replacing another."""
         file_system, path = self.resolve()

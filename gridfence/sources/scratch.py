@@ -33,6 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_location(rows.sparkSession).store(rows)
 
 
+@contextmanager
+def temporary_folder(parent: Location) -> Iterator[Location]:
+    """Make a new hidden folder under `parent` for the length of a block."""
+    own_folder = parent / f"_gridfence-{uuid.uuid4().hex}"
+    own_folder.make_folder()
+    try:
+        yield own_folder
+    finally:
+        file_system, path = own_folder.resolve()
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block a scratch folder of its own, and remove that folder when it ends.

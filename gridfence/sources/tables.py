@@ -1,16 +1,16 @@
 """Parquet tables that jobs replace, append to or upsert into, each write all or nothing."""
 
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.location import Location
-from gridfence.sources.versions import Version, Versions
+from gridfence.sources.versions import RETIRED, Version, Versions
 
 WITHDRAWN = "withdrawn"
 
@@ -18,19 +18,31 @@ WITHDRAWN = "withdrawn"
 # its writes. The cost of rewriting then stays proportional to the rows ever added.
 COMPACT_AFTER = 16
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 
 class Table:
     """A table whose rows are its last replacement plus everything appended since.
 
     With a `schema`, a table that was never written reads as empty. Without one it has the columns
     of its newest write, which are null in older rows that lack them. A streaming job passes its
-    `batch_id` to each write, which makes a replayed batch harmless.
+    `batch_id` to each write, which makes a replayed batch harmless. Files that are `sorted_by` a
+    column have small pages, so that a filter on it reads little more than the rows that it keeps.
     """
 
-    def __init__(self, root: Location, schema: str | None = None) -> None:
+    def __init__(
+        self, root: Location, schema: str | None = None, sorted_by: str | None = None
+    ) -> None:
         self.versions = Versions(root)
         self._spark = root.spark
         self._schema = schema
+        self._sorted_by = sorted_by
+
+    @property
+    def last_batch_id(self) -> int | None:
+        """The id of the last batch that was written, if any was."""
+        last = self._last_batch()
+        return last.batch_id if last else None
 
     @property
     def version(self) -> int:
@@ -57,9 +69,7 @@ class Table:
             # Stateful operators commit their state only when a batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return self._scan([self._last_batch()])
-        live = self._live_versions()
-        if live and len(live) >= max(COMPACT_AFTER, live[0].number // 4):
-            self._commit(self._combine(live))
+        self._compact_if_due()
         return self._commit(rows, added=True, batch_id=batch_id)
 
     def holds_batch(self, batch_id: int) -> bool:
@@ -76,11 +86,24 @@ class Table:
         batches = (each for each in self.versions.newest_first() if each.batch_id is not None)
         return next(batches, None)
 
+    def _compact_if_due(self) -> None:
+        live = self._live_versions()
+        if live and len(live) >= max(COMPACT_AFTER, live[0].number // 4):
+            self._commit(self._combine(live))
+
     def _commit(
-        self, rows: DataFrame, added: bool = False, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        added: bool = False,
+        batch_id: int | None = None,
+        notes: dict | None = None,
     ) -> DataFrame:
-        with self.versions.commit(added, batch_id) as version:
-            return version.folder.store(self._as_stored(rows, version))
+        with self.versions.commit(added, batch_id, notes) as version:
+            stored = self._as_stored(rows, version)
+            if self._sorted_by is None:
+                return version.folder.store(stored)
+            in_order = stored.sortWithinPartitions(self._sorted_by)
+            return version.folder.store(in_order, **_SMALL_PAGES)
 
     def _live_versions(self, before_batch: int | None = None) -> list[Version]:
         versions = self.versions.newest_first()
@@ -96,13 +119,15 @@ class Table:
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if versions:
-            newest_first = [version.folder.path for version in versions]
-            schema = self._schema or self._spark.read.parquet(newest_first[0]).schema
-            return self._spark.read.schema(schema).parquet(*newest_first)
+            schema = self._schema or self._spark.read.parquet(versions[0].folder.path).schema
+            return self._spark.read.schema(schema).parquet(*self._paths(versions))
         if self._schema is None:
             raise FileNotFoundError(f"no table is stored at {self.versions.root.path}")
         return literal_rows(self._spark, [], self._schema)
 
+    def _paths(self, versions: list[Version]) -> list[str]:
+        return [version.folder.path for version in versions]
+
     def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         return rows.to(StructType.fromDDL(self._schema)) if self._schema else rows
 
@@ -110,21 +135,6 @@ class Table:
         return self._scan(versions)
 
 
-class InputTable(Table):
-    """A table that starts from rows stored elsewhere, and includes them until it is replaced."""
-
-    def __init__(self, root: Location, original: Callable[[], DataFrame]) -> None:
-        super().__init__(root)
-        self._original = original
-
-    def _combine(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return self._original()
-        if all(version.added for version in versions):
-            return self._original().unionByName(self._scan(versions), allowMissingColumns=True)
-        return self._scan(versions)
-
-
 class KeyedTable(Table):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
@@ -133,12 +143,24 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, root: Location, schema: str, key: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        root: Location,
+        schema: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(root, f"{schema}, {WITHDRAWN} boolean, written_in bigint")
+        super().__init__(root, f"{schema}, {WITHDRAWN} boolean, written_in bigint", sorted_by)
         self._key = key
         self._newest_by = newest_by
 
+    def read_where(self, condition: Column, before_batch: int | None = None) -> DataFrame:
+        """`read`, but filtered at the scan, before the upserts are merged.
+
+        If the condition holds for a row, it must hold for all later rows of that key.
+        """
+        return self._combine(self._live_versions(before_batch), condition)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store at most one row per key. A row whose `withdrawn` is true deletes its key."""
         return self.append(rows, batch_id).drop(WITHDRAWN, "written_in")
@@ -156,8 +178,8 @@ class KeyedTable(Table):
         stamped = rows.withColumns({WITHDRAWN: withdrawn, "written_in": F.lit(version.number)})
         return super()._as_stored(stamped, version)
 
-    def _combine(self, versions: list[Version]) -> DataFrame:
-        rows = self._scan(versions)
+    def _combine(self, versions: list[Version], condition: Column | None = None) -> DataFrame:
+        rows = self._scan(versions) if condition is None else self._scan(versions).where(condition)
         if len(versions) > 1:
             newest_first = map(F.desc, [*self._newest_by, "written_in"])
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*newest_first))
@@ -177,18 +199,24 @@ class DailyTable:
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the dates that occur in `rows`, and also `dates`, which may end up empty."""
         by_date = rows.withColumn("day", F.col(self._date_column)).hint("rebalance", "day")
-        with self.versions.commit(added=True) as version:
+        earlier, notes = self._writes_by_day(), {}
+        with self.versions.commit(added=True, notes=notes) as version:
             by_date.write.partitionBy("day").parquet(version.folder.path)
             for day in dates:
                 (version.folder / f"day={day.isoformat()}").make_folder()
+            replaced = earlier.keys() & version.folder.names()
+            notes[RETIRED] = sorted(f"{earlier[day].name}/{day}" for day in replaced)
 
     def read(self) -> DataFrame:
         """Each date's rows from the last write that covered it."""
-        folders: dict[str, Location] = {}
-        for version in self.versions.newest_first():
-            for day in version.folder.names():
-                folders.setdefault(day, version.folder / day)
-        if not folders:
+        paths = [(version.folder / day).path for day, version in self._writes_by_day().items()]
+        if not paths:
             return literal_rows(self._spark, [], self._schema)
-        paths = [folder.path for folder in folders.values()]
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _writes_by_day(self) -> dict[str, Version]:
+        writes: dict[str, Version] = {}
+        for version in self.versions.newest_first():
+            for day in version.folder.names():
+                writes.setdefault(day, version)
+        return writes

@@ -7,17 +7,23 @@ Each output takes one writer at a time. Nothing is ever deleted, since a reader
 work on an old version; `superseded_folders` tells a retention policy what it may remove.
 """
 
+import itertools
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from gridfence.sources.location import Location
 
 MARKER = "_COMMITTED"
 # The folder beside a streaming job's outputs that Spark itself keeps tidy.
 CHECKPOINT = "checkpoint"
+# The note in which an addition lists the parts of earlier versions that it replaces.
+RETIRED = "retired"
 
+_NOTES, _CLOSED = "_NOTES", "_CLOSED"
 _FOLDER_NAME = re.compile(r"v(?P<number>\d+)(?P<added>-added)?(-batch-(?P<batch_id>\d+))?")
 
 
@@ -30,6 +36,17 @@ class Version:
     batch_id: int | None
     folder: Location
 
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return self.folder.path.rpartition("/")[2]
+
+    @cached_property
+    def notes(self) -> dict:
+        """What the writer committed along with the data."""
+        file = self.folder / _NOTES
+        return json.loads(file.read_bytes()) if file.exists() else {}
+
 
 class Versions:
     """The history of one output."""
@@ -45,19 +62,36 @@ class Versions:
         """The newest committed version, if there is one."""
         return next(self.newest_first(), None)
 
-    def superseded(self) -> list[Version]:
-        """The writes, committed or not, that came before the last complete replacement."""
+    def close(self) -> None:
+        """Declare that no job will read this output again."""
+        if self.root.exists():
+            (self.root / _CLOSED).write_bytes(b"")
+
+    def superseded(self) -> list[Location]:
+        """All that came before the last complete replacement, and what additions have retired."""
+        if (self.root / _CLOSED).exists():
+            return [version.folder for version in self._started()]
         base = next((version.number for version in self.newest_first() if not version.added), 0)
-        return [version for version in self._started() if version.number < base]
+        later = itertools.takewhile(lambda version: version.number > base, self.newest_first())
+        retired = [self.root / part for each in later for part in each.notes.get(RETIRED, [])]
+        replaced = [version.folder for version in self._started() if version.number < base]
+        return replaced + [part for part in retired if part.exists()]
 
     @contextmanager
-    def commit(self, added: bool = False, batch_id: int | None = None) -> Iterator[Version]:
-        """Yield the next version for the block to fill, and commit it if the block succeeds."""
+    def commit(
+        self, added: bool = False, batch_id: int | None = None, notes: dict | None = None
+    ) -> Iterator[Version]:
+        """Yield the next version for the block to fill, and commit it if the block succeeds.
+
+        `notes` are stored with it, as they stand when the block ends.
+        """
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}" + ("-added" if added else "")
         name += "" if batch_id is None else f"-batch-{batch_id}"
         version = Version(number, added, batch_id, self.root / name)
         yield version
+        if notes:
+            (version.folder / _NOTES).write_bytes(json.dumps(notes).encode())
         (version.folder / MARKER).make_empty_file()
 
     def _started(self) -> list[Version]:
@@ -75,8 +109,8 @@ class Versions:
 
 
 def superseded_folders(root: Location) -> Iterator[Location]:
-    """The version folders of all outputs under `root` that no later job will read."""
-    yield from (version.folder for version in Versions(root).superseded())
+    """The folders and files of all outputs under `root` that no later job will read."""
+    yield from Versions(root).superseded()
     for name in root.names():
         if not _FOLDER_NAME.fullmatch(name) and name != CHECKPOINT and (root / name).is_folder():
             yield from superseded_folders(root / name)

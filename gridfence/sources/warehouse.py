@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from gridfence.sources.inputs import SCHEMAS, check_input, read_input, stored_schema
+from gridfence.sources.input_table import InputFiles, InputTable, SuppliedInput
+from gridfence.sources.inputs import SCHEMAS, check_input
 from gridfence.sources.location import Location
 from gridfence.sources.scratch import scratch_location
-from gridfence.sources.tables import InputTable, Table
+from gridfence.sources.tables import Table
 
 
 class Warehouse:
     """Input tables that are only read, and a store for everything that jobs save.
 
     When a job changes an input table such as `captures`, the new version goes to the store, and
-    every later job reads that. Keyword arguments supply input tables from any other Spark
-    source, in place of their Parquet files.
+    every later job reads that, together with the rows that have landed in the input since. Keyword
+    arguments supply input tables from any other Spark source, in place of their Parquet files.
     """
 
     def __init__(
@@ -25,8 +25,7 @@ class Warehouse:
         self.spark = spark
         self.store = Location(spark, store_dir)
         self._input_dir = input_dir
-        self._inputs = inputs
-        self._schemas: dict[str, StructType] = {}
+        self._inputs = {name: SuppliedInput(table) for name, table in inputs.items()}
         for name, table in inputs.items():
             check_input(name, table.schema)
 
@@ -37,20 +36,11 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """The stored table of that name."""
-        if name in SCHEMAS:
-            return InputTable(self.store / name, lambda: self.original(name))
-        return Table(self.store / name, schema)
+        if name not in SCHEMAS:
+            return Table(self.store / name, schema)
+        source = self._inputs.get(name) or InputFiles(self.spark, self._input_dir, name)
+        return InputTable(self.store / name, source, key=SCHEMAS[name].split()[0])
 
     def read(self, name: str) -> DataFrame:
-        """An input table as it stands now, with all that jobs have replaced or added."""
+        """An input table as it stands now, with all that jobs have changed and all new input."""
         return self.table(name).read()
-
-    def original(self, name: str) -> DataFrame:
-        """An input table as its source has it, whatever jobs have saved since."""
-        if name in self._inputs:
-            return self._inputs[name]
-        if name not in self._schemas:
-            schema = stored_schema(self.spark, self._input_dir, name)
-            check_input(name, schema)
-            self._schemas[name] = schema
-        return read_input(self.spark, self._input_dir, name, self._schemas[name])

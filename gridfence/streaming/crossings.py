@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridfence.functions.boxes import LONDON, BoundingBox
 from gridfence.functions.clock import utc_hour
 from gridfence.functions.projection import with_wgs84
+from gridfence.operators.pruning import near_ids
 from gridfence.operators.sequence import in_sequence
 from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
@@ -22,9 +23,10 @@ _SIGHTING = "struct<captured_at: timestamp_ltz, upload_id: bigint, inside: boole
 class BoxCrossings(BoxStreamJob):
     """Keep one event per upload that lies on the other side of the edge than the one before it.
 
-    A late upload can fall anywhere in a device's past, so all sightings are kept, and also the
-    first and last of each hour. A batch can only change events in the hours that it touches, and
-    at the first sighting after each. Only those are worked out again.
+    Sightings that come in order need only their device's latest one. A late upload can fall
+    anywhere in a device's past, so all sightings are kept too, and the first and last of each hour.
+    It can only change events in its own hour, and at the first sighting after that. Only those are
+    worked out again, and only the days and devices of late uploads are read.
     """
 
     name = "crossings"
@@ -37,11 +39,20 @@ class BoxCrossings(BoxStreamJob):
         self._hours = Table(
             self.home / "hours",
             f"device_id bigint, hour_start timestamp_ltz, first {_SIGHTING}, last {_SIGHTING}",
+            sorted_by="device_id",
+        )
+        self._latest = KeyedTable(
+            self.home / "latest",
+            f"device_id bigint, latest {_SIGHTING}",
+            key=["device_id"],
+            newest_by=["latest"],
+            sorted_by="device_id",
         )
         self._events = KeyedTable(
             self.home / "events",
             "upload_id bigint, device_id bigint, captured_at timestamp_ltz, direction string",
             key=["upload_id"],
+            sorted_by="upload_id",
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -53,7 +64,10 @@ class BoxCrossings(BoxStreamJob):
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._sightings.append(batch.distinct(), batch_id)
         touched = self._hours.append(_ends_of_hours(arrived, "sighting", "sighting"), batch_id)
-        stretches = materialize(self._stretches(touched))
+        newest = touched.groupBy("device_id").agg(F.max("last").alias("latest"))
+        self._latest.upsert(newest, batch_id)
+        latest = self._latest.read_where(near_ids(touched, "device_id"), before_batch=batch_id)
+        stretches = materialize(self._stretches(arrived, touched, latest))
         ordered = in_sequence(stretches, ["device_id"], ["first"], F.struct("last", "touched"))
         was_inside = F.col("previous.last.inside").eqNullSafe(True)
         verdicts = ordered.where(F.col("touched") | F.col("previous.touched")).select(
@@ -62,9 +76,9 @@ class BoxCrossings(BoxStreamJob):
             F.when(F.col("first.inside"), "enter").otherwise("leave").alias("direction"),
             (F.col("first.inside") == was_inside).alias(WITHDRAWN),
         )
-        recorded = self._events.read(before_batch=batch_id).select(
-            "upload_id", F.lit(True).alias("recorded")
-        )
+        recorded = self._events.read_where(
+            near_ids(stretches.select("first.upload_id"), "upload_id"), before_batch=batch_id
+        ).select("upload_id", F.lit(True).alias("recorded"))
         overturned = F.col(WITHDRAWN) == F.col("recorded").isNotNull()
         corrections = verdicts.join(recorded, "upload_id", "left").where(overturned)
         self._events.upsert(corrections, batch_id)
@@ -72,19 +86,30 @@ class BoxCrossings(BoxStreamJob):
     def result(self) -> DataFrame:
         return self._events.read()
 
-    def _stretches(self, touched: DataFrame) -> DataFrame:
-        """The past of the batch's devices, as stretches with a `first` and a `last` sighting.
-
-        In a touched hour each distinct sighting is a stretch. Any other hour is a single one.
-        """
-        hours = touched.select(*_DEVICE_HOUR)
-        sightings = (
-            lookup_join(self._sightings.same_days_as(hours), hours, _DEVICE_HOUR, "left_semi")
-            .select("device_id", F.col("sighting").alias("first"))
-            .distinct()
-            .withColumns({"last": F.col("first"), "touched": F.lit(True)})
+    def _stretches(self, arrived: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
+        """The batch and the past that it needs, as stretches with a `first` and `last` sighting."""
+        devices = materialize(
+            touched.groupBy("device_id")
+            .agg(F.min("first").alias("first"))
+            .join(latest, "device_id")
+            .withColumn("is_late", F.col("first") <= F.col("latest"))
+        )
+        late = devices.where("is_late").select("device_id")
+        in_order = lookup_join(arrived, late, ["device_id"], "left_anti")
+        return (
+            _singles(in_order, "sighting", touched=True)
+            .union(_singles(devices.where(~F.col("is_late")), "latest", touched=False))
+            .union(self._reopened(touched.join(late, "device_id")))
         )
-        of_devices = self._hours.read().join(hours.select("device_id").distinct(), "device_id")
+
+    def _reopened(self, touched: DataFrame) -> DataFrame:
+        """Each sighting of the touched hours as a stretch, and their devices' other hours."""
+        hours = materialize(touched.select(*_DEVICE_HOUR))
+        same_days = self._sightings.same_days_as(hours)
+        in_hours = lookup_join(same_days, hours, _DEVICE_HOUR, "left_semi")
+        sightings = _singles(in_hours, "sighting", touched=True).distinct()
+        nearby = self._hours.read().where(near_ids(hours, "device_id"))
+        of_devices = nearby.join(hours.select("device_id").distinct(), "device_id")
         other_hours = (
             _ends_of_hours(of_devices, "first", "last")
             .join(hours, _DEVICE_HOUR, "left_anti")
@@ -93,5 +118,10 @@ class BoxCrossings(BoxStreamJob):
         return sightings.unionByName(other_hours)
 
 
+def _singles(rows: DataFrame, sighting: str, touched: bool) -> DataFrame:
+    ends = [F.col(sighting).alias(end) for end in ("first", "last")]
+    return rows.select("device_id", *ends, F.lit(touched).alias("touched"))
+
+
 def _ends_of_hours(rows: DataFrame, first: str, last: str) -> DataFrame:
     return rows.groupBy(*_DEVICE_HOUR).agg(F.min(first).alias("first"), F.max(last).alias("last"))

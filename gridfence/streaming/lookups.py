@@ -1,5 +1,7 @@
 """Turn arriving uploads into conversions: a queue of new pairs, and lookups with a backlog."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,39 +10,43 @@ from gridfence.functions.grid import PAIR, has_pair
 from gridfence.functions.positions import lacks_position
 from gridfence.functions.replies import is_accepted
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.skew import matching
-from gridfence.sources.scratch import materialize
+from gridfence.sources.scratch import materialize, scratch_scope
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
 from gridfence.streaming.memory import first_arrivals
 
 _PAIR_SCHEMA = "easting bigint, northing bigint"
+_RUN_GROWTH = 16
 
 
 class NewPairs(StreamJob):
-    """Queue each pair that has no stored position, once, in the batch where it first arrives."""
+    """Queue each pair that has no stored position, once, in the batch where it first arrives.
+
+    The pairs that have a position when the job first runs enter the stream's state with its first
+    batch. After that, a batch looks up only its own pairs, and reads no table.
+    """
 
     name = "new_pairs"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._queue = Table(self.home / "queue", f"{_PAIR_SCHEMA}, upload_id bigint")
-        self._known: DataFrame | None = None
+        self._known = Table(self.home / "known", _PAIR_SCHEMA)
 
     def prepare(self) -> None:
-        if self._known is None:
+        if not self._known.version:
             captures = with_position_columns(self.warehouse.read("captures"))
-            self._known = materialize(captures.where(~lacks_position()).select(*PAIR).distinct())
+            self._known.replace(captures.where(~lacks_position()).select(*PAIR).distinct())
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.where(has_pair()).select(*PAIR, "upload_id")
+        known_at_start = self._known.versions.latest().folder.path
+        known = self.warehouse.spark.readStream.schema(_PAIR_SCHEMA).parquet(known_at_start)
+        pairs = feed.where(has_pair()).select(*PAIR, "upload_id").unionByName(known, True)
+        return first_arrivals(pairs, PAIR, already_seen=F.col("upload_id").isNull())
 
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.groupBy(*PAIR).agg(F.min("upload_id").alias("upload_id")))
-        seen = self._known.union(self._queue.read(before_batch=batch_id).select(*PAIR))
-        seen_again = matching(seen, arrived.select(*PAIR))
-        self._queue.append(arrived.join(seen_again, PAIR, "left_anti"), batch_id)
+        self._queue.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._queue.read()
@@ -65,7 +71,7 @@ class BackloggedLookups(StreamJob):
         self._lookups = Table(
             self.home / "lookups",
             f"{_PAIR_SCHEMA}, resolved boolean, reply_id bigint, latitude double, "
-            "longitude double, outcome string, requests_made bigint",
+            "longitude double, outcome string, requests_made bigint, exhausted boolean",
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -75,15 +81,36 @@ class BackloggedLookups(StreamJob):
         # A replayed batch sends no request, but it must still be read for its state to be saved.
         new = materialize(batch.withColumn("requests_made", F.lit(0)))
         if not self._lookups.holds_batch(batch_id):
-            self.retry(self.backlog().union(new), batch_id)
+            pairs = self.backlog().union(new)
+            self._save(look_up(pairs, self._client, self._policy, F.col("requests_made")), batch_id)
 
     def backlog(self) -> DataFrame:
         """The unresolved pairs, each with its `requests_made`."""
         return self._unresolved().select(*PAIR, "requests_made")
 
-    def retry(self, backlog: DataFrame, batch_id: int | None = None) -> None:
-        """Give the whole backlog its next attempts. Outside a batch, stop the stream first."""
-        replies = look_up(backlog, self._client, self._policy, F.col("requests_made"))
+    def drain(self, max_requests: float = math.inf) -> None:
+        """Retry the backlog without waiting for another batch. Stop the stream first.
+
+        A pair is asked for until it is resolved, the service is exhausted for it, or it has had
+        `max_requests` more requests. A live service is never exhausted, so it needs that limit.
+        The requests go out in ever longer runs, each of which is saved.
+        """
+        run = _RUN_GROWTH
+        is_open = ~F.col("exhausted").eqNullSafe(True)
+        while max_requests > 0 and not self._unresolved().where(is_open).isEmpty():
+            run = min(run, max_requests)
+            with scratch_scope(self.warehouse.spark):
+                waiting = self._unresolved().where(is_open).select(*PAIR, "requests_made")
+                requests = waiting.withColumn("request_no", F.col("requests_made") + 1)
+                replies = self._client.ask_until_accepted(requests, run, self._policy.backoff_s)
+                given_up = self._unresolved().where(~is_open).withColumn("attempts", F.lit(0))
+                self._save(replies.unionByName(given_up, allowMissingColumns=True))
+            max_requests, run = max_requests - run, run * _RUN_GROWTH
+
+    def result(self) -> DataFrame:
+        return self._lookups.read().where("resolved").union(self._unresolved())
+
+    def _save(self, replies: DataFrame, batch_id: int | None = None) -> None:
         updates = {
             "resolved": is_accepted(),
             "reply_id": F.when(is_accepted(), F.col("reply_id")),
@@ -91,8 +118,5 @@ class BackloggedLookups(StreamJob):
         }
         self._lookups.append(replies.withColumns(updates), batch_id)
 
-    def result(self) -> DataFrame:
-        return self._lookups.read().where("resolved").union(self._unresolved())
-
     def _unresolved(self) -> DataFrame:
         return self._lookups.last_appended().where(~F.col("resolved"))

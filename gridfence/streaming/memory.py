@@ -2,26 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.clock import utc_day_no
+from gridfence.operators.pruning import covering_ranges, within
 from gridfence.sources.location import Location
 from gridfence.sources.tables import Table
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, key: Sequence[str], already_seen: Column | bool = False
+) -> DataFrame:
     """One row per key, in the batch where that key first arrives.
 
     `dropDuplicates` would send all copies of a key to one task, whereas an aggregate combines
     them before the shuffle. Spark gives every batch one timestamp, which a replay repeats, so a
-    key is new while it has been seen at a single such time.
+    key is new while it has been seen at a single such time. A row that is `already_seen` stands
+    for an arrival before the first batch.
     """
     carried = [F.any_value(name).alias(name) for name in stream.columns if name not in key]
+    batch_time = F.when(F.lit(already_seen), 0).otherwise(F.unix_micros(F.current_timestamp()))
+    first, last = F.min("_batch_time"), F.max("_batch_time")
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
+        stream.withColumn("_batch_time", batch_time)
         .groupBy(*key)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *carried)
+        .agg(((first == last) & (first > 0)).alias("_is_new"), *carried)
         .where("_is_new")
         .select(*stream.columns)
     )
@@ -35,15 +41,13 @@ class HourlyHistory:
     """
 
     def __init__(self, root: Location, schema: str) -> None:
-        self._table = Table(root, f"{schema}, hour_start timestamp_ltz, day int")
+        self._table = Table(root, f"{schema}, hour_start timestamp_ltz, day int", sorted_by="day")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows sorted by day, so that readers can skip pages, and return them."""
-        dated = rows.withColumn("day", utc_day_no("hour_start"))
-        return self._table.append(dated.sortWithinPartitions("day"), batch_id)
+        """Store the rows, and return their stored copy."""
+        return self._table.append(rows.withColumn("day", utc_day_no("hour_start")), batch_id)
 
     def same_days_as(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the UTC days in which `rows` have an hour."""
-        days = rows.agg(F.collect_set(utc_day_no("hour_start"))).collect()[0][0]
-        listed = ", ".join(map(str, days)) or "NULL"
-        return self._table.read().where(f"day IN ({listed})")
+        """The stored rows of at least the UTC days in which `rows` have an hour."""
+        days = covering_ranges(rows, utc_day_no("hour_start"))
+        return self._table.read().where(within(days, "day"))

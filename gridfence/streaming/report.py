@@ -14,7 +14,9 @@ from gridfence.operators.groups import (
     tally_by_group,
 )
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.updates import already_stored, newest_uploads
+from gridfence.operators.pruning import near_ids
+from gridfence.operators.skew import matching
+from gridfence.operators.updates import newest_uploads
 from gridfence.sources.tables import KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import BoxStreamJob
@@ -28,6 +30,7 @@ class LiveReport(BoxStreamJob):
     When it first runs, the job notes the warehouse's devices and what each capture means to the
     report; later changes to those tables don't reach it. A batch then takes the old state of its
     captures out of the totals and puts the new one in, as one write that readers see whole.
+    The states are sorted by capture, so a batch reads only the pages around its own ids.
     """
 
     name = "live_report"
@@ -38,6 +41,7 @@ class LiveReport(BoxStreamJob):
         self._states = Table(
             self.home / "capture_states",
             "capture_id bigint, upload_id bigint, device_id bigint, inside boolean",
+            sorted_by="capture_id",
         )
         self._totals = KeyedTable(
             self.home / "totals",
@@ -53,7 +57,9 @@ class LiveReport(BoxStreamJob):
     def save_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._states.append(self._states_of(with_wgs84(newest_uploads(batch))), batch_id)
         before = (
-            already_stored(self._states.read(before_batch=batch_id), arrived)
+            self._states.read(before_batch=batch_id)
+            .where(near_ids(arrived, "capture_id"))
+            .transform(matching, arrived.select("capture_id"))
             .groupBy("capture_id")
             .agg(F.max(F.struct(*_STATE)).alias("before"))
         )

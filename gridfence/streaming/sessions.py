@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfence.functions.clock import HOUR_US, micros_between, utc_hour
+from gridfence.functions.clock import HOUR_US, micros_between, utc_day_no, utc_hour
 from gridfence.operators.groups import owned_devices
+from gridfence.operators.pruning import covering_ranges, within
 from gridfence.operators.skew import lookup_join
 from gridfence.sources.scratch import materialize
-from gridfence.sources.tables import WITHDRAWN, KeyedTable
+from gridfence.sources.tables import WITHDRAWN, KeyedTable, Table
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.job import StreamJob
-from gridfence.streaming.memory import HourlyHistory, first_arrivals
+from gridfence.streaming.memory import first_arrivals
 
 _SESSION = ["group_id", "started_at"]
 
@@ -20,20 +21,24 @@ class GroupSessions(StreamJob):
 
     Spark's session windows need a watermark, and would gather a session's devices in one row to
     count them. Here the uploads are first reduced to one row per device and clock hour, which
-    can't span two sessions. Each batch merges its hours with the stored sessions of its groups,
-    and counts again only the sessions that it has touched.
+    can't span two sessions. Each batch merges its hours with the stored sessions of the days
+    around them, and adds to their counts. Only the devices of those sessions are read again.
     """
 
     name = "sessions"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        span = "group_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz"
-        self._activity = HourlyHistory(
-            self.home / "activity", f"{span}, device_id bigint, upload_count bigint"
+        session = "group_id bigint, started_at timestamp_ltz"
+        self._members = Table(
+            self.home / "members", f"{session}, device_id bigint, first_day int", "first_day"
         )
         self._sessions = KeyedTable(
-            self.home / "sessions", f"{span}, upload_count bigint, device_count bigint", _SESSION
+            self.home / "sessions",
+            f"{session}, ended_at timestamp_ltz, upload_count bigint, device_count bigint, "
+            "first_day int, last_day int",
+            key=_SESSION,
+            sorted_by="last_day",
         )
         self._owners = owned_devices(warehouse.read("device_groups"), warehouse.read("devices"))
 
@@ -47,19 +52,24 @@ class GroupSessions(StreamJob):
             F.max("captured_at").alias("ended_at"),
             F.count("*").alias("upload_count"),
         )
-        arrived = self._activity.append(device_hours.join(self._owners, "device_id"), batch_id)
-        stored = self._sessions.read(before_batch=batch_id)
+        arrived = materialize(device_hours.join(self._owners, "device_id"))
+        days = covering_ranges(arrived, utc_day_no("hour_start"))
+        nearby = within([(first - 1, last + 1) for first, last in days], "first_day", "last_day")
+        stored = self._sessions.read_where(nearby, before_batch=batch_id)
         spans = materialize(self._touched_spans(arrived, stored))
+        totals = spans.groupBy("group_id", F.col("session_start").alias("started_at")).agg(
+            F.max("ended_at").alias("ended_at"), F.sum("upload_count").alias("upload_count")
+        )
+        sessions = totals.join(self._count_devices(arrived, spans, batch_id), _SESSION)
         absorbed = spans.where(~F.col("new") & (F.col("started_at") != F.col("session_start")))
-        self._sessions.upsert(
-            self._count(spans)
-            .withColumn(WITHDRAWN, F.lit(False))
-            .unionByName(absorbed.select(*_SESSION, F.lit(True).alias(WITHDRAWN)), True),
-            batch_id,
+        changes = sessions.withColumn(WITHDRAWN, F.lit(False)).unionByName(
+            absorbed.select(*_SESSION, "ended_at", F.lit(True).alias(WITHDRAWN)), True
         )
+        dates = {"first_day": utc_day_no("started_at"), "last_day": utc_day_no("ended_at")}
+        self._sessions.upsert(changes.withColumns(dates), batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("first_day", "last_day")
 
     def _touched_spans(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """The new hours and the stored sessions that join them, each with its `session_start`.
@@ -67,12 +77,13 @@ class GroupSessions(StreamJob):
         A group's window holds at most two rows per clock hour, however many uploads it has.
         """
         new_hours = arrived.groupBy("group_id", "hour_start").agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("upload_count").alias("upload_count"),
         )
         old_sessions = stored.join(new_hours.select("group_id").distinct(), "group_id", "left_semi")
-        spans = new_hours.select(*_SESSION, "ended_at", F.lit(True).alias("new")).union(
-            old_sessions.select(*_SESSION, "ended_at", F.lit(False))
-        )
+        spans = new_hours.unionByName(old_sessions, allowMissingColumns=True)
+        spans = spans.withColumn("new", F.col("hour_start").isNotNull())
         in_order = Window.partitionBy("group_id").orderBy("started_at", "new")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = reached.isNull() | (micros_between(reached, "started_at") > HOUR_US)
@@ -85,20 +96,20 @@ class GroupSessions(StreamJob):
             .drop("opened_at", "touched")
         )
 
-    def _count(self, spans: DataFrame) -> DataFrame:
-        """The sessions that the spans make up, counted from all the activity in their hours."""
-        first, last = (F.unix_micros(utc_hour(end)) for end in ("started_at", "ended_at"))
-        hours = (
-            spans.withColumn("micros", F.explode(F.sequence(first, last, F.lit(HOUR_US))))
-            .select("group_id", F.timestamp_micros("micros").alias("hour_start"), "session_start")
-            .distinct()
-        )
-        return (
-            lookup_join(self._activity.same_days_as(hours), hours, ["group_id", "hour_start"])
-            .groupBy("group_id", F.col("session_start").alias("started_at"))
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("upload_count").alias("upload_count"),
-                F.count_distinct("device_id").alias("device_count"),
-            )
+    def _count_devices(self, arrived: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
+        """Store the devices that are new to each touched session, and count all that it has."""
+        hour, old_spans = ["group_id", "hour_start"], spans.where(~F.col("new"))
+        same_days = within(covering_ranges(old_spans, "first_day"), "first_day")
+        earlier = self._members.read(before_batch=batch_id).where(same_days)
+        old = lookup_join(earlier, old_spans.select(*_SESSION, "session_start"), _SESSION)
+        new = lookup_join(arrived, spans.where("new").select(*hour, "session_start"), hour)
+        member = ["group_id", F.col("session_start").alias("started_at"), "device_id"]
+        members = materialize(
+            old.select(*member, (F.col("started_at") == F.col("session_start")).alias("is_stored"))
+            .union(new.select(*member, F.lit(False)))
+            .groupBy(*_SESSION, "device_id")
+            .agg(F.bool_or("is_stored").alias("is_stored"))
         )
+        joined = members.where(~F.col("is_stored"))
+        self._members.append(joined.withColumn("first_day", utc_day_no("started_at")), batch_id)
+        return members.groupBy(*_SESSION).agg(F.count("*").alias("device_count"))

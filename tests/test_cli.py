@@ -21,7 +21,7 @@ def run(spark, tmp_path):
 
 
 def newest_export(folder: Path) -> list[str]:
-    return max(folder.glob("*/part-00000.csv")).read_text().splitlines()[1:]
+    return (folder / "part-00000.csv").read_text().splitlines()[1:]
 
 
 def test_a_scheduled_day(run, tmp_path):
@@ -38,13 +38,14 @@ def test_a_scheduled_day(run, tmp_path):
 def test_captures_added_to_the_input_reach_the_next_report(run, tmp_path):
     assert run("enrich") == 0
     write_tables(tmp_path, **FLEET | {"captures": [*FLEET["captures"], (9, 20, *CAMDEN)]})
-    for line in ("append input", "enrich", "report --output {tmp}/london --strict"):
-        assert run(line) == 0
+    strict_report = "report --output {tmp}/london --strict"
+    assert [run(strict_report), run("enrich"), run(strict_report)] == [1, 0, 0]
     assert newest_export(tmp_path / "london") == ["Northern,1,3", "Roaming,2,3", "Thames,3,3"]
 
 
-def test_failed_pairs_fail_the_run(run):
+def test_failed_pairs_fail_the_run_and_reach_the_audit_table(run, tmp_path):
     assert run("enrich --converter replay --attempts 1") == 1
+    assert pq.read_table(tmp_path / "store/service_audit")["cause"].to_pylist() == ["no_reply"] * 4
 
 
 def test_runs_repeat_while_they_make_progress(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_an_analysis_sees_what_earlier_jobs_saved(run, capsys):
     assert run("enrich") == 0
     assert pending_pairs() == [0]
     assert run("superseded") == 0
-    assert capsys.readouterr().out.endswith("store/analyses/next-run/v000001\n")
+    listed = [line.partition("/store/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["analyses/next-run/v000001", "captures_conversions/0/v000001-added"]
 
 
 def test_a_database_is_imported_enriched_and_reported(spark, tmp_path):
@@ -102,6 +104,7 @@ def test_a_database_is_imported_enriched_and_reported(spark, tmp_path):
         "enrich --converter learned",
         "enrich --attempts 0",
         "stream lookups --inbox {tmp}",
+        "stream new_pairs --inbox {tmp} --drain 5",
     ],
 )
 def test_what_cannot_be_set_up_ends_with_status_2(run, tmp_path, line):
@@ -128,6 +131,7 @@ def test_an_error_ends_with_status_1(spark, tmp_path):
         ("append uploads", "store/captures"),
         ("sketch --since 2025-03-03", "store/active_devices"),
         ("fix --store {tmp}/elsewhere", "elsewhere/captures"),
+        ("history", "store/position_history"),
         ("learn", "store/learned_converter"),
         ("backfill --date 2025-03-03", "store/daily_reports"),
         ("fence-reports --output {tmp}/fences", "fences"),

@@ -17,13 +17,8 @@ from gridfence.jobs.enrich import (
 )
 from gridfence.jobs.ingest import append_new_captures, apply_fixes, merge_uploads
 from gridfence.jobs.migrate import migrate, migrate_catalog_table
-from gridfence.operators.pending import (
-    corrections,
-    missing_captures,
-    pending_pairs,
-    size_next_run,
-    stored_position,
-)
+from gridfence.operators.pending import missing_captures, size_next_run
+from gridfence.operators.updates import NewPositions
 from gridfence.plans.enrichment import enrich_resume_after_stop
 from gridfence.plans.shared_sql import PENDING, projected
 from tests.comparison import assert_matches_sql
@@ -83,7 +78,7 @@ def test_a_pending_pair_overwrites_its_filled_captures_only(warehouse_with, tmp_
     ]
 
 
-def test_filled_captures_meet_only_the_positions_that_alter_them(
+def test_a_filled_capture_is_altered_only_by_another_position(
     warehouse_with, tmp_path, as_if_large
 ):
     filled_by_easting = {
@@ -99,10 +94,10 @@ def test_filled_captures_meet_only_the_positions_that_alter_them(
         for position in [(7.0, None), *filled]
     ]
     warehouse = warehouse_with(captures=[(number, 1, *row) for number, row in enumerate(stored)])
-    pending = pending_pairs(warehouse.read("captures"), stored_position())
+    filled = warehouse.read("captures").where("longitude IS NOT NULL")
     enrich(warehouse, Recorder(tmp_path).converter)
     positions = warehouse.read("captures").drop("capture_id", "device_id").distinct()
-    assert rows(corrections(positions, pending), "easting") == [(3000,), (4000,), (5000,)]
+    assert rows(NewPositions(positions).altered(filled), "easting") == [(3000,), (4000,), (5000,)]
     enriched = rows(warehouse.read("captures"), "easting", "latitude", "longitude")
     assert enriched == [(easting, easting / 1000, 0.0) for easting, *_ in stored]
 
@@ -112,7 +107,8 @@ def test_a_failed_pair_is_recorded_and_tried_again(warehouse_with, tmp_path):
     first = enrich(warehouse, Recorder(tmp_path, broken=[LEEDS]).converter)
     assert first == RunSummary(1, 3, 5, coords_failed=1, missing_after=3)
     assert first.exit_status == 1
-    assert rows(failed_pairs(warehouse).read()) == [(1, *LEEDS, 3, "LookupError: no answer")]
+    failed = rows(failed_pairs(warehouse).read())
+    assert failed == [(1, *LEEDS, 3, "LookupError: no answer", None, None)]
     recorder = Recorder(tmp_path)
     assert enrich(warehouse, recorder.converter) == RunSummary(2, 1, 3)
     assert recorder.calls() == sorted([*PAIRS, LEEDS])
@@ -160,6 +156,8 @@ def test_a_run_that_stopped_just_before_saving_the_table_is_completed(warehouse_
     Enrichment(warehouse).run(local_converter)
     assert enrich(warehouse).coords_processed == 0
     assert missing_captures(warehouse.read("captures")).isEmpty()
+    counts = ["run_no", "coords_processed", "captures_updated", "exit_status"]
+    assert rows(run_log(warehouse).read(), *counts) == [(1, 4, 8, 1), (2, 0, 0, 0)]
 
 
 def test_saved_progress_outlasts_other_jobs_but_undoes_no_fix(warehouse_with, tmp_path):

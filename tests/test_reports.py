@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -91,7 +92,19 @@ def test_each_valid_fence_gets_its_own_ordered_export(spark, warehouse_with, fol
     rejected = warehouse.table("rejected_geofences").read()
     assert rows(rejected, "fence_id", "status") == [(3, "bad_latitudes")]
     export_fence_reports(warehouse_with(geofences=fences[1:]), export)
-    assert export.current().names() == ["fence_id=2"]
+    written = {name: exported_bytes(folder / name) for name in folder.names()}
+    assert written == {"fence_id=-1": b"", "fence_id=2": HEADER}
+
+
+def test_a_reader_of_the_path_gets_only_the_last_export(spark, warehouse_with, folder):
+    export = CsvExport(folder)
+    with overridden(spark, MANY_PARTS):
+        export_report(warehouse_with(**london_groups(NAMES)), export)
+    (folder / "notes.txt").write_bytes(b"not ours")
+    export_report(warehouse_with(**london_groups(["last"])), export)
+    files = sorted(Path(folder.path).rglob("[!.]*"))
+    assert b"".join(map(Path.read_bytes, files)) == b"not ours" + as_python_writes(["last"])
+    assert rows(export.read(EXPORT_SCHEMA)) == [(1, "last", 1, 1)]
 
 
 def test_backfilling_one_date_replaces_only_that_date(warehouse_with):

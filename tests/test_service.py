@@ -6,15 +6,19 @@ from types import SimpleNamespace
 
 import pytest
 
+from gridfence.converters.journal import Journal
 from gridfence.converters.live import LiveService
 from gridfence.converters.recorded import RecordedService
-from gridfence.converters.service import RetryPolicy, look_up
-from tests.tables import at, rows
+from gridfence.converters.service import RetryPolicy, ServiceConverter, look_up
+from gridfence.jobs.enrich import enrich, failed_pairs
+from gridfence.plans.lookups import service_run_audit_log
+from gridfence.streaming.lookups import BackloggedLookups
+from tests.tables import at, rows, write_tables
 
 URL = "https://converter.invalid/lookup"
 GOOD = '{"status": "ok", "latitude": 51.25, "longitude": "-0.5"}'
 REFUSAL = '{"status": "error"}'
-LIVE_ONLY = ["requested_at", "http_status", "elapsed_ms"]
+LIVE_ONLY = ["requested_at", "elapsed_ms", "body", "client_error"]
 
 # What the service does for each request, by easting. None is a timeout.
 SCRIPTS = {
@@ -36,7 +40,7 @@ def scripted_service(folder, waits):
         (folder / f"{params['easting']}_{earlier}").touch()
         reply = scripts[params["easting"]][earlier]
         if reply is None:
-            raise TimeoutError
+            raise TimeoutError("too slow")
         return SimpleNamespace(status_code=reply[0], text=reply[1])
 
     return LiveService(
@@ -89,6 +93,73 @@ def test_a_replay_gives_what_the_live_service_gave(pairs, warehouse_with, tmp_pa
     assert live == replayed
 
 
+def test_a_run_records_the_real_errors_and_its_retries(warehouse_with, tmp_path):
+    warehouse = warehouse_with(captures=[(n, 1, n, 9) for n in SCRIPTS])
+    journal = Journal(warehouse)
+    summary = enrich(warehouse, ServiceConverter(scripted_service(tmp_path, []), journal=journal))
+    assert (summary.request_count, summary.retry_count, summary.backoff_seconds) == (12, 7, 10)
+    failed = rows(failed_pairs(warehouse).read(), "easting", "error", "http_status", "client_error")
+    assert failed == [(3, "refused", 200, None), (5, "no_reply", None, "TimeoutError: too slow")]
+    for _ in range(2):
+        journal.load_audit()
+        retried = rows(journal.audit.read().where("easting = 2"), "run_no", "attempt_no", "message")
+        assert retried == [(1, 1, "TimeoutError: too slow"), (1, 2, "HTTP error 503")]
+
+
+def test_a_live_run_saves_and_logs_about_every_fifty_pairs(spark, warehouse_with):
+    reply = SimpleNamespace(status_code=200, text=GOOD)
+    session = SimpleNamespace(get=lambda url, params, timeout: reply)
+    service = LiveService(URL, pause_s=0, open_session=lambda: nullcontext(session))
+    warehouse = warehouse_with(captures=[(n, 1, n, 9) for n in range(140)])
+    enrich(warehouse, ServiceConverter(service, journal=Journal(warehouse)))
+    saves = spark.read.json(f"{warehouse.store.path}/logs/service/*").where("event = 'save'")
+    assert saves.selectExpr("count(*)", "sum(converted)").first() == (3, 140)
+
+
+def test_the_audit_table_gives_the_cause_of_each_failed_request(spark, tmp_path):
+    bodies = {1: ['{"status": "ok"}', GOOD + " x", REFUSAL, GOOD], 2: ["", GOOD], 3: [None, "{}"]}
+    asked = [(easting, body) for easting, script in bodies.items() for body in script]
+    data_dir = write_tables(
+        tmp_path,
+        captures=[(n, 1, easting, 9) for n, easting in enumerate([1, 2, 3, None, None])],
+        lookup_replies=[(n, east, 9, at(0), 200, 1, body) for n, (east, body) in enumerate(asked)],
+    )
+    audit = service_run_audit_log(spark, data_dir)
+    assert rows(audit.drop("northing", "message")) == [
+        (None, 0, "error", "null_coordinate", 0, None, None, None),
+        (1, 1, "warning", "bad_position", 1, 0, 200, '{"status": "ok"}'),
+        (1, 2, "warning", "bad_body", 2, 1, 200, GOOD + " x"),
+        (1, 3, "error", "refused", 0, 2, 200, REFUSAL),
+        (2, 1, "warning", "bad_body", 1, 4, 200, ""),
+        (3, 1, "warning", "bad_body", 1, 6, 200, None),
+        (3, 2, "warning", "refused", 2, 7, 200, "{}"),
+        (3, 3, "error", "no_reply", 0, None, None, None),
+    ]
+    assert rows(audit.where("reply_id = 2"), "message") == [("refused with the status 'error'",)]
+
+
+@pytest.mark.parametrize(("limit", "made"), [(1, [1, 2, 2, 2, 2]), (3, [1, 3, 4, 2, 4])])
+def test_draining_makes_exactly_the_requests_that_it_counts(
+    pairs, warehouse_with, tmp_path, limit, made
+):
+    job = BackloggedLookups(warehouse_with(), scripted_service(tmp_path, []), RetryPolicy(1))
+    job.save_batch(pairs, batch_id=0)
+    job.drain(limit)
+    assert rows(job.result(), "easting", "requests_made") == list(zip(SCRIPTS, made))
+    assert [len(list(tmp_path.glob(f"{easting}_*"))) for easting in SCRIPTS] == made
+
+
+def test_draining_a_replay_ends_at_a_good_reply_or_with_the_recording(pairs, warehouse_with):
+    asked = [(1, 503)] * 999 + [(1, 200)] * 2 + [(2, 503)] * 40
+    replies = [(n, east, 9, at(0), code, 1, GOOD) for n, (east, code) in enumerate(asked)]
+    warehouse = warehouse_with(lookup_replies=replies)
+    job = BackloggedLookups(warehouse, RecordedService(warehouse.read("lookup_replies")))
+    job.save_batch(pairs.where("easting <= 3"), batch_id=0)
+    job.drain()
+    drained = rows(job.result(), "easting", "reply_id", "requests_made")
+    assert drained == [(1, 999, 1000), (2, None, 40), (3, None, 4)]
+
+
 def test_all_tasks_together_keep_to_one_request_per_pause(spark):
     pause, reply = 0.1, SimpleNamespace(status_code=200, text=GOOD)
     session = SimpleNamespace(get=lambda url, params, timeout: reply)

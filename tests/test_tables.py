@@ -102,6 +102,8 @@ def test_a_daily_table_replaces_only_the_dates_covered(spark, folder):
     table.replace_dates(spark.createDataFrame([(one, 1), (two, 1), (three, 1)], schema))
     table.replace_dates(spark.createDataFrame([(two, 2)], schema), [two, three])
     assert rows(table.read()) == [(one, 1), (two, 2)]
+    replaced = [folder / f"v000001-added/day={day}" for day in (two, three)]
+    assert list(superseded_folders(folder)) == replaced
 
 
 def test_an_input_may_lack_only_its_position_columns(warehouse_with):
