@@ -39,12 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     """The content of a vocabulary file. It is broadcast, so executors need no access to it."""
-    file_system, resolved = Location(spark, path).resolve()
-    stream = file_system.open(resolved)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    return Location(spark, path).read_bytes()
 
 
 class PieceCache:
