@@ -28,13 +28,15 @@ from gridfence.sources.scratch import materialize, scratch_scope
 
 # The n-gram of no words, which every predicted token ends with.
 EMPTY = 0
+# Weights are whole multiples of this. They take little room, and add up exactly in any order.
+WEIGHT_UNIT = 2.0**-24
 # Frees each step's shuffle files when the step is stored, not at some later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 # The discounts for a corpus that is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TOKENS_PER_SHARD = 750_000
-_WEIGHTS_SCHEMA = "ngram bigint, count bigint, weight double"
+_WEIGHTS_SCHEMA = "ngram bigint, count bigint, weight int"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,10 @@ def train_model(
         # A token is a known word, an unknown one, or the end of the text.
         uniform = 1 / (len(vocabulary.ids) + 2)
         shares = {EMPTY: uniform, UNKNOWN: 1 / (1 + distinct - len(vocabulary.ids))}
-        fixed = [{"ngram": key, "count": 0, "weight": math.log(p)} for key, p in shares.items()]
-        terms = _log_terms(orders, uniform).union(literal_rows(spark, fixed, _WEIGHTS_SCHEMA))
-        (location / "weights").store(terms)
+        fixed = [{"ngram": key, "count": 0, "share": share} for key, share in shares.items()]
+        constants = literal_rows(spark, fixed, "ngram bigint, count bigint, share double")
+        terms = _log_terms(orders, uniform)
+        (location / "weights").store(terms.union(constants.select(*_term(F.col("share")))))
     return model
 
 
@@ -126,20 +129,22 @@ def _log_terms(orders: list[OrderCounts], uniform: float) -> DataFrame:
             contexts, linked = _link_to_shorter(ngrams, shorter)
         backed_off = F.col("backoff") * F.col("suffix_probability")
         probability = F.col("discounted") / F.col("total") + backed_off
-        shorter = materialize(
-            linked.select(
-                "ngram",
-                "count",
-                F.col("own_total").alias("total"),
-                probability.alias("probability"),
-                F.log(probability / backed_off).alias("weight"),
-            )
-        )
+        stored = _term(probability / backed_off)
+        if counts is not orders[-1]:
+            stored += [F.col("own_total").alias("total"), probability.alias("probability")]
+        # Sorted keys compress to about half.
+        shorter = materialize(linked.select(*stored).sortWithinPartitions("ngram"))
         terms.append(shorter.select("ngram", "count", "weight"))
-        terms.append(contexts.select("context", "count", F.log("backoff")))
+        terms.append(contexts.withColumnRenamed("context", "ngram").select(_term(F.col("backoff"))))
     return functools.reduce(DataFrame.union, terms)
 
 
+def _term(factor: Column) -> list[Column]:
+    """The columns of a row of the model, for a factor that its n-gram brings to a probability."""
+    weight = F.rint(F.log(factor) / WEIGHT_UNIT).cast("int").alias("weight")
+    return [F.col("ngram"), F.col("count"), weight]
+
+
 def _discounted(counts: OrderCounts) -> Column:
     by_count = F.lit([0.0, *discounts(counts.counts_of_counts)])
     return F.col("adjusted") - by_count[F.least("adjusted", F.lit(3)).cast("int")]

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridfence.llm.batches import PerWorker, owners, text_chunks
 from gridfence.llm.documents import whole_text
-from gridfence.llm.kneser_ney import EMPTY, FREE_SHUFFLES, NgramModel
+from gridfence.llm.kneser_ney import EMPTY, FREE_SHUFFLES, WEIGHT_UNIT, NgramModel
 from gridfence.llm.ngram_counts import most_frequent
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
@@ -44,8 +44,6 @@ from gridfence.sources.scratch import materialize
 _NGRAMS_PER_SHARD = 2_000_000
 _DOCUMENTS_PER_SHARD = 5_000
 _NGRAMS_PER_PARCEL_RUN = 500_000
-# Weights are rounded to multiples of this, so that doubles add them up exactly in any order.
-_WEIGHT_STEP = 2.0**-24
 _QUANTILE_ACCURACY = 10_000
 
 # A parcel without a `block` is part of the model. One with a `roster` lists a block's documents.
@@ -77,7 +75,7 @@ class _Head:
         is_word = F.col("ngram") < 1 << id_bits(vocabulary.order)
         by_id = np.zeros(FIRST_WORD + len(vocabulary.ids))
         for batch in weights.where(is_word).drop("count").toArrow().to_batches():
-            np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy())
+            np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy().astype(float))
         by_id[START + 1 :] += by_id[EMPTY]
         frequent = most_frequent(weights.where(~is_word), size).drop("count")
         return cls(vocabulary, by_id, *_arrays(frequent.toArrow()))
@@ -118,9 +116,7 @@ def score_documents(
     """
     if waves < 1:
         raise ValueError(f"scoring takes at least one wave, not {waves}")
-    spark = documents.sparkSession
-    rounded = F.rint(F.col("weight") / _WEIGHT_STEP) * _WEIGHT_STEP
-    weights = model.weights().withColumn("weight", rounded)
+    spark, weights = documents.sparkSession, model.weights()
     head = _Head.of(model.vocabulary(), weights, broadcast_ngrams)
     shared = PerWorker(spark, lambda: head)
     shards = max(
@@ -161,7 +157,7 @@ def judge_by_quantile(scores: DataFrame, keep_share: float = 0.9) -> DataFrame:
 
 
 def _arrays(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return summed(weights["ngram"].to_numpy(), weights["weight"].to_numpy())
+    return summed(weights["ngram"].to_numpy(), weights["weight"].to_numpy().astype(float))
 
 
 def _sharded_model(weights: DataFrame, shards: int) -> DataFrame:
@@ -236,7 +232,7 @@ def _totals(answers: DataFrame) -> DataFrame:
         log_probability = np.zeros(len(roster))
         for parcel in block.select(["keys", "values"]).to_pylist():
             places, sums = unpack(parcel, np.float64)
-            log_probability[places] += sums
+            log_probability[places] += sums * WEIGHT_UNIT
         perplexity = np.exp(-log_probability[roster["place"]] / roster["tokens"].to_numpy())
         return roster.drop_columns("place").append_column("perplexity", [perplexity])
 
