@@ -54,9 +54,9 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """Each `digest` that the index lacks, with the largest `doc_id` that has it."""
-        offered = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        in_buckets = offered.repartition(self.buckets, "digest")
-        return in_buckets.join(self.entries().hint("merge"), "digest", "left_anti")
+        # Stored, or Spark would move the join below the aggregate, where a digest can be hot.
+        offered = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        return offered.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame, batch: str) -> None:
         """Append the unseen digests. After a failure, adding them again completes the work."""

@@ -46,7 +46,7 @@ def test_the_anti_join_merges_buckets_without_shuffling_the_index(spark, folder)
     index.add(digests.where("doc_id < 30"), "first")
     unseen = index.unseen(digests)
     plan = unseen._jdf.queryExecution().executedPlan().toString()
-    join, _, index_side = plan.partition("Range (")
+    join, _, index_side = plan.partition("FileScan")
     assert "SortMergeJoin" in join and "LeftAnti" in join
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
     assert rows(unseen, "keep_id") == [(n,) for n in range(30, 50)]
