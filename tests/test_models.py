@@ -183,7 +183,7 @@ def test_a_long_run_of_failures_overrules_the_usual_rate(spark, tmp_path):
     # Made-up replies: overloads always pass, except for some pairs that never get an answer.
     good = '{"status": "ok", "latitude": 1, "longitude": 2}'
     asked = [((easting, 0), status) for easting in range(300) for status in [503] * 4 + [200]]
-    asked += [((easting, 1), 503) for easting in range(25) for _ in range(30)]
+    asked += [((easting, 1), 503) for easting in range(5) for _ in range(150)]
     replies = [(n, *pair, at(0), status, 1, good) for n, (pair, status) in enumerate(asked)]
     chances = learning.learn_retry_success(spark, write_tables(tmp_path, lookup_replies=replies))
     chance_of = dict(rows(chances, "reply_id", "probability"))
