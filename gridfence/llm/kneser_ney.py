@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridfence.llm.batches import PerWorker
 from gridfence.llm.documents import whole_text
 from gridfence.llm.ngram_counts import OrderCounts, count_ngrams, count_words, most_frequent
 from gridfence.llm.ngram_keys import FIRST_WORD, UNKNOWN, Vocabulary, id_bits
@@ -45,13 +46,15 @@ class NgramModel:
 
     location: Location
 
-    def vocabulary(self) -> Vocabulary:
-        """The words, which are no more than the training's `max_words`."""
+    @functools.cached_property
+    def vocabulary(self) -> PerWorker:
+        """The `Vocabulary` of at most `max_words`, broadcast once for training and scoring."""
         spark = self.location.spark
         order = spark.read.parquet((self.location / "settings").path).first().order
         words = spark.read.parquet((self.location / "words").path)
         by_count = words.orderBy(F.desc("count"), "word").select("word")
-        return Vocabulary.of(order, by_count.toArrow()["word"].to_numpy())
+        vocabulary = Vocabulary.of(order, by_count.toArrow()["word"].to_numpy())
+        return PerWorker(spark, lambda: vocabulary)
 
     def weights(self) -> DataFrame:
         """A row for each `weight` of each `ngram`, with the n-gram's `count` in training."""
@@ -85,14 +88,13 @@ def train_model(
         words = materialize(count_words(texts))
         distinct, tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         (location / "settings").store(literal_rows(spark, [{"order": order}], "order int"))
-        (location / "words").store(most_frequent(words, max_words))
-        vocabulary = model.vocabulary()
+        known_words = (location / "words").store(most_frequent(words, max_words)).count()
 
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / _TOKENS_PER_SHARD))
-        orders = count_ngrams(texts, vocabulary, min_count, shards)
+        orders = count_ngrams(texts, model.vocabulary, order, min_count, shards)
         # A token is a known word, an unknown one, or the end of the text.
-        uniform = 1 / (len(vocabulary.ids) + 2)
-        shares = {EMPTY: uniform, UNKNOWN: 1 / (1 + distinct - len(vocabulary.ids))}
+        uniform = 1 / (known_words + 2)
+        shares = {EMPTY: uniform, UNKNOWN: 1 / (1 + distinct - known_words)}
         fixed = [{"ngram": key, "count": 0, "share": share} for key, share in shares.items()]
         constants = literal_rows(spark, fixed, "ngram bigint, count bigint, share double")
         terms = _log_terms(orders, uniform)

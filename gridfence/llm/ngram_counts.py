@@ -23,7 +23,6 @@ from gridfence.llm.batches import PerWorker, text_chunks
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
     START,
-    Vocabulary,
     by_shard,
     hashed_words,
     id_bits,
@@ -77,22 +76,21 @@ def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: Vocabulary, min_count: int, shards: int
+    texts: DataFrame, vocabulary: PerWorker, longest: int, min_count: int, shards: int
 ) -> list[OrderCounts]:
     """The counts of each order from 1 up. Words are always frequent, others from `min_count`."""
-    shared = PerWorker(texts.sparkSession, lambda: vocabulary)
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, BLOCK_BYTES):
-            keys, _ = shared.get().keys(block["text"])
+            keys, _ = vocabulary.get().keys(block["text"])
             keys, counts = np.unique(keys[keys != START], return_counts=True)
             yield _parcels(keys, counts[:, None] * [1, 1, 0], shards)
 
-    spark, bits = texts.sparkSession, id_bits(vocabulary.order)
+    spark, bits = texts.sparkSession, id_bits(longest)
     parcels, orders = texts.mapInArrow(count_longest, _PARCEL_SCHEMA), []
     kept = scratch_location(spark)
     with scratch_scope(spark):
-        for order in range(vocabulary.order, 0, -1):
+        for order in range(longest, 0, -1):
             lowest_key = 1 << bits * (order - 1)
             table = materialize(_merged(parcels, shards, lowest_key, min_count if order > 1 else 0))
             sums = table.agg(*[F.sum(F.col("counts_of_counts")[n]) for n in range(4)]).first()

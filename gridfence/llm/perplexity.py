@@ -65,7 +65,7 @@ _PARCELS = pa.schema(
 class _Head:
     """The part of a model that every task has: all words, and the most frequent longer n-grams."""
 
-    vocabulary: Vocabulary
+    order: int
     word_weights: np.ndarray
     ngrams: np.ndarray
     weights: np.ndarray
@@ -78,14 +78,14 @@ class _Head:
             np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy().astype(float))
         by_id[START + 1 :] += by_id[EMPTY]
         frequent = most_frequent(weights.where(~is_word), size).drop("count")
-        return cls(vocabulary, by_id, *_arrays(frequent.toArrow()))
+        return cls(vocabulary.order, by_id.astype(np.int32), *_arrays(frequent.toArrow()))
 
     def weigh(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each text's sum of the weights held here, and the other n-grams with their texts."""
-        bits, text_of = id_bits(self.vocabulary.order), owners(bounds).astype(np.uint16)
-        sums = np.add.reduceat(self.word_weights[keys & (1 << bits) - 1], bounds[:-1])
+        bits, text_of = id_bits(self.order), owners(bounds).astype(np.uint16)
+        sums = np.add.reduceat(self.word_weights[keys & (1 << bits) - 1], bounds[:-1], dtype=float)
         other_ngrams, other_texts = [keys[:0]], [text_of[:0]]
-        for order in range(2, self.vocabulary.order + 1):
+        for order in range(2, self.order + 1):
             long_enough = keys >= 1 << bits * (order - 1)
             ngrams = keys[long_enough] & (1 << bits * order) - 1
             ascending = np.argsort(ngrams)
@@ -117,7 +117,7 @@ def score_documents(
     if waves < 1:
         raise ValueError(f"scoring takes at least one wave, not {waves}")
     spark, weights = documents.sparkSession, model.weights()
-    head = _Head.of(model.vocabulary(), weights, broadcast_ngrams)
+    head = _Head.of(model.vocabulary.get(), weights, broadcast_ngrams)
     shared = PerWorker(spark, lambda: head)
     shards = max(
         spark.sparkContext.defaultParallelism,
@@ -131,7 +131,7 @@ def score_documents(
     with overridden(spark, FREE_SHUFFLES):
         for wave in range(waves):
             due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            parcels = _requests(due, shared, shards).union(sharded_model)
+            parcels = _requests(due, model.vocabulary, shared, shards).union(sharded_model)
             scored.append(materialize(_totals(_answers(parcels, shards))))
     return functools.reduce(DataFrame.union, scored)
 
@@ -180,15 +180,15 @@ def _sharded_model(weights: DataFrame, shards: int) -> DataFrame:
     return weights.drop("count").mapInArrow(deal, from_arrow_schema(_PARCELS))
 
 
-def _requests(texts: DataFrame, shared: PerWorker, shards: int) -> DataFrame:
+def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, shards: int) -> DataFrame:
     """For each block, a parcel of n-grams per shard, and its roster with the sums so far."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, block in enumerate(text_chunks(batches, BLOCK_BYTES)):
-            head, distinct = shared.get(), block["text"].dictionary_encode()
-            keys, bounds = head.vocabulary.keys(distinct.dictionary)
-            sums, ngrams, places = head.weigh(keys, bounds)
+            distinct = block["text"].dictionary_encode()
+            keys, bounds = vocabulary.get().keys(distinct.dictionary)
+            sums, ngrams, places = head.get().weigh(keys, bounds)
             roster = (
                 block.drop_columns("text")
                 .append_column("tokens", np.diff(bounds)[distinct.indices] - 1)
