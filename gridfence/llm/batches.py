@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 10_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SURROGATES = slice(0xD800, 0xE000)
 
 
@@ -30,6 +31,15 @@ class PerWorker:
         return slot["built"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 8 MB at a time instead of 64, unless the session has its own setting.
+
+    Both the JVM and the worker hold several copies of a batch, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def chunk_slices(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
     """Runs of texts within both limits. A text above `max_bytes` is a run of its own."""
     _, bounds = flat_bytes(texts)
