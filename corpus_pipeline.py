@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfence.llm.batches import use_small_batches
 from gridfence.llm.documents import read_documents
 from gridfence.llm.exact_dedup import DigestIndex, drop_copies
 from gridfence.llm.language_id import keep_languages, learn_languages
@@ -32,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has a `lang` to learn from, only those without a letter go.
     """
+    use_small_batches(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
