@@ -5,6 +5,9 @@ identify someone, since they hold a digit, an @ or an underscore. Those with a v
 are the seeds. The words around a mention are its *patterns*, such as "call me on _". Patterns and
 distinct mentions form a graph, in which trust flows back and forth: a pattern is as confident as
 the mentions that it finds, and a confident pattern vouches for mentions that no format knows.
+
+In a large corpus, "the _" stands before many seeds by chance, and would vouch for any number.
+So a pattern takes part only if it doesn't fit plain words far more often than mentions.
 """
 
 from dataclasses import dataclass
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridfence.llm.documents import row_key, whole_text, with_findings
 from gridfence.llm.expressions import let
+from gridfence.llm.pii_patterns import count_plain_uses, patterns_between
 from gridfence.llm.pii_spans import (
     DISCOVERED,
     FORMATS,
@@ -57,12 +61,15 @@ class Bootstrap:
     counter-examples and `unknown_weight` for each unknown mention. From `min_confidence` up, which
     takes at least three seeds, it passes on its confidence times `decay`. A mention takes the best
     that it is offered. This goes on for `rounds`, or until no more mentions are found.
+
+    A pattern has no say if it fits over `max_plain_uses` plain words for each distinct mention.
     """
 
     rounds: int = 3
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     decay: float = 0.9
+    max_plain_uses: int = 100
 
 
 def find_personal_data(
@@ -79,7 +86,7 @@ def find_personal_data(
     """
     scanned = materialize(_scan(documents))
     mentions = scanned.select("row_key", F.inline("mentions"))
-    found = discover_identifiers(mentions, seeds, bootstrap).select("value")
+    found = discover_identifiers(documents, mentions, seeds, bootstrap).select("value")
     added = materialize(
         lookup_join(mentions, found, ["value"], "left_semi")
         .groupBy("row_key")
@@ -119,17 +126,18 @@ def redact_personal_data(
 
 
 def discover_identifiers(
-    mentions: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+    documents: DataFrame,
+    mentions: DataFrame,
+    seeds: DataFrame | None = None,
+    bootstrap: Bootstrap = Bootstrap(),
 ) -> DataFrame:
     """The `value` and `trust` of the mentions that no base kind accepts, but patterns or seeds do.
 
-    A mention has its `value` and the text `before` and `after` it.
+    A mention has its `value`, and the text `before` and `after` it in one of the documents.
     """
-    graph = materialize(
-        mentions.select("value", F.explode(_patterns()).alias("pattern"))
-        .distinct()
-        .withColumn("label", _label(F.col("value")))
-    )
+    pattern = F.explode(patterns_between(F.col("before"), F.col("after"))).alias("pattern")
+    links = mentions.select("value", pattern).distinct().withColumn("label", _label(F.col("value")))
+    graph = _selective_part(materialize(links), documents, bootstrap)
     unknown = graph.where(F.col("label").isNull()).drop("label")
     given = (graph.limit(0) if seeds is None else seeds).select("value", F.lit(1.0).alias("trust"))
     found, count = given.distinct(), None
@@ -146,7 +154,7 @@ def discover_identifiers(
 
 
 def _scan(documents: DataFrame) -> DataFrame:
-    """The only pass over the texts: each row's `base_spans` and `mentions`."""
+    """Each row's `base_spans` and `mentions`."""
 
     def search(text: Column) -> Column:
         mentions = F.filter(
@@ -160,19 +168,28 @@ def _scan(documents: DataFrame) -> DataFrame:
     )
 
 
-def _patterns() -> Column:
-    """A mention's contexts: one word before, two before, one after, and one on each side."""
-    before, after = (F.regexp_replace(F.lower(side), r"\s+", " ") for side in ("before", "after"))
+def _selective_part(graph: DataFrame, documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The links of the patterns that single mentions out from the plain words of all texts.
 
-    def words(side: Column, pattern: str) -> Column:
-        return F.regexp_substr(side, F.lit(pattern))
-
-    last = words(before, r"\p{L}++[^\p{L}\p{N}]{0,4}\z")
-    last_two = words(before, r"(?:\p{L}++[^\p{L}\p{N}]{0,4}){2}\z")
-    following = words(after, r"\A[^\p{L}\p{N}]{0,4}\p{L}+")
-    slot = F.lit("_")
-    contexts = [(last, slot), (last_two, slot), (slot, following), (last, slot, following)]
-    return F.array_compact(F.array(*[F.concat(*parts) for parts in contexts]))
+    Only a pattern that could ever vouch for an unknown mention is worth counting.
+    """
+    label = F.col("label")
+    best_support = F.count_if(~label.eqNullSafe(0))
+    can_convince = best_support / (best_support + 1) >= bootstrap.min_confidence
+    can_vouch = (can_convince & F.bool_or(label.isNull())).alias("can_vouch")
+    by_pattern = graph.groupBy("pattern").agg(F.count("*").alias("mentions"), can_vouch)
+    hopeful = materialize(by_pattern.where("can_vouch"))
+    if hopeful.isEmpty():
+        return graph.limit(0)
+
+    def without_mentions(text: Column) -> Column:
+        # No pattern reaches across a digit.
+        return F.when(text.rlike(_TELLTALE), F.regexp_replace(text, _MENTION, "0")).otherwise(text)
+
+    plain = documents.select(let(whole_text(), without_mentions).alias("text"))
+    is_selective = F.col("plain_uses") <= F.col("mentions") * bootstrap.max_plain_uses
+    selective = materialize(count_plain_uses(plain, hopeful).where(is_selective).select("pattern"))
+    return materialize(lookup_join(graph, selective, ["pattern"], "left_semi"))
 
 
 def _label(value: Column) -> Column:

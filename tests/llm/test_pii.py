@@ -6,12 +6,14 @@ Every address, number and handle here is made up for the tests.
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from gridfence.llm.pii import Bootstrap, find_personal_data, redact_personal_data
+from gridfence.llm.pii_patterns import count_plain_uses
 from gridfence.llm.queries import personal_data_spans
-from tests.llm.corpus import frame, in_order, stored
+from tests.llm.corpus import frame, in_order, prose, stored
 from tests.tables import rows
 
 
@@ -98,6 +100,40 @@ def test_neither_copies_of_one_seed_nor_a_vague_context_make_a_pattern(spark):
     assert discovered(spark, copies + vague) == set()
 
 
+@pytest.mark.parametrize("scale", [1, 10])
+def test_a_common_word_beside_many_seeds_vouches_for_nothing(spark, scale):
+    by_chance = [f"{prose(n, 1)}The 10.0.0.{n}" for n in range(6 * scale)]
+    by_chance.append("Fit the part-4471")
+    hundred_uses_each = ["The cat saw the\tdog. " * 50] * len(by_chance)
+    at_the_limit = [*by_chance, *hundred_uses_each, *PHONES, LOCAL_NUMBERS[0]]
+    assert discovered(spark, at_the_limit) == {"part-4471", "020 7946 0100"}
+    assert discovered(spark, [*at_the_limit, "The end"]) == {"020 7946 0100"}
+
+
+def test_copies_of_a_mention_are_no_plain_uses_of_its_pattern(spark):
+    texts = [f"Mail to jo{n}@example.org" for n in range(5)] + ["Mail to jo_4471"]
+    assert discovered(spark, texts + texts[:1] * 1000) == {"jo_4471"}
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_plain_uses_match_a_count_word_by_word(request, spark, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    texts = [prose(n, 300, lang) for n, lang in enumerate(["en", "de", "ru"])] * 2
+    texts += ["", " - ", "One", "(One,\r\n TWO) three", None]
+    expected = Counter({"never seen _": 0})
+    for text in filter(None, texts):
+        parts = re.split(r"([^\W\d_]+)", re.sub(r"\s+", " ", text.lower()))
+        for word in range(1, len(parts), 2):
+            for before, after in [(2, 0), (4, 0), (0, 2), (2, 2)]:
+                if before < word < len(parts) - after:
+                    around = [*parts[word - before : word], "_", *parts[word + 1 :][:after]]
+                    expected["".join(around)] += 1
+    patterns = spark.createDataFrame([(pattern,) for pattern in expected], "pattern string")
+    counted = count_plain_uses(frame(spark, list(enumerate(texts))), patterns)
+    assert dict(counted.collect()) == dict(expected)
+
+
 def test_given_seeds_are_marked_and_teach_patterns(spark):
     texts = [f"Patient no. PX-10{n}" for n in range(5)]
     seeds = spark.createDataFrame([(f"PX-10{n}",) for n in range(4)], "value string")
