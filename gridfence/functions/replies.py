@@ -30,6 +30,15 @@ _USUAL_REPLY = (
     rf'"latitude":({_PLAIN},"longitude":{_PLAIN})\}}\z'
 )
 
+# The JSON parser refuses numbers of over 1000 digits. The second group is the next long number
+# outside strings, and the first is all that comes before it.
+_LONG_NUMBER_CHARS = 1000
+_UP_TO_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++'
+    rf"|[0-9.eE+-]{{1,{_LONG_NUMBER_CHARS}}}+(?![0-9.eE+-]))*+)"
+    rf"({_PLAIN}(?:[eE][+-]?+[0-9]++)?+)(?=\s*+(?:[,}}\]]|\z))"
+)
+
 
 def is_accepted() -> Column:
     """Whether a judged reply gave a position."""
@@ -121,9 +130,14 @@ def _parse_up_to_mark(opened: Column, mark: Column) -> Column:
     only if nothing does.
     """
     comma = F.when(opened == "{", "").otherwise(",")
-    text = F.concat(opened, comma, F.lit('"end_mark":"'), mark, F.lit('"}'))
+    text = F.concat(_quote_long_numbers(opened), comma, F.lit('"end_mark":"'), mark, F.lit('"}'))
     return F.from_json(text, _MEMBERS, _STRICT_JSON)
 
 
+def _quote_long_numbers(text: Column) -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_LONG_NUMBER, '$1"$2"')
+    return F.when(F.octet_length(text) > _LONG_NUMBER_CHARS, quoted).otherwise(text)
+
+
 def _number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

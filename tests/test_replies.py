@@ -88,6 +88,15 @@ def test_tricky_bodies(spark):
     assert_judged_like_python(spark, [(200, body) for body in bodies])
 
 
+def test_very_long_numbers_are_judged_like_short_ones(spark):
+    digits = "7" * 1500
+    values = [digits, f"-0.{digits}e+1", f"[1, {digits} ,{digits}]", f'"a\\" {digits},"']
+    values += [f"0{digits}", f"{digits}.", f"{{{digits}:1}}", digits[:1000], digits[:1001]]
+    ignored = [f'{GOOD[:-1]},"fine":true,"extra":{value}}}' for value in values]
+    as_latitude = [GOOD.replace("51.5", value) for value in values]
+    assert_judged_like_python(spark, [(200, body) for body in ignored + as_latitude])
+
+
 def test_the_status_decides_before_the_body(spark):
     statuses = [None, 100, 302, 399, 400, 503, 599, 600]
     assert_judged_like_python(spark, [(status, GOOD) for status in statuses])
