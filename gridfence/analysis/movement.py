@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, decoded_pair, on_grid, pair_code, squared_distance
-from gridfence.operators.sequence import in_sequence
-from gridfence.sources.scratch import materialize
+from gridfence.operators.sequence import in_runs, in_sequence
 
 
 def strays(captures: DataFrame, jump_m: int = 1000, rest_m: int = 50) -> DataFrame:
@@ -24,41 +23,30 @@ def strays(captures: DataFrame, jump_m: int = 1000, rest_m: int = 50) -> DataFra
 
 
 def stays(captures: DataFrame, step_m: int = 5) -> DataFrame:
-    """Each run of a device's captures in which no step is longer than `step_m`.
-
-    Only the captures that begin or end a stay go on from the first pass. In a device's order
-    they alternate, so numbering them pairs each beginning with its end.
-    """
-    begins = F.col("previous").isNull() | _is_beyond("previous", step_m)
-    ends = F.col("next").isNull() | _is_beyond("next", step_m)
-    boundaries = materialize(
-        _tracks(captures)
-        .select(
-            "device_id",
-            "capture_id",
-            *PAIR,
-            F.col("row_no").alias("capture_no"),
-            F.explode(F.array(F.when(begins, False), F.when(ends, True))).alias("is_end"),
-        )
-        .where(F.col("is_end").isNotNull())
-    )
+    """Each run of a device's captures in which no step is longer than `step_m`."""
+    moved = _is_beyond("previous", step_m)
+    first_pair = decoded_pair(F.min_by("code", "capture_id"))
     return (
-        in_sequence(boundaries, ["device_id"], ["capture_id", "is_end"])
-        .groupBy("device_id", F.expr("(row_no + 1) div 2").alias("stay_no"))
+        in_runs(_coded(captures), ["device_id"], ["capture_id"], F.col("code"), moved)
+        .groupBy("device_id", F.col("run_no").alias("stay_no"))
         .agg(
             F.min("capture_id").alias("first_capture_id"),
             F.max("capture_id").alias("last_capture_id"),
-            (F.max("capture_no") - F.min("capture_no") + 1).alias("capture_count"),
-            *[F.min_by(part, "capture_id").alias(part) for part in PAIR],
+            F.count("*").alias("capture_count"),
+            *[first_pair[part].alias(part) for part in PAIR],
         )
     )
 
 
+def _coded(captures: DataFrame) -> DataFrame:
+    """The on-grid captures that have a device, each with its pair as one `code`."""
+    usable = captures.where(F.col("device_id").isNotNull() & on_grid())
+    return usable.select("device_id", "capture_id", pair_code(*map(F.col, PAIR)).alias("code"))
+
+
 def _tracks(captures: DataFrame) -> DataFrame:
     """Each device's on-grid captures in order, with the codes of the pairs before and after."""
-    usable = captures.where(F.col("device_id").isNotNull() & on_grid())
-    packed = usable.select("device_id", "capture_id", pair_code(*map(F.col, PAIR)).alias("code"))
-    ordered = in_sequence(packed, ["device_id"], ["capture_id"], adjacent=F.col("code"))
+    ordered = in_sequence(_coded(captures), ["device_id"], ["capture_id"], adjacent=F.col("code"))
     return ordered.withColumns({part: _pair_of("code")[part] for part in PAIR})
 
 
@@ -67,4 +55,4 @@ def _pair_of(code: str) -> Column:
 
 
 def _is_beyond(neighbour: str, metres: int) -> Column:
-    return squared_distance(F.struct(*PAIR), _pair_of(neighbour)) > metres**2
+    return squared_distance(_pair_of("code"), _pair_of(neighbour)) > metres**2

@@ -9,6 +9,7 @@ from gridfence.operators.skew import HotKeys
 from gridfence.sources.scratch import materialize
 
 _UNSPLIT = -1
+_PART = ["_group", "_slice"]
 
 
 def in_sequence(
@@ -30,12 +31,47 @@ def in_sequence(
     hot = HotKeys.find(rows, group) if hot is None else hot
     shown = F.lit(True) if adjacent is None else adjacent
     if hot:
-        numbered = _windowed_in_slices(rows, group, order, shown, hot)
+        numbered = _windowed_in_slices(rows, group, order, shown, hot).drop(*_PART)
     else:
         numbered = _windowed(rows, group, order, shown)
     return numbered.drop("previous", "next") if adjacent is None else numbered
 
 
+def in_runs(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], adjacent: Column, breaks: Column
+) -> DataFrame:
+    """`in_sequence`, with each group's runs of rows numbered from 1 as `run_no`.
+
+    A run begins at a group's first row and wherever `breaks` holds, which may use `previous`. The
+    count shares the rows' shuffle and sort. Only hot groups are windowed a second time, to tell
+    each slice how many runs began before it.
+    """
+    hot = HotKeys.find(rows, group)
+    begun = F.count_if(F.col("previous").isNull() | breaks)
+
+    def so_far(*keys: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return begun.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if not hot:
+        return _windowed(rows, group, order, adjacent).withColumn("run_no", so_far(*group))
+    numbered = _windowed_in_slices(rows, group, order, adjacent, hot)
+    through_slice = F.sum("runs").over(Window.partitionBy("_group").orderBy("_slice"))
+    # Only the first group of a slice can have begun in another: one row per slice.
+    carried = (
+        numbered.where(F.col("_slice") != _UNSPLIT)
+        .groupBy(*_PART)
+        .agg(begun.alias("runs"))
+        .select(*_PART, (through_slice - F.col("runs")).alias("_runs_before"))
+        .where(F.col("_runs_before") > 0)
+    )
+    return (
+        numbered.join(F.broadcast(carried), _PART, "left")
+        .withColumn("run_no", so_far(*group, "_slice") + F.zeroifnull("_runs_before"))
+        .drop(*_PART, "_runs_before")
+    )
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], count: int, name: str
 ) -> DataFrame:
@@ -75,9 +111,10 @@ def _windowed_in_slices(
     seams = F.broadcast(_seams(sliced, group, order, shown))
     return (
         local.withColumn("_group", F.struct(*group))
-        .join(seams, ["_group", "_slice"], "left")
+        .join(seams, _PART, "left")
         .select(
             *rows.columns,
+            *_PART,
             (F.col("row_no") + F.coalesce("_rows_before", F.lit(0))).alias("row_no"),
             F.coalesce("previous", "_row_before").alias("previous"),
             F.coalesce("next", "_row_after").alias("next"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridfence.functions.boxes import BoundingBox
 from gridfence.operators.bands import with_holding_boxes
 from gridfence.operators.components import connected_components
-from gridfence.operators.sequence import in_sequence
+from gridfence.operators.sequence import in_runs, in_sequence
 from gridfence.operators.skew import HotKeys, fits_broadcast, lookup_join
 from gridfence.session import BROADCAST_BYTES, overridden
 from tests.brute_force import components
@@ -121,3 +121,20 @@ def test_the_boxes_that_hold_a_position_on_or_beside_their_edges(spark, count):
     )
     found = rows(with_holding_boxes(table, boxes), "id", "box_count", "first_box")
     assert found == [(number, *holding(*position)) for number, position in positions]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_runs_are_numbered_across_the_slices_of_hot_groups(spark):
+    draw, expected = random.Random(3), []
+    # Each group's key, its size, and the chance that its value changes from one row to the next.
+    for key, size, chance in [(7, 600, 0.3), (None, 300, 0.01), (8, 300, 0), (9, 3, 1), (1, 1, 0)]:
+        run_no = 1
+        for _ in range(size):
+            expected.append((len(expected), key, run_no))
+            run_no += draw.random() < chance
+    shuffled = [(place, key, run_no % 2) for place, key, run_no in expected]
+    draw.shuffle(shuffled)
+    values = spark.createDataFrame(shuffled, "place int, key int, value int")
+    changes = F.col("value") != F.col("previous")
+    numbered = in_runs(values, ["key"], ["place"], F.col("value"), changes)
+    assert rows(numbered, "place", "key", "run_no") == expected
