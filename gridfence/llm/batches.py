@@ -1,5 +1,6 @@
 """Numpy views of Arrow batches, in portions small enough to bound a Python worker's memory."""
 
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -27,10 +28,18 @@ class PerWorker:
         """This worker's object."""
         slot = self._slot.value
         if "built" not in slot:
+            _release_unused_memory()
             slot["built"] = cloudpickle.loads(slot["recipe"])()
         return slot["built"]
 
 
+def _release_unused_memory() -> None:
+    """Hand back what earlier stages freed, which a reused worker's allocators would else keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Send Python workers 8 MB at a time instead of 64, unless the session has its own setting.
 
