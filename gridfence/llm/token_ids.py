@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from gridfence.sources.location import Location
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
+# About 20 MB in each Python worker.
 CACHED_PIECES = 600_000
 
 
@@ -45,6 +46,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 class PieceCache:
     """Encodes texts piece by piece, and asks `encode` only about pieces that it doesn't remember.
 
+    Pieces and their ids lie in two Arrow arrays, which take a fifth of a dictionary's memory.
     Frequent pieces turn up early, so a full cache forgets its newest quarter.
     """
 
@@ -53,19 +55,32 @@ class PieceCache:
     ) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._pieces)
 
     def encode(self, data: np.ndarray, pieces: np.ndarray, texts: np.ndarray) -> pa.Array:
         """The ids of each text. `pieces` and `texts` are bounds in `data`; pieces tile texts."""
         coded = cut_bytes(data, pieces).dictionary_encode()
-        distinct = as_bytes(coded.dictionary)
-        found = list(map(self._known.get, distinct))
-        gaps = [place for place, ids in enumerate(found) if ids is None]
-        if gaps:
-            for place, ids in zip(gaps, self._encode([distinct[place] for place in gaps])):
-                found[place] = self._known[distinct[place]] = ids
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        ids, bounds = flat_bytes(pa.array(found, pa.large_binary()).take(coded.indices))
+        places = self._remember(coded.dictionary)
+        ids, bounds = flat_bytes(self._ids.take(places).take(coded.indices))
+        if len(self) > self._capacity:
+            kept = self._capacity * 3 // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
         return cut_bytes(ids, bounds[np.searchsorted(pieces, texts)])
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Add the pieces that are new, and give the place of each piece in the cache."""
+        # The hash table is built on the few pieces that are asked for, not on the many known.
+        asked_as = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        gaps = np.flatnonzero(places < 0)
+        if len(gaps):
+            new = distinct.take(gaps)
+            encoded = pa.array(self._encode(as_bytes(new)), pa.binary())
+            places[gaps] = len(self) + np.arange(len(gaps))
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._ids = pa.concat_arrays([self._ids, encoded])
+        return places
