@@ -18,8 +18,9 @@ from gridfence.sources.location import Location
 
 ID_TYPE = np.dtype("<u4")
 
-# About 20 MB in each Python worker.
+# What each Python worker remembers. Words reach the first limit, and long blobs the second.
 CACHED_PIECES = 600_000
+CACHED_BYTES = 32 << 20
 
 
 def id_count(ids: str = "ids") -> Column:
@@ -51,10 +52,13 @@ class PieceCache:
     """
 
     def __init__(
-        self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = CACHED_PIECES
+        self,
+        encode: Callable[[list[bytes]], list[bytes]],
+        capacity: int = CACHED_PIECES,
+        max_bytes: int = CACHED_BYTES,
     ) -> None:
         self._encode = encode
-        self._capacity = capacity
+        self._capacity, self._max_bytes = capacity, max_bytes
         self._pieces = self._ids = pa.array([], pa.binary())
 
     def __len__(self) -> int:
@@ -65,9 +69,7 @@ class PieceCache:
         coded = cut_bytes(data, pieces).dictionary_encode()
         places = self._remember(coded.dictionary)
         ids, bounds = flat_bytes(self._ids.take(places).take(coded.indices))
-        if len(self) > self._capacity:
-            kept = self._capacity * 3 // 4
-            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
+        self._forget_if_full()
         return cut_bytes(ids, bounds[np.searchsorted(pieces, texts)])
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
@@ -84,3 +86,11 @@ class PieceCache:
             self._pieces = pa.concat_arrays([self._pieces, new])
             self._ids = pa.concat_arrays([self._ids, encoded])
         return places
+
+    def _forget_if_full(self) -> None:
+        held = self._pieces.total_values_length + self._ids.total_values_length
+        if len(self) > self._capacity or held > self._max_bytes:
+            ends = (flat_bytes(self._pieces)[1] + flat_bytes(self._ids)[1])[1:]
+            fitting = int(np.searchsorted(ends, self._max_bytes * 3 // 4, side="right"))
+            kept = min(self._capacity * 3 // 4, fitting)
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]

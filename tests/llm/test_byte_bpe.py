@@ -86,6 +86,22 @@ def test_a_full_cache_changes_no_result(ranks, library):
     assert asked == [b" aa", b" bb", b" cc", b" dd", b" ee", b" dd", b" ee"]
 
 
+def test_long_pieces_cannot_swell_the_cache(ranks, library):
+    cache = PieceCache(PairMerger(ranks).encode, max_bytes=100)
+    for letter in "xyz":
+        text = " aa " + letter * 200
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids = cache.encode(data, np.array([0, 3, len(text)]), np.array([0, len(text)]))
+        assert ids.to_pylist() == [library(text)]
+        assert len(cache) == 1
+
+
+def test_a_new_cache_encodes_texts_that_are_all_empty(ranks):
+    cache = PieceCache(PairMerger(ranks).encode)
+    ids = cache.encode(np.empty(0, np.uint8), np.array([0]), np.array([0, 0, 0]))
+    assert ids.to_pylist() == [b"", b""]
+
+
 def test_tables_round_trip_and_offsets_locate_each_token(spark, ranks):
     path = tokenizer_file(BYTE_RANKS)
     encoded = encode_documents(frame(spark, ODD_DOCUMENTS), path, round_trip=True)
