@@ -28,14 +28,14 @@ class PerWorker:
         """This worker's object."""
         slot = self._slot.value
         if "built" not in slot:
-            _release_unused_memory()
+            gc.collect()
+            release_unused_memory()
             slot["built"] = cloudpickle.loads(slot["recipe"])()
         return slot["built"]
 
 
-def _release_unused_memory() -> None:
-    """Hand back what earlier stages freed, which a reused worker's allocators would else keep."""
-    gc.collect()
+def release_unused_memory() -> None:
+    """Hand back what earlier work freed, which a reused worker's allocators would else keep."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

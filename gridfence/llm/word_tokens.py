@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from gridfence.llm.batches import PerWorker, as_bytes, bounds_of, cut_bytes, flat_bytes, text_chunks
+from gridfence.llm.batches import (
+    PerWorker,
+    as_bytes,
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    release_unused_memory,
+    text_chunks,
+)
 from gridfence.llm.documents import whole_text
 from gridfence.llm.token_ids import ID_TYPE, PieceCache, read_vocabulary
 
@@ -73,6 +81,7 @@ def tokenize_words(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             ids = shared.get().encode(chunk["text"])
+            release_unused_memory()
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
     texts = documents.select(documents["doc_id"].cast("bigint"), whole_text())
