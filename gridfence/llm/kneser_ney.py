@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridfence.llm.batches import PerWorker
 from gridfence.llm.documents import whole_text
 from gridfence.llm.ngram_counts import OrderCounts, count_ngrams, count_words, most_frequent
-from gridfence.llm.ngram_keys import FIRST_WORD, UNKNOWN, Vocabulary, id_bits
+from gridfence.llm.ngram_keys import FIRST_WORD, Vocabulary, id_bits
 from gridfence.operators.skew import HotKeys, salted_join
 from gridfence.session import overridden
 from gridfence.sources.inputs import literal_rows
@@ -73,8 +73,9 @@ def train_model(
 
     N-grams of two or more words that occur less than `min_count` times take part in all counts,
     and then leave their probability to the backoff. That keeps the model from memorising its
-    training text; 1 gives the unpruned model. Up to `max_words` of the most frequent words get ids
-    of their own, as far as 63 / `order` bits allow. Any others share one and split its probability.
+    training text; 1 gives the unpruned model. Every word keeps its own counts. Up to `max_words`
+    of the most frequent ones are broadcast with short ids, as far as 63 / `order` bits allow, and
+    the others go by their hashes. That number changes the cost, but no probability.
 
     A null or empty text is a sequence of no words, repeated rows count each time, and other
     columns are ignored. Without any text, all tokens are equally likely.
@@ -88,14 +89,13 @@ def train_model(
         words = materialize(count_words(texts))
         distinct, tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         (location / "settings").store(literal_rows(spark, [{"order": order}], "order int"))
-        known_words = (location / "words").store(most_frequent(words, max_words)).count()
+        (location / "words").store(most_frequent(words, max_words))
 
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / _TOKENS_PER_SHARD))
         orders = count_ngrams(texts, model.vocabulary, order, min_count, shards)
         # A token is a known word, an unknown one, or the end of the text.
-        uniform = 1 / (known_words + 2)
-        shares = {EMPTY: uniform, UNKNOWN: 1 / (1 + distinct - known_words)}
-        fixed = [{"ngram": key, "count": 0, "share": share} for key, share in shares.items()]
+        uniform = 1 / (distinct + 2)
+        fixed = [{"ngram": EMPTY, "count": 0, "share": uniform}]
         constants = literal_rows(spark, fixed, "ngram bigint, count bigint, share double")
         terms = _log_terms(orders, uniform)
         (location / "weights").store(terms.union(constants.select(*_term(F.col("share")))))
@@ -115,16 +115,10 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
 
 def _log_terms(orders: list[OrderCounts], uniform: float) -> DataFrame:
     """Interpolate from single words up, and list each n-gram's gain and each context's backoff."""
-    bits, ngram = id_bits(len(orders)), F.col("ngram")
     terms, shorter = [], None
-    for context_words, counts in enumerate(orders):
-        ngrams = counts.frequent.withColumns(
-            {
-                "context": F.shiftright(ngram, bits),
-                "suffix": ngram.bitwiseAND((1 << bits * context_words) - 1),
-                "discounted": _discounted(counts),
-            }
-        ).withColumnRenamed("total", "own_total")
+    for counts in orders:
+        discounted = counts.frequent.withColumn("discounted", _discounted(counts))
+        ngrams = discounted.withColumnRenamed("total", "own_total")
         if shorter is None:
             contexts, linked = _link_words(ngrams, uniform)
         else:

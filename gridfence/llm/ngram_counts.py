@@ -9,6 +9,7 @@ Each n-gram gets three counts:
 
 Only the longest order reads the text; each order's table gives the one below. Shards go by the
 hash of the whole n-gram, and a task sends each n-gram once, so no frequent word makes a hot shard.
+A hashed key doesn't tell its prefix and suffix, so it travels with its *spelling*, a row of tokens.
 """
 
 from collections.abc import Iterator
@@ -23,11 +24,16 @@ from gridfence.llm.batches import PerWorker, text_chunks
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
     START,
-    by_shard,
+    compressed,
+    expanded,
     hashed_words,
     id_bits,
+    keys_by_order,
     pack,
     parcels_in,
+    places_in_text,
+    shard_rows,
+    spelled_keys,
     summed,
     unpack,
 )
@@ -35,22 +41,67 @@ from gridfence.sources.scratch import materialize, scratch_location, scratch_sco
 
 _COUNT_NAMES = ["count", "adjusted", "total"]
 _COUNTS = np.dtype((np.int64, len(_COUNT_NAMES)))
-_PARCEL_SCHEMA = "shard int, keys binary, values binary"
-_PARCEL_TYPES = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
+_PARCEL_SCHEMA = "shard int, keys binary, values binary, spellings binary"
+_PARCEL_TYPES = pa.schema(
+    {"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary(), "spellings": pa.binary()}
+)
 _SHARD_SCHEMA = (
-    "keys binary, values binary, counts_of_counts array<bigint>, "
-    "frequent array<struct<ngram: bigint, count: bigint, adjusted: bigint, total: bigint>>"
+    "keys binary, values binary, spellings binary, counts_of_counts array<bigint>, "
+    "frequent array<struct<ngram: bigint, count: bigint, adjusted: bigint, total: bigint, "
+    "context: bigint, suffix: bigint>>"
 )
 
 
 @dataclass(frozen=True)
 class OrderCounts:
-    """One order's `frequent` n-grams, and how many of all have an adjusted count of 1, 2, 3, 4."""
+    """One order's `frequent` n-grams, and how many of all have an adjusted count of 1, 2, 3, 4.
+
+    Each `ngram` comes with its counts, and the keys of its `context` and its `suffix`.
+    """
 
     frequent: DataFrame
     counts_of_counts: list[int]
 
 
+@dataclass(frozen=True)
+class _Counted:
+    """N-grams' `keys` and `counts`, and the `spellings` of the hashed keys in their order."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    spellings: np.ndarray
+
+    @classmethod
+    def of(cls, parcels: list[dict], order: int) -> "_Counted":
+        spelling = np.dtype((np.int64, (order,)))
+        parts = [(*unpack(one, _COUNTS), expanded(one["spellings"], spelling)) for one in parcels]
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def added_up(self) -> "_Counted":
+        """Each n-gram once, sorted by key, which puts the hashed ones first."""
+        _, firsts = np.unique(self.keys[self.keys < 0], return_index=True)
+        return _Counted(*summed(self.keys, self.counts), self.spellings[firsts])
+
+    def parcel(self, rows: np.ndarray) -> dict[str, bytes]:
+        """Some rows of sorted n-grams, packed."""
+        spellings = compressed(self.spellings[rows[rows < len(self.spellings)]])
+        return pack(self.keys[rows], self.counts.take(rows, axis=0)) | {"spellings": spellings}
+
+    def parts(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which sorted n-grams are of the full order, their prefixes, and their suffixes.
+
+        A shorter n-gram is its own suffix, and its prefix means nothing.
+        """
+        hashed, order = self.spellings.shape
+        lowest_key = 1 << bits * (order - 1)
+        is_full = self.keys >= lowest_key
+        prefixes, suffixes = self.keys >> bits, self.keys & lowest_key - 1
+        is_full[:hashed] = self.spellings[:, 0] != 0
+        prefixes[:hashed] = spelled_keys(self.spellings[:, :-1], bits)
+        suffixes[:hashed] = spelled_keys(self.spellings[:, 1:], bits)
+        return is_full, prefixes, suffixes
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """The hash of each distinct `word`, and its `count`."""
 
@@ -82,47 +133,67 @@ def count_ngrams(
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, BLOCK_BYTES):
-            keys, _ = vocabulary.get().keys(block["text"])
-            keys, counts = np.unique(keys[keys != START], return_counts=True)
-            yield _parcels(keys, counts[:, None] * [1, 1, 0], shards)
+            yield _parcels(_longest(*vocabulary.get().tokens(block["text"]), longest), shards)
 
-    spark, bits = texts.sparkSession, id_bits(longest)
+    spark, bits, ngram = texts.sparkSession, id_bits(longest), F.col("ngram")
     parcels, orders = texts.mapInArrow(count_longest, _PARCEL_SCHEMA), []
     kept = scratch_location(spark)
     with scratch_scope(spark):
         for order in range(longest, 0, -1):
-            lowest_key = 1 << bits * (order - 1)
-            table = materialize(_merged(parcels, shards, lowest_key, min_count if order > 1 else 0))
+            least = min_count if order > 1 else 0
+            table = materialize(_merged(parcels, shards, order, bits, least))
             sums = table.agg(*[F.sum(F.col("counts_of_counts")[n]) for n in range(4)]).first()
             frequent = (kept / f"order-{order}").store(table.select(F.inline("frequent")))
-            orders.append(OrderCounts(frequent, [n or 0 for n in sums]))
-            parcels = _shortened(table, shards, lowest_key, bits)
+            parts = {
+                "context": F.coalesce("context", F.shiftright(ngram, bits)),
+                "suffix": F.coalesce("suffix", ngram.bitwiseAND((1 << bits * (order - 1)) - 1)),
+            }
+            orders.append(OrderCounts(frequent.withColumns(parts), [n or 0 for n in sums]))
+            parcels = _shortened(table, shards, order, bits)
     return orders[::-1]
 
 
-def _parcels(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    rows = [parcel | {"shard": shard} for shard, parcel in by_shard(keys, counts, shards)]
-    return pa.RecordBatch.from_pylist(rows, _PARCEL_TYPES)
+def _longest(tokens: np.ndarray, bounds: np.ndarray, order: int) -> _Counted:
+    """Count the longest n-gram that ends at each token but START."""
+    *_, keys = keys_by_order(tokens, order)
+    hashed = np.flatnonzero(keys < 0)
+    ends = hashed[np.unique(keys[hashed], return_index=True)[1], None]
+    back = np.arange(order)[::-1]
+    in_text = back <= places_in_text(bounds)[ends]
+    spellings = np.where(in_text, tokens.take(ends - back, mode="clip"), 0)
+    keys, counts = np.unique(keys[keys != START], return_counts=True)
+    return _Counted(keys, counts[:, None] * [1, 1, 0], spellings)
+
 
+def _parcels(ngrams: _Counted, shards: int) -> pa.RecordBatch:
+    dealt = [ngrams.parcel(rows) | {"shard": n} for n, rows in shard_rows(ngrams.keys, shards)]
+    return pa.RecordBatch.from_pylist(dealt, _PARCEL_TYPES)
 
-def _merged(parcels: DataFrame, shards: int, lowest_key: int, min_count: int) -> DataFrame:
-    """One row per shard. Keys below `lowest_key` are shorter n-grams on their way down."""
+
+def _merged(parcels: DataFrame, shards: int, order: int, bits: int, min_count: int) -> DataFrame:
+    """One row per shard, which also holds shorter n-grams on their way down.
+
+    Only hashed keys have their `context` and `suffix` stored.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = [unpack(parcel, _COUNTS) for parcel in parcels_in(batches)]
+        received = list(parcels_in(batches))
         if not received:
             return
-        keys, counts = (np.concatenate(arrays) for arrays in zip(*received))
+        ngrams = _Counted.of(received, order).added_up()
         received.clear()
-        keys, counts = summed(keys, counts)
-        count, adjusted, _ = counts.T
-        frequent = (keys >= lowest_key) & (count >= min_count)
+        count, adjusted, _ = ngrams.counts.T
+        is_full, *parts = ngrams.parts(bits)
+        frequent = is_full & (count >= min_count)
+        keys = ngrams.keys[frequent]
+        parts = [pa.array(part[frequent], mask=keys >= 0) for part in parts]
         listed = pa.StructArray.from_arrays(
-            [keys[frequent], *counts[frequent].T], ["ngram", *_COUNT_NAMES]
+            [keys, *ngrams.counts[frequent].T, *parts],
+            ["ngram", *_COUNT_NAMES, "context", "suffix"],
         )
-        histogram = np.bincount(np.minimum(adjusted[keys >= lowest_key], 5), minlength=5)
+        histogram = np.bincount(np.minimum(adjusted[is_full], 5), minlength=5)
         yield pa.record_batch(
-            {name: [value] for name, value in pack(keys, counts).items()}
+            {name: [value] for name, value in ngrams.parcel(np.arange(len(count))).items()}
             | {"counts_of_counts": [histogram[1:5]]}
             | {"frequent": pa.ListArray.from_arrays([0, len(listed)], listed)}
         )
@@ -130,16 +201,24 @@ def _merged(parcels: DataFrame, shards: int, lowest_key: int, min_count: int) ->
     return parcels.repartitionById(shards, "shard").mapInArrow(merge, _SHARD_SCHEMA)
 
 
-def _shortened(table: DataFrame, shards: int, lowest_key: int, bits: int) -> DataFrame:
+def _shortened(table: DataFrame, shards: int, order: int, bits: int) -> DataFrame:
     """What each n-gram adds to the counts of its suffix and to the total of its prefix."""
 
+    def shorter(ngrams: _Counted) -> _Counted:
+        is_full, prefixes, suffixes = ngrams.parts(bits)
+        to_suffix, spellings, hashed = ngrams.counts, ngrams.spellings, len(ngrams.spellings)
+        to_prefix = to_suffix[is_full, 1:2] * [0, 0, 1]
+        to_suffix[is_full, 1:] = [1, 0]
+        of_suffixes = spellings[suffixes[:hashed] < 0, 1:]
+        of_prefixes = spellings[is_full[:hashed] & (prefixes[:hashed] < 0), :-1]
+        return _Counted(
+            np.concatenate([suffixes, prefixes[is_full]]),
+            np.vstack([to_suffix, to_prefix]),
+            np.vstack([of_suffixes, of_prefixes]),
+        )
+
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in parcels_in(batches):
-            keys, to_suffix = unpack(shard, _COUNTS)
-            is_full = keys >= lowest_key
-            to_prefix = to_suffix[is_full, 1:2] * [0, 0, 1]
-            to_suffix[is_full, 1:] = [1, 0]
-            shorter = np.concatenate([keys & lowest_key - 1, keys[is_full] >> bits])
-            yield _parcels(*summed(shorter, np.vstack([to_suffix, to_prefix])), shards)
-
-    return table.select("keys", "values").mapInArrow(shorten, _PARCEL_SCHEMA)
+            yield _parcels(shorter(_Counted.of([shard], order)).added_up(), shards)
+
+    return table.select("keys", "values", "spellings").mapInArrow(shorten, _PARCEL_SCHEMA)

@@ -1,8 +1,12 @@
-"""Word n-grams as exact 63-bit keys, and arrays of them packed for a shuffle.
+"""Word n-grams as 64-bit keys, and arrays of them packed for a shuffle.
 
-A key holds the ids of an n-gram's words side by side, the last word lowest. No id is zero, so a
-shorter n-gram is simply a smaller number. A Spark row per n-gram would be several times the size
-of the text, so tasks exchange *parcels* instead: a row with sorted, compressed arrays.
+Frequent words have small ids. The key of an n-gram of such words holds their ids side by side, the
+last word lowest. No id is zero, so a shorter n-gram is simply a smaller number. Any other word, and
+any n-gram with such a word, has a negative key: 63 bits of a hash of its words. So there may be any
+number of words, and the ids only serve to make most keys compress well.
+
+A Spark row per n-gram would be several times the size of the text, so tasks exchange *parcels*
+instead: a row with sorted, compressed arrays.
 """
 
 from collections.abc import Iterator
@@ -14,13 +18,14 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-from gridfence.llm.batches import as_bytes, run_starts
+from gridfence.llm.batches import as_bytes, owners, run_starts
 
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+START, END, FIRST_WORD = 1, 2, 3
 BLOCK_BYTES = 4 << 20
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing integers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_SIGN_BIT = np.int64(-1 << 63)
 
 
 def id_bits(order: int) -> int:
@@ -45,7 +50,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted `hashes` of a model's words, and their `ids`."""
+    """The sorted `hashes` of a model's most frequent words, and their `ids`."""
 
     order: int
     hashes: np.ndarray
@@ -57,19 +62,36 @@ class Vocabulary:
         by_hash = np.argsort(by_count)
         return cls(order, by_count[by_hash], (by_hash + FIRST_WORD).astype(np.int32))
 
-    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The longest n-gram that ends at each token, and the bounds between the texts.
-
-        A text's tokens are START, its words and END, and no n-gram reaches back past START.
-        """
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of each text's START, words and END, and the bounds between the texts."""
         hashes, words, bounds = hashed_words(texts)
         marks = np.tile([START, END], len(texts))
-        ids = look_up(self.hashes, self.ids, hashes, UNKNOWN)[words].astype(np.int64)
-        ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], marks)
-        keys = ids
-        for _ in range(1, self.order):
-            keys = np.where(ids == START, START, np.roll(keys, 1) << id_bits(self.order) | ids)
-        return keys, bounds + 2 * np.arange(len(bounds))
+        ids = look_up(self.hashes, self.ids, hashes, 0)
+        keys = np.where(ids > 0, ids, hashes | _SIGN_BIT)[words]
+        tokens = np.insert(keys, np.repeat(bounds, 2)[1:-1], marks)
+        return tokens, bounds + 2 * np.arange(len(bounds))
+
+
+def places_in_text(bounds: np.ndarray) -> np.ndarray:
+    """For each token, how many tokens of its text come before it."""
+    return np.arange(bounds[-1]) - bounds[owners(bounds)]
+
+
+def keys_by_order(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each order from 1 up, the n-gram that ends at each token, cut short at START."""
+    yield (keys := tokens)
+    for _ in range(1, longest):
+        keys = _extended(np.roll(keys, 1), tokens, id_bits(longest))
+        keys[tokens == START] = START
+        yield keys
+
+
+def spelled_keys(spellings: np.ndarray, bits: int) -> np.ndarray:
+    """The key of each row of tokens. Zeros stand before the tokens of a shorter n-gram."""
+    keys = np.zeros(len(spellings), np.int64)
+    for tokens in spellings.T:
+        keys = _extended(keys, tokens, bits)
+    return keys
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
@@ -87,24 +109,30 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(values.take(order, axis=0), starts)
 
 
-def by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, dict]]:
-    """Deal sorted keys and their values to shards by hash, and yield each shard's parcel."""
+def shard_rows(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Deal keys to shards by hash, and yield each shard with the rising places of its keys."""
     scattered = (keys ^ keys >> 29).view(np.uint64) * _SCATTER >> 32
     shard_of = (scattered * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_of, kind="stable")
     for rows in np.split(order, run_starts(shard_of[order]))[1:]:
-        yield int(shard_of[rows[0]]), pack(keys[rows], values.take(rows, axis=0))
+        yield int(shard_of[rows[0]]), rows
+
+
+def by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, dict]]:
+    """Deal sorted keys and their values to shards by hash, and yield each shard's parcel."""
+    for shard, rows in shard_rows(keys, shards):
+        yield shard, pack(keys[rows], values.take(rows, axis=0))
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
     """A parcel of sorted `keys` and their `values`."""
-    return {"keys": _compressed(np.diff(keys, prepend=0)), "values": _compressed(values)}
+    return {"keys": compressed(np.diff(keys, prepend=0)), "values": compressed(values)}
 
 
 def unpack(parcel: dict, value_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The keys and values of a parcel."""
-    steps = _expanded(parcel["keys"], np.dtype(np.int64))
-    return np.cumsum(steps), _expanded(parcel["values"], np.dtype(value_type))
+    steps = expanded(parcel["keys"], np.dtype(np.int64))
+    return np.cumsum(steps), expanded(parcel["values"], np.dtype(value_type))
 
 
 def parcels_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -114,12 +142,33 @@ def parcels_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
-def _compressed(items: np.ndarray) -> bytes:
+def compressed(items: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that high zero bytes cost nothing."""
+    if not len(items):
+        return b""
     planes = np.ascontiguousarray(items).view(np.uint8).reshape(len(items), -1).T
     return zstandard.compress(np.ascontiguousarray(planes), level=1)
 
 
-def _expanded(data: bytes, item_type: np.dtype) -> np.ndarray:
+def expanded(data: bytes, item_type: np.dtype) -> np.ndarray:
+    """The items that were `compressed`."""
+    if not data:
+        return np.empty(0, item_type)
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(item_type.itemsize, -1)
     return np.frombuffer(np.ascontiguousarray(planes.T), item_type)
+
+
+def _extended(keys: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
+    """The keys of n-grams that are one token longer."""
+    longer = keys << bits | tokens
+    hashed = np.flatnonzero(((keys | tokens) < 0) & (keys != 0))
+    longer[hashed] = _mixed(_mixed(keys[hashed]) + tokens[hashed]) | _SIGN_BIT
+    return longer
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """SplitMix64's one-to-one mix, in which each bit of a number affects all others."""
+    mixed = numbers.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> 31).view(np.int64)

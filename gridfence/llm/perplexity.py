@@ -4,7 +4,7 @@ A document's log probability is the sum of its n-grams' weights, which is a join
 model may be of any size, so it is divided into shards by hash. Tasks cut the documents into
 blocks and send each shard a parcel of n-grams, each with its document's place in the block. The
 shard answers with one sum per document, and the block's answers are added up. The weights of the
-words and of the most frequent n-grams, which would make hot shards, are broadcast instead, and a
+most frequent words and n-grams, which would make hot shards, are broadcast instead, and a
 block asks about copies of a text only once.
 """
 
@@ -31,9 +31,11 @@ from gridfence.llm.ngram_keys import (
     Vocabulary,
     by_shard,
     id_bits,
+    keys_by_order,
     look_up,
     pack,
     parcels_in,
+    places_in_text,
     summed,
     unpack,
 )
@@ -63,7 +65,7 @@ _PARCELS = pa.schema(
 
 @dataclass(frozen=True)
 class _Head:
-    """The part of a model that every task has: all words, and the most frequent longer n-grams."""
+    """The part of a model that every task has: words with ids, and the most frequent n-grams."""
 
     order: int
     word_weights: np.ndarray
@@ -72,24 +74,26 @@ class _Head:
 
     @classmethod
     def of(cls, vocabulary: Vocabulary, weights: DataFrame, size: int) -> "_Head":
-        is_word = F.col("ngram") < 1 << id_bits(vocabulary.order)
+        is_id = F.col("ngram").between(EMPTY, (1 << id_bits(vocabulary.order)) - 1)
         by_id = np.zeros(FIRST_WORD + len(vocabulary.ids))
-        for batch in weights.where(is_word).drop("count").toArrow().to_batches():
+        for batch in weights.where(is_id).drop("count").toArrow().to_batches():
             np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy().astype(float))
         by_id[START + 1 :] += by_id[EMPTY]
-        frequent = most_frequent(weights.where(~is_word), size).drop("count")
+        frequent = most_frequent(weights.where(~is_id), size).drop("count")
         return cls(vocabulary.order, by_id.astype(np.int32), *_arrays(frequent.toArrow()))
 
-    def weigh(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    def weigh(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each text's sum of the weights held here, and the other n-grams with their texts."""
-        bits, text_of = id_bits(self.order), owners(bounds).astype(np.uint16)
-        sums = np.add.reduceat(self.word_weights[keys & (1 << bits) - 1], bounds[:-1], dtype=float)
-        other_ngrams, other_texts = [keys[:0]], [text_of[:0]]
-        for order in range(2, self.order + 1):
-            long_enough = keys >= 1 << bits * (order - 1)
-            ngrams = keys[long_enough] & (1 << bits * order) - 1
+        places, text_of = places_in_text(bounds), owners(bounds).astype(np.uint16)
+        # A word without an id starts as an unknown one, and is then looked up like any n-gram.
+        by_token = self.word_weights[np.maximum(tokens, EMPTY)]
+        sums = np.add.reduceat(by_token, bounds[:-1], dtype=float)
+        other_ngrams, other_texts = [], []
+        for context_words, keys in enumerate(keys_by_order(tokens, self.order)):
+            wanted = places >= context_words if context_words else keys < 0
+            ngrams = keys[wanted]
             ascending = np.argsort(ngrams)
-            ngrams, texts = ngrams[ascending], text_of[long_enough][ascending]
+            ngrams, texts = ngrams[ascending], text_of[wanted][ascending]
             weights = look_up(self.ngrams, self.weights, ngrams, np.nan)
             held = ~np.isnan(weights)
             sums += np.bincount(texts[held], weights[held], minlength=len(sums))
@@ -187,8 +191,8 @@ def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, shards:
         partition = TaskContext.get().partitionId()
         for number, block in enumerate(text_chunks(batches, BLOCK_BYTES)):
             distinct = block["text"].dictionary_encode()
-            keys, bounds = vocabulary.get().keys(distinct.dictionary)
-            sums, ngrams, places = head.get().weigh(keys, bounds)
+            tokens, bounds = vocabulary.get().tokens(distinct.dictionary)
+            sums, ngrams, places = head.get().weigh(tokens, bounds)
             roster = (
                 block.drop_columns("text")
                 .append_column("tokens", np.diff(bounds)[distinct.indices] - 1)

@@ -88,7 +88,19 @@ def test_an_unpruned_model_in_many_shards_matches_the_textbook(spark, folder):
     assert rows(scores) == rows(score_documents(documents, model, waves=1))
 
 
-def test_words_beyond_the_vocabulary_split_one_probability(spark, folder):
+@pytest.mark.parametrize(("order", "min_count", "max_words"), [(3, 2, 20), (5, 1, 2_000_000)])
+def test_words_without_a_broadcast_id_keep_their_counts(spark, folder, order, min_count, max_words):
+    # More words than the twelve bits of a five-gram's ids can number.
+    rare = " ".join(f"w{n}" for n in range(4200))
+    texts = [prose(n % 8, 200) for n in range(10)] + [rare, "alone", "w7 w8 w9", None]
+    model = train_model(frame(spark, list(enumerate(texts))), folder, order, min_count, max_words)
+    probes = [*texts, prose(99, 200), "w1", "unseen", "w3 w2 unseen w4 w5 w6"]
+    documents = [(n, text, "en") for n, text in enumerate(probes)]
+    scores = score_documents(frame(spark, documents), model, waves=1, broadcast_ngrams=300)
+    assert_scored_as(scores, TextbookModel(texts, order, min_count), documents)
+
+
+def test_the_probabilities_of_words_with_and_without_ids_add_up_to_one(spark, folder):
     model = train_model(frame(spark, [(1, "a a a b b c d e")]), folder, order=1, max_words=2)
     probes = frame(spark, list(enumerate(["", "a", "b", "c", "d", "e", "unseen"])))
     scores = rows(score_documents(probes, model, waves=1), "doc_id", "tokens", "perplexity")
