@@ -55,12 +55,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity, and whether it is among the best 90% of its language.
 
-    The trigram model learns from all documents that are labelled good and not toxic.
+    The trigram model learns from all documents that are labelled good and not toxic, and keeps
+    every n-gram of theirs.
     """
     documents = read_documents(spark, data_dir).select("doc_id", "lang", "text")
     good = materialize(_judged_documents(spark, data_dir).where(~F.col("is_bad")).select("doc_id"))
     trusted = lookup_join(documents, good, ["doc_id"], "left_semi")
-    model = train_model(trusted, scratch_location(spark))
+    model = train_model(trusted, scratch_location(spark), min_count=1)
     return judge_by_quantile(score_documents(documents, model))
 
 

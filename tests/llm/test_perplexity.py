@@ -8,7 +8,7 @@ import pytest
 from gridfence.llm.kneser_ney import discounts, train_model
 from gridfence.llm.perplexity import judge_by_quantile, score_documents
 from gridfence.llm.queries import quality_by_perplexity
-from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, stored
+from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, stored, write_corpus
 from tests.tables import rows
 
 START, END = object(), object()
@@ -67,7 +67,7 @@ def assert_scored_as(scores, textbook, documents):
 def test_the_query_matches_the_textbook_and_drops_junk_rather_than_prose(spark, corpus_dir):
     documents, labels = stored(corpus_dir), stored(corpus_dir, "labels")
     trusted = {doc_id for doc_id, quality, toxic in labels if quality and not toxic} - {None}
-    textbook = TextbookModel([text for n, text, _ in documents if n in trusted], 3, 2)
+    textbook = TextbookModel([text for n, text, _ in documents if n in trusted], 3, 1)
     result = quality_by_perplexity(spark, corpus_dir)
     assert_scored_as(result, textbook, documents)
     if len(documents) >= 1000:
@@ -78,6 +78,13 @@ def test_the_query_matches_the_textbook_and_drops_junk_rather_than_prose(spark,
         assert len(dropped & junk) >= 0.5 * len(junk)
 
 
+def test_the_query_learns_from_ngrams_that_it_saw_once(spark, tmp_path):
+    documents = [(1, "one two three", "en"), (2, "three two one", "en")]
+    corpus = write_corpus(tmp_path, documents=documents, labels=[(1, 1, 0)])
+    perplexity = dict(rows(quality_by_perplexity(spark, corpus), "doc_id", "perplexity"))
+    assert perplexity[1] < perplexity[2] / 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_unpruned_model_in_many_shards_matches_the_textbook(spark, folder):
     trusted = [(n, prose(n % 25, 200), "en") for n in range(30)] + [(30, None, None)]
