@@ -7,7 +7,7 @@ distinct mentions form a graph, in which trust flows back and forth: a pattern i
 the mentions that it finds, and a confident pattern vouches for mentions that no format knows.
 
 In a large corpus, "the _" stands before many seeds by chance, and would vouch for any number.
-So a pattern takes part only if it doesn't fit plain words far more often than mentions.
+So a pattern takes part only if it doesn't fit far more distinct plain words than distinct mentions.
 """
 
 from dataclasses import dataclass
@@ -62,7 +62,7 @@ class Bootstrap:
     takes at least three seeds, it passes on its confidence times `decay`. A mention takes the best
     that it is offered. This goes on for `rounds`, or until no more mentions are found.
 
-    A pattern has no say if it fits over `max_plain_uses` plain words for each distinct mention.
+    A pattern has no say if it fits over `max_plain_uses` distinct plain words per distinct mention.
     """
 
     rounds: int = 3
@@ -81,8 +81,8 @@ def find_personal_data(
     `seeds` may list more known identifiers in a column `value`; they are marked likewise.
 
     Null and empty texts have no spans, and texts of any length are searched whole. Null and
-    repeated ids pass through. Copies of a text count once in the graph, so they can't make a
-    pattern confident. Other columns are ignored, and no documents give no rows.
+    repeated ids pass through. Copies of a text or passage count once, so they can neither make nor
+    veto a pattern. Other columns are ignored, and no documents give no rows.
     """
     scanned = materialize(_scan(documents))
     mentions = scanned.select("row_key", F.inline("mentions"))

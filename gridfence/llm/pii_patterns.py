@@ -23,20 +23,21 @@ def patterns_between(before: Column, after: Column) -> Column:
 
 
 def count_plain_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Add `plain_uses` to rows of distinct patterns: how many words of all texts each one fits.
+    """Add `plain_uses` to rows of distinct patterns: how many distinct words each one fits.
 
-    Tasks count before they shuffle, so a pattern may fit any share of the words. Patterns that
-    measure small are broadcast, and then no others are counted.
+    All texts are searched. Tasks drop repeats before they shuffle by pattern and word, so a pattern
+    may fit any share of the words. Patterns that measure small are broadcast, and then no others
+    are counted.
     """
     last = F.concat("word_before", "gap_before")
     last_two = F.concat("earlier_word", "earlier_gap", last)
     around = _patterns(last, last_two, F.concat("gap_after", "word_after"))
     places = texts.select(F.inline(let(_normalised(F.col("text")), _neighbourhoods)))
-    uses = places.select(F.explode(around).alias("pattern"))
+    uses = places.select(F.explode(around).alias("pattern"), "word")
     wanted = patterns.select("pattern")
     if fits_broadcast(wanted):
         uses = uses.join(F.broadcast(wanted), "pattern", "left_semi")
-    counts = uses.groupBy("pattern").agg(F.count("*").alias("plain_uses"))
+    counts = uses.groupBy("pattern").agg(F.count_distinct("word").alias("plain_uses"))
     return patterns.join(counts.hint("merge"), "pattern", "left").fillna(0, ["plain_uses"])
 
 
@@ -52,7 +53,7 @@ def _patterns(last: Column, last_two: Column, following: Column) -> Column:
 
 
 def _neighbourhoods(text: Column) -> Column:
-    """For each word of a text, the words and gaps around it, which are null beyond the ends."""
+    """Each word of a text with the words and gaps around it, which are null beyond the ends."""
 
     def lined_up(parts: Column) -> Column:
         def shifted(name: str, by: int) -> Column:
@@ -63,6 +64,7 @@ def _neighbourhoods(text: Column) -> Column:
             shifted("gaps", -1).alias("earlier_gap"),
             shifted("words", -1).alias("word_before"),
             shifted("gaps", 0).alias("gap_before"),
+            shifted("words", 0).alias("word"),
             shifted("gaps", 1).alias("gap_after"),
             shifted("words", 1).alias("word_after"),
         )

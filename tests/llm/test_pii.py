@@ -6,7 +6,7 @@ Every address, number and handle here is made up for the tests.
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import defaultdict
 
 import pytest
 
@@ -49,6 +49,10 @@ def plain_spans(text):
     return [span for _, _, span in sorted(spans)]
 
 
+def lettered(*numbers):
+    return "x".join(map(str, numbers)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 def discovered(spark, texts, **options):
     found = find_personal_data(frame(spark, list(enumerate(texts))), **options)
     return {
@@ -104,7 +108,10 @@ def test_neither_copies_of_one_seed_nor_a_vague_context_make_a_pattern(spark):
 def test_a_common_word_beside_many_seeds_vouches_for_nothing(spark, scale):
     by_chance = [f"{prose(n, 1)}The 10.0.0.{n}" for n in range(6 * scale)]
     by_chance.append("Fit the part-4471")
-    hundred_uses_each = ["The cat saw the\tdog. " * 50] * len(by_chance)
+    hundred_uses_each = [
+        "".join(f"The cat{lettered(n, k)} saw the\tdog{lettered(n, k)}. " for k in range(50))
+        for n in range(len(by_chance))
+    ]
     at_the_limit = [*by_chance, *hundred_uses_each, *PHONES, LOCAL_NUMBERS[0]]
     assert discovered(spark, at_the_limit) == {"part-4471", "020 7946 0100"}
     assert discovered(spark, [*at_the_limit, "The end"]) == {"020 7946 0100"}
@@ -115,23 +122,30 @@ def test_copies_of_a_mention_are_no_plain_uses_of_its_pattern(spark):
     assert discovered(spark, texts + texts[:1] * 1000) == {"jo_4471"}
 
 
+def test_neither_copies_nor_a_shared_passage_veto_a_pattern(spark):
+    copies = ["Ring me on Monday."] * 1201
+    sharing = [f"Dear {lettered(n)}. Ring me on Friday. Yours, {lettered(n)}" for n in range(1201)]
+    local = {f"020 7946 01{n:02d}" for n in range(6)}
+    assert discovered(spark, PHONES + LOCAL_NUMBERS + copies + sharing) == local
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_plain_uses_match_a_count_word_by_word(request, spark, large):
     if large:
         request.getfixturevalue("as_if_large")
     texts = [prose(n, 300, lang) for n, lang in enumerate(["en", "de", "ru"])] * 2
     texts += ["", " - ", "One", "(One,\r\n TWO) three", None]
-    expected = Counter({"never seen _": 0})
+    expected = defaultdict(set, {"never seen _": set()})
     for text in filter(None, texts):
         parts = re.split(r"([^\W\d_]+)", re.sub(r"\s+", " ", text.lower()))
         for word in range(1, len(parts), 2):
             for before, after in [(2, 0), (4, 0), (0, 2), (2, 2)]:
                 if before < word < len(parts) - after:
                     around = [*parts[word - before : word], "_", *parts[word + 1 :][:after]]
-                    expected["".join(around)] += 1
+                    expected["".join(around)].add(parts[word])
     patterns = spark.createDataFrame([(pattern,) for pattern in expected], "pattern string")
     counted = count_plain_uses(frame(spark, list(enumerate(texts))), patterns)
-    assert dict(counted.collect()) == dict(expected)
+    assert dict(counted.collect()) == {pattern: len(words) for pattern, words in expected.items()}
 
 
 def test_given_seeds_are_marked_and_teach_patterns(spark):
