@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from gridfence.functions.text import csv_record
+from gridfence.sources.copies import overwrite_files
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.location import Location
 from gridfence.sources.scratch import temporary_folder
@@ -48,11 +49,10 @@ class CsvExport:
         with temporary_folder(self._root) as staging:
             written = staging / "lines"
             writer.text(written.path, compression="none", lineSep=LINE_END)
-            _publish(written, self._root)
             own = tuple(f"{column}=" for column in sections.columns)
-            for name in {*written.names(), *self._root.names()}:
-                if name.startswith(own):
-                    _publish(written / name, self._root / name)
+            names = {*written.names(), *self._root.names()}
+            nested = [(written / name, self._root / name) for name in names if name.startswith(own)]
+            _publish([(written, self._root), *nested])
 
     def read(self, schema: str) -> DataFrame:
         """The records of the current export, with `row_no` counting from 1 in file order."""
@@ -112,16 +112,19 @@ def _parts(folder: Location) -> list[str]:
     return [name for name in folder.names() if _PART.fullmatch(name)]
 
 
-def _publish(written: Location, folder: Location) -> None:
-    """Make the text files just written the parts of a folder, under names that never vary."""
-    files = [name for name in written.names() if name.endswith(".txt")]
-    new_parts = {f"part-{number:05d}.csv": written / name for number, name in enumerate(files)}
-    old_parts = _parts(folder)
-    folder.make_folder()
-    for part in old_parts:
-        if part in new_parts:
-            new_parts.pop(part).copy_into(folder / part)
-        else:
-            (folder / part).write_bytes(b"")
-    for part, file in new_parts.items():
-        file.move_to(folder / part)
+def _publish(folders: Sequence[tuple[Location, Location]]) -> None:
+    """Make the text files just written the parts of their folders, under names that never vary."""
+    replaced, added, surplus = [], [], []
+    for written, folder in folders:
+        files = [name for name in written.names() if name.endswith(".txt")]
+        new_parts = {f"part-{number:05d}.csv": written / name for number, name in enumerate(files)}
+        old_parts = set(_parts(folder))
+        folder.make_folder()
+        for part, file in new_parts.items():
+            (replaced if part in old_parts else added).append((file, folder / part))
+        surplus += [folder / part for part in old_parts - new_parts.keys()]
+    overwrite_files(replaced)
+    for target in surplus:
+        target.write_bytes(b"")
+    for file, target in added:
+        file.move_to(target)

@@ -92,6 +92,11 @@ class Location:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"can't move {self.path} to {target.path}")
 
+    def stored_uri(self) -> str:
+        """The full URI of this existing file, in the store behind any mount table."""
+        file_system, path = self.resolve()
+        return file_system.resolvePath(path).toUri().toASCIIString()
+
     def resolve(self):
         """Hadoop's `FileSystem` and `Path` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -13,6 +13,7 @@ from gridfence.jobs.enrich import enrich
 from gridfence.jobs.report import EXPORT_SCHEMA, ReportSummary, export_fence_reports, export_report
 from gridfence.session import overridden
 from gridfence.sources.csv_export import CsvExport
+from gridfence.sources.location import Location
 from gridfence.sources.inputs import SchemaError
 from tests.odd_tables import NAMES
 from tests.tables import CAMDEN, FLEET, LEEDS, at, exported_bytes, rows
@@ -107,6 +108,27 @@ def test_a_reader_of_the_path_gets_only_the_last_export(spark, warehouse_with, f
     assert rows(export.read(EXPORT_SCHEMA)) == [(1, "last", 1, 1)]
 
 
+def test_tasks_overwrite_the_parts_of_all_sections(spark, folder, monkeypatch):
+    monkeypatch.delattr(Location, "copy_into")
+    root, sections = folder / "café 1", spark.range(2).toDF("side")
+    for first in (100, 5000):
+        numbers = spark.range(first, first + 40).selectExpr("id % 2 AS side", "id")
+        with overridden(spark, MANY_PARTS):
+            CsvExport(root).replace_sections(numbers, {"id": "Id"}, ["id"], sections)
+    for side in (0, 1):
+        assert len((root / f"side={side}").names()) > 1
+        records = CsvExport(root / f"side={side}").read("id bigint")
+        assert rows(records) == list(enumerate(range(5000 + side, 5040, 2), start=1))
+
+
+def test_a_store_that_tasks_cannot_open_is_still_overwritten(spark, folder, monkeypatch, caplog):
+    monkeypatch.setattr(Location, "stored_uri", lambda file: f"unknown://{file.path}")
+    for number in (1, 22):
+        CsvExport(folder).replace(spark.range(number, number + 1), {"id": "Id"}, ["id"])
+    assert exported_bytes(folder) == b"Id\r\n22\r\n"
+    assert "no task could write" in caplog.text
+
+
 def test_backfilling_one_date_replaces_only_that_date(warehouse_with):
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
     uploads = [
