@@ -163,7 +163,7 @@ class Enrichment:
         stopped = [replace(self._summarise(no), stopped=True) for no in sorted(self._unfinished)]
         if self._positions:
             new = NewPositions(functools.reduce(DataFrame.unionByName, self._positions))
-            self._table.update(new.altered, new.write_to, CONVERTER)
+            self._table.update(new.altered, new.write_and_mark, CONVERTER)
         else:
             migrate(self._warehouse, self._name)
         last_run = self.outcomes().where(F.col("run_no") == self._next_run_no - 1)

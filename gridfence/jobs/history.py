@@ -2,19 +2,22 @@
 
 Once the history is started, every job that changes captures adds to it. It is worked out from
 the rows that those jobs have committed, so after a stop in between, the next job catches up.
+Jobs mark the rows that they alter, which spares comparing all they rewrite with the history.
+
+A stored `version_no` only orders a capture's versions. `capture_versions` closes the gaps.
 """
 
 import functools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.updates import already_stored, newest_uploads, with_fix_column
+from gridfence.operators.updates import ALTERED, already_stored, newest_uploads, with_fix_column
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 
@@ -27,6 +30,9 @@ _SCHEMA = (
     "capture_id bigint, version_no int, source string, easting bigint, northing bigint, "
     "latitude double, longitude double, fix_id bigint, upload_id bigint"
 )
+# The note that lists the input files and replacements whose captures are recorded.
+_ORIGINS = "origins"
+_BLOCK_BITS = 12
 
 
 def start_history(warehouse: Warehouse) -> None:
@@ -34,8 +40,9 @@ def start_history(warehouse: Warehouse) -> None:
     history, captures = _history(warehouse), warehouse.table("captures")
     if history.version:
         return _catch_up(warehouse)
-    first = with_position_columns(captures.read()).withColumn("version_no", F.lit(1))
-    history.append(_attributed(first, STORED, warehouse), captures.version)
+    first = _attributed(with_position_columns(captures.read()), STORED, warehouse)
+    origins = captures.stored_origins() | captures.arrival_origins()
+    _record(history, first, captures.version, origins)
 
 
 def keeping_history(job: Callable) -> Callable:
@@ -53,21 +60,21 @@ def keeping_history(job: Callable) -> Callable:
 
 def capture_versions(warehouse: Warehouse) -> DataFrame:
     """Every version of every capture, with its source, and whether it `is_current`."""
-    last = F.max("version_no").over(Window.partitionBy("capture_id"))
-    return _history(warehouse).read().withColumn("is_current", F.col("version_no") == last)
+    history, in_order = _by_capture(_history(warehouse).read())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_current = F.col("version_no") == F.max("version_no").over(whole)
+    numbered = {"version_no": F.dense_rank().over(in_order), "is_current": is_current}
+    return history.withColumns(numbered)
 
 
 def lost_fixes(warehouse: Warehouse) -> DataFrame:
     """Each capture and hand-made fix that an upload or a converter has replaced since."""
-    history = _history(warehouse).read()
-    fixed = history.where(F.col("source") == FIX)
-    successors = history.where(F.col("source").isin(UPLOAD, CONVERTER)).select(
-        "capture_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("source").alias("replaced_by"),
+    later, in_order = _by_capture(_history(warehouse).read().where(F.col("version_no") > 1))
+    return (
+        later.withColumn("replaced_by", F.lead("source").over(in_order))
+        .where((F.col("source") == FIX) & F.col("replaced_by").isin(UPLOAD, CONVERTER))
+        .select("capture_id", "fix_id", "replaced_by")
     )
-    lost = fixed.join(successors, ["capture_id", "version_no"])
-    return lost.select("capture_id", "fix_id", "replaced_by")
 
 
 def report_lost_fixes(warehouse: Warehouse) -> int:
@@ -81,20 +88,56 @@ def _history(warehouse: Warehouse) -> Table:
     return warehouse.table("position_history", _SCHEMA)
 
 
+def _by_capture(history: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The versions dealt out in blocks of ids, and the window of a capture's, oldest first.
+
+    Captures with close ids tend to be alike, so they compress better if they stay together.
+    """
+    block = F.shiftright("capture_id", _BLOCK_BITS)
+    return history.repartition(block), Window.partitionBy(block, "capture_id").orderBy("version_no")
+
+
 def _catch_up(warehouse: Warehouse) -> None:
     """Record the updates since the last recorded one, and then the newly landed captures."""
     history = _history(warehouse)
     if not history.version:
         return
-    captures = warehouse.table("captures")
+    captures, recorded = warehouse.table("captures"), _recorded_origins(history)
+    # A mark compares a row with what was stored, so it helps only if all of that was recorded.
+    marks_hold = captures.stored_origins() <= recorded
     for version, source, written in captures.updates_after(history.last_batch_id):
-        history.append(_attributed(_changed(written, history.read()), source, warehouse), version)
-    if (arrivals := captures.arrivals()) is not None:
-        history.append(_attributed(_changed(arrivals, history.read()), STORED, warehouse))
+        if marks_hold and ALTERED in written.columns:
+            changed = _marked_or_changed(written, history.read())
+        else:
+            changed = _changed(written, history.read())
+        _record(history, _attributed(changed, source, warehouse), version)
+    if landed := captures.arrival_origins() - recorded:
+        changed = _changed(captures.arrivals(), history.read())
+        _record(history, _attributed(changed, STORED, warehouse), None, landed)
+
+
+def _record(
+    history: Table, versions: DataFrame, batch_id: int | None, origins: Iterable[str] = ()
+) -> None:
+    """Append versions, ordered after all earlier ones."""
+    numbered = versions.withColumn("version_no", F.lit(history.version + 1))
+    recorded = _recorded_origins(history).union(origins)
+    history.append(numbered, batch_id, {_ORIGINS: sorted(recorded)})
+
+
+def _recorded_origins(history: Table) -> set[str]:
+    appends = (version.notes for version in history.versions.newest_first() if version.added)
+    return set(next(appends, {}).get(_ORIGINS, []))
+
+
+def _marked_or_changed(captures: DataFrame, history: DataFrame) -> DataFrame:
+    """`_changed`, where only the captures without a mark have to be looked up."""
+    altered, unmarked = captures.where(F.col(ALTERED)), captures.where(F.col(ALTERED).isNull())
+    return altered if unmarked.isEmpty() else altered.unionByName(_changed(unmarked, history))
 
 
 def _changed(captures: DataFrame, history: DataFrame) -> DataFrame:
-    """The captures that are new or differ from their last version, with their next `version_no`."""
+    """The captures that are new or differ from their last version."""
     version = F.struct("version_no", F.struct(*_VALUES).alias("values"))
     earlier = already_stored(history, captures)
     latest = earlier.groupBy("capture_id").agg(F.max(version).alias("_last"))
@@ -102,7 +145,7 @@ def _changed(captures: DataFrame, history: DataFrame) -> DataFrame:
         with_position_columns(captures)
         .join(latest, "capture_id", "left")
         .where(~F.struct(*_VALUES).eqNullSafe(F.col("_last.values")))
-        .withColumn("version_no", F.zeroifnull("_last.version_no") + 1)
+        .drop("_last")
     )
 
 
@@ -110,7 +153,7 @@ def _attributed(versions: DataFrame, source: str, warehouse: Warehouse) -> DataF
     """Name the source of new versions, and the fix or the upload that brought each."""
     fix_id = F.col("fix_id") if source == FIX else F.lit(None).alias("fix_id")
     named = with_fix_column(versions).select(
-        "capture_id", "version_no", F.lit(source).alias("source"), *_VALUES, fix_id
+        "capture_id", F.lit(source).alias("source"), *_VALUES, fix_id
     )
     if source != UPLOAD:
         return named.withColumn("upload_id", F.lit(None))

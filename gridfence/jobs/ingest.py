@@ -127,7 +127,7 @@ def apply_fixes(warehouse: Warehouse) -> int:
     unusable = fixes.withColumn("problem", fix_problem()).where(F.col("problem").isNotNull())
     warehouse.table("unusable_fixes").replace(unusable)
     table, winners = warehouse.table("captures"), NewPositions(materialize(winning_fixes(fixes)))
-    table.update(winners.altered, winners.write_to, FIX)
+    table.update(winners.altered, winners.write_and_mark, FIX)
     updated = table.read().where(F.col("fix_id").isNotNull()).count()
     log.info("fixes updated %d captures", updated)
     return updated

@@ -14,6 +14,7 @@ from gridfence.operators.skew import (
     matching,
     salted_join,
 )
+from gridfence.sources.scratch import materialize
 
 UPLOADED = ["device_id", *PAIR]
 
@@ -21,6 +22,9 @@ INSERTED = "inserted"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
 
+# The column that says whether an update gave a row another pair or position; null if not known.
+ALTERED = "_gridfence_altered"
+
 
 def with_fix_column(captures: DataFrame) -> DataFrame:
     """Append `fix_id`, which names the fix whose position a capture holds, if it is absent."""
@@ -52,8 +56,14 @@ class NewPositions:
 
     def write_to(self, captures: DataFrame) -> DataFrame:
         """The captures with their new positions. One that leaves a fix's position loses its id."""
+        return self.write_and_mark(captures).drop(ALTERED)
+
+    def write_and_mark(self, captures: DataFrame) -> DataFrame:
+        """`write_to`, with the column `ALTERED`."""
         joined = self._joined(captures)
-        return joined.withColumns(self._values(joined)).drop("_new")
+        values = self._values(joined)
+        moves = F.struct(*POSITION) != F.struct(*map(values.get, POSITION))
+        return joined.withColumns(values | {ALTERED: moves}).drop("_new")
 
     def _joined(self, captures: DataFrame) -> DataFrame:
         captures = with_position_columns(captures)
@@ -110,7 +120,7 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
 
     A capture keeps its position, and the fix behind that, only while its pair stays the same.
     """
-    stored = already_stored(captures, newest).withColumn("_seen", F.lit(True))
+    stored = materialize(already_stored(captures, newest)).withColumn("_seen", F.lit(True))
     arriving = newest.select("capture_id", F.struct(*UPLOADED).alias("_new"))
     same = {name: F.col(name).eqNullSafe(F.col("_new")[name]) for name in UPLOADED}
     same_pair = same["easting"] & same["northing"]
@@ -123,7 +133,7 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     tied_to_pair = {*POSITION, "fix_id"}.intersection(captures.columns)
     values |= {name: F.when(same_pair, F.col(name)) for name in tied_to_pair}
     return (
-        arriving.join(stored, "capture_id", "left")
+        arriving.join(broadcast_if_small(stored), "capture_id", "left")
         .withColumns({**values, "change": change})
         .select(*captures.columns, "change")
     )
@@ -135,10 +145,14 @@ def changed_by_uploads(captures: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 def apply_upload_effects(captures: DataFrame, effects: DataFrame) -> DataFrame:
-    """The captures after their `upload_effects`. Only the changed ones take part in a join."""
+    """The captures after their `upload_effects`. Only the changed ones take part in a join.
+
+    The others are marked as not `ALTERED`.
+    """
     kept = captures.join(broadcast_if_small(_changed_ids(effects)), "capture_id", "left_anti")
     written = effects.where(F.col("change") != UNCHANGED).drop("change")
-    return written.unionByName(with_position_columns(kept))
+    unaltered = with_position_columns(kept).withColumn(ALTERED, F.lit(False))
+    return written.withColumn(ALTERED, F.lit(None)).unionByName(unaltered)
 
 
 def _changed_ids(effects: DataFrame) -> DataFrame:

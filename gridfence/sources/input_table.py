@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfence.operators.skew import broadcast_if_small
+from gridfence.operators.updates import ALTERED
 from gridfence.sources.inputs import check_input, stored_schema
 from gridfence.sources.location import Location
 from gridfence.sources.tables import Table
@@ -76,11 +77,26 @@ class InputTable(Table):
         """The input's rows that aren't stored yet, or None if all its files are covered."""
         return self._arrivals(self._live_versions())
 
+    def arrival_origins(self) -> set[str]:
+        """The labels of the input files that `arrivals` reads."""
+        return self._uncovered(self._live_versions())
+
+    def stored_origins(self) -> set[str]:
+        """A label for each input file and each replacement that stored rows have come from."""
+        versions = self.versions.newest_first()
+        return {label for version in versions for label in version.notes.get(_COVERED, [])}
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, in place of the input too, and return their stored copy."""
+        origins = [*sorted(self._source.parts), uuid.uuid4().hex]
+        return self._commit(rows, notes={_COVERED: origins})
+
     def update(self, affected: Step, change: Step, source: str) -> None:
         """Write the `change` of the arrivals and of the stored files that hold `affected` rows.
 
         `affected` filters rows, and `change` must leave all others as they are. Their files stay
-        in place. `source` says where the new values come from, for `updates_after`.
+        in place. `source` says where the new values come from, for `updates_after`. `change` may
+        add the column `ALTERED`, which only `updates_after` shows.
         """
         self._compact_if_due()
         live = self._live_versions()
@@ -99,7 +115,7 @@ class InputTable(Table):
         later = [version for version in self.versions.newest_first() if version.number > number]
         for version in reversed(later):
             if _SOURCE in version.notes:
-                yield version.number, version.notes[_SOURCE], self._scan([version])
+                yield version.number, version.notes[_SOURCE], super()._scan([version])
 
     def _commit(
         self,
@@ -108,9 +124,12 @@ class InputTable(Table):
         batch_id: int | None = None,
         notes: dict | None = None,
     ) -> DataFrame:
-        notes = notes if added else {_COVERED: sorted(self._source.parts)}
+        notes = notes if added or notes else {_COVERED: sorted(self._source.parts)}
         return super()._commit(rows, added, batch_id, notes)
 
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        return super()._scan(versions).drop(ALTERED)
+
     def _combine(self, versions: list[Version]) -> DataFrame:
         return _united([self._scan(versions) if versions else None, self._arrivals(versions)])
 

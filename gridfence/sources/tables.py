@@ -63,14 +63,16 @@ class Table:
         """Make `rows` the whole table, and return their stored copy."""
         return self._commit(rows)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add `rows` to the table, and return their stored copy."""
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None
+    ) -> DataFrame:
+        """Add `rows` to the table, with any `notes` on the write, and return their stored copy."""
         if batch_id is not None and self.holds_batch(batch_id):
             # Stateful operators commit their state only when a batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return self._scan([self._last_batch()])
         self._compact_if_due()
-        return self._commit(rows, added=True, batch_id=batch_id)
+        return self._commit(rows, added=True, batch_id=batch_id, notes=notes)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch has been written, and so is being replayed."""

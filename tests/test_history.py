@@ -44,3 +44,13 @@ def test_each_change_is_recorded_once_even_if_a_job_stops_or_repeats(warehouse_w
         (4, 2, "converter", None, None),
     ]
     assert rows(history.lost_fixes(warehouse)) == [(1, 0, "upload"), (2, 1, "converter")]
+
+
+def test_captures_that_were_stored_behind_the_history_are_still_recorded(warehouse_with):
+    warehouse = warehouse_with(**TABLES)
+    history.start_history(warehouse)
+    other = warehouse_with(captures=[(1, 7, *CAMDEN, None, None), (9, 7, 5, 5, 3.0, 4.0)])
+    warehouse.table("captures").replace(other.read("captures").coalesce(1))
+    apply_fixes(warehouse)
+    current = history.capture_versions(warehouse).where("is_current AND capture_id IN (1, 9)")
+    assert rows(current, "capture_id", "version_no", "latitude") == [(1, 2, 1.0), (9, 1, 3.0)]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridfence.jobs.enrich import RunSummary, enrich
+from gridfence.jobs.history import capture_versions, start_history
 from gridfence.jobs.ingest import apply_fixes, merge_uploads
 from gridfence.operators.pruning import covering_ranges, within
 from gridfence.sources.versions import superseded_folders
@@ -50,6 +51,18 @@ def test_a_run_with_only_failed_pairs_shuffles_only_those(spark, enriched):
     assert work.shuffled < 20
 
 
+def test_recording_a_fix_shuffles_neither_the_captures_nor_their_history(spark, warehouse_with):
+    warehouse = warehouse_with(
+        captures=[(n, 1, n, 7) for n in range(10_000)], position_fixes=[(1, 5, 7, 1.0, 2.0, at(0))]
+    )
+    start_history(warehouse)
+    with work_done(spark) as work:
+        apply_fixes(warehouse)
+    assert work.shuffled < 100
+    later = capture_versions(warehouse).where("version_no > 1")
+    assert rows(later, "capture_id", "version_no", "source", "is_current") == [(5, 2, "fix", True)]
+
+
 def test_new_captures_at_new_pairs_leave_the_stored_files_alone(enriched, land):
     before = files_of(enriched)
     land("captures", "new.parquet", [(n, 1, n, 8) for n in range(9990, 10_100)])
