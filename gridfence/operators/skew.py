@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from gridfence.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_tasks
 
+BROADCAST = "broadcast"
+
 _BUCKETS_PER_TASK = 16
 _WORD_BYTES = 8
 
@@ -83,6 +85,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_method(lookup: DataFrame) -> str:
+    """Measure a lookup, and name the hint for the cheapest join that memory allows."""
+    spark = lookup.sparkSession
+    size, limit = measured_bytes(lookup), BROADCAST_BYTES.get(spark)
+    if size <= limit:
+        return BROADCAST
+    return "shuffle_hash" if size <= limit * shuffle_tasks(spark) else "merge"
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -92,11 +103,9 @@ def lookup_join(
     if a task's share of the lookup is too large to hash. `how` is 'inner', 'left', 'left_semi' or
     'left_anti'. Measuring reads a side once more, so materialise costly ones.
     """
-    spark = rows.sparkSession
-    size, limit = measured_bytes(lookup), BROADCAST_BYTES.get(spark)
-    if size <= limit:
+    method = join_method(lookup)
+    if method == BROADCAST:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    method = "shuffle_hash" if size <= limit * shuffle_tasks(spark) else "merge"
     return salted_join(rows, lookup, keys, how, method)
 
 

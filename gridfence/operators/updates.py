@@ -8,9 +8,10 @@ from gridfence.functions.positions import POSITION, has_finite_position
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.sequence import top_per_group
 from gridfence.operators.skew import (
+    BROADCAST,
     HotKeys,
     broadcast_if_small,
-    fits_broadcast,
+    join_method,
     matching,
     salted_join,
 )
@@ -37,14 +38,16 @@ class NewPositions:
     """Positions to write to every capture of their pair, filled or not.
 
     `positions` has one row per pair, no null position, and a `fix_id` if they are hand-made. It is
-    measured once. If it has each pair's `capture_count`, hot pairs are found from that.
+    measured once. If it has each pair's `capture_count`, hot pairs are found from that. Captures
+    stream past the positions, and are sorted only if a task's share of those is too large to hash.
     """
 
     def __init__(self, positions: DataFrame) -> None:
         self._is_fix = "fix_id" in positions.columns
         values = F.struct(*POSITION, *["fix_id"] * self._is_fix)
         self._lookup = positions.select(*PAIR, values.alias("_new"))
-        self._is_small = fits_broadcast(self._lookup)
+        self._method = join_method(self._lookup)
+        self._is_small = self._method == BROADCAST
         counted = "capture_count" in positions.columns and not self._is_small
         self._hot = HotKeys.find(positions, PAIR, "capture_count") if counted else None
 
@@ -71,7 +74,7 @@ class NewPositions:
         if self._is_small:
             joined = captures.join(F.broadcast(self._lookup), PAIR, "left")
         else:
-            joined = salted_join(captures, self._lookup, PAIR, "left", hot=self._hot)
+            joined = salted_join(captures, self._lookup, PAIR, "left", self._method, self._hot)
         return joined.select(*captures.columns, "_new")
 
     def _values(self, joined: DataFrame) -> dict[str, Column]:

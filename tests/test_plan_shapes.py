@@ -4,8 +4,9 @@ import pytest
 
 from gridfence.functions.boxes import LONDON
 from gridfence.functions.replies import is_accepted
+from gridfence.operators.updates import NewPositions
 from gridfence.plans import enrichment, geofences, lookups, places, reports, steps
-from gridfence.session import overridden
+from gridfence.session import BROADCAST_BYTES, overridden
 
 
 @pytest.fixture
@@ -55,3 +56,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 def test_tagging_with_few_fences_shuffles_nothing(spark, small_dir, plan_of):
     plan = plan_of(geofences.tag_captures_with_geofence(spark, small_dir))
     assert "hashpartitioning" not in plan and "from_json" not in plan
+
+
+def test_captures_are_not_sorted_to_meet_positions_too_many_to_broadcast(spark, plan_of):
+    captures = spark.range(1000).selectExpr("id AS capture_id", "id % 100 easting", "7L northing")
+    positions = spark.range(100).selectExpr(
+        "id AS easting", "7L AS northing", "1D AS latitude", "2D AS longitude"
+    )
+    with overridden(spark, {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        written = NewPositions(positions).write_to(captures)
+        plan = plan_of(written)
+        assert written.where("latitude = 1 AND longitude = 2").count() == 1000
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
