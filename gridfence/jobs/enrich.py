@@ -162,7 +162,8 @@ class Enrichment:
         """Save the new positions, the last run's failed pairs, and the counts of all runs."""
         stopped = [replace(self._summarise(no), stopped=True) for no in sorted(self._unfinished)]
         if self._positions:
-            new = NewPositions(functools.reduce(DataFrame.unionByName, self._positions))
+            positions = functools.reduce(DataFrame.unionByName, self._positions)
+            new = NewPositions(positions, self._table.read())
             self._table.update(new.altered, new.write_and_mark, CONVERTER)
         else:
             migrate(self._warehouse, self._name)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, has_pair
-from gridfence.functions.positions import POSITION, has_finite_position
+from gridfence.functions.positions import POSITION, has_finite_position, lacks_position
 from gridfence.operators.pending import with_position_columns
 from gridfence.operators.sequence import top_per_group
 from gridfence.operators.skew import (
@@ -40,9 +40,13 @@ class NewPositions:
     `positions` has one row per pair, no null position, and a `fix_id` if they are hand-made. It is
     measured once. If it has each pair's `capture_count`, hot pairs are found from that. Captures
     stream past the positions, and are sorted only if a task's share of those is too large to hash.
+
+    Pass the `whole_table` of the captures to be written, if few positions will overwrite a filled
+    capture. Those are then found first, and if they can be broadcast, only the captures without a
+    position are shuffled.
     """
 
-    def __init__(self, positions: DataFrame) -> None:
+    def __init__(self, positions: DataFrame, whole_table: DataFrame | None = None) -> None:
         self._is_fix = "fix_id" in positions.columns
         values = F.struct(*POSITION, *["fix_id"] * self._is_fix)
         self._lookup = positions.select(*PAIR, values.alias("_new"))
@@ -50,6 +54,10 @@ class NewPositions:
         self._is_small = self._method == BROADCAST
         counted = "capture_count" in positions.columns and not self._is_small
         self._hot = HotKeys.find(positions, PAIR, "capture_count") if counted else None
+        self._for_filled = None
+        if whole_table is not None and not (self._is_small or self._is_fix):
+            overwriting = materialize(self._overwriting(whole_table))
+            self._for_filled = overwriting, join_method(overwriting)
 
     def altered(self, captures: DataFrame) -> DataFrame:
         """The captures in which `write_to` changes a value."""
@@ -71,12 +79,26 @@ class NewPositions:
     def _joined(self, captures: DataFrame) -> DataFrame:
         captures = with_position_columns(captures)
         captures = with_fix_column(captures) if self._is_fix else captures
-        if self._is_small:
-            joined = captures.join(F.broadcast(self._lookup), PAIR, "left")
+        if self._for_filled is None:
+            return self._join(captures, self._lookup, self._method)
+        waiting = self._join(captures.where(lacks_position()), self._lookup, self._method)
+        return waiting.union(self._join(captures.where(~lacks_position()), *self._for_filled))
+
+    def _join(self, captures: DataFrame, lookup: DataFrame, method: str) -> DataFrame:
+        if method == BROADCAST:
+            joined = captures.join(F.broadcast(lookup), PAIR, "left")
         else:
-            joined = salted_join(captures, self._lookup, PAIR, "left", self._method, self._hot)
+            joined = salted_join(captures, lookup, PAIR, "left", method, self._hot)
         return joined.select(*captures.columns, "_new")
 
+    def _overwriting(self, captures: DataFrame) -> DataFrame:
+        """The new positions that differ from what some filled capture of their pair holds."""
+        filled = with_position_columns(captures).where(~lacks_position())
+        ends = [F.struct(*[end(part).alias(part) for part in POSITION]) for end in (F.min, F.max)]
+        held = filled.groupBy(*PAIR).agg(ends[0].alias("_least"), ends[1].alias("_greatest"))
+        differs = (F.col("_least") != F.col("_new")) | (F.col("_greatest") != F.col("_new"))
+        return held.join(self._lookup.hint(self._method), PAIR).where(differs).select(*PAIR, "_new")
+
     def _values(self, joined: DataFrame) -> dict[str, Column]:
         new = F.col("_new")
         values = {part: F.coalesce(new[part], part) for part in POSITION}

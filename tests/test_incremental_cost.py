@@ -9,6 +9,7 @@ from gridfence.jobs.enrich import RunSummary, enrich
 from gridfence.jobs.history import capture_versions, start_history
 from gridfence.jobs.ingest import apply_fixes, merge_uploads
 from gridfence.operators.pruning import covering_ranges, within
+from gridfence.session import BROADCAST_BYTES, overridden
 from gridfence.sources.versions import superseded_folders
 from gridfence.sources.warehouse import Warehouse
 from gridfence.streaming.crossings import BoxCrossings
@@ -63,6 +64,21 @@ def test_recording_a_fix_shuffles_neither_the_captures_nor_their_history(spark,
     assert rows(later, "capture_id", "version_no", "source", "is_current") == [(5, 2, "fix", True)]
 
 
+def test_many_conversions_shuffle_no_filled_captures_if_few_overwrite_one(spark, tmp_path, land):
+    settled = [(n, 1, n % 100, 7, None, None) for n in range(20_000)]
+    land("captures", "old.parquet", [*settled, (20_000, 1, 100, 7, 1.0, 2.0)])
+    warehouse = Warehouse(spark, str(tmp_path), str(tmp_path / "store"))
+    enrich(warehouse)
+    land("captures", "new.parquet", [(30_000 + n, 1, n, 7) for n in range(101)])
+    few_broadcasts = {BROADCAST_BYTES.key: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, few_broadcasts), work_done(spark) as work:
+        assert enrich(warehouse).captures_updated == 20_102
+    assert work.shuffled < 2000
+    saved = warehouse.read("captures").where("latitude > 49")
+    assert saved.count() == 20_102
+    assert saved.select("easting", "latitude", "longitude").distinct().count() == 101
+
+
 def test_new_captures_at_new_pairs_leave_the_stored_files_alone(enriched, land):
     before = files_of(enriched)
     land("captures", "new.parquet", [(n, 1, n, 8) for n in range(9990, 10_100)])
