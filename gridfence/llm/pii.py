@@ -186,9 +186,9 @@ def _selective_part(graph: DataFrame, documents: DataFrame, bootstrap: Bootstrap
         # No pattern reaches across a digit.
         return F.when(text.rlike(_TELLTALE), F.regexp_replace(text, _MENTION, "0")).otherwise(text)
 
-    plain = documents.select(let(whole_text(), without_mentions).alias("text"))
-    is_selective = F.col("plain_uses") <= F.col("mentions") * bootstrap.max_plain_uses
-    selective = materialize(count_plain_uses(plain, hopeful).where(is_selective).select("pattern"))
+    plain = let(whole_text(), without_mentions)
+    limit = F.col("mentions") * bootstrap.max_plain_uses
+    selective = count_plain_uses(documents, hopeful, limit, plain).select("pattern")
     return materialize(lookup_join(graph, selective, ["pattern"], "left_semi"))
 
 

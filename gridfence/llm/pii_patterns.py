@@ -4,14 +4,20 @@ A place has four patterns: the word before it, the two words before it, the word
 word on each side. They are in lower case and keep up to four marks between words, as in "tel.: _".
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfence.llm.expressions import let
-from gridfence.operators.skew import fits_broadcast
+from gridfence.operators.skew import fits_broadcast, lookup_join
+from gridfence.sources.scratch import materialize
 
 _WORD = r"\p{L}++"
 _GAP = r"[^\p{L}\p{N}]{0,4}"
+# Texts are dealt to as many lots as the last bound, and a wave searches the lots between two.
+# Each wave doubles the share searched, so a pattern is dropped soon after it passes its limit.
+_WAVE_BOUNDS = (0, 1, 2, 4, 8)
 
 
 def patterns_between(before: Column, after: Column) -> Column:
@@ -22,23 +28,49 @@ def patterns_between(before: Column, after: Column) -> Column:
     return F.array_compact(_patterns(last, last_two, following))
 
 
-def count_plain_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+def count_plain_uses(
+    texts: DataFrame,
+    patterns: DataFrame,
+    limit: Column | None = None,
+    searched: Column | None = None,
+) -> DataFrame:
     """Add `plain_uses` to rows of distinct patterns: how many distinct words each one fits.
 
-    All texts are searched. Tasks drop repeats before they shuffle by pattern and word, so a pattern
-    may fit any share of the words. Patterns that measure small are broadcast, and then no others
-    are counted.
+    Patterns that fit more words than their `limit` are left out, and the others get their exact
+    count over all texts. Texts are searched in growing waves. A count can only rise, so a pattern
+    that is over its limit after one wave needs no words from the later ones.
+
+    `searched` is what to search in place of the column `text`. Tasks drop repeats before they
+    shuffle by pattern and word, so a pattern may fit any share of the words.
     """
+    lot = F.pmod(F.xxhash64("text"), F.lit(_WAVE_BOUNDS[-1]))
+    text = F.col("text") if searched is None else searched.alias("text")
+    within_limit = F.lit(True) if limit is None else F.col("plain_uses") <= limit
+    seen = None
+    for first, end in itertools.pairwise(_WAVE_BOUNDS):
+        wanted = patterns.select("pattern")
+        uses = _uses(texts.where(lot.between(first, end - 1)).select(text), wanted)
+        if seen is not None:
+            uses = uses.union(lookup_join(seen, wanted, ["pattern"], "left_semi"))
+        seen = uses.distinct() if end == _WAVE_BOUNDS[-1] else materialize(uses.distinct())
+        counts = seen.groupBy("pattern").agg(F.count("word").alias("plain_uses"))
+        counted = patterns.drop("plain_uses").join(counts.hint("merge"), "pattern", "left")
+        patterns = materialize(counted.fillna(0, ["plain_uses"]).where(within_limit))
+        if patterns.isEmpty():
+            break
+    return patterns
+
+
+def _uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each `pattern` of each `word`. If the wanted patterns measure small, only those."""
     last = F.concat("word_before", "gap_before")
     last_two = F.concat("earlier_word", "earlier_gap", last)
     around = _patterns(last, last_two, F.concat("gap_after", "word_after"))
     places = texts.select(F.inline(let(_normalised(F.col("text")), _neighbourhoods)))
     uses = places.select(F.explode(around).alias("pattern"), "word")
-    wanted = patterns.select("pattern")
     if fits_broadcast(wanted):
-        uses = uses.join(F.broadcast(wanted), "pattern", "left_semi")
-    counts = uses.groupBy("pattern").agg(F.count_distinct("word").alias("plain_uses"))
-    return patterns.join(counts.hint("merge"), "pattern", "left").fillna(0, ["plain_uses"])
+        return uses.join(F.broadcast(wanted), "pattern", "left_semi")
+    return uses
 
 
 def _normalised(text: Column) -> Column:

@@ -15,6 +15,7 @@ from gridfence.llm.pii_patterns import count_plain_uses
 from gridfence.llm.queries import personal_data_spans
 from tests.llm.corpus import frame, in_order, prose, stored
 from tests.tables import rows
+from tests.work_done import work_done
 
 
 def digits(match):
@@ -148,6 +149,15 @@ def test_plain_uses_match_a_count_word_by_word(request, spark, large):
     assert dict(counted.collect()) == {pattern: len(words) for pattern, words in expected.items()}
 
 
+def test_the_words_of_a_vetoed_pattern_are_not_all_shuffled(spark):
+    by_chance = [f"The 10.0.0.{n}" for n in range(6)] + ["Fit the part-4471"]
+    plain = ["".join(f"The cat{lettered(n, k)}. " for k in range(50)) for n in range(1000)]
+    with work_done(spark) as work:
+        found = discovered(spark, [*by_chance, *plain, *PHONES, LOCAL_NUMBERS[0]])
+    assert found == {"020 7946 0100"}
+    assert work.shuffled < 15_000
+
+
 def test_given_seeds_are_marked_and_teach_patterns(spark):
     texts = [f"Patient no. PX-10{n}" for n in range(5)]
     seeds = spark.createDataFrame([(f"PX-10{n}",) for n in range(4)], "value string")
