@@ -5,23 +5,34 @@
 Each order has three discounts, for adjusted counts of 1, 2 and more. The backoff of a context is
 the mass that its continuations give up, and the recursion ends in a uniform choice among words.
 
-The model is stored as weights of n-grams: the log of how much likelier an n-gram's last word is
-than backing off would make it, and the log of its own backoff as a context. These terms telescope,
-so a text's log probability is just the sum of the weights of all the n-grams in it.
+The model gives weights to n-grams: the log of how much likelier an n-gram's last word is than
+backing off would make it, and the log of its own backoff as a context. These terms telescope, so a
+text's log probability is just the sum of the weights of all the n-grams in it. Weights hardly
+compress, so the model is stored as counts, from which a task works out those of one shard.
 """
 
 import functools
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridfence.llm.batches import PerWorker
 from gridfence.llm.documents import whole_text
-from gridfence.llm.ngram_counts import OrderCounts, count_ngrams, count_words, most_frequent
-from gridfence.llm.ngram_keys import FIRST_WORD, Vocabulary, id_bits
-from gridfence.operators.skew import HotKeys, salted_join
+from gridfence.llm.ngram_counts import (
+    ShardCounts,
+    count_ngrams,
+    count_words,
+    gathered,
+    most_frequent,
+    per_shard,
+    read_shards,
+)
+from gridfence.llm.ngram_keys import FIRST_WORD, START, KeyTable, Vocabulary, id_bits, spelled_keys
 from gridfence.session import overridden
 from gridfence.sources.inputs import literal_rows
 from gridfence.sources.location import Location
@@ -31,13 +42,15 @@ from gridfence.sources.scratch import materialize, scratch_scope
 EMPTY = 0
 # Weights are whole multiples of this. They take little room, and add up exactly in any order.
 WEIGHT_UNIT = 2.0**-24
+NO_WEIGHT = np.iinfo(np.int64).min
 # Frees each step's shuffle files when the step is stored, not at some later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 # The discounts for a corpus that is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TOKENS_PER_SHARD = 750_000
-_WEIGHTS_SCHEMA = "ngram bigint, count bigint, weight int"
+_SETTINGS_SCHEMA = "order int, min_count bigint, shards int, tokens bigint, uniform double"
+_WEIGHTS = pa.schema({"ngram": pa.int64(), "count": pa.int64(), "weight": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -46,20 +59,90 @@ class NgramModel:
 
     location: Location
 
+    @functools.cached_property
+    def settings(self) -> Row:
+        """The `order` and `min_count`, how many `shards` and `tokens`, and a `uniform` share."""
+        return self.location.spark.read.parquet((self.location / "settings").path).first()
+
     @functools.cached_property
     def vocabulary(self) -> PerWorker:
         """The `Vocabulary` of at most `max_words`, broadcast once for training and scoring."""
         spark = self.location.spark
-        order = spark.read.parquet((self.location / "settings").path).first().order
         words = spark.read.parquet((self.location / "words").path)
         by_count = words.orderBy(F.desc("count"), "word").select("word")
-        vocabulary = Vocabulary.of(order, by_count.toArrow()["word"].to_numpy())
+        vocabulary = Vocabulary(by_count.toArrow()["word"].to_numpy())
         return PerWorker(spark, lambda: vocabulary)
 
+    def shards(self) -> DataFrame:
+        """The stored parts of each `shard`, which together give its `ShardWeights`."""
+        return read_shards(self.location / "shards")
+
     def weights(self) -> DataFrame:
         """A row for each `weight` of each `ngram`, with the n-gram's `count` in training."""
-        reader = self.location.spark.read.schema(_WEIGHTS_SCHEMA)
-        return reader.parquet((self.location / "weights").path)
+        settings = self.settings
+
+        def listed(_: int, parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+            shard = ShardWeights(parts, settings)
+            for order, weights in zip(shard.orders, shard.weights):
+                columns = [order.keys, order.count, weights.astype(np.int32)]
+                yield pa.record_batch([column[order.owned] for column in columns], _WEIGHTS)
+            if shard.empty_weight:
+                yield pa.record_batch([[EMPTY], [0], [shard.empty_weight]], _WEIGHTS)
+
+        learned = per_shard(gathered(self.shards(), settings.shards), listed, _WEIGHTS)
+        fixed = [{"ngram": EMPTY, "count": 0, "weight": int(weight_of(settings.uniform))}]
+        schema = "ngram bigint, count bigint, weight int"
+        return learned.union(literal_rows(self.location.spark, fixed, schema))
+
+
+class ShardWeights:
+    """One shard's `orders` and their `weights`, interpolated from single words up.
+
+    The shard that owns START also has the backoff of the empty context, as `empty_weight`.
+    """
+
+    def __init__(self, parts: Iterable[dict], settings: Row) -> None:
+        counts = ShardCounts(parts, settings.order)
+        self.orders, self.weights, self.empty_weight = counts.orders, [], 0
+        probability, shorter = np.array([settings.uniform]), None
+        for order, tallies in zip(self.orders, counts.tallies()):
+            cuts = np.array([0.0, *discounts(tallies.counts_of_counts)])
+            total, backoff = _total_and_backoff(tallies.contexts, cuts)
+            discounted = order.adjusted - cuts[np.minimum(order.adjusted, 3)]
+            if shorter is None:
+                owns_start = order.owned & (order.keys == START)
+                self.empty_weight = int(weight_of(backoff[owns_start]).sum())
+            else:
+                discounted *= order.count >= settings.min_count
+                _, own_backoff = _total_and_backoff(tallies.shorter, cuts)
+                self.weights[-1][shorter.owned] += weight_of(own_backoff)
+            backed_off = backoff * probability[order.suffixes]
+            probability, shorter = discounted / total + backed_off, order
+            self.weights.append(weight_of(probability / backed_off))
+
+    def weigh(self, spellings: np.ndarray) -> np.ndarray:
+        """A lone word's weight, or else the sum over an n-gram and its unshared suffixes."""
+        bits, sums = id_bits(len(spellings)), np.zeros(spellings.shape[1], np.int64)
+        alone = ~spellings[-2:-1].any(axis=0)
+        words, *longer = self._tables
+        sums[alone] = words.look_up(spellings[-1, alone])
+        rows = np.flatnonzero(~alone)
+        for length, table in enumerate(longer, start=2):
+            keys = spelled_keys(spellings[-length:].take(rows, axis=1), bits)
+            found = table.look_up(keys)
+            known = np.flatnonzero(found != NO_WEIGHT)
+            rows = rows[known]
+            sums[rows] += found[known]
+        return sums
+
+    @functools.cached_property
+    def _tables(self) -> list[KeyTable]:
+        """The weights by key. Those of common pairs are left at zero."""
+        longer = [
+            KeyTable(order.keys, weights * ~order.shared, NO_WEIGHT)
+            for order, weights in zip(self.orders[1:], self.weights[1:])
+        ]
+        return [KeyTable(self.orders[0].keys, self.weights[0], 0), *longer]
 
 
 def train_model(
@@ -85,20 +168,18 @@ def train_model(
     spark, model = trusted.sparkSession, NgramModel(location)
     max_words = min(max_words, (1 << id_bits(order)) - FIRST_WORD)
     texts = trusted.select(whole_text())
-    with scratch_scope(spark), overridden(spark, FREE_SHUFFLES):
-        words = materialize(count_words(texts))
-        distinct, tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        (location / "settings").store(literal_rows(spark, [{"order": order}], "order int"))
-        (location / "words").store(most_frequent(words, max_words))
+    with overridden(spark, FREE_SHUFFLES):
+        with scratch_scope(spark):
+            words = materialize(count_words(texts))
+            distinct, tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+            (location / "words").store(most_frequent(words, max_words))
 
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / _TOKENS_PER_SHARD))
-        orders = count_ngrams(texts, model.vocabulary, order, min_count, shards)
+        settings = {"order": order, "min_count": min_count, "shards": shards, "tokens": tokens}
         # A token is a known word, an unknown one, or the end of the text.
-        uniform = 1 / (distinct + 2)
-        fixed = [{"ngram": EMPTY, "count": 0, "share": uniform}]
-        constants = literal_rows(spark, fixed, "ngram bigint, count bigint, share double")
-        terms = _log_terms(orders, uniform)
-        (location / "weights").store(terms.union(constants.select(*_term(F.col("share")))))
+        settings["uniform"] = 1 / (distinct + 2)
+        (location / "settings").store(literal_rows(spark, [settings], _SETTINGS_SCHEMA))
+        count_ngrams(texts, model.vocabulary, order, min_count, shards, location / "shards")
     return model
 
 
@@ -113,66 +194,15 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return _FALLBACK_DISCOUNTS
 
 
-def _log_terms(orders: list[OrderCounts], uniform: float) -> DataFrame:
-    """Interpolate from single words up, and list each n-gram's gain and each context's backoff."""
-    terms, shorter = [], None
-    for counts in orders:
-        discounted = counts.frequent.withColumn("discounted", _discounted(counts))
-        ngrams = discounted.withColumnRenamed("total", "own_total")
-        if shorter is None:
-            contexts, linked = _link_words(ngrams, uniform)
-        else:
-            contexts, linked = _link_to_shorter(ngrams, shorter)
-        backed_off = F.col("backoff") * F.col("suffix_probability")
-        probability = F.col("discounted") / F.col("total") + backed_off
-        stored = _term(probability / backed_off)
-        if counts is not orders[-1]:
-            stored += [F.col("own_total").alias("total"), probability.alias("probability")]
-        # Sorted keys compress to about half.
-        shorter = materialize(linked.select(*stored).sortWithinPartitions("ngram"))
-        terms.append(shorter.select("ngram", "count", "weight"))
-        terms.append(contexts.withColumnRenamed("context", "ngram").select(_term(F.col("backoff"))))
-    return functools.reduce(DataFrame.union, terms)
-
-
-def _term(factor: Column) -> list[Column]:
-    """The columns of a row of the model, for a factor that its n-gram brings to a probability."""
-    weight = F.rint(F.log(factor) / WEIGHT_UNIT).cast("int").alias("weight")
-    return [F.col("ngram"), F.col("count"), weight]
-
-
-def _discounted(counts: OrderCounts) -> Column:
-    by_count = F.lit([0.0, *discounts(counts.counts_of_counts)])
-    return F.col("adjusted") - by_count[F.least("adjusted", F.lit(3)).cast("int")]
-
-
-def _link_words(words: DataFrame, uniform: float) -> tuple[DataFrame, DataFrame]:
-    """The empty context, and the words with its `total` and `backoff`."""
-    total, kept = words.agg(F.sum("adjusted"), F.sum("discounted")).first()
-    context = {"context": EMPTY, "total": total or 1, "backoff": 1 - kept / total if total else 1.0}
-    constants = context | {"suffix_probability": uniform}
-    schema = "context bigint, count bigint, backoff double"
-    return (
-        literal_rows(words.sparkSession, [context | {"count": 0}], schema),
-        words.withColumns({name: F.lit(value) for name, value in constants.items()}),
-    )
-
-
-def _link_to_shorter(ngrams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The contexts, and the n-grams with their context's figures and their suffix's probability.
-
-    Both parts of a frequent n-gram are at least as frequent, so the order below has them.
-    """
-    totals = shorter.select(F.col("ngram").alias("context"), "count", "total")
-    contexts = materialize(
-        ngrams.groupBy("context")
-        .agg(F.sum("discounted").alias("kept"))
-        .join(totals, "context")
-        .select("context", "count", "total", (1 - F.col("kept") / F.col("total")).alias("backoff"))
-    )
-    suffixes = shorter.select(
-        F.col("ngram").alias("suffix"), F.col("probability").alias("suffix_probability")
-    )
-    in_context = salted_join(ngrams, contexts.drop("count"), ["context"])
-    hot_suffixes = HotKeys.find(ngrams, ["suffix"])
-    return contexts, salted_join(in_context, suffixes, ["suffix"], hot=hot_suffixes)
+def weight_of(factor: np.ndarray | float) -> np.ndarray:
+    """The weight of a factor that an n-gram brings to a probability."""
+    return np.rint(np.log(factor) / WEIGHT_UNIT).astype(np.int64)
+
+
+def _total_and_backoff(tallies: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's sum of adjusted counts, and the share given up. Both are 1 without any."""
+    ones, twos, more, beyond, pruned = tallies.T
+    total = ones + 2 * twos + 3 * more + beyond + pruned
+    spare = cuts[1] * ones + cuts[2] * twos + cuts[3] * more + pruned + (total == 0)
+    total = np.maximum(total, 1)
+    return total, spare / total

@@ -1,105 +1,152 @@
-"""Count the n-grams of a corpus in shards, from the longest order down to single words.
+"""Count the n-grams of a corpus in shards, and store only what a shard can't work out itself.
 
-Each n-gram gets three counts:
+An n-gram has its `count`, how often it occurs, and Kneser and Ney's `adjusted` count. That is the
+number of distinct words that come before it, but its plain count if it is of the longest order or
+begins a text.
 
-- `count`: how often it occurs.
-- `adjusted`: Kneser and Ney's count. That is the number of distinct words that come before it,
-  but its plain count if it is of the longest order or begins a text.
-- `total`: the sum of the adjusted counts of the n-grams that continue it by one word.
+Only the longest n-grams are stored. They are dealt to shards by their last two words, so a shard
+gets the shorter ones and their counts by dropping first words. No frequent word or pair makes a hot
+shard, since a common pair is dealt by the word before it too. Words and common pairs are thus
+*shared* by many shards, and a row without a count tells one of these that it owns them.
 
-Only the longest order reads the text; each order's table gives the one below. Shards go by the
-hash of the whole n-gram, and a task sends each n-gram once, so no frequent word makes a hot shard.
-A hashed key doesn't tell its prefix and suffix, so it travels with its *spelling*, a row of tokens.
+What spans shards is *pooled*: each shard sends its part of a key's sums to the task for that key,
+and gets the whole sums back. They are stored without the keys, which the shard can list again.
 """
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridfence.llm.batches import PerWorker, text_chunks
+from gridfence.llm.batches import PerWorker, release_unused_memory, run_starts, text_chunks
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
     START,
     compressed,
+    ends_in_common_pair,
     expanded,
     hashed_words,
+    home_shards,
     id_bits,
-    keys_by_order,
     pack,
+    pack_spellings,
+    padded,
     parcels_in,
-    places_in_text,
+    ranks,
     shard_rows,
+    shards_of,
+    spell,
     spelled_keys,
     summed,
     unpack,
+    unpack_spellings,
 )
-from gridfence.sources.scratch import materialize, scratch_location, scratch_scope
-
-_COUNT_NAMES = ["count", "adjusted", "total"]
-_COUNTS = np.dtype((np.int64, len(_COUNT_NAMES)))
-_PARCEL_SCHEMA = "shard int, keys binary, values binary, spellings binary"
-_PARCEL_TYPES = pa.schema(
-    {"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary(), "spellings": pa.binary()}
+from gridfence.sources.location import Location
+
+# A stored shard is one such row for each `part`: its n-grams, and each of its pooled sums.
+SHARD_PARTS = pa.schema(
+    {
+        "shard": pa.int32(),
+        "part": pa.string(),
+        "keys": pa.binary(),
+        "values": pa.binary(),
+        "hashes": pa.binary(),
+    }
 )
-_SHARD_SCHEMA = (
-    "keys binary, values binary, spellings binary, counts_of_counts array<bigint>, "
-    "frequent array<struct<ngram: bigint, count: bigint, adjusted: bigint, total: bigint, "
-    "context: bigint, suffix: bigint>>"
+
+_POOLED = pa.schema(
+    {"shard": pa.int32(), "sender": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
 )
+_SHARDS_PER_TASK = 3
+_COUNTS = np.dtype((np.int64, 2))
+_TALLY = np.dtype((np.int64, 5))
+# The orders whose contexts are pooled together. Only the short ones wait for the shared counts.
+_CONTEXT_PARTS = {"short_contexts": slice(0, 2), "long_contexts": slice(2, None)}
 
 
 @dataclass(frozen=True)
 class OrderCounts:
-    """One order's `frequent` n-grams, and how many of all have an adjusted count of 1, 2, 3, 4.
+    """A shard's n-grams of one order. Their `suffixes` are places in the order below."""
 
-    Each `ngram` comes with its counts, and the keys of its `context` and its `suffix`.
-    """
-
-    frequent: DataFrame
-    counts_of_counts: list[int]
+    keys: np.ndarray
+    spellings: np.ndarray
+    count: np.ndarray
+    adjusted: np.ndarray
+    shared: np.ndarray
+    owned: np.ndarray
+    suffixes: np.ndarray
 
 
 @dataclass(frozen=True)
-class _Counted:
-    """N-grams' `keys` and `counts`, and the `spellings` of the hashed keys in their order."""
+class OrderTallies:
+    """The tallies of one order's `contexts`, and of the `shorter` n-grams that the shard owns.
 
-    keys: np.ndarray
-    counts: np.ndarray
-    spellings: np.ndarray
+    A tally tells of the n-grams that continue a context: how many kept ones have an adjusted count
+    of 1, 2 and more, what the last have beyond 3, and the adjusted counts of the pruned ones.
+    `counts_of_counts` is how many n-grams of the order have 1, 2, 3 and 4, in all shards.
+    """
 
-    @classmethod
-    def of(cls, parcels: list[dict], order: int) -> "_Counted":
-        spelling = np.dtype((np.int64, (order,)))
-        parts = [(*unpack(one, _COUNTS), expanded(one["spellings"], spelling)) for one in parcels]
-        return cls(*map(np.concatenate, zip(*parts)))
-
-    def added_up(self) -> "_Counted":
-        """Each n-gram once, sorted by key, which puts the hashed ones first."""
-        _, firsts = np.unique(self.keys[self.keys < 0], return_index=True)
-        return _Counted(*summed(self.keys, self.counts), self.spellings[firsts])
-
-    def parcel(self, rows: np.ndarray) -> dict[str, bytes]:
-        """Some rows of sorted n-grams, packed."""
-        spellings = compressed(self.spellings[rows[rows < len(self.spellings)]])
-        return pack(self.keys[rows], self.counts.take(rows, axis=0)) | {"spellings": spellings}
-
-    def parts(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which sorted n-grams are of the full order, their prefixes, and their suffixes.
-
-        A shorter n-gram is its own suffix, and its prefix means nothing.
-        """
-        hashed, order = self.spellings.shape
-        lowest_key = 1 << bits * (order - 1)
-        is_full = self.keys >= lowest_key
-        prefixes, suffixes = self.keys >> bits, self.keys & lowest_key - 1
-        is_full[:hashed] = self.spellings[:, 0] != 0
-        prefixes[:hashed] = spelled_keys(self.spellings[:, :-1], bits)
-        suffixes[:hashed] = spelled_keys(self.spellings[:, 1:], bits)
-        return is_full, prefixes, suffixes
+    contexts: np.ndarray
+    shorter: np.ndarray
+    counts_of_counts: list[int]
+
+
+class ShardCounts:
+    """The `orders` of one shard from single words up, from its stored parts."""
+
+    def __init__(self, parts: Iterable[dict], longest: int) -> None:
+        self._parts, self._bits = {part["part"]: part for part in parts}, id_bits(longest)
+        self.orders = _all_orders(*unpack_spellings(self._parts["ngrams"], longest))
+        if "shared" in self._parts:
+            keys = [order.keys[order.shared] for order in self.orders]
+            for order, sums in zip(self.orders, self._pooled("shared", keys, _COUNTS)):
+                order.count[order.shared], order.adjusted[order.shared] = sums.T
+
+    def shared_counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys of shared n-grams, and what this shard adds to their counts."""
+        for order in self.orders:
+            counts = [order.count[order.shared], order.adjusted[order.shared]]
+            yield order.keys[order.shared], np.column_stack(counts)
+
+    def own_tallies(self, part: str, min_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys whose tallies this shard needs, and what it adds to them."""
+        for order in self.orders[_CONTEXT_PARTS[part]]:
+            adjusted = order.adjusted * order.owned
+            kept = adjusted * (order.count >= min_count) if len(order.spellings) > 1 else adjusted
+            tally = [kept == 1, kept == 2, kept > 2, np.maximum(kept - 3, 0), adjusted - kept]
+            contexts, shorter, whole_order = self._tallied_keys(order)
+            yield contexts, np.column_stack(tally)
+            yield shorter, np.zeros(len(shorter), _TALLY)
+            yield whole_order, np.bincount(np.minimum(adjusted, 5), minlength=6)[None, 1:]
+
+    def tallies(self) -> Iterator[OrderTallies]:
+        """The pooled tallies of each order."""
+        for part, orders in _CONTEXT_PARTS.items():
+            keys = [keys for order in self.orders[orders] for keys in self._tallied_keys(order)]
+            sums = self._pooled(part, keys, _TALLY)
+            for _ in self.orders[orders]:
+                yield OrderTallies(next(sums), next(sums), next(sums)[0, :4].tolist())
+
+    def _tallied_keys(self, order: OrderCounts) -> tuple[np.ndarray, ...]:
+        """The keys for `OrderTallies`. That of a whole order ends in zero, as no n-gram's does."""
+        words = len(order.spellings)
+        below = self.orders[words - 2]
+        shorter = below.keys[below.owned & (words > 1)]
+        contexts = spelled_keys(order.spellings[:-1], self._bits)
+        return contexts, shorter, np.array([words << self._bits])
+
+    def _pooled(self, part: str, keys: list[np.ndarray], kind: np.dtype) -> Iterator[np.ndarray]:
+        sums = expanded(self._parts[part]["values"], kind)
+        places = ranks(np.concatenate(keys))
+        for own_places in np.split(places, np.cumsum([len(some) for some in keys[:-1]], dtype=int)):
+            yield sums.take(own_places, axis=0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -107,9 +154,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, 2 * BLOCK_BYTES):
-            hashes, words, _ = hashed_words(block["text"])
-            counts = np.bincount(words, minlength=len(hashes))
-            yield pa.record_batch({"word": hashes[counts > 0], "count": counts[counts > 0]})
+            hashes, counts = np.unique(hashed_words(block["text"])[0], return_counts=True)
+            yield pa.record_batch({"word": hashes, "count": counts})
 
     partial = texts.mapInArrow(count, "word bigint, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -127,98 +173,153 @@ def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: PerWorker, longest: int, min_count: int, shards: int
-) -> list[OrderCounts]:
-    """The counts of each order from 1 up. Words are always frequent, others from `min_count`."""
+    texts: DataFrame,
+    vocabulary: PerWorker,
+    longest: int,
+    min_count: int,
+    shards: int,
+    location: Location,
+) -> None:
+    """Store the shards in a new folder. Words are always kept, other n-grams from `min_count`."""
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, BLOCK_BYTES):
-            yield _parcels(_longest(*vocabulary.get().tokens(block["text"]), longest), shards)
-
-    spark, bits, ngram = texts.sparkSession, id_bits(longest), F.col("ngram")
-    parcels, orders = texts.mapInArrow(count_longest, _PARCEL_SCHEMA), []
-    kept = scratch_location(spark)
-    with scratch_scope(spark):
-        for order in range(longest, 0, -1):
-            least = min_count if order > 1 else 0
-            table = materialize(_merged(parcels, shards, order, bits, least))
-            sums = table.agg(*[F.sum(F.col("counts_of_counts")[n]) for n in range(4)]).first()
-            frequent = (kept / f"order-{order}").store(table.select(F.inline("frequent")))
-            parts = {
-                "context": F.coalesce("context", F.shiftright(ngram, bits)),
-                "suffix": F.coalesce("suffix", ngram.bitwiseAND((1 << bits * (order - 1)) - 1)),
-            }
-            orders.append(OrderCounts(frequent.withColumns(parts), [n or 0 for n in sums]))
-            parcels = _shortened(table, shards, order, bits)
+            spellings, counts = _longest(*vocabulary.get().tokens(block["text"]), longest)
+            dealt = [
+                pack_spellings(spellings.take(rows, axis=1), counts[rows]) | {"shard": shard}
+                for shard, rows in shard_rows(home_shards(spellings, shards))
+            ]
+            yield pa.RecordBatch.from_pylist(dealt, SHARD_PARTS)
+
+    def merge(shard: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        received = map(np.hstack, zip(*(unpack_spellings(one, longest) for one in parcels)))
+        merged = pack_spellings(*_added_up(*received)) | {"shard": shard, "part": "ngrams"}
+        yield pa.RecordBatch.from_pylist([merged], SHARD_PARTS)
+
+    def pool(part: str, stored: DataFrame) -> DataFrame:
+        def addends(parts: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            shard = ShardCounts(parts, longest)
+            return shard.shared_counts() if part == "shared" else shard.own_tallies(part, min_count)
+
+        sums = _pool(stored, addends, _COUNTS if part == "shared" else _TALLY, shards)
+        return (location / part).store(sums.withColumn("part", F.lit(part)))
+
+    parcels = texts.mapInArrow(count_longest, from_arrow_schema(SHARD_PARTS))
+    ngrams = (location / "ngrams").store(per_shard(gathered(parcels, shards), merge, SHARD_PARTS))
+    pool("short_contexts", gathered(ngrams.union(pool("shared", ngrams)), shards))
+    if longest > 2:
+        pool("long_contexts", ngrams)
+
+
+def read_shards(location: Location) -> DataFrame:
+    """All parts of the shards that `count_ngrams` has stored."""
+    reader = location.spark.read.schema(from_arrow_schema(SHARD_PARTS))
+    return reader.parquet(*[(location / part).path for part in location.names()])
+
+
+def gathered(parcels: DataFrame, shards: int) -> DataFrame:
+    """The rows, with those of each `shard` next to each other in one task."""
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, max(cores, shards // _SHARDS_PER_TASK))
+    return parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+
+
+def per_shard(parcels: DataFrame, work: Callable, result: pa.Schema) -> DataFrame:
+    """The batches that `work(shard, rows)` yields for each run of rows with the same `shard`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in itertools.groupby(parcels_in(batches), itemgetter("shard")):
+            yield from work(shard, rows)
+        release_unused_memory()
+
+    return parcels.mapInArrow(run, from_arrow_schema(result))
+
+
+def _longest(tokens: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the longest n-gram that ends at each token but START, and list the shared ones."""
+    spellings = spell(tokens, bounds, order)
+    pairs, words = spellings[-2:].compress(ends_in_common_pair(spellings), axis=1), np.sort(tokens)
+    shared = [padded(pairs, order), padded(words[None, run_starts(words)], order)]
+    listed = np.hstack([spellings, *shared])
+    counts = np.zeros(listed.shape[1], np.int64)
+    counts[: len(tokens)] = tokens != START
+    return _added_up(listed, counts)
+
+
+def _distinct(spellings: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their spellings, and each given spelling's place among them."""
+    places, keys = pd.factorize(spelled_keys(spellings, bits))
+    examples = np.empty(len(keys), np.intp)
+    examples[places] = np.arange(len(places))
+    return keys, spellings.take(examples, axis=1), places
+
+
+def _sums(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(places, counts).astype(np.int64)
+
+
+def _added_up(spellings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, distinct, places = _distinct(spellings, id_bits(len(spellings)))
+    return distinct, _sums(places, counts)
+
+
+def _all_orders(spellings: np.ndarray, count: np.ndarray) -> list[OrderCounts]:
+    """Drop first words to get each order from the one above. Short n-grams pass down unchanged."""
+    bits, orders = id_bits(len(spellings)), []
+    keys, adjusted, listed = spelled_keys(spellings, bits), count, np.ones(len(count), bool)
+    for words in range(len(spellings), 0, -1):
+        full = spellings[0] != 0
+        shared = ends_in_common_pair(spellings) if words == 2 else np.full(len(keys), words == 1)
+        owned = listed | ~shared
+        shorter_keys, shorter, places = _distinct(spellings[1:], bits)
+        among_full = np.cumsum(shorter[:1].all(axis=0)) - 1
+        columns = keys, spellings, count, adjusted, shared, owned, among_full[places]
+        orders.append(OrderCounts(*(column.compress(full, axis=-1) for column in columns)))
+        count, adjusted = _sums(places, count), _sums(places, np.where(full, owned, adjusted))
+        keys, spellings, listed = shorter_keys, shorter, _sums(places, ~full) > 0
     return orders[::-1]
 
 
-def _longest(tokens: np.ndarray, bounds: np.ndarray, order: int) -> _Counted:
-    """Count the longest n-gram that ends at each token but START."""
-    *_, keys = keys_by_order(tokens, order)
-    hashed = np.flatnonzero(keys < 0)
-    ends = hashed[np.unique(keys[hashed], return_index=True)[1], None]
-    back = np.arange(order)[::-1]
-    in_text = back <= places_in_text(bounds)[ends]
-    spellings = np.where(in_text, tokens.take(ends - back, mode="clip"), 0)
-    keys, counts = np.unique(keys[keys != START], return_counts=True)
-    return _Counted(keys, counts[:, None] * [1, 1, 0], spellings)
-
-
-def _parcels(ngrams: _Counted, shards: int) -> pa.RecordBatch:
-    dealt = [ngrams.parcel(rows) | {"shard": n} for n, rows in shard_rows(ngrams.keys, shards)]
-    return pa.RecordBatch.from_pylist(dealt, _PARCEL_TYPES)
-
-
-def _merged(parcels: DataFrame, shards: int, order: int, bits: int, min_count: int) -> DataFrame:
-    """One row per shard, which also holds shorter n-grams on their way down.
-
-    Only hashed keys have their `context` and `suffix` stored.
-    """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(parcels_in(batches))
-        if not received:
-            return
-        ngrams = _Counted.of(received, order).added_up()
-        received.clear()
-        count, adjusted, _ = ngrams.counts.T
-        is_full, *parts = ngrams.parts(bits)
-        frequent = is_full & (count >= min_count)
-        keys = ngrams.keys[frequent]
-        parts = [pa.array(part[frequent], mask=keys >= 0) for part in parts]
-        listed = pa.StructArray.from_arrays(
-            [keys, *ngrams.counts[frequent].T, *parts],
-            ["ngram", *_COUNT_NAMES, "context", "suffix"],
-        )
-        histogram = np.bincount(np.minimum(adjusted[is_full], 5), minlength=5)
-        yield pa.record_batch(
-            {name: [value] for name, value in ngrams.parcel(np.arange(len(count))).items()}
-            | {"counts_of_counts": [histogram[1:5]]}
-            | {"frequent": pa.ListArray.from_arrays([0, len(listed)], listed)}
-        )
-
-    return parcels.repartitionById(shards, "shard").mapInArrow(merge, _SHARD_SCHEMA)
-
-
-def _shortened(table: DataFrame, shards: int, order: int, bits: int) -> DataFrame:
-    """What each n-gram adds to the counts of its suffix and to the total of its prefix."""
-
-    def shorter(ngrams: _Counted) -> _Counted:
-        is_full, prefixes, suffixes = ngrams.parts(bits)
-        to_suffix, spellings, hashed = ngrams.counts, ngrams.spellings, len(ngrams.spellings)
-        to_prefix = to_suffix[is_full, 1:2] * [0, 0, 1]
-        to_suffix[is_full, 1:] = [1, 0]
-        of_suffixes = spellings[suffixes[:hashed] < 0, 1:]
-        of_prefixes = spellings[is_full[:hashed] & (prefixes[:hashed] < 0), :-1]
-        return _Counted(
-            np.concatenate([suffixes, prefixes[is_full]]),
-            np.vstack([to_suffix, to_prefix]),
-            np.vstack([of_suffixes, of_prefixes]),
-        )
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in parcels_in(batches):
-            yield _parcels(shorter(_Counted.of([shard], order)).added_up(), shards)
-
-    return table.select("keys", "values", "spellings").mapInArrow(shorten, _PARCEL_SCHEMA)
+def _pool(stored: DataFrame, addends: Callable, kind: np.dtype, shards: int) -> DataFrame:
+    """For each shard, the sums over all shards for the keys of its `addends`, in their order."""
+
+    def send(shard: int, parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        keys, values = summed(*map(np.concatenate, zip(*addends(parts))))
+        adders = shards_of(keys, shards)
+        dealt = [
+            pack(keys[rows], values.take(rows, axis=0)) | {"shard": adder, "sender": shard}
+            for adder, rows in shard_rows(adders)
+        ]
+        # The row without a sender tells where each key went, to put the answers back in order.
+        route = {"shard": shard, "values": compressed(adders.astype(np.int32))}
+        yield pa.RecordBatch.from_pylist([*dealt, route], _POOLED)
+
+    def add_up(shard: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        answers, received = _route_and_rest(parcels)
+        if received:
+            keys, values = zip(*(unpack(parcel, kind) for parcel in received))
+            places = ranks(np.concatenate(keys))
+            sums = np.column_stack([_sums(places, column) for column in np.vstack(values).T])
+            for parcel, asked in zip(received, np.split(places, np.cumsum([*map(len, keys)]))):
+                answer = compressed(sums.take(asked, axis=0))
+                answers.append({"shard": parcel["sender"], "sender": shard, "values": answer})
+        yield pa.RecordBatch.from_pylist(answers, _POOLED)
+
+    def put_in_order(shard: int, parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        (route,), answers = _route_and_rest(parcels)
+        adders = expanded(route["values"], np.dtype(np.int32)).astype(np.min_scalar_type(shards))
+        sums, rows_of = np.empty(len(adders), kind), dict(shard_rows(adders))
+        for answer in answers:
+            sums[rows_of[answer["sender"]]] = expanded(answer["values"], kind)
+        stored_part = {"shard": shard, "values": compressed(sums)}
+        yield pa.RecordBatch.from_pylist([stored_part], SHARD_PARTS)
+
+    added = per_shard(gathered(per_shard(stored, send, _POOLED), shards), add_up, _POOLED)
+    return per_shard(gathered(added, shards), put_in_order, SHARD_PARTS)
+
+
+def _route_and_rest(parcels: Iterator[dict]) -> tuple[list[dict], list[dict]]:
+    route, rest = [], []
+    for parcel in parcels:
+        (route if parcel["sender"] is None else rest).append(parcel)
+    return route, rest

@@ -3,29 +3,35 @@
 Frequent words have small ids. The key of an n-gram of such words holds their ids side by side, the
 last word lowest. No id is zero, so a shorter n-gram is simply a smaller number. Any other word, and
 any n-gram with such a word, has a negative key: 63 bits of a hash of its words. So there may be any
-number of words, and the ids only serve to make most keys compress well.
+number of words, and the ids only serve to make most keys compress well. A hashed key doesn't tell
+its words, so n-grams also come as *spellings*: columns of tokens, with zeros above a shorter one.
 
 A Spark row per n-gram would be several times the size of the text, so tasks exchange *parcels*
 instead: a row with sorted, compressed arrays.
 """
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 
-from gridfence.llm.batches import as_bytes, owners, run_starts
+from gridfence.llm.batches import bounds_of, flat_bytes, owners, run_starts
 
-START, END, FIRST_WORD = 1, 2, 3
+# In a parcel, HASHED stands in for a word without an id.
+START, END, HASHED, FIRST_WORD = 1, 2, 3, 4
+# Two ids below this make a *common pair*. Ids go by frequency, so no other pair is very frequent.
+COMMON_IDS = 512
 BLOCK_BYTES = 4 << 20
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing integers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _SIGN_BIT = np.int64(-1 << 63)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64).view(np.int64)
 
 
 def id_bits(order: int) -> int:
@@ -33,97 +39,113 @@ def id_bits(order: int) -> int:
     return min(63 // order, 31)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower-case words between white space.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the lower-case words between white space, and the bounds between the texts."""
+    lower = pc.utf8_lower(texts).cast(pa.large_string())
+    space, nothing = pa.array([" ", ""], lower.type)
+    data, text_bounds = flat_bytes(pc.binary_join_element_wise(lower, nothing, space))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    return _hashed_spans(data, starts, ends - starts), np.searchsorted(starts, text_bounds)
 
-    Returns the hashes of the distinct words, each word's place among those, and the bounds
-    between the words of the texts.
-    """
-    split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    coded = split.flatten().dictionary_encode()
-    distinct = as_bytes(coded.dictionary)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    words = np.flatnonzero(pc.binary_length(split.flatten()).to_numpy() > 0)
-    bounds = np.searchsorted(words, split.offsets.to_numpy())
-    return hashes.view(np.int64), coded.indices.to_numpy()[words], bounds
+
+class KeyTable:
+    """Values by distinct keys. In a large table, a binary search takes several times as long."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: int) -> None:
+        self._keys, self._values = pd.Index(keys), np.append(values, values.dtype.type(default))
+
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """The value of each wanted key, or the default."""
+        return self._values[self._keys.get_indexer(wanted)]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted `hashes` of a model's most frequent words, and their `ids`."""
+    """The `hashes` of a model's words with ids, most frequent first, as small ids compress best."""
 
-    order: int
     hashes: np.ndarray
-    ids: np.ndarray
-
-    @classmethod
-    def of(cls, order: int, by_count: np.ndarray) -> "Vocabulary":
-        """Number word hashes that come most frequent first, since small ids compress best."""
-        by_hash = np.argsort(by_count)
-        return cls(order, by_count[by_hash], (by_hash + FIRST_WORD).astype(np.int32))
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The keys of each text's START, words and END, and the bounds between the texts."""
-        hashes, words, bounds = hashed_words(texts)
+        hashes, bounds = hashed_words(texts)
         marks = np.tile([START, END], len(texts))
-        ids = look_up(self.hashes, self.ids, hashes, 0)
-        keys = np.where(ids > 0, ids, hashes | _SIGN_BIT)[words]
+        ids = self._ids.look_up(hashes)
+        keys = np.where(ids > 0, ids, hashes | _SIGN_BIT)
         tokens = np.insert(keys, np.repeat(bounds, 2)[1:-1], marks)
         return tokens, bounds + 2 * np.arange(len(bounds))
 
+    @functools.cached_property
+    def _ids(self) -> KeyTable:
+        return KeyTable(self.hashes, np.arange(len(self.hashes), dtype=np.int32) + FIRST_WORD, 0)
+
 
-def places_in_text(bounds: np.ndarray) -> np.ndarray:
-    """For each token, how many tokens of its text come before it."""
-    return np.arange(bounds[-1]) - bounds[owners(bounds)]
+def spell(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """The spelling of the longest n-gram that ends at each token, cut short at START."""
+    spellings = np.empty((order, len(tokens)), np.int64)
+    spellings[-1] = tokens
+    for word in range(order - 1)[::-1]:
+        spellings[word, 1:] = spellings[word + 1, :-1]
+        spellings[word, bounds[:-1]] = 0
+    return spellings
 
 
-def keys_by_order(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For each order from 1 up, the n-gram that ends at each token, cut short at START."""
-    yield (keys := tokens)
-    for _ in range(1, longest):
-        keys = _extended(np.roll(keys, 1), tokens, id_bits(longest))
-        keys[tokens == START] = START
-        yield keys
+def padded(spellings: np.ndarray, order: int) -> np.ndarray:
+    """Spellings with as many zeros above them as make them of this order."""
+    return np.pad(spellings, [(order - len(spellings), 0), (0, 0)])
 
 
 def spelled_keys(spellings: np.ndarray, bits: int) -> np.ndarray:
-    """The key of each row of tokens. Zeros stand before the tokens of a shorter n-gram."""
-    keys = np.zeros(len(spellings), np.int64)
-    for tokens in spellings.T:
+    """The key of each spelling."""
+    keys = spellings[0].copy() if len(spellings) else np.zeros(spellings.shape[1], np.int64)
+    for tokens in spellings[1:]:
         keys = _extended(keys, tokens, bits)
     return keys
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    """The value of each wanted key, where `keys` is sorted."""
-    if not len(keys):
-        return np.full(len(wanted), default, values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def ends_in_common_pair(spellings: np.ndarray) -> np.ndarray:
+    """Which spellings end in two of the most frequent tokens."""
+    frequent = (spellings[-2:] > 0) & (spellings[-2:] < COMMON_IDS)
+    return frequent[0] & frequent[-1] & (len(spellings) > 1)
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct keys in order."""
+    order, places = _sorting_order(keys), np.zeros(len(keys), np.intp)
+    places[order[1:]] = np.cumsum(np.diff(keys[order]) != 0)
+    return places
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of the values, or rows of values, of each."""
-    order = np.argsort(keys)
+    order = _sorting_order(keys)
     starts = run_starts(keys := keys[order])
     return keys[starts], np.add.reduceat(values.take(order, axis=0), starts)
 
 
-def shard_rows(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Deal keys to shards by hash, and yield each shard with the rising places of its keys."""
+def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key, by hash."""
     scattered = (keys ^ keys >> 29).view(np.uint64) * _SCATTER >> 32
-    shard_of = (scattered * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+    return (scattered * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+
+
+def home_shards(spellings: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each n-gram, by its last two words, or three if those are a common pair."""
+    endings, scatter = spellings[-1], _SCATTER.view(np.int64)
+    if len(spellings) > 1:
+        endings = endings * scatter + spellings[-2]
+    if len(spellings) > 2:
+        endings = endings * scatter + spellings[-3] * ends_in_common_pair(spellings)
+    return shards_of(endings, shards)
+
+
+def shard_rows(shard_of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that is named, with the rising places at which it is."""
     order = np.argsort(shard_of, kind="stable")
     for rows in np.split(order, run_starts(shard_of[order]))[1:]:
         yield int(shard_of[rows[0]]), rows
 
 
-def by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, dict]]:
-    """Deal sorted keys and their values to shards by hash, and yield each shard's parcel."""
-    for shard, rows in shard_rows(keys, shards):
-        yield shard, pack(keys[rows], values.take(rows, axis=0))
-
-
 def pack(keys: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
     """A parcel of sorted `keys` and their `values`."""
     return {"keys": compressed(np.diff(keys, prepend=0)), "values": compressed(values)}
@@ -135,6 +157,42 @@ def unpack(parcel: dict, value_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), expanded(parcel["values"], np.dtype(value_type))
 
 
+def pack_spellings(spellings: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
+    """A parcel of n-grams and their `values`, in an order of its own.
+
+    The n-grams are sorted by their ids. Up to the first id in which one differs from the one
+    before it, only the differences are kept.
+    """
+    order = len(spellings)
+    spellings = np.roll(spellings, 2, axis=0)
+    ids = np.where(spellings < 0, HASHED, spellings)
+    ascending = _sorting_order(spelled_keys(ids, id_bits(order)))
+    ids = ids.astype(np.int32).take(ascending, axis=1)
+    hashes = [tokens[ascending[word == HASHED]] for tokens, word in zip(spellings, ids)]
+    same = True
+    for word in ids:
+        word[1:] -= word[:-1] * same
+        same = same & (word[1:] == 0)
+    return {
+        "keys": compressed(np.column_stack(ids)),
+        "values": compressed(values[ascending]),
+        "hashes": np.concatenate(hashes).tobytes(),
+    }
+
+
+def unpack_spellings(parcel: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spellings and 64-bit values of a parcel."""
+    spellings = expanded(parcel["keys"], np.dtype((np.int32, (order,)))).T.astype(np.int64, "C")
+    differs = False
+    for word in spellings:
+        running = np.cumsum(word)
+        before = np.maximum.accumulate((running - word) * differs)
+        differs = differs | (word != 0)
+        word[:] = running - before
+    spellings[spellings == HASHED] = np.frombuffer(parcel["hashes"], np.int64)
+    return np.roll(spellings, -2, axis=0), expanded(parcel["values"], np.dtype(np.int64))
+
+
 def parcels_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of some batches, one at a time."""
     for batch in batches:
@@ -143,19 +201,39 @@ def parcels_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def compressed(items: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that high zero bytes cost nothing."""
+    """All first bytes of integers, then all second bytes and so on, unless they are all zero."""
     if not len(items):
         return b""
-    planes = np.ascontiguousarray(items).view(np.uint8).reshape(len(items), -1).T
-    return zstandard.compress(np.ascontiguousarray(planes), level=1)
+    items = np.ascontiguousarray(items).reshape(len(items), -1)
+    used = np.array([np.bitwise_or.reduce(column) for column in items.T]).view(np.uint8) != 0
+    used[0] = True
+    stream = zstandard.ZstdCompressor(level=1).compressobj(len(items) * int(used.sum()))
+    parts = [np.packbits(used).tobytes()]
+    for plane in np.flatnonzero(used):
+        # A block of its own gives each plane the code that suits it.
+        parts.append(stream.compress(items.view(np.uint8)[:, plane].copy()))
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
 
 
 def expanded(data: bytes, item_type: np.dtype) -> np.ndarray:
     """The items that were `compressed`."""
     if not data:
         return np.empty(0, item_type)
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(item_type.itemsize, -1)
-    return np.frombuffer(np.ascontiguousarray(planes.T), item_type)
+    header = (item_type.itemsize + 7) // 8
+    used = np.flatnonzero(np.unpackbits(np.frombuffer(data[:header], np.uint8)))
+    planes = np.frombuffer(zstandard.decompress(data[header:]), np.uint8).reshape(len(used), -1)
+    items = np.zeros((planes.shape[1], item_type.itemsize), np.uint8)
+    for place, plane in zip(used, planes):
+        items[:, place] = plane
+    return np.frombuffer(items, item_type)
+
+
+def _sorting_order(keys: np.ndarray) -> np.ndarray:
+    """As `np.argsort`, but faster: a plain sort of high bits and places leaves little to do."""
+    place_mask = (1 << len(keys).bit_length()) - 1
+    order = np.sort(keys & ~place_mask | np.arange(len(keys))) & place_mask
+    return order[np.argsort(keys[order], kind="stable")]
 
 
 def _extended(keys: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
@@ -172,3 +250,17 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
     return (mixed ^ mixed >> 31).view(np.int64)
+
+
+def _hashed_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, from its length and each eight bytes in their place."""
+    eights = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1)
+    hashes = _mixed(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) + lengths
+    longer = np.flatnonzero(lengths > 8)
+    bounds = bounds_of((lengths[longer] - 1) // 8)
+    owner = owners(bounds)
+    spans, offsets = longer[owner], 8 * (np.arange(len(owner)) - bounds[owner] + 1)
+    masks = _FIRST_BYTES.take(lengths[spans] - offsets, mode="clip")
+    pieces = _mixed(_mixed(eights[starts[spans] + offsets] & masks) + offsets)
+    hashes[longer] += np.add.reduceat(pieces, bounds[:-1])
+    return _mixed(hashes)

@@ -2,13 +2,14 @@
 
 A document's log probability is the sum of its n-grams' weights, which is a join and a sum. The
 model may be of any size, so it is divided into shards by hash. Tasks cut the documents into
-blocks and send each shard a parcel of n-grams, each with its document's place in the block. The
-shard answers with one sum per document, and the block's answers are added up. The weights of the
-most frequent words and n-grams, which would make hot shards, are broadcast instead, and a
-block asks about copies of a text only once.
+blocks and send each shard a parcel of n-grams: the longest that ends at a token, with its
+document's place in the block. The shard answers with one sum per document, and the block's answers
+are added up. The weights of the most frequent words and n-grams, which would make hot shards, are
+broadcast instead, and a block asks about copies of a text only once.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,28 +17,39 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridfence.llm.batches import PerWorker, owners, text_chunks
 from gridfence.llm.documents import whole_text
-from gridfence.llm.kneser_ney import EMPTY, FREE_SHUFFLES, WEIGHT_UNIT, NgramModel
-from gridfence.llm.ngram_counts import most_frequent
+from gridfence.llm.kneser_ney import (
+    EMPTY,
+    FREE_SHUFFLES,
+    NO_WEIGHT,
+    WEIGHT_UNIT,
+    NgramModel,
+    ShardWeights,
+    weight_of,
+)
+from gridfence.llm.ngram_counts import SHARD_PARTS, gathered, per_shard
 from gridfence.llm.ngram_keys import (
     BLOCK_BYTES,
+    COMMON_IDS,
     FIRST_WORD,
     START,
-    Vocabulary,
-    by_shard,
+    KeyTable,
+    ends_in_common_pair,
+    home_shards,
     id_bits,
-    keys_by_order,
-    look_up,
     pack,
-    parcels_in,
-    places_in_text,
-    summed,
+    pack_spellings,
+    padded,
+    shard_rows,
+    spell,
+    spelled_keys,
     unpack,
+    unpack_spellings,
 )
 from gridfence.operators.skew import lookup_join
 from gridfence.session import overridden
@@ -45,61 +57,101 @@ from gridfence.sources.scratch import materialize
 
 _NGRAMS_PER_SHARD = 2_000_000
 _DOCUMENTS_PER_SHARD = 5_000
-_NGRAMS_PER_PARCEL_RUN = 500_000
+_ANSWERS_PER_BATCH = 64
 _QUANTILE_ACCURACY = 10_000
 
 # A parcel without a `block` is part of the model. One with a `roster` lists a block's documents.
 _ROSTER = pa.struct(
-    {"doc_id": pa.int64(), "lang": pa.string(), "tokens": pa.int64(), "place": pa.int32()}
-)
-_PARCELS = pa.schema(
     {
-        "shard": pa.int32(),
-        "block": pa.int64(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
-        "roster": pa.list_(_ROSTER),
+        "doc_id": pa.int64(),
+        "lang": pa.string(),
+        "text_hash": pa.int64(),
+        "tokens": pa.int64(),
+        "place": pa.int32(),
     }
 )
+_PARCELS = pa.schema([*SHARD_PARTS, ("block", pa.int64()), ("roster", pa.list_(_ROSTER))])
+_HEAD = pa.schema({"ngram": pa.int64(), "weight": pa.int64(), "shared": pa.bool_()})
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """Some `shards` of a model, each of which answers in as many `copies`."""
+
+    shards: range
+    copies: int = 1
+
+    def model_parts(self, model: NgramModel) -> DataFrame:
+        """The stored parts, with the number of a copy within this wave as their `shard`."""
+        due = model.shards().where(F.col("shard") % self.shards.step == self.shards.start)
+        first = F.floor(F.col("shard") / self.shards.step).cast("int") * self.copies
+        return due.withColumn("shard", F.explode(F.sequence(first, first + self.copies - 1)))
+
+    def copy_for(self, shard: int, turn: int) -> int:
+        """The number of the copy of a shard whose turn it is."""
+        return self.shards.index(shard) * self.copies + turn % self.copies
 
 
 @dataclass(frozen=True)
 class _Head:
-    """The part of a model that every task has: words with ids, and the most frequent n-grams."""
+    """The part of a model that every task has: words with ids, common pairs, frequent n-grams."""
 
     order: int
     word_weights: np.ndarray
-    ngrams: np.ndarray
-    weights: np.ndarray
+    pair_weights: np.ndarray
+    ngram_weights: KeyTable
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary, weights: DataFrame, size: int) -> "_Head":
-        is_id = F.col("ngram").between(EMPTY, (1 << id_bits(vocabulary.order)) - 1)
-        by_id = np.zeros(FIRST_WORD + len(vocabulary.ids))
-        for batch in weights.where(is_id).drop("count").toArrow().to_batches():
-            np.add.at(by_id, batch["ngram"].to_numpy(), batch["weight"].to_numpy().astype(float))
+    def of(cls, model: NgramModel, waves: list[range], size: int) -> "_Head":
+        settings, bits = model.settings, id_bits(model.settings.order)
+
+        def pick(_: int, parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+            return _head_rows(ShardWeights(parts, settings), math.ceil(size / settings.shards))
+
+        stored = (gathered(_Wave(shards).model_parts(model), len(shards)) for shards in waves)
+        picked = pa.concat_tables(per_shard(parts, pick, _HEAD).toArrow() for parts in stored)
+        keys, weights, shared = (column.to_numpy() for column in picked.columns)
+        first, last = keys >> bits, keys & (1 << bits) - 1
+        is_word, is_pair = shared & (first == 0), shared & (first > 0)
+        by_id = np.zeros(FIRST_WORD + len(model.vocabulary.get().hashes), np.int32)
+        by_id[keys[is_word]] = weights[is_word]
+        by_id[EMPTY] += weight_of(settings.uniform)
         by_id[START + 1 :] += by_id[EMPTY]
-        frequent = most_frequent(weights.where(~is_id), size).drop("count")
-        return cls(vocabulary.order, by_id.astype(np.int32), *_arrays(frequent.toArrow()))
-
-    def weigh(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each text's sum of the weights held here, and the other n-grams with their texts."""
-        places, text_of = places_in_text(bounds), owners(bounds).astype(np.uint16)
-        # A word without an id starts as an unknown one, and is then looked up like any n-gram.
-        by_token = self.word_weights[np.maximum(tokens, EMPTY)]
-        sums = np.add.reduceat(by_token, bounds[:-1], dtype=float)
-        other_ngrams, other_texts = [], []
-        for context_words, keys in enumerate(keys_by_order(tokens, self.order)):
-            wanted = places >= context_words if context_words else keys < 0
-            ngrams = keys[wanted]
-            ascending = np.argsort(ngrams)
-            ngrams, texts = ngrams[ascending], text_of[wanted][ascending]
-            weights = look_up(self.ngrams, self.weights, ngrams, np.nan)
-            held = ~np.isnan(weights)
-            sums += np.bincount(texts[held], weights[held], minlength=len(sums))
-            other_ngrams.append(ngrams[~held])
-            other_texts.append(texts[~held])
-        return sums, np.concatenate(other_ngrams), np.concatenate(other_texts)
+        by_pair = np.zeros((COMMON_IDS, COMMON_IDS), np.int32)
+        by_pair[first[is_pair], last[is_pair]] = weights[is_pair]
+        frequent = KeyTable(keys[~shared], weights[~shared], NO_WEIGHT)
+        return cls(settings.order, by_id, by_pair, frequent)
+
+    def weigh(self, tokens: np.ndarray, bounds: np.ndarray, due: range) -> tuple[np.ndarray, ...]:
+        """Each text's sum of the weights held here, and the other n-grams, their texts and shards.
+
+        Only the n-grams of the `due` shards count. Shared weights go with the first shard.
+        """
+        spellings, text_of = spell(tokens, bounds, self.order), owners(bounds)
+        common, sums = ends_in_common_pair(spellings), np.zeros(len(bounds) - 1, np.int64)
+        if 0 in due:
+            # A word without an id starts as an unknown one, and is then looked up like any n-gram.
+            by_token = self.word_weights[np.maximum(tokens, EMPTY)].astype(np.int64)
+            ends = np.flatnonzero(common)
+            by_token[ends] += self.pair_weights[tokens[ends - 1], tokens[ends]]
+            sums += np.add.reduceat(by_token, bounds[:-1])
+
+        two_words, three_words = spellings[-2:-1].any(axis=0), spellings[-3:-2].any(axis=0)
+        hashed, others = np.flatnonzero(tokens < 0), []
+        is_due = np.arange(due.stop) % due.step == due.start
+        for ngrams, texts, unshared in [
+            (spellings, text_of, three_words | two_words & ~common),
+            (padded(tokens[None, hashed], self.order), text_of[hashed], True),
+        ]:
+            homes = home_shards(ngrams, due.stop)
+            rows = np.flatnonzero(is_due.take(homes) & unshared)
+            keys = spelled_keys(ngrams.take(rows, axis=1), id_bits(self.order))
+            weights = self.ngram_weights.look_up(keys)
+            held = weights != NO_WEIGHT
+            np.add.at(sums, texts[rows[held]], weights[held])
+            rows = rows[~held]
+            others.append((ngrams.take(rows, axis=1), texts[rows], homes[rows]))
+        return sums, *map(np.hstack, zip(*others))
 
 
 def score_documents(
@@ -111,33 +163,41 @@ def score_documents(
 ) -> DataFrame:
     """Each row's `doc_id`, `lang`, `tokens` (its words and its end) and `perplexity` per token.
 
-    The documents go through the join in `waves`, one after the other, which divides the disk that
-    the shuffle needs by as much. No parameter changes a result.
+    The model's shards go through the join in `waves`, one after the other. Each wave reads all
+    documents, but shuffles only its share of their n-grams and of the model, which divides the
+    disk that the shuffle needs by as much. A task holds one shard at a time, and gets more than
+    one while they stay near `ngrams_per_shard` together. No parameter changes a result.
 
     A null or empty text has just its end token, and texts of any length are scored whole. Equal
     texts get exactly equal figures. Null and repeated ids and null languages pass through, other
-    columns are ignored, and no documents give no rows.
+    columns are ignored, and no documents give no rows. Rows that change between reads are an error.
     """
     if waves < 1:
         raise ValueError(f"scoring takes at least one wave, not {waves}")
-    spark, weights = documents.sparkSession, model.weights()
-    head = _Head.of(model.vocabulary.get(), weights, broadcast_ngrams)
-    shared = PerWorker(spark, lambda: head)
-    shards = max(
+    spark, settings = documents.sparkSession, model.settings
+    waves = min(waves, settings.shards)
+    shards_by_wave = [range(first, settings.shards, waves) for first in range(waves)]
+    tasks = max(
         spark.sparkContext.defaultParallelism,
-        math.ceil(weights.count() / ngrams_per_shard),
         math.ceil(documents.count() / waves / _DOCUMENTS_PER_SHARD),
     )
-    sharded_model = materialize(_sharded_model(weights, shards))
+    most_ngrams = settings.tokens * settings.order
+    tasks_for_model = math.ceil(most_ngrams / waves / ngrams_per_shard)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "lang", whole_text())
-    scored = []
+    text_hash = F.xxhash64("text").alias("text_hash")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "lang", text_hash, whole_text())
+    sums = []
     with overridden(spark, FREE_SHUFFLES):
-        for wave in range(waves):
-            due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            parcels = _requests(due, model.vocabulary, shared, shards).union(sharded_model)
-            scored.append(materialize(_totals(_answers(parcels, shards))))
-    return functools.reduce(DataFrame.union, scored)
+        head = _Head.of(model, shards_by_wave, broadcast_ngrams)
+        shared = PerWorker(spark, lambda: head)
+        for shards in shards_by_wave:
+            # The few shards of a small model are copied, to share out the work of many documents.
+            wave = _Wave(shards, max(1, tasks // len(shards)))
+            requests = _requests(texts, model.vocabulary, shared, wave)
+            parcels = requests.unionByName(wave.model_parts(model), allowMissingColumns=True)
+            answering = min(max(tasks, tasks_for_model), len(shards) * wave.copies)
+            sums.append(materialize(_totals(_answers(parcels, settings, answering))))
+        return _perplexities(sums)
 
 
 def judge_by_quantile(scores: DataFrame, keep_share: float = 0.9) -> DataFrame:
@@ -160,31 +220,25 @@ def judge_by_quantile(scores: DataFrame, keep_share: float = 0.9) -> DataFrame:
     return judged.select("score.*", "threshold", keep.alias("keep"))
 
 
-def _arrays(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return summed(weights["ngram"].to_numpy(), weights["weight"].to_numpy().astype(float))
-
-
-def _sharded_model(weights: DataFrame, shards: int) -> DataFrame:
-    """The weights as parcels for their shards."""
-
-    def parcel_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        dealt = by_shard(*_arrays(pa.Table.from_batches(held)), shards)
-        return pa.RecordBatch.from_pylist([parcel | {"shard": n} for n, parcel in dealt], _PARCELS)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _NGRAMS_PER_PARCEL_RUN:
-                yield parcel_up(held)
-                held = []
-        if held:
-            yield parcel_up(held)
-
-    return weights.drop("count").mapInArrow(deal, from_arrow_schema(_PARCELS))
-
-
-def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, shards: int) -> DataFrame:
+def _head_rows(shard: ShardWeights, size: int) -> Iterator[pa.RecordBatch]:
+    """A shard's own words with ids and common pairs, and the `size` n-grams most asked about."""
+    longest, spellings, counts = len(shard.orders), [], []
+    if shard.empty_weight:
+        yield pa.record_batch([[EMPTY], [shard.empty_weight], [True]], _HEAD)
+    for order, weights in zip(shard.orders, shard.weights):
+        everywhere = order.shared & (order.keys > 0)
+        rows = order.owned & everywhere
+        yield pa.record_batch([order.keys[rows], weights[rows], everywhere[rows]], _HEAD)
+        asked = (len(order.spellings) in (1, longest)) | (order.spellings[0] == START)
+        rows = order.owned & ~everywhere & asked & (order.count > 1)
+        spellings.append(padded(order.spellings[:, rows], longest))
+        counts.append(order.count[rows])
+    frequent = np.hstack(spellings)[:, np.argsort(-np.concatenate(counts))[:size]]
+    keys = spelled_keys(frequent, id_bits(longest))
+    yield pa.record_batch([keys, shard.weigh(frequent), np.zeros(len(keys), bool)], _HEAD)
+
+
+def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, wave: _Wave) -> DataFrame:
     """For each block, a parcel of n-grams per shard, and its roster with the sums so far."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,16 +246,22 @@ def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, shards:
         for number, block in enumerate(text_chunks(batches, BLOCK_BYTES)):
             distinct = block["text"].dictionary_encode()
             tokens, bounds = vocabulary.get().tokens(distinct.dictionary)
-            sums, ngrams, places = head.get().weigh(tokens, bounds)
+            sums, spellings, places, homes = head.get().weigh(tokens, bounds, wave.shards)
             roster = (
                 block.drop_columns("text")
                 .append_column("tokens", np.diff(bounds)[distinct.indices] - 1)
                 .append_column("place", distinct.indices)
             )
+            dealt = [
+                (shard, pack_spellings(spellings.take(rows, axis=1), places[rows]))
+                for shard, rows in shard_rows(homes)
+            ]
+            turn, carrier = divmod(hash((partition, number)), len(wave.shards))
             own = pack(np.arange(len(sums)), sums) | {"roster": roster.to_pylist()}
-            dealt = [*by_shard(ngrams, places, shards), (hash((partition, number)) % shards, own)]
-            sender = {"block": partition << 32 | number}
-            parcels = [parcel | sender | {"shard": shard} for shard, parcel in dealt]
+            parcels = [
+                parcel | {"block": partition << 32 | number, "shard": wave.copy_for(shard, turn)}
+                for shard, parcel in [*dealt, (wave.shards[carrier], own)]
+            ]
             yield pa.RecordBatch.from_pylist(parcels, _PARCELS)
 
     # The sort makes a retried task cut the same blocks, in whatever order its rows arrive.
@@ -209,36 +269,55 @@ def _requests(texts: DataFrame, vocabulary: PerWorker, head: PerWorker, shards:
     return in_order.mapInArrow(ask, from_arrow_schema(_PARCELS))
 
 
-def _answers(parcels: DataFrame, shards: int) -> DataFrame:
-    """Join: each task loads its shard of the model, and streams the requests past it."""
+def _answers(parcels: DataFrame, settings: Row, tasks: int) -> DataFrame:
+    """Join: a task loads a shard of the model, and streams its requests past it."""
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, shard = [(np.empty(0, np.int64), np.empty(0))], None
-        for parcel in parcels_in(batches):
+    def answer(rows: Iterator[dict]) -> Iterator[dict]:
+        parts, shard = [], None
+        for parcel in rows:
             if parcel["block"] is None:
-                parts.append(unpack(parcel, np.float64))
+                parts.append(parcel)
                 continue
             if parcel["roster"] is None:
-                shard = shard or summed(*map(np.concatenate, zip(*parts)))
-                ngrams, places = unpack(parcel, np.uint16)
-                sums = np.bincount(places, look_up(*shard, ngrams, 0))
-                asking = np.flatnonzero(np.bincount(places))
-                parcel |= pack(asking, sums[asking])
-            yield pa.RecordBatch.from_pylist([parcel], _PARCELS)
+                if not parts:
+                    continue
+                shard = shard or ShardWeights(parts, settings)
+                spellings, places = unpack_spellings(parcel, settings.order)
+                sums = np.zeros(places.max() + 1, np.int64)
+                np.add.at(sums, places, shard.weigh(spellings))
+                parcel |= pack(np.flatnonzero(sums), sums[sums != 0]) | {"hashes": None}
+            yield parcel
+
+    def in_batches(_: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        answers = answer(rows)
+        while some := list(itertools.islice(answers, _ANSWERS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _PARCELS)
 
-    model_first = parcels.repartitionById(shards, "shard").sortWithinPartitions("block")
-    return model_first.mapInArrow(answer, from_arrow_schema(_PARCELS))
+    model_first = parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard", "block")
+    return per_shard(model_first, in_batches, _PARCELS)
 
 
 def _totals(answers: DataFrame) -> DataFrame:
     def add_up(block: pa.Table) -> pa.Table:
         roster = pa.Table.from_struct_array(block["roster"].drop_null()[0].values)
-        log_probability = np.zeros(len(roster))
+        weights = np.zeros(len(roster), np.int64)
         for parcel in block.select(["keys", "values"]).to_pylist():
-            places, sums = unpack(parcel, np.float64)
-            log_probability[places] += sums * WEIGHT_UNIT
-        perplexity = np.exp(-log_probability[roster["place"]] / roster["tokens"].to_numpy())
-        return roster.drop_columns("place").append_column("perplexity", [perplexity])
+            places, sums = unpack(parcel, np.int64)
+            weights[places] += sums
+        return roster.drop_columns("place").append_column("weight", [weights[roster["place"]]])
 
-    schema = "doc_id bigint, lang string, tokens bigint, perplexity double"
+    schema = "doc_id bigint, lang string, text_hash bigint, tokens bigint, weight bigint"
     return answers.groupBy("block").applyInArrow(add_up, schema)
+
+
+def _perplexities(sums: list[DataFrame]) -> DataFrame:
+    """Add up the waves, each of which has a row for each document. Repeated rows count once."""
+    keyed = [wave.withColumn("row_key", F.struct("doc_id", "text_hash")) for wave in sums]
+    parts = [wave.select("row_key", "weight", F.lit(n)) for n, wave in enumerate(keyed)]
+    once = functools.reduce(DataFrame.union, parts).distinct()
+    changed = F.raise_error("the documents changed between two reads; store them before scoring")
+    weight = F.when(F.count("*") == len(sums), F.sum("weight")).otherwise(changed)
+    totals = materialize(once.groupBy("row_key").agg(weight.alias("weight")))
+    perplexity = F.exp(-F.col("weight") * WEIGHT_UNIT / F.col("tokens")).alias("perplexity")
+    scored = lookup_join(keyed[0].drop("weight"), totals, ["row_key"])
+    return scored.select("doc_id", "lang", "tokens", perplexity)

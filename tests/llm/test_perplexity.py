@@ -1,15 +1,18 @@
 """The sharded model equals a textbook one, and its thresholds part junk from prose."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridfence.llm.kneser_ney import discounts, train_model
+from gridfence.llm.kneser_ney import WEIGHT_UNIT, NgramModel, discounts, train_model
 from gridfence.llm.perplexity import judge_by_quantile, score_documents
 from gridfence.llm.queries import quality_by_perplexity
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, stored, write_corpus
 from tests.tables import rows
+from tests.work_done import work_done
 
 START, END = object(), object()
 
@@ -107,6 +110,43 @@ def test_words_without_a_broadcast_id_keep_their_counts(spark, folder, order, mi
     assert_scored_as(scores, TextbookModel(texts, order, min_count), documents)
 
 
+def test_an_unpruned_model_takes_few_bytes_of_disk_for_each_word(spark, folder):
+    texts, words = [prose(n, 2000) for n in range(150)], 2000 * 150
+    documents = [(n, text, "en") for n, text in enumerate(texts)]
+    with work_done(spark) as training:
+        model = train_model(frame(spark, documents).coalesce(2), folder, min_count=1)
+    with work_done(spark) as scoring:
+        scores = score_documents(frame(spark, documents).coalesce(2), model)
+    assert sum(size for _, size, _ in folder.files()) < 7 * words
+    assert training.bytes_written < 30 * words
+    assert scoring.bytes_written < 20 * words
+    assert_scored_as(scores, TextbookModel(texts, 3, 1), documents)
+
+
+@pytest.mark.parametrize(("order", "min_count"), [(2, 1), (4, 3)])
+def test_a_pair_after_many_words_is_counted_across_shards(spark, folder, order, min_count):
+    texts = [f"w{n} of the v{n % 7} of the" for n in range(700)] + ["of the"] * 3
+    train_model(frame(spark, list(enumerate(texts))), folder, order, min_count)
+    probes = [*texts[::50], "unseen of the v1", "the of", "of", "w699 of the unseen"]
+    documents = [(n, text, "en") for n, text in enumerate(probes)]
+    scores = score_documents(frame(spark, documents), NgramModel(folder), 2, broadcast_ngrams=5)
+    assert_scored_as(scores, TextbookModel(texts, order, min_count), documents)
+
+
+def test_the_listed_weights_add_up_to_the_log_probability_of_the_only_text(spark, folder):
+    weights = rows(train_model(frame(spark, [(1, "a b c")]), folder, min_count=1).weights())
+    # The empty n-gram comes with each of the four tokens, and every other one occurs once.
+    total = sum(weight * (1 if ngram else 4) for ngram, _, weight in weights) * WEIGHT_UNIT
+    assert math.exp(-total / 4) == pytest.approx(TextbookModel(["a b c"], 3, 1).perplexity("a b c"))
+
+
+def test_documents_that_change_between_waves_are_refused(spark, folder):
+    model = train_model(frame(spark, [(1, "a b c")]), folder)
+    new_text = F.udf(lambda: str(random.SystemRandom().random())).asNondeterministic()
+    with pytest.raises(Exception, match="the documents changed"):
+        score_documents(frame(spark, [(1, "a", "en")]).withColumn("text", new_text()), model, 2)
+
+
 def test_the_probabilities_of_words_with_and_without_ids_add_up_to_one(spark, folder):
     model = train_model(frame(spark, [(1, "a a a b b c d e")]), folder, order=1, max_words=2)
     probes = frame(spark, list(enumerate(["", "a", "b", "c", "d", "e", "unseen"])))

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block ends, holds the rows that its stages have `read` and `shuffled`."""
-    work = SimpleNamespace(read=0, shuffled=0)
+    """Once the block ends, holds its stages' rows `read` and `shuffled`, and `bytes_written`."""
+    work = SimpleNamespace(read=0, shuffled=0, bytes_written=0)
     spark.range(1).collect()
     last_before = _stages_newest_first(spark).head().stageId()
     yield work
@@ -18,6 +18,7 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     while (stage := stages.next()).stageId() > last_before:
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.bytes_written += stage.shuffleWriteBytes() + stage.outputBytes()
 
 
 def _stages_newest_first(spark: SparkSession):
