@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from gridfence.functions.grid import PAIR
 from gridfence.functions.positions import POSITION
 from gridfence.operators.pending import with_position_columns
-from gridfence.operators.updates import ALTERED, already_stored, newest_uploads, with_fix_column
+from gridfence.operators.updates import (
+    ALTERED,
+    MERGED_UPLOAD,
+    already_stored,
+    newest_uploads,
+    with_fix_column,
+)
 from gridfence.sources.tables import Table
 from gridfence.sources.warehouse import Warehouse
 
@@ -109,7 +115,8 @@ def _catch_up(warehouse: Warehouse) -> None:
         if marks_hold and ALTERED in written.columns:
             changed = _marked_or_changed(written, history.read())
         else:
-            changed = _changed(written, history.read())
+            # Rows that the job only copied may be new to the history too, and name no upload.
+            changed = _changed(written.drop(MERGED_UPLOAD), history.read())
         _record(history, _attributed(changed, source, warehouse), version)
     if landed := captures.arrival_origins() - recorded:
         changed = _changed(captures.arrivals(), history.read())
@@ -152,9 +159,10 @@ def _changed(captures: DataFrame, history: DataFrame) -> DataFrame:
 def _attributed(versions: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
     """Name the source of new versions, and the fix or the upload that brought each."""
     fix_id = F.col("fix_id") if source == FIX else F.lit(None).alias("fix_id")
-    named = with_fix_column(versions).select(
-        "capture_id", F.lit(source).alias("source"), *_VALUES, fix_id
-    )
+    columns = ["capture_id", F.lit(source).alias("source"), *_VALUES, fix_id]
+    if MERGED_UPLOAD in versions.columns:
+        return versions.select(*columns, F.col(MERGED_UPLOAD).alias("upload_id"))
+    named = with_fix_column(versions).select(*columns)
     if source != UPLOAD:
         return named.withColumn("upload_id", F.lit(None))
     winners = newest_uploads(warehouse.read("capture_uploads")).select("capture_id", "upload_id")

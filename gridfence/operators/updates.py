@@ -1,6 +1,6 @@
 """Changes to the capture table, each expressed as a join that yields its next version."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfence.functions.grid import PAIR, has_pair
@@ -25,6 +25,8 @@ UNCHANGED = "unchanged"
 
 # The column that says whether an update gave a row another pair or position; null if not known.
 ALTERED = "_gridfence_altered"
+# The column that names the upload which a merge wrote a row from.
+MERGED_UPLOAD = "_gridfence_upload_id"
 
 
 def with_fix_column(captures: DataFrame) -> DataFrame:
@@ -144,23 +146,29 @@ def upload_effects(captures: DataFrame, newest: DataFrame) -> DataFrame:
     """The row that each of the `newest` uploads makes of its capture, and the `change` it means.
 
     A capture keeps its position, and the fix behind that, only while its pair stays the same.
+    Rows name their `MERGED_UPLOAD`, and say if they are `ALTERED` unless their id is stored twice.
     """
-    stored = materialize(already_stored(captures, newest)).withColumn("_seen", F.lit(True))
-    arriving = newest.select("capture_id", F.struct(*UPLOADED).alias("_new"))
+    copies = F.count("*").over(Window.partitionBy("capture_id"))
+    stored = materialize(already_stored(captures, newest).withColumn("_copies", copies))
+    arriving = newest.select("capture_id", F.struct("upload_id", *UPLOADED).alias("_new"))
     same = {name: F.col(name).eqNullSafe(F.col("_new")[name]) for name in UPLOADED}
     same_pair = same["easting"] & same["northing"]
     change = (
-        F.when(F.col("_seen").isNull(), INSERTED)
+        F.when(F.col("_copies").isNull(), INSERTED)
         .when(same_pair & same["device_id"], UNCHANGED)
         .otherwise(CHANGED)
     )
     values = {name: F.col("_new")[name] for name in UPLOADED}
     tied_to_pair = {*POSITION, "fix_id"}.intersection(captures.columns)
     values |= {name: F.when(same_pair, F.col(name)) for name in tied_to_pair}
+    marks = {
+        ALTERED: F.when(F.col("_copies").isNull(), True).when(F.col("_copies") == 1, ~same_pair),
+        MERGED_UPLOAD: F.when(F.col("capture_id").isNotNull(), F.col("_new.upload_id")),
+    }
     return (
         arriving.join(broadcast_if_small(stored), "capture_id", "left")
-        .withColumns({**values, "change": change})
-        .select(*captures.columns, "change")
+        .withColumns({**values, **marks, "change": change})
+        .select(*captures.columns, *marks, "change")
     )
 
 
@@ -177,7 +185,7 @@ def apply_upload_effects(captures: DataFrame, effects: DataFrame) -> DataFrame:
     kept = captures.join(broadcast_if_small(_changed_ids(effects)), "capture_id", "left_anti")
     written = effects.where(F.col("change") != UNCHANGED).drop("change")
     unaltered = with_position_columns(kept).withColumn(ALTERED, F.lit(False))
-    return written.withColumn(ALTERED, F.lit(None)).unionByName(unaltered)
+    return written.unionByName(unaltered, allowMissingColumns=True)
 
 
 def _changed_ids(effects: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfence.operators.skew import broadcast_if_small
-from gridfence.operators.updates import ALTERED
+from gridfence.operators.updates import ALTERED, MERGED_UPLOAD
 from gridfence.sources.inputs import check_input, stored_schema
 from gridfence.sources.location import Location
 from gridfence.sources.tables import Table
@@ -96,7 +96,7 @@ class InputTable(Table):
 
         `affected` filters rows, and `change` must leave all others as they are. Their files stay
         in place. `source` says where the new values come from, for `updates_after`. `change` may
-        add the column `ALTERED`, which only `updates_after` shows.
+        add the columns `ALTERED` and `MERGED_UPLOAD`, which only `updates_after` shows.
         """
         self._compact_if_due()
         live = self._live_versions()
@@ -128,7 +128,7 @@ class InputTable(Table):
         return super()._commit(rows, added, batch_id, notes)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        return super()._scan(versions).drop(ALTERED)
+        return super()._scan(versions).drop(ALTERED, MERGED_UPLOAD)
 
     def _combine(self, versions: list[Version]) -> DataFrame:
         return _united([self._scan(versions) if versions else None, self._arrivals(versions)])

@@ -1,9 +1,12 @@
 """The history of positions, and the id of the fix that a capture holds."""
 
+import pytest
+
 from gridfence.jobs import history
 from gridfence.jobs.enrich import enrich
 from gridfence.jobs.ingest import apply_fixes, merge_uploads
 from tests.tables import CAMDEN, CARDIFF, LEEDS, at, rows
+from tests.work_done import work_done
 
 # Capture 1 is fixed and then moved. Capture 2 is fixed, but a new capture makes its pair pending.
 TABLES = {
@@ -54,3 +57,46 @@ def test_captures_that_were_stored_behind_the_history_are_still_recorded(warehou
     apply_fixes(warehouse)
     current = history.capture_versions(warehouse).where("is_current AND capture_id IN (1, 9)")
     assert rows(current, "capture_id", "version_no", "latitude") == [(1, 2, 1.0), (9, 1, 3.0)]
+
+
+def test_recording_a_merge_reads_neither_the_history_nor_the_feed(
+    spark, warehouse_with, monkeypatch
+):
+    warehouse = warehouse_with(
+        captures=[(n, 7, *CAMDEN) for n in range(1000)],
+        capture_uploads=[(n, n, 7, *LEEDS, at(0), at(1)) for n in range(500, 1500)],
+    )
+    history.start_history(warehouse)
+    with monkeypatch.context() as stopped_after_saving:
+        stopped_after_saving.setattr(history, "_catch_up", lambda warehouse: None)
+        merge_uploads(warehouse)
+    with work_done(spark) as work:
+        history.start_history(warehouse)
+    assert work.read <= 1500
+    merged = history.capture_versions(warehouse).where("source = 'upload'")
+    assert rows(merged, "capture_id", "upload_id") == [(n, n) for n in range(500, 1500)]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_merge_records_null_and_repeated_ids_and_null_pairs(request, warehouse_with, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    stored = [(1, 5, 5), (1, 6, 6), (2, 5, 5), (2, 6, 6), (3, None, 5), (4, None, 5), (None, 5, 5)]
+    uploaded = [(1, 6, 6), (2, 5, 5), (3, None, 5), (4, 5, 5), (5, None, None), (None, 7, 7)]
+    warehouse = warehouse_with(
+        captures=[(capture, 7, *pair) for capture, *pair in stored],
+        capture_uploads=[
+            (upload, capture, 8, *pair, at(0), at(1))
+            for upload, (capture, *pair) in enumerate(uploaded)
+        ],
+    )
+    history.start_history(warehouse)
+    merge_uploads(warehouse)
+    merged = history.capture_versions(warehouse).where("source = 'upload'")
+    assert rows(merged, "capture_id", "easting", "upload_id") == [
+        (None, 7, None),
+        (2, 5, 1),
+        (2, 5, 1),
+        (4, 5, 3),
+        (5, None, 4),
+    ]
