scheduled_report_refresh: compare landed ids with the store once

Symptom: Each read of the captures worked out anew which landed rows are new, and each later scan repeated that anti-join.
Evidence: On 5 M captures, a cycle with arrivals found their id range four times, and the last cycle read the 915,065 stored ids in that range eight times without one match.
Fix: A warehouse keeps the comparison until a file lands or the table is written. If no landed id is stored, readers get the landed rows without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1497 -> 1149 s, shuffle 5.56 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 8.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6720 -> 5370 s, shuffle 43.52 -> 28.45 GB, spill 10.25 -> 4.61 GB, read 60.44 -> 50.71 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 848 -> 839 MB; with hot keys, at 1 GB of input CPU 1472 -> 1294 s, shuffle 5.72 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 9.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -67,11 +67,21 @@ class InputTable(Table):
 
     Input files are never changed. A job's first write copies their rows and notes the files as
     covered, so that later jobs read only the files that have landed since.
+
+    Their ids are compared with the stored ones once, until either side changes. Objects for the
+    same table share the outcome, a query without cached rows, if they are given one `compared`.
     """
 
-    def __init__(self, root: Location, source: InputFiles | SuppliedInput, key: str) -> None:
+    def __init__(
+        self,
+        root: Location,
+        source: InputFiles | SuppliedInput,
+        key: str,
+        compared: dict | None = None,
+    ) -> None:
         super().__init__(root)
         self._source, self._key = source, key
+        self._compared = {} if compared is None else compared
 
     def arrivals(self) -> DataFrame | None:
         """The input's rows that aren't stored yet, or None if all its files are covered."""
@@ -148,11 +158,22 @@ class InputTable(Table):
             return self._source.read(uncovered)
         if not uncovered:
             return None
-        landed, key = self._source.read(uncovered), F.col(self._key)
+        state = (tuple(version.name for version in versions), frozenset(self._source.parts))
+        if state not in self._compared:
+            self._compared.clear()
+            self._compared[state] = self._not_stored(self._source.read(uncovered), versions)
+        return self._compared[state]
+
+    def _not_stored(self, landed: DataFrame, versions: list[Version]) -> DataFrame:
+        """The landed rows with a new key. If all are new, their readers are spared the join."""
+        key = F.col(self._key)
         # Ids mostly rise, so Parquet's statistics skip nearly all the stored ones.
         lowest, highest = landed.agg(F.min(key), F.max(key)).first()
         known = self._scan(versions).where(key.between(lowest, highest)).select(key)
-        return landed.join(broadcast_if_small(known), self._key, "left_anti").select(landed["*"])
+        known = broadcast_if_small(known)
+        if landed.join(known, self._key, "left_semi").isEmpty():
+            return landed
+        return landed.join(known, self._key, "left_anti").select(landed["*"])
 
 
 def _united(parts: list[DataFrame | None]) -> DataFrame:

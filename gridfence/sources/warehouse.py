@@ -26,6 +26,7 @@ class Warehouse:
         self.store = Location(spark, store_dir)
         self._input_dir = input_dir
         self._inputs = {name: SuppliedInput(table) for name, table in inputs.items()}
+        self._compared = {name: {} for name in SCHEMAS}
         for name, table in inputs.items():
             check_input(name, table.schema)
 
@@ -39,7 +40,7 @@ class Warehouse:
         if name not in SCHEMAS:
             return Table(self.store / name, schema)
         source = self._inputs.get(name) or InputFiles(self.spark, self._input_dir, name)
-        return InputTable(self.store / name, source, key=SCHEMAS[name].split()[0])
+        return InputTable(self.store / name, source, SCHEMAS[name].split()[0], self._compared[name])
 
     def read(self, name: str) -> DataFrame:
         """An input table as it stands now, with all that jobs have changed and all new input."""
