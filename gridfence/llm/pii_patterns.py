@@ -18,6 +18,7 @@ _GAP = r"[^\p{L}\p{N}]{0,4}"
 # Texts are dealt to as many lots as the last bound, and a wave searches the lots between two.
 # Each wave doubles the share searched, so a pattern is dropped soon after it passes its limit.
 _WAVE_BOUNDS = (0, 1, 2, 4, 8)
+_NUMBER = "_pattern_no"
 
 
 def patterns_between(before: Column, after: Column) -> Column:
@@ -41,33 +42,41 @@ def count_plain_uses(
     that is over its limit after one wave needs no words from the later ones.
 
     `searched` is what to search in place of the column `text`. Tasks drop repeats before they
-    shuffle by pattern and word, so a pattern may fit any share of the words.
+    shuffle by pattern and word, so a pattern may fit any share of the words. If the patterns can
+    be broadcast, each word travels with its pattern's number in place of the pattern's text.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(_WAVE_BOUNDS[-1]))
     text = F.col("text") if searched is None else searched.alias("text")
     within_limit = F.lit(True) if limit is None else F.col("plain_uses") <= limit
-    seen = None
+    seen, key = None, "pattern"
+    numbered = patterns.withColumn(_NUMBER, F.monotonically_increasing_id())
+    if fits_broadcast(numbered.select("pattern", _NUMBER)):
+        # Stored, so that every wave sees the same numbers.
+        patterns, key = materialize(numbered), _NUMBER
     for first, end in itertools.pairwise(_WAVE_BOUNDS):
-        wanted = patterns.select("pattern")
-        uses = _uses(texts.where(lot.between(first, end - 1)).select(text), wanted)
+        uses = _uses(texts.where(lot.between(first, end - 1)).select(text), patterns)
         if seen is not None:
-            uses = uses.union(lookup_join(seen, wanted, ["pattern"], "left_semi"))
+            uses = uses.union(lookup_join(seen, patterns.select(key), [key], "left_semi"))
         seen = uses.distinct() if end == _WAVE_BOUNDS[-1] else materialize(uses.distinct())
-        counts = seen.groupBy("pattern").agg(F.count("word").alias("plain_uses"))
-        counted = patterns.drop("plain_uses").join(counts.hint("merge"), "pattern", "left")
+        counts = seen.groupBy(key).agg(F.count("word").alias("plain_uses"))
+        counted = patterns.drop("plain_uses").join(counts.hint("merge"), key, "left")
         patterns = materialize(counted.fillna(0, ["plain_uses"]).where(within_limit))
         if patterns.isEmpty():
             break
-    return patterns
+    return patterns.drop(_NUMBER)
 
 
-def _uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each `pattern` of each `word`. If the wanted patterns measure small, only those."""
+def _uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each `pattern` of each `word`, or its number. If the patterns measure small, only those."""
     last = F.concat("word_before", "gap_before")
     last_two = F.concat("earlier_word", "earlier_gap", last)
     around = _patterns(last, last_two, F.concat("gap_after", "word_after"))
     places = texts.select(F.inline(let(_normalised(F.col("text")), _neighbourhoods)))
     uses = places.select(F.explode(around).alias("pattern"), "word")
+    if _NUMBER in patterns.columns:
+        numbers = F.broadcast(patterns.select("pattern", _NUMBER))
+        return uses.join(numbers, "pattern").select(_NUMBER, "word")
+    wanted = patterns.select("pattern")
     if fits_broadcast(wanted):
         return uses.join(F.broadcast(wanted), "pattern", "left_semi")
     return uses

@@ -6,6 +6,7 @@ Every address, number and handle here is made up for the tests.
 import hashlib
 import random
 import re
+import string
 from collections import defaultdict
 
 import pytest
@@ -149,6 +150,27 @@ def test_plain_uses_match_a_count_word_by_word(request, spark, large):
     assert dict(counted.collect()) == {pattern: len(words) for pattern, words in expected.items()}
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_plain_uses_of_null_and_repeated_patterns_in_odd_texts(request, spark, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    texts = [(1, "The cat"), (1, "The cat"), (None, "The dog"), (2, None), (3, "")]
+    patterns = spark.createDataFrame([(None,), ("",), ("the _",), ("the _",)], "pattern string")
+    counted = count_plain_uses(frame(spark, texts), patterns)
+    assert rows(counted) == [(None, 0), ("", 0), ("the _", 2), ("the _", 2)]
+
+
+def test_a_pattern_is_not_shuffled_with_each_of_its_words(spark):
+    draw = random.Random(1)
+    cues = ["".join(draw.choices(string.ascii_lowercase, k=400)) for _ in range(100)]
+    texts = [" ".join(f"{cue} {lettered(n)}" for cue in cues) for n in range(100)]
+    patterns = spark.createDataFrame([(f"{cue} _",) for cue in cues], "pattern string")
+    with work_done(spark) as work:
+        counted = count_plain_uses(frame(spark, list(enumerate(texts))), patterns)
+    assert rows(counted, "plain_uses") == [(100,)] * 100
+    assert work.bytes_written < 2_000_000
+
+
 def test_the_words_of_a_vetoed_pattern_are_not_all_shuffled(spark):
     by_chance = [f"The 10.0.0.{n}" for n in range(6)] + ["Fit the part-4471"]
     plain = ["".join(f"The cat{lettered(n, k)}. " for k in range(50)) for n in range(1000)]
